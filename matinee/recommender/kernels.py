@@ -1,0 +1,212 @@
+"""The matrix arithmetic that tasks run on the bounded pieces Spark hands them."""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive these functions themselves, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Scores are computed in blocks of this many queries and items, which fit the processor's cache.
+_QUERY_BLOCK = 512
+_ITEM_BLOCK = 1024
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists as a double-precision matrix."""
+    return _whole(column).flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+
+
+def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of equal values."""
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
+    return starts, np.diff(np.r_[starts, len(ordered)])
+
+
+def _first_of_each(group: np.ndarray, tie_break: np.ndarray, score: np.ndarray, k: int):
+    """Indices of each group's ``k`` best entries, by group, falling score and tie break."""
+    order = np.lexsort((tie_break, -score, group))
+    starts, sizes = _runs(group[order])
+    return order[np.arange(len(order)) - np.repeat(starts, sizes) < k]
+
+
+class Shelf:
+    """Rows of ``item`` and ``vector``, longest vector first, ready to be searched."""
+
+    def __init__(self, items: pa.Table):
+        ids, vectors = items["item"].to_numpy(), matrix(items["vector"])
+        lengths = _lengths(vectors)
+        order = np.lexsort((ids, -lengths))
+        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+        self._by_id = np.argsort(self.ids)
+
+    def search(self, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best items above each query's ``floor`` that it has not ``banned``."""
+        for batch in batches:
+            for start in range(0, batch.num_rows, _QUERY_BLOCK):
+                yield self._search_block(batch.slice(start, _QUERY_BLOCK), k)
+
+    def _search_block(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        vectors = matrix(queries["vector"])
+        lengths = _lengths(vectors)
+        banned_row, banned_slot = self._banned(queries["banned"])
+        best = np.repeat(queries["floor"].to_numpy()[:, None], k, axis=1)
+        best_slot = np.full(best.shape, -1)
+        for start in range(0, len(self.ids), _ITEM_BLOCK):
+            # A dot product is at most the product of the lengths, and items only get shorter.
+            is_open = lengths * self.lengths[start] > best[:, -1]
+            rows = np.flatnonzero(is_open)
+            if not len(rows):
+                break
+            scores = vectors[rows] @ self.vectors[start : start + _ITEM_BLOCK].T
+            here = slice(*np.searchsorted(banned_slot, [start, start + _ITEM_BLOCK]))
+            row, slot = banned_row[here], banned_slot[here] - start
+            scores[np.searchsorted(rows, row[is_open[row]]), slot[is_open[row]]] = -np.inf
+            _promote(scores, rows, start, best, best_slot)
+        row, rank = np.nonzero(best_slot >= 0)
+        return pa.record_batch(
+            {
+                "query": queries["query"].to_numpy()[row],
+                "position": (rank + 1).astype(np.int32),
+                "item": self.ids[best_slot[row, rank]],
+                "score": best[row, rank],
+            }
+        )
+
+    def _banned(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Query row and shelf slot of every banned item, in slot order."""
+        rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+        found = np.searchsorted(self.ids, lists.flatten().to_numpy(), sorter=self._by_id)
+        slots = self._by_id[found]
+        order = np.argsort(slots)
+        return rows[order], slots[order]
+
+
+def _promote(scores, rows, start, best, best_slot) -> None:
+    """Move each row's highest ``scores`` into its sorted ``best`` list while they improve it."""
+    while len(rows):
+        column = scores.argmax(axis=1)
+        top = scores[np.arange(len(rows)), column]
+        better = top > best[rows, -1]
+        rows, scores, column = rows[better], scores[better], column[better]
+        scores[np.arange(len(rows)), column] = -np.inf
+        best[rows, -1], best_slot[rows, -1] = top[better], start + column
+        order = np.argsort(-best[rows], axis=1, kind="stable")
+        best[rows] = np.take_along_axis(best[rows], order, axis=1)
+        best_slot[rows] = np.take_along_axis(best_slot[rows], order, axis=1)
+
+
+def _summed_by_id(terms: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[list, np.ndarray]]:
+    """Add up the terms of equal, adjacent ids; yields ids and sums a thousand at a time."""
+    ids, sums = [], []
+    for key, term in terms:
+        if ids and ids[-1] == key:
+            sums[-1] = sums[-1] + term
+            continue
+        if len(ids) == 1000:
+            yield ids, np.stack(sums)
+            ids, sums = [], []
+        ids.append(key)
+        sums.append(term)
+    if ids:
+        yield ids, np.stack(sums)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, rows.ravel())
+
+
+def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per ``id`` of rows sorted by it: the upper half of ZᵀZ, for Z = [vector, rating, 1]."""
+
+    def terms():
+        for batch in filter(len, batches):
+            ids, ratings = batch["id"].to_numpy(), batch["rating"].to_numpy()
+            rows = np.column_stack([matrix(batch["vector"]), ratings, np.ones(len(ids))])
+            for start, size in zip(*_runs(ids)):
+                yield ids[start], rows[start : start + size].T @ rows[start : start + size]
+
+    for ids, sums in _summed_by_id(terms()):
+        row, column = np.triu_indices(sums.shape[1])
+        yield pa.record_batch({"id": np.array(ids), "moments": _lists(sums[:, row, column])})
+
+
+def ridge_solutions(
+    batches: Iterable[pa.RecordBatch], rank: int, penalty: float
+) -> Iterator[pa.RecordBatch]:
+    """Add up the :func:`moments` of each id, sorted by it, and solve its normal equations."""
+    terms = (
+        term
+        for batch in filter(len, batches)
+        for term in zip(batch["id"].to_numpy(), matrix(batch["moments"]))
+    )
+    row, column = np.triu_indices(rank + 2)
+    for ids, sums in _summed_by_id(terms):
+        full = np.empty((len(ids), rank + 2, rank + 2))
+        full[:, row, column] = full[:, column, row] = sums
+        counts = full[:, -1, -1]
+        system = full[:, :rank, :rank] + penalty * counts[:, None, None] * np.eye(rank)
+        factors = np.linalg.solve(system, full[:, :rank, rank, None])[:, :, 0]
+        yield pa.record_batch(
+            {
+                "id": np.array(ids),
+                "rating_count": counts.astype(np.int64),
+                "factors": _lists(factors.astype(np.float32)),
+            }
+        )
+
+
+def shared_fans(likes: pa.Table, k: int, at_least: int) -> pa.Table:
+    """Count the common fans of a tile's left and right movies: a sparse matrix product.
+
+    A ``complete`` tile holds all these fans, so it returns only each movie's ``k`` best partners.
+    A slice of a tile returns all its counts, to be added to those of the other slices.
+    """
+    complete = likes["complete"][0].as_py()
+    ids, first, movie = np.unique(likes["movieid"].to_numpy(), True, True)
+    fans = likes["fans"].to_numpy()[first]
+    users, user = np.unique(likes["userid"].to_numpy(), return_inverse=True)
+    left, right = likes["is_left"].to_numpy(), likes["is_right"].to_numpy()
+    lefts, rights = (np.bincount(user[side], minlength=len(users)) for side in (left, right))
+
+    # A pair needs `at_least` common fans, so the one fewer busiest users cannot make one on their
+    # own. They are not multiplied out, only looked up for the pairs that the others produce.
+    busiest = np.argsort(-lefts * rights)[: at_least - 1 if complete else 0]
+    factor = np.flatnonzero(left & ~np.isin(user, busiest))
+    partners = movie[right][np.argsort(user[right], kind="stable")]
+    sizes = rights[user[factor]]
+    ends = np.cumsum(rights)[user[factor]]
+    a = np.repeat(movie[factor], sizes)
+    b = partners[np.arange(len(a)) + np.repeat(ends - np.cumsum(sizes), sizes)]
+    once = a < b if (left & right).any() else slice(None)
+    cells, shared = np.unique(a[once] * len(ids) + b[once], return_counts=True)
+    a, b = np.divmod(cells, len(ids))
+    for heavy in busiest:
+        liked = np.bincount(movie[user == heavy], minlength=len(ids))
+        shared += liked[a] * liked[b]
+
+    enough = shared >= (at_least if complete else 1)
+    a, b, shared = a[enough], b[enough], shared[enough]
+    a, b, shared = np.r_[a, b], np.r_[b, a], np.r_[shared, shared]
+    both = fans[a] + fans[b]
+    keep = _first_of_each(a, b, shared / (both - shared), k) if complete else slice(None)
+    return pa.table(
+        {
+            "movieid": ids[a[keep]],
+            "similar_movieid": ids[b[keep]],
+            "fans_of_both": both[keep],
+            "shared_fans": shared[keep],
+        }
+    )

@@ -1,0 +1,38 @@
+"""One half-step of alternating least squares, spread so that no id is too big for it."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.joins import SALT, HotKeys, lookup
+from matinee.recommender import kernels
+
+
+def solve_factors(
+    ratings: DataFrame, key: str, fixed: DataFrame, rank: int, penalty: float
+) -> DataFrame:
+    """The best ``factors`` for each ``key`` (user or movie), given those of the ``fixed`` side.
+
+    Each vector minimises its squared errors plus ``penalty`` times its ``rating_count`` times its
+    squared length. Ratings whose other id has no factors are left out. The normal equations are
+    sums over ratings, so a hot id's ratings are summed by many tasks and only the sums meet.
+    """
+    other = "movieid" if key == "userid" else "userid"
+    observed = ratings.select(F.col(key).alias("id"), other, "rating")
+    known = lookup(observed, fixed.select(other, F.col("factors").alias("vector")), other)
+    sums = (
+        HotKeys.find(observed, "id")
+        .scatter(known)
+        .repartition("id", SALT)
+        .sortWithinPartitions("id")
+        .select("id", "rating", "vector")
+        .mapInArrow(kernels.moments, "id bigint, moments array<double>")
+    )
+    solve = partial(kernels.ridge_solutions, rank=rank, penalty=penalty)
+    return (
+        sums.repartition("id")
+        .sortWithinPartitions("id")
+        .mapInArrow(solve, "id bigint, rating_count bigint, factors array<float>")
+        .withColumnRenamed("id", key)
+    )
