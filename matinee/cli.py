@@ -1,0 +1,237 @@
+"""The command line: ``python -m matinee <command>``. Wrong arguments give usage and exit code 1."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from matinee.functions.lines import MOVIE_FLAG, RATING_FLAG
+from matinee.operators.parsing import check_rating_files
+from matinee.operators.reports import DEFAULTS, ReportSettings
+from matinee.plans import (
+    ingest,
+    insights,
+    profiling,
+    recommendations,
+    reports,
+    upserts,
+    user_recommender,
+)
+from matinee.plans.user_recommender import PREDICTED_MOVIE, UserRecommender, read_titles
+from matinee.recommender.training import train
+from matinee.runtime import cached, shared_root
+from matinee.sinks.archive import RatingArchive
+from matinee.sinks.result_store import RESULT_TABLES, ResultStore
+from matinee.sources.tables import read_history, read_live, read_movies, read_ratings
+from matinee.sources.text_files import read_lines, read_numbered_lines
+from matinee.sources.topics import open_broker
+from matinee.streaming import consumers, live_model, live_reports, messages
+
+_JOB_MODULES = [
+    ingest,
+    reports,
+    insights,
+    profiling,
+    upserts,
+    recommendations,
+    user_recommender,
+    messages,
+    consumers,
+    live_reports,
+    live_model,
+]
+_SCOPES = {"cumulative": consumers.CumulativeConsumer, "batch": consumers.BatchConsumer}
+_BROKER_HELP = "kafka://host:port, or a folder that holds one folder per topic"
+
+
+def table_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs that run over the tables of a data folder, by name."""
+    return {
+        name: job
+        for module in _JOB_MODULES
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters) == ["spark", "data_dir"]
+    }
+
+
+def _open_store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
+    return ResultStore(spark, args.store or f"{shared_root(spark)}/result-store")
+
+
+def _report_settings(args: argparse.Namespace) -> ReportSettings:
+    return ReportSettings(year=args.year, prefix=args.prefix, userid=args.report_user)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.output or args.option:
+        options = dict(option.split("=", 1) for option in args.option)
+        rows.write.format(args.format).options(**options).mode("append").save(args.output)
+    else:
+        rows.show(args.rows, truncate=60)
+
+
+def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the result store and create its twelve tables, empty."""
+    print(f"created {ResultStore.reset(spark, args.store).folder}")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Send a CSV file's lines, less the first and with a flag, to a topic."""
+    broker = open_broker(spark, args.destination)
+    return 0 if ingest.publish(broker, args.file, args.topic, args.flag) else 2
+
+
+def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the result tables current from the two topics."""
+    store, kind = _open_store(spark, args), _SCOPES[args.scope]
+    broker, topics = open_broker(spark, args.source), [args.movies_topic, args.ratings_topic]
+    if args.from_newest:
+        stream = broker.stream_from_newest(topics, kind.folder_in(store))
+    else:
+        stream = broker.stream(topics)
+    recommender = UserRecommender(read_titles(spark, args.movies), args.user, args.movie)
+    settings = _report_settings(args)
+    consumer = kind(stream, args.history, store, recommender, args.retrain_every, settings)
+    if args.once:
+        consumer.catch_up()
+    else:
+        consumer.start().awaitTermination()
+
+
+def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on history files and a topic; store one user's top five and one prediction."""
+    recommender = UserRecommender(read_titles(spark, args.movies), args.user, args.movie)
+    sent = open_broker(spark, args.source).read([args.ratings_topic])
+    scores = recommender.run(args.history, sent, _open_store(spark, args))
+    scores.where(F.col("kind") != "test").show(truncate=60)
+    scores.where(F.col("kind") == "test").show(2, truncate=60)
+
+
+def _check_history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the history files that a strict load would refuse."""
+    verdicts = check_rating_files(read_numbered_lines(spark, args.files))
+    with cached(verdicts.where(~F.col("accepted"))) as refused:
+        refused.show(truncate=False)
+        return 0 if refused.isEmpty() else 2
+
+
+def _load_history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load history files into a typed table and set bad lines aside."""
+    try:
+        ingest.load_history(read_lines(spark, args.files), args.folder, args.strict)
+    except ingest.RefusedFile as refusal:
+        print(refusal, file=sys.stderr)
+        return 2
+    return 0
+
+
+def _load_titles(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the title lookup from catalog files and set bad lines aside."""
+    ingest.load_titles(read_numbered_lines(spark, args.files), args.folder)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the ten report tables from a data folder."""
+    movies, ratings = read_movies(spark, args.data_dir), read_ratings(spark, args.data_dir)
+    reports.refresh_reports(_open_store(spark, args), movies, ratings, _report_settings(args))
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a data folder's new live ratings to the archive, which starts from its history."""
+    archive = RatingArchive.open(read_history(spark, args.data_dir), args.archive)
+    archive.append(read_live(spark, args.data_dir))
+    archive.yearly_summary().orderBy("rated_year").show(100)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the factor model on a data folder's ratings and save it."""
+    train(read_ratings(spark, args.data_dir), args.model)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a result table, or append it to any Spark data source."""
+    _deliver(_open_store(spark, args)[args.table].read(), args)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one job over the tables of a data folder."""
+    _deliver(table_jobs()[args.job](spark, args.data_dir), args)
+
+
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str):
+        self.print_usage(sys.stderr)
+        self.exit(1, f"{self.prog}: {message}\n")
+
+
+def _parser() -> argparse.ArgumentParser:
+    report_options = _Parser(add_help=False)
+    report_options.add_argument("--year", default=DEFAULTS.year, help="text to find in titles")
+    report_options.add_argument("--prefix", default=DEFAULTS.prefix, help="start of titles")
+    report_options.add_argument("--report-user", type=int, default=DEFAULTS.userid)
+
+    output_options = _Parser(add_help=False)
+    output_options.add_argument("--rows", type=int, default=20, help="rows to show")
+    output_options.add_argument("--output", help="path to append the rows to")
+    output_options.add_argument("--format", default="parquet", help="a Spark data source")
+    output_options.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
+
+    parser = _Parser(prog="matinee", description="Movie-rating reports and recommendations.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(action: Callable, *positionals: str, parents=()) -> argparse.ArgumentParser:
+        name = action.__name__.lstrip("_").replace("_", "-")
+        sub = commands.add_parser(
+            name, help=action.__doc__, description=action.__doc__, parents=list(parents)
+        )
+        sub.set_defaults(action=action)
+        for positional in positionals:
+            sub.add_argument(positional)
+        return sub
+
+    def add_recommender_arguments(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("history", help="files of past rating lines")
+        sub.add_argument("movies", help="catalog files, for the titles of recommendations")
+        sub.add_argument("user", type=int, help="the user to recommend to")
+        sub.add_argument("source", help=_BROKER_HELP)
+        sub.add_argument("--movie", type=int, default=PREDICTED_MOVIE, help="movie to predict")
+        sub.add_argument("--store", help="default: result-store in spark.checkpoint.dir")
+
+    command(_create_tables, "store")
+
+    publish = command(_publish)
+    publish.add_argument("destination", help=_BROKER_HELP)
+    publish.add_argument("file", help="a file, a folder of files or a glob pattern")
+    publish.add_argument("topic")
+    publish.add_argument("flag", choices=[MOVIE_FLAG, RATING_FLAG])
+
+    consume = command(_consume, "movies_topic", "ratings_topic", parents=[report_options])
+    add_recommender_arguments(consume)
+    consume.add_argument("--scope", choices=_SCOPES, default="cumulative")
+    consume.add_argument("--retrain-every", type=int, default=1, metavar="BATCHES")
+    consume.add_argument("--from-newest", action="store_true", help="a new job skips old messages")
+    consume.add_argument("--once", action="store_true", help="stop after catching up")
+
+    add_recommender_arguments(command(_recommend, "ratings_topic"))
+    command(_check_history, "files")
+    command(_load_history, "files", "folder").add_argument("--strict", action="store_true")
+    command(_load_titles, "files", "folder")
+    command(_refresh, "data_dir", "store", parents=[report_options])
+    command(_archive, "data_dir", "archive")
+    command(_train, "data_dir", "model")
+    command(_export, "store", parents=[output_options]).add_argument("table", choices=RESULT_TABLES)
+
+    run = command(_run, parents=[output_options])
+    run.add_argument("job", choices=table_jobs(), metavar="job", help="one of: %(choices)s")
+    run.add_argument("data_dir")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(arguments)
+    return args.action(SparkSession.builder.appName("matinee").getOrCreate(), args) or 0

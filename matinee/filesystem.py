@@ -35,6 +35,10 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{escape_glob(folder)}/_SUCCESS")
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Give ``folder`` a success marker unless the job that wrote it already has."""
     system, location = _locate(spark, f"{folder}/_SUCCESS")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
+from matinee.operators.kernels import lowest_connected
 from matinee.runtime import materialize
 from matinee.schemas import PAIR
 
@@ -31,18 +32,19 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, sizes, "label").drop("label")
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, last_edges: int = 50_000) -> DataFrame:
     """A ``label`` for each ``node`` of the edges ``a``-``b``, equal exactly within a component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the first
-    of itself and its neighbours in a fresh pseudo-random order, until no edge is left. The graph
-    is expected to shrink by a fixed share in each step, so even long chains take few steps.
+    of itself and its neighbours in a fresh pseudo-random order. The graph is expected to shrink by
+    a fixed share in each step, so even long chains take few steps. Once it is counted to have no
+    more than ``last_edges``, a single task joins up what is left.
     """
     steps = []
-    while not steps or not edges.isEmpty():
+    while not steps or edges.count() > last_edges:
         steps.append(materialize(_moves(edges, seed=len(steps)), "moves"))
         edges = materialize(_contracted(edges, steps[-1]), "edges")
-    labels = steps.pop().toDF("node", "label")
+    labels = edges.coalesce(1).mapInArrow(lowest_connected, "node bigint, label bigint")
     for moves in reversed(steps):
         onward = lookup(moves, labels.toDF("target", "label"), "target", "left")
         final = F.coalesce("label", "target").alias("label")

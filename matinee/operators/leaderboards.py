@@ -1,4 +1,7 @@
-"""Daily top tens, for all days at once and with a single pass over the history."""
+"""Top tens for many periods at once, with a single pass over the history.
+
+A period is a day or a time slot. Live ratings name theirs in the column ``period``.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import restrict
 from matinee.operators.ranking import top_per_group
 from matinee.operators.reports import (
     DEFAULTS,
@@ -18,48 +22,47 @@ from matinee.operators.reports import (
 from matinee.operators.totals import user_totals
 
 
-def calendar(rows: DataFrame, column: str = "day") -> list[date]:
-    """The distinct dates in a column, in order. Their number depends on the time span alone."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+def periods_in(rows: DataFrame, column: str = "period") -> list:
+    """The distinct periods in a column, in order. Their number depends on the time span alone."""
+    return sorted(period for (period,) in rows.select(column).distinct().collect())
 
 
-def _each_of(days: Sequence[date]) -> Column:
-    return F.explode(F.lit(list(days)).cast("array<date>"))
+def _each_of(periods: Sequence, like: DataFrame) -> Column:
+    kind = like.schema["period"].dataType.simpleString()
+    return F.explode(F.lit(list(periods)).cast(f"array<{kind}>"))
 
 
-def _best_counts(candidates: DataFrame, day: str, top: int) -> DataFrame:
+def _best_counts(candidates: DataFrame, period: str, top: int) -> DataFrame:
     """Rank candidates of which a user may have several; the highest count is the true one."""
-    counts = candidates.groupBy(day, "userid").agg(F.max("moviescount").alias("moviescount"))
-    return top_per_group(counts, day, busiest_first(), top)
+    counts = candidates.groupBy(period, "userid").agg(F.max("moviescount").alias("moviescount"))
+    return top_per_group(counts, period, busiest_first(), top)
 
 
-def most_active_per_day(
-    history: DataFrame, live: DataFrame, days: Sequence[date], top: int = DEFAULTS.top
+def most_active_per_period(
+    past_totals: DataFrame, live: DataFrame, periods: Sequence, top: int = DEFAULTS.top
 ) -> DataFrame:
-    """For each ``day``, the most active users over the history plus that day's ratings alone.
+    """For each period, the most active users over the past plus that period's ratings alone.
 
-    A user who did not rate on a day can only lead it as one of the history's own leaders.
+    A user who did not rate in a period can only lead it as one of the past's own leaders.
     """
-    past = user_totals(history)
-    active = user_totals(live, "day").join(past.toDF("userid", "past"), "userid", "left")
-    active = active.select(
-        "userid", "day", (F.col("moviescount") + F.coalesce("past", F.lit(0))).alias("moviescount")
-    )
-    standing = most_active(past, top).withColumn("day", _each_of(days))
-    return _best_counts(active.unionByName(standing), "day", top)
+    past = restrict(past_totals, live, "userid").toDF("userid", "past")
+    active = user_totals(live, "period").join(past, "userid", "left").fillna({"past": 0})
+    active = active.withColumn("moviescount", F.col("moviescount") + F.col("past")).drop("past")
+    standing = most_active(past_totals, top).withColumn("period", _each_of(periods, live))
+    return _best_counts(active.unionByName(standing), "period", top)
 
 
-def top_ratings_per_day(
+def top_ratings_per_period(
     movies: DataFrame,
     history: DataFrame,
     live: DataFrame,
-    days: Sequence[date],
+    periods: Sequence,
     top: int = DEFAULTS.top,
 ) -> DataFrame:
-    """For each ``day``, the highest single ratings over the history plus that day's alone."""
-    standing = top_ratings(movies, history, top).withColumn("day", _each_of(days))
-    fresh = with_titles(live.select("day", "movieid", "rating"), movies)
-    return top_per_group(fresh.unionByName(standing), "day", highest_first(), top)
+    """For each period, the highest single ratings over the history plus that period's alone."""
+    standing = top_ratings(movies, history, top).withColumn("period", _each_of(periods, live))
+    fresh = with_titles(live.select("period", "movieid", "rating"), movies)
+    return top_per_group(fresh.unionByName(standing), "period", highest_first(), top)
 
 
 def most_active_so_far(
@@ -67,13 +70,14 @@ def most_active_so_far(
 ) -> DataFrame:
     """The most active users ``as_of`` each of ``days``, counting everything up to that day.
 
-    ``activity`` holds each user's ``moviescount`` per ``day``; a null day lies before all others.
+    ``activity`` holds each user's ``moviescount`` per day; a null day lies before all others.
     Counts only grow, so whoever leads a day also led the users active on their own last day.
     Only those few rows are carried forward to later days.
     """
-    since_first = activity.groupBy("userid", F.greatest("day", F.lit(min(days))).alias("day"))
-    counts = since_first.agg(F.sum("moviescount").alias("added"))
-    running = F.sum("added").over(Window.partitionBy("userid").orderBy("day"))
-    leaders = top_per_group(counts.withColumn("moviescount", running), "day", busiest_first(), top)
-    carried = leaders.withColumn("as_of", _each_of(days)).where(F.col("day") <= F.col("as_of"))
+    day = F.greatest("period", F.lit(min(days))).alias("period")
+    counts = activity.groupBy("userid", day).agg(F.sum("moviescount").alias("added"))
+    running = F.sum("added").over(Window.partitionBy("userid").orderBy("period"))
+    totals = counts.withColumn("moviescount", running)
+    leaders = top_per_group(totals, "period", busiest_first(), top)
+    carried = leaders.withColumn("as_of", _each_of(days, activity)).where("period <= as_of")
     return _best_counts(carried, "as_of", top).select("as_of", "position", "userid", "moviescount")

@@ -4,6 +4,8 @@ Everything that works line by line also works on a stream. ``keep`` names input
 along in front of the parsed ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,18 +53,18 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return messages.select("message_id", "topic", "value", reason).dropna(subset="reason")
 
 
-def ratings_by_any_field(messages: DataFrame) -> DataFrame:
+def ratings_by_any_field(messages: DataFrame, *keep: str) -> DataFrame:
     """Ratings under the lenient rule that the flag may stand in any field of a message."""
     value = F.col("value")
     flagged = messages.where(grammar.has_flag_anywhere(value, RATING_FLAG))
-    return ratings_from_lines(flagged.withColumn("line", value), "message_id")
+    return ratings_from_lines(flagged.withColumn("line", value), *keep)
 
 
-def movies_by_any_field(messages: DataFrame) -> DataFrame:
+def movies_by_any_field(messages: DataFrame, *keep: str) -> DataFrame:
     """Movies under the same lenient rule. Quotes mean nothing, so a comma cuts a title short."""
     value = F.col("value")
     usable = grammar.has_flag_anywhere(value, MOVIE_FLAG) & grammar.is_plain_movie_line(value)
-    return messages.where(usable).select("message_id", *grammar.plain_movie_fields(value))
+    return messages.where(usable).select(*keep, *grammar.plain_movie_fields(value))
 
 
 def without_header(lines: DataFrame) -> DataFrame:
@@ -71,10 +73,11 @@ def without_header(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != header.scalar())
 
 
-def latest_per_movie(movies: DataFrame, *order: str) -> DataFrame:
+def latest_per_movie(movies: DataFrame, *order: str, within: Sequence[str] = ()) -> DataFrame:
     """Each movie's last row by the ``order`` columns; it wins whole, nulls included."""
     latest = F.max(F.struct(*order, "title", "genres")).alias("latest")
-    return movies.groupBy("movieid").agg(latest).select("movieid", "latest.title", "latest.genres")
+    keys = [*within, "movieid"]
+    return movies.groupBy(keys).agg(latest).select(*keys, "latest.title", "latest.genres")
 
 
 def catalog_from_lines(lines: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def movies_in(lines: str) -> str:
 
 def _flagged(flag: str) -> str:
     return f"""(
-    SELECT message_id, left(value, -2) AS line FROM topic_messages WHERE suffix(value, ',{flag}'))"""
+    SELECT message_id, left(value, -2) AS line
+    FROM topic_messages WHERE suffix(value, ',{flag}'))"""
 
 
 WITH_TEXT = f"""

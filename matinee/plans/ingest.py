@@ -59,8 +59,12 @@ def publish_files_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_with_quarantine(rows: DataFrame, name: str, bad: DataFrame, folder: str) -> DataFrame:
-    good = partial(save_new, rows, f"{folder}/{name}")
-    return run_together(rows.sparkSession, [good, partial(save_new, bad, f"{folder}/quarantine")])[0]
+    writes = [
+        partial(save_new, rows, f"{folder}/{name}"),
+        partial(save_new, bad, f"{folder}/quarantine"),
+    ]
+    stored, _ = run_together(rows.sparkSession, writes)
+    return stored
 
 
 def load_history(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:

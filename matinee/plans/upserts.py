@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from matinee.functions.times import day_of
 from matinee.operators import parsing, reports
-from matinee.operators.leaderboards import calendar, most_active_per_day, top_ratings_per_day
-from matinee.runtime import new_folder
+from matinee.operators.leaderboards import (
+    most_active_per_period,
+    periods_in,
+    top_ratings_per_period,
+)
+from matinee.operators.totals import user_totals
+from matinee.runtime import cached, new_folder
 from matinee.schemas import MOVIE, PAIR, RATING
 from matinee.sinks.result_store import REPORT_TABLES, ResultStore
 from matinee.sinks.tables import KeyedTable
@@ -56,29 +61,32 @@ def dated_table(spark: SparkSession, path: str, report: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{schema}, last_load date", [key], precedence=["last_load"])
 
 
-def upsert_daily(table: KeyedTable, rows: DataFrame, days: Sequence[date]) -> None:
-    """Upsert ``rows`` as one load per ``day``, in date order.
+def upsert_daily(
+    table: KeyedTable, rows: DataFrame, days: Sequence[date], days_per_write: int = 7
+) -> None:
+    """Upsert ``rows`` as one load per day in ``period``, in date order.
 
-    The rows are computed once and laid out by day, so that each load reads only its own.
+    The rows are computed once. A backlog is then committed a week of loads at a time.
     """
-    folder = new_folder(table.spark, "loads")
-    dated = rows.withColumnRenamed("day", "last_load").select(table.schema.names)
-    dated.write.partitionBy("last_load").parquet(folder)
-    loads = table.spark.read.schema(dated.schema).parquet(folder)
-    for day in days:
-        table.upsert(loads.where(F.col("last_load") == day), load=day.isoformat())
+    loads = rows.withColumnRenamed("period", "last_load").select(table.schema.names)
+    with cached(loads):
+        for start in range(0, len(days), days_per_write):
+            run = days[start : start + days_per_write]
+            due = F.col("last_load").between(run[0], run[-1])
+            table.upsert(loads.where(due), load=f"{run[0]}.{run[-1]}")
 
 
 def _live_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_live(spark, data_dir).withColumn("day", day_of(F.col("arrived_at")))
+    return read_live(spark, data_dir).withColumn("period", day_of(F.col("arrived_at")))
 
 
 def upsert_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each day's ten most active users; those who drop out of the ten stay stored."""
     live = _live_by_day(spark, data_dir)
-    days = calendar(live)
+    days = periods_in(live)
     table = dated_table(spark, new_folder(spark, "active-users"), "activeusers")
-    upsert_daily(table, most_active_per_day(read_history(spark, data_dir), live, days), days)
+    with cached(user_totals(read_history(spark, data_dir))) as past_totals:
+        upsert_daily(table, most_active_per_period(past_totals, live, days), days)
     return table.read()
 
 
@@ -86,21 +94,20 @@ def upsert_top_ten_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each day's ten highest ratings by movie; repeats collapse and old movies stay."""
     movies, history = read_movies(spark, data_dir), read_history(spark, data_dir)
     live = _live_by_day(spark, data_dir)
-    days = calendar(live)
+    days = periods_in(live)
     table = dated_table(spark, new_folder(spark, "top-movies"), "top10movies")
-    upsert_daily(table, top_ratings_per_day(movies, history, live, days), days)
+    upsert_daily(table, top_ratings_per_period(movies, history, live, days), days)
     return table.read()
 
 
 def upsert_liked_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one strong opinion per user: from the history at first, then from each day's load."""
-    movies = read_movies(spark, data_dir)
+    movies, live = read_movies(spark, data_dir), _live_by_day(spark, data_dir)
     table = dated_table(spark, new_folder(spark, "opinions"), "mostlikedanddisliked_movies")
     past = reports.liked_disliked(movies, read_history(spark, data_dir))
     table.upsert(past.withColumn("last_load", F.lit(None)), load="history")
-    live = _live_by_day(spark, data_dir)
-    opinions = reports.strong_opinions(movies, live)
-    upsert_daily(table, opinions.withColumnRenamed("rating", "mostlikedanddisliked"), calendar(live))
+    fresh = reports.strong_opinions(movies, live)
+    upsert_daily(table, fresh.withColumnRenamed("rating", "mostlikedanddisliked"), periods_in(live))
     return table.read()
 
 

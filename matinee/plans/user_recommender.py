@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee.operators import parsing
 from matinee.operators.reports import DEFAULTS, with_titles
 from matinee.recommender.evaluation import HoldOut
-from matinee.recommender.model import TOP_N, ModelSettings
+from matinee.recommender.model import TOP_N, FactorModel, ModelSettings
 from matinee.runtime import materialize, new_folder, run_together
 from matinee.schemas import RATING_COLUMNS
 from matinee.sinks.result_store import ResultStore
@@ -35,44 +35,46 @@ def unpack_history_and_titles(spark: SparkSession, archive_dir: str) -> tuple[st
 
 @dataclass(frozen=True)
 class UserRecommender:
-    """Stores ``userid``'s top five and their predicted rating of ``movieid``."""
+    """Finds the top five of ``userid`` and predicts their rating of ``movieid``."""
 
-    store: ResultStore
     titles: DataFrame
     userid: int = DEFAULTS.userid
     movieid: int = PREDICTED_MOVIE
     settings: ModelSettings = ModelSettings()
 
-    def refresh(self, ratings: DataFrame, load: str | None = None) -> tuple[HoldOut, DataFrame]:
-        """Train on 80% of ``ratings`` and upsert the two model tables.
+    def hold_out(self, ratings: DataFrame) -> HoldOut:
+        return HoldOut(ratings, self.settings)
 
-        Returns the hold-out and the stored scores, of the ``kind`` ``top`` or ``predicted``. An
-        untrained user or movie gives no row.
-        """
-        held = HoldOut(ratings, self.settings)
-        scores = held.model.predict_for_user(self.userid).withColumnRenamed("prediction", "score")
+    def scores(self, model: FactorModel) -> DataFrame:
+        """Rows of the ``kind`` ``top`` or ``predicted``; none for an untrained user or movie."""
+        scores = model.predict_for_user(self.userid).withColumnRenamed("prediction", "score")
         top = scores.orderBy(F.desc("score"), "movieid").limit(TOP_N)
         predicted = scores.where(F.col("movieid") == self.movieid)
+        return _of_kind("top", top).unionByName(_of_kind("predicted", predicted))
+
+    def table_rows(self, scores: DataFrame) -> dict[str, DataFrame]:
+        """:meth:`scores` as rows of the two model tables."""
+        rows = scores.withColumnRenamed("score", "rating")
+        top = with_titles(rows.where(F.col("kind") == "top"), self.titles, "left")
         # The table is keyed by title, so a movie without one is stored under its number.
         key = F.coalesce("title", F.concat(F.lit("movie "), "movieid"))
-        titled = with_titles(top, self.titles, "left").withColumn("title", key)
-        results = {
-            "top_n_recommendations": titled.withColumnRenamed("score", "rating"),
-            "predict_ratings": predicted.withColumnRenamed("score", "rating"),
+        return {
+            "top_n_recommendations": top.withColumn("title", key),
+            "predict_ratings": rows.where(F.col("kind") == "predicted"),
         }
-        self.store.write(results, load)
-        return held, _of_kind("top", top).unionByName(_of_kind("predicted", predicted))
 
-    def run(self, history_path: str, messages: DataFrame) -> DataFrame:
-        """:meth:`refresh` from history files and a batch of messages, and list all scores.
+    def run(self, history_path: str, messages: DataFrame, store: ResultStore) -> DataFrame:
+        """Train on 80% of the ratings in files and messages, upsert, and list all scores.
 
-        The held-out ratings are among them, of the kind ``test`` and with the ``actual`` rating.
+        The other 20% are among them, of the kind ``test`` and with their ``actual`` rating.
         """
-        history = parsing.ratings_from_lines(read_lines(self.store.spark, history_path))
+        history = parsing.ratings_from_lines(read_lines(store.spark, history_path))
         live = parsing.ratings_from_messages(messages).select(RATING_COLUMNS)
-        held, stored = self.refresh(history.unionByName(live))
+        held = self.hold_out(history.unionByName(live))
+        scores = self.scores(held.model)
+        store.write(self.table_rows(scores))
         test = held.scored().withColumnsRenamed({"prediction": "score", "rating": "actual"})
-        scores = stored.unionByName(_of_kind("test", test), allowMissingColumns=True)
+        scores = scores.unionByName(_of_kind("test", test), allowMissingColumns=True)
         titled = with_titles(scores, self.titles, "left")
         return titled.select("kind", "userid", "movieid", "title", "score", "actual")
 
@@ -84,5 +86,6 @@ def _of_kind(kind: str, scores: DataFrame) -> DataFrame:
 def recommend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default user's top five and one prediction, and the scores of the held-out ratings."""
     history_path, titles = unpack_history_and_titles(spark, data_dir)
-    recommender = UserRecommender(ResultStore(spark, new_folder(spark, "store")), titles)
-    return recommender.run(history_path, read_table(spark, data_dir, "topic_messages"))
+    messages = read_table(spark, data_dir, "topic_messages")
+    store = ResultStore(spark, new_folder(spark, "store"))
+    return UserRecommender(titles).run(history_path, messages, store)

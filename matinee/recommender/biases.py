@@ -8,6 +8,7 @@ from matinee.runtime import materialize
 from matinee.schemas import PAIR
 
 _BYTES_PER_BIAS = 24
+_SWEEPS_PER_CHECKPOINT = 2
 
 
 def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
@@ -34,10 +35,13 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
         repeated_lookup(pairs, "movieid", movie_count * _BYTES_PER_BIAS) as with_movies,
     ):
         rated = pairs.withColumn("bias", F.lit(0.0))
-        for _ in range(sweeps):
-            movies = update("movieid", rated).checkpoint()
-            users = update("userid", with_movies(movies.drop("rating_count"))).checkpoint()
+        for sweeps_left in reversed(range(sweeps)):
+            movies = update("movieid", rated)
+            if sweeps_left % _SWEEPS_PER_CHECKPOINT == 0:
+                movies = movies.checkpoint()
+            users = update("userid", with_movies(movies.drop("rating_count")))
             rated = with_users(users.drop("rating_count"))
+        users = users.checkpoint()
 
     def side(name: str, biases: DataFrame) -> DataFrame:
         columns = [F.lit(name), f"{name}id", "rating_count", mean + F.col("bias")]

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators import kernels
 from matinee.operators.joins import SALT, HotKeys, lookup
-from matinee.recommender import kernels
 
 
 def solve_factors(

@@ -107,7 +107,7 @@ class FactorModel:
         return _as_lists(approximate_matches(*self._search_sides(), self.settings.rank, n))
 
     def similar_movies(self, n: int = TOP_N) -> DataFrame:
-        """Each movie's ``n`` nearest others by the cosine of their factors (0 for a zero vector)."""
+        """Each movie's ``n`` nearest others by the cosine of their factors; 0 for zero vectors."""
         measured = self.movies.withColumn("length", norm("factors", self.settings.rank))
         unit = F.transform("factors", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
         directions = measured.select("movieid", unit)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import norm
 from matinee.operators.joins import lookup, restrict
+from matinee.operators.kernels import Shelf
 from matinee.operators.ranking import number_in_order, top_per_group
-from matinee.recommender.kernels import Shelf
 from matinee.runtime import materialize, no_rows, task_count
 
 MATCH = "query bigint, position int, item bigint, score double"
@@ -40,7 +40,8 @@ def best_matches(
     if item_count <= shelf_size:
         return _search_broadcast(queries, query_count, items, banned, k)
 
-    ranked = number_in_order(items.withColumn("length", norm("vector", rank)), [F.desc("length"), "item"])
+    measured = items.withColumn("length", norm("vector", rank))
+    ranked = number_in_order(measured, [F.desc("length"), "item"])
     shelved = ranked.withColumn("shelf", F.expr(f"int((position - 1) div {shelf_size})"))
     first, rest = shelved.where("shelf = 0"), shelved.where("shelf > 0")
     found = materialize(_search_broadcast(queries, query_count, first, banned, k), "matches")
@@ -57,7 +58,8 @@ def _search_broadcast(
     spark = queries.sparkSession
     shelf = items.select("item", "vector").toArrow()
     shared = spark.sparkContext.broadcast(shelf)
-    lists = restrict(banned, items, "item").groupBy("query").agg(F.collect_set("item").alias("banned"))
+    on_shelf = restrict(banned, items, "item")
+    lists = on_shelf.groupBy("query").agg(F.collect_set("item").alias("banned"))
     tasks = task_count(spark, query_count * len(shelf), least=5e6, most=1e10)
     prepared = queries.join(lists, "query", "left").withColumn("floor", F.lit(-math.inf))
     return prepared.repartition(tasks, "query").mapInArrow(

@@ -1,6 +1,8 @@
 """Training by alternating least squares on ratings with 64-bit ids."""
 
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,16 +48,17 @@ def _train(
 ) -> list[FactorModel]:
     spark = ratings.sparkSession
     ratings = ratings.select(RATING_COLUMNS)
-    with cached(_coded_ids(ratings)) as ids:
-        data = _TrainingData(ratings, ids)
-        total, busiest, last_code = ids.agg(
+    with ExitStack() as caches:
+        data = _TrainingData(ratings, caches.enter_context(cached(_coded_ids(ratings))))
+        total, busiest, last_code = data.ids.agg(
             F.sum("rating_count") / 2, F.max("rating_count"), F.max("code")
         ).first()
         if not total:
             fit = data.start
         elif busiest <= ratings_per_block and last_code <= _LARGEST_CODE:
             blocks = task_count(spark, total, least=15_000, most=ratings_per_block)
-            fit = partial(data.fit_in_blocks, data.coded_ratings(), blocks)
+            coded = caches.enter_context(cached(data.coded_ratings()))
+            fit = partial(data.fit_in_blocks, coded, blocks)
         else:
             fit = data.fit_salted
 
@@ -72,7 +75,8 @@ def _coded_ids(ratings: DataFrame) -> DataFrame:
     Ids are numbered within hash buckets, so the codes are nearly dense, need no global sort and
     come out the same whenever they are computed again.
     """
-    counts = ratings.select(both_sides()).groupBy("side", "id").agg(F.count("*").alias("rating_count"))
+    ids = ratings.select(both_sides())
+    counts = ids.groupBy("side", "id").agg(F.count("*").alias("rating_count"))
     bucket = F.pmod(F.xxhash64("id"), F.lit(_CODE_BUCKETS))
     number = F.row_number().over(Window.partitionBy("side", bucket).orderBy("id")).cast("bigint")
     return counts.withColumn("code", (number - 1) * _CODE_BUCKETS + bucket)
@@ -84,7 +88,7 @@ class _TrainingData:
     ids: DataFrame
 
     def side(self, side: str) -> DataFrame:
-        """The ids of one side as ``userid`` or ``movieid``, their codes as ``user`` or ``movie``."""
+        """One side's ids as ``userid`` or ``movieid``, its codes as ``user`` or ``movie``."""
         ids = self.ids.where(F.col("side") == side)
         return ids.select(F.col("id").alias(f"{side}id"), "rating_count", F.col("code").alias(side))
 
@@ -106,7 +110,9 @@ class _TrainingData:
         ).fit(coded)
 
         def decoded(side: str, factors: DataFrame) -> DataFrame:
-            return self.side(side).join(factors.toDF(side, "factors"), side).drop(side)
+            # A block's factors are far smaller than its ratings, so several make one file.
+            merged = factors.toDF(side, "factors").coalesce(math.ceil(blocks / 8))
+            return self.side(side).join(merged, side).drop(side)
 
         users, movies = decoded("user", fitted.userFactors), decoded("movie", fitted.itemFactors)
         return FactorModel(users, movies, settings)

@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
+_SETTINGS_LOCK = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,10 +62,26 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """For a short block, apply those of ``settings`` that the session has not chosen itself."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the duration of a block."""
-    rows.persist()
+    """Keep ``rows`` cached for the duration of a block, in as many partitions as they fill."""
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

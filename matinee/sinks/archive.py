@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee import filesystem
 from matinee.schemas import RATING, RATING_COLUMNS
 
 _SCHEMA = f"{RATING}, rated_at timestamp_ntz, arrival_no bigint, rated_year int"
@@ -16,10 +17,16 @@ class RatingArchive:
         self._path = path
 
     @classmethod
-    def create(cls, history: DataFrame, path: str) -> "RatingArchive":
-        """Start an archive at an unused ``path``."""
-        archive = cls(history.sparkSession, path)
-        archive._write(history.withColumn("arrival_no", F.lit(None).cast("bigint")), "error")
+    def open(cls, history: DataFrame, path: str) -> "RatingArchive":
+        """The archive at ``path``, started from ``history`` if there is none yet.
+
+        A folder that holds anything else, such as a start that broke off, is an error.
+        """
+        spark = history.sparkSession
+        archive = cls(spark, path)
+        if not filesystem.is_finished(spark, path):
+            archive._write(history.withColumn("arrival_no", F.lit(None).cast("bigint")), "error")
+            filesystem.mark_finished(spark, path)
         return archive
 
     def read(self) -> DataFrame:

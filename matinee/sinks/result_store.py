@@ -73,15 +73,20 @@ class ResultStore:
         return self._tables[name]
 
     def write(
-        self, results: dict[str, DataFrame], load: str | None = None, whole: Collection[str] = ()
+        self,
+        results: dict[str, DataFrame],
+        load: str | None = None,
+        whole: Collection[str] = (),
+        order: str | None = None,
     ) -> None:
         """Upsert several tables side by side. Those named in ``whole`` lose their other keys."""
-
-        def write_one(name: str) -> None:
-            table = self[name]
-            (table.replace if name in whole else table.upsert)(results[name], load)
-
-        run_together(self.spark, [partial(write_one, name) for name in results])
+        writes = [
+            partial(self[name].replace, rows, load)
+            if name in whole
+            else partial(self[name].upsert, rows, load, order)
+            for name, rows in results.items()
+        ]
+        run_together(self.spark, writes)
 
     def describe(self) -> DataFrame:
         """One row per column of every table, as the stored files have it, with row counts."""

@@ -90,7 +90,9 @@ class _Table:
         rows = reader.option("basePath", self.path).parquet(*folders)
         return self._combine(rows, F.substring("part", 1, 10).cast("bigint"))
 
-    def _commit(self, rows: DataFrame, load: str | None, replace: bool = False) -> DataFrame:
+    def _commit(
+        self, rows: DataFrame, load: str | None, replace: bool = False, order: str | None = None
+    ) -> DataFrame:
         """Store one load and return its rows as stored."""
         if load is not None and not re.fullmatch(r"[\w.-]+", load):
             raise ValueError(f"a load name has to fit into a folder name: {load!r}")
@@ -102,8 +104,9 @@ class _Table:
             if not replace:
                 current = self._folded(current)
             version = current[-1].version + 1 if current else 0
-            typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-            combined = self._combine(typed, F.lit(version))
+            narrowed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+            turn = F.col(order) if order else F.lit(0)
+            combined = self._combine(rows.select(*narrowed, turn.alias("_turn")), F.col("_turn"))
             part = self._write(combined, version, 0 if replace else version, load or "")
         return self._read_parts([part])
 
@@ -169,9 +172,14 @@ class KeyedTable(_Table):
         super().__init__(spark, path, schema, keys)
         self.precedence = list(precedence)
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> DataFrame:
-        """Insert new keys and overwrite known ones; keys that ``rows`` lacks stay."""
-        return self._commit(rows, load)
+    def upsert(
+        self, rows: DataFrame, load: str | None = None, order: str | None = None
+    ) -> DataFrame:
+        """Insert new keys and overwrite known ones; keys that ``rows`` lacks stay.
+
+        With an ``order`` column, the result is that of one upsert per value, lowest first.
+        """
+        return self._commit(rows, load, order=order)
 
     def stored_schema(self) -> StructType:
         """The schema as the files record it; key columns carry the metadata ``key``."""

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee import filesystem
-from matinee.functions.times import slot_number
 from matinee.runtime import new_folder
 
 
@@ -31,11 +30,6 @@ class Replay:
         cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01)
         return cls(rows, sum(((order > cut).cast("int") for cut in cuts), F.lit(0)))
 
-    @classmethod
-    def by_slot(cls, rows: DataFrame) -> "Replay":
-        """One portion for each ten-second slot of ``arrived_at``."""
-        return cls(rows, slot_number(F.col("arrived_at")))
-
     def release_next(self) -> bool:
         """Let the next portion arrive; false once there is none left."""
         if not self._queue:

@@ -1,14 +1,17 @@
 """The consumers that keep all twelve result tables current from the two topics."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import parsing, reports
+from matinee.functions.times import slot_number
+from matinee.operators import parsing, reports, slot_reports
 from matinee.operators.joins import restrict
+from matinee.operators.leaderboards import most_active_per_period, periods_in
 from matinee.operators.reports import DEFAULTS, ReportSettings
-from matinee.operators.totals import movie_totals, user_totals
+from matinee.operators.totals import user_totals
 from matinee.plans.ingest import TOPICS, publish_archived_files
 from matinee.plans.user_recommender import UserRecommender, unpack_history_and_titles
 from matinee.runtime import cached, materialize, new_folder, run_together
@@ -24,12 +27,14 @@ from matinee.streaming.ledger import Ledger
 
 
 class Consumer(StreamJob):
-    """Writes the reports after every batch, and retrains after every ``retrain_every`` batches.
+    """Reads ``messages`` and the history files, and writes to ``store`` after every batch.
 
-    With ``retrain_every=0`` the model is only trained when :meth:`retrain` is called, which suits
-    a backlog whose intermediate models nobody would see.
+    The ``recommender`` is trained anew every ``retrain_every`` batches. With 0 that only happens
+    on a call of :meth:`retrain`, which suits a backlog whose interim models nobody would see.
     """
 
+    name: str
+
     def __init__(
         self,
         messages: DataFrame,
@@ -40,95 +45,96 @@ class Consumer(StreamJob):
         settings: ReportSettings = DEFAULTS,
     ):
         super().__init__(messages, self.folder_in(store))
-        self.store, self.settings = store, settings
-        self._recommender, self._retrain_every = recommender, retrain_every
-        self._batches_done = 0
-        self.prepare(history_path)
+        self.store, self.recommender, self.settings = store, recommender, settings
+        self._retrain_every = retrain_every if recommender else 0
+        self._batches_seen = 0
+        self._prepare(history_path)
 
     @classmethod
     def folder_in(cls, store: ResultStore) -> str:
-        return f"{store.folder}/{cls.__name__}"
-
-    def prepare(self, history_path: str) -> None:
-        raise NotImplementedError
+        return f"{store.folder}/{cls.name}"
 
-    def report(self, batch: DataFrame, load: str) -> None:
+    def retrain(self) -> None:
+        """Train on what the newest batch sees and upsert the two model tables."""
         raise NotImplementedError
 
-    def training_ratings(self) -> DataFrame:
+    def _prepare(self, history_path: str) -> None:
         raise NotImplementedError
 
-    def process(self, batch: DataFrame, load: str) -> None:
-        self.report(batch, load)
-        if self._retrain_every and self._batches_done % self._retrain_every == 0:
-            self.retrain(load)
-        self._batches_done += 1
-
-    def retrain(self, load: str | None = None) -> None:
-        if self._recommender:
-            self._recommender.refresh(self.training_ratings(), load)
+    def _next_batch_trains(self) -> bool:
+        number, self._batches_seen = self._batches_seen, self._batches_seen + 1
+        return self._retrain_every > 0 and number % self._retrain_every == 0
 
 
-class BatchTrainer(Consumer):
-    """Trains on the history plus the current batch alone, and writes no reports.
+class BatchConsumer(Consumer):
+    """A batch is a ten-second slot. It sees only its own movies, and the history plus its ratings.
 
-    Recommendations are keyed by title and predictions by value, so those of all batches pile up.
+    Messages are routed by a flag in any field and cut at every comma. Keys are never removed, so
+    each holds what the last slot that knew it had to say; recommendations, keyed by title, and
+    predictions, keyed by value, pile up. A consumer that is behind takes several slots together.
     """
 
-    def prepare(self, history_path: str) -> None:
+    name = "batch_consumer"
+
+    def _prepare(self, history_path: str) -> None:
         lines = read_lines(self.spark, history_path)
         self._history = materialize(parsing.ratings_from_lines(lines), "history")
-        self._batch = AppendTable(self.spark, f"{self.folder}/last_batch", self.stream.schema)
+        self._past_totals = materialize(user_totals(self._history), "past-totals")
+        layout = "period bigint, message_id bigint, value string"
+        self._newest = AppendTable(self.spark, f"{self.folder}/newest_messages", layout)
 
-    def report(self, batch: DataFrame, load: str) -> None:
-        self._batch.replace(batch, load)
-
-    def training_ratings(self) -> DataFrame:
-        return self._history.unionByName(self._live_ratings())
-
-    def _live_ratings(self) -> DataFrame:
-        return parsing.ratings_by_any_field(self._batch.read()).select(RATING_COLUMNS)
+    def process(self, batch: DataFrame, load: str) -> None:
+        slotted = batch.withColumn("period", slot_number(F.col("arrived_at")))
+        messages = self._newest.replace(slotted, load)
+        slots = periods_in(messages)
+        self._report(messages, slots, load)
+        self._train(messages, [slot for slot in slots if self._next_batch_trains()], load)
+
+    def retrain(self) -> None:
+        messages = self._newest.read()
+        self._train(messages, periods_in(messages)[-1:])
+
+    def _report(self, messages: DataFrame, slots: Sequence[int], load: str) -> None:
+        sent = parsing.movies_by_any_field(messages, "period", "message_id")
+        live = parsing.ratings_by_any_field(messages, "period")
+        movies = parsing.latest_per_movie(sent, "message_id", within=["period"])
+        active = most_active_per_period(self._past_totals, live, slots, self.settings.top)
+        with (
+            cached(slot_reports.ratings_in_scope(movies, self._history, live)) as in_scope,
+            cached(slot_reports.movie_figures(in_scope)) as figures,
+        ):
+            rows = slot_reports.table_rows(movies, in_scope, figures, active, self.settings)
+            self.store.write(rows, load, order="period")
 
+    def _train(self, messages: DataFrame, slots: Sequence[int], load: str | None = None) -> None:
+        def results_of(slot: int) -> DataFrame:
+            live = parsing.ratings_by_any_field(messages.where(F.col("period") == slot))
+            model = self.recommender.hold_out(self._history.unionByName(live)).model
+            return self.recommender.scores(model).withColumn("period", F.lit(slot))
 
-class BatchConsumer(BatchTrainer):
-    """A batch sees only its own movies, and the history plus its own ratings.
+        if slots:
+            results = run_together(self.spark, [partial(results_of, s) for s in slots], at_once=4)
+            rows = self.recommender.table_rows(reduce(DataFrame.unionByName, results))
+            self.store.write(rows, load, order="period")
 
-    Messages are routed by a flag in any field and cut at every comma. Keys are never removed, so
-    each holds what the last batch that knew it had to say.
-    """
 
-    def prepare(self, history_path: str) -> None:
-        super().prepare(history_path)
-        self._past_counts = materialize(user_totals(self._history), "past-counts")
-        leaders = reports.most_active(self._past_counts, self.settings.top)
-        self._past_leaders = materialize(leaders.select("userid"), "past-leaders")
+class BatchTrainer(BatchConsumer):
+    """A :class:`BatchConsumer` that only keeps the two model tables."""
 
-    def report(self, batch: DataFrame, load: str) -> None:
-        super().report(batch, load)
-        sent = parsing.movies_by_any_field(self._batch.read())
-        with (
-            cached(parsing.latest_per_movie(sent, "message_id")) as movies,
-            cached(restrict(self.training_ratings(), sent, "movieid")) as ratings,
-            cached(movie_totals(ratings)) as per_movie,
-        ):
-            rows = reports.table_rows(movies, ratings, per_movie, self._contenders(), self.settings)
-            self.store.write(rows, load)
+    name = "batch_trainer"
 
-    def _contenders(self) -> DataFrame:
-        """Totals of the users who can be most active: the batch's own and the history's leaders."""
-        active = user_totals(self._live_ratings())
-        past = restrict(self._past_counts, self._past_leaders.union(active.select("userid")), "userid")
-        both = past.unionByName(active)
-        return both.groupBy("userid").agg(F.sum("moviescount").alias("moviescount"))
+    def _report(self, messages: DataFrame, slots: Sequence[int], load: str) -> None:
+        """The reports are left to another job, which training then cannot hold up."""
 
 
 class CumulativeConsumer(Consumer):
     """The tables cover the history and all well-formed messages so far, however batches fall.
 
     The tables with a row for most movies or users only ever gain keys, and a batch upserts just
-    the rows it affects. Those from which a key can drop out are small, and are written whole.
+    the rows it affects. Those from which a key can drop out are written whole.
     """
 
+    name = "cumulative_consumer"
     _WRITTEN_WHOLE = (
         "movietitles_based_on_year",
         "movietitles_with_sorted_order",
@@ -137,27 +143,30 @@ class CumulativeConsumer(Consumer):
         "activeusers",
     )
 
-    def prepare(self, history_path: str) -> None:
+    def _prepare(self, history_path: str) -> None:
         self.ledger = Ledger(self.spark, self.folder, history_path)
 
-    def report(self, batch: DataFrame, load: str) -> None:
-        ledger, settings = self.ledger, self.settings
+    def process(self, batch: DataFrame, load: str) -> None:
+        ledger = self.ledger
         sent, live = ledger.record(batch, load)
+        touched = sent.select("movieid").union(live.select("movieid"))
         # A new movie gives its earlier ratings a title, and a corrected one changes it.
         retitled = restrict(ledger.ratings.read(before=load), sent, "movieid")
         with (
             cached(ledger.movies.read().drop("message_id")) as movies,
             cached(ledger.movie_totals.read()) as totals,
-            cached(live.unionByName(retitled)) as affected,
+            cached(live.unionByName(retitled).select(RATING_COLUMNS)) as affected,
         ):
-            touched = sent.select("movieid").union(live.select("movieid"))
-            changed = restrict(totals, touched, "movieid")
-            rows = reports.table_rows(movies, affected, changed, ledger.user_totals.read(), settings)
+            changed, per_user = restrict(totals, touched, "movieid"), ledger.user_totals.read()
+            rows = reports.table_rows(movies, affected, changed, per_user, self.settings)
             rows |= self._over_all_ratings(movies, totals)
             self.store.write(rows, load, whole=self._WRITTEN_WHOLE)
+        if self._next_batch_trains():
+            self.retrain(load)
 
-    def training_ratings(self) -> DataFrame:
-        return self.ledger.ratings.read()
+    def retrain(self, load: str | None = None) -> None:
+        model = self.recommender.hold_out(self.ledger.ratings.read()).model
+        self.store.write(self.recommender.table_rows(self.recommender.scores(model)), load)
 
     def _over_all_ratings(self, movies: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
         """The two reports that need single ratings of any age; each keeps only few of them."""
@@ -178,23 +187,27 @@ def _consume_archive(
     spark = replay.stream.sparkSession
     history_path, titles = unpack_history_and_titles(spark, archive_dir)
     store = ResultStore(spark, new_folder(spark, "store"))
-    consumer = kind(replay.stream, history_path, store, UserRecommender(store, titles), retrain_every)
+    consumer = kind(replay.stream, history_path, store, UserRecommender(titles), retrain_every)
     consumer.play(replay)
     if not retrain_every:
         consumer.retrain()
     return store
 
 
+def _in_whole_slots(messages: DataFrame) -> Replay:
+    return Replay.in_order(messages, slot_number(F.col("arrived_at")))
+
+
 def consume_topics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the messages slot by slot, each on its own; returns ``max_min_ratings``."""
-    replay = Replay.by_slot(read_table(spark, data_dir, "topic_messages"))
+    """Consume the messages with each ten-second slot on its own; returns ``max_min_ratings``."""
+    replay = _in_whole_slots(read_table(spark, data_dir, "topic_messages"))
     store = _consume_archive(BatchConsumer, replay, data_dir, retrain_every=0)
     return store["max_min_ratings"].read()
 
 
 def accumulate_model_tables_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain in every ten-second slot; returns what has piled up in the two model tables."""
-    replay = Replay.by_slot(read_table(spark, data_dir, "topic_messages"))
+    replay = _in_whole_slots(read_table(spark, data_dir, "topic_messages"))
     store = _consume_archive(BatchTrainer, replay, data_dir, retrain_every=1)
     lists, predictions = (
         store[name].read().select(F.lit(name).alias("table_name"), "*") for name in MODEL_TABLES

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.functions.times import SLOT_SECONDS, as_instant
-from matinee.runtime import cached
+from matinee.runtime import cached, default_settings
 from matinee.sinks.tables import KeyedTable
 from matinee.sources.replay import Replay
 
@@ -22,6 +22,8 @@ class StreamJob:
     """
 
     output_mode = "append"
+    # No job has output that waits for the watermark, so batches without input are of no use.
+    stream_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
     def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
@@ -53,7 +55,9 @@ class StreamJob:
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        return self._to_sink(writer).option("checkpointLocation", f"{self.folder}/progress").start()
+        writer = self._to_sink(writer).option("checkpointLocation", f"{self.folder}/progress")
+        with default_settings(self.spark, self.stream_settings):
+            return writer.start()
 
     def _to_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._deliver)
@@ -108,12 +112,25 @@ def with_clock(stream: DataFrame, column: str, keep_for: str) -> DataFrame:
     return stream.withColumn(CLOCK, as_instant(F.col(column))).withWatermark(CLOCK, keep_for)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives; needs the output mode "update".
+class FirstArrivalsJob(StreamJob):
+    """A job whose batches hold each distinct row of the stream only when it first arrives.
 
     ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate merges them
-    where they are read, and a row is new while its first batch is also its last.
+    where they are read, and a row is new while its first batch is also its last. The rows seen
+    are kept in RocksDB, off the heap.
     """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+
+    output_mode = "update"
+    stream_settings = StreamJob.stream_settings | {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+
+    def __init__(self, stream: DataFrame, folder: str):
+        stamped = stream.withColumn("_batch", F.current_timestamp())
+        is_new = (F.min("_batch") == F.max("_batch")).alias("_new")
+        firsts = stamped.groupBy(stream.columns).agg(is_new).where("_new").drop("_new", CLOCK)
+        super().__init__(firsts, folder)

@@ -65,9 +65,8 @@ class WeeklyRetraining(StreamJob):
         self._target_users, self._settings = target_users, settings
         self._live = AppendTable(self.spark, f"{folder}/live", self.stream.schema)
         weekly = "week_start date, live_count bigint"
-        self._weeks = SummaryTable(
-            self.spark, f"{folder}/weeks", weekly, ["week_start"], {"live_count": F.sum("live_count")}
-        )
+        summed = {"live_count": F.sum("live_count")}
+        self._weeks = SummaryTable(self.spark, f"{folder}/weeks", weekly, ["week_start"], summed)
         self.models = KeyedTable(
             self.spark, f"{folder}/models", f"{weekly}, path string", ["week_start"]
         )

@@ -10,16 +10,16 @@ from matinee.functions.times import day_of, epoch_seconds
 from matinee.operators import reports
 from matinee.operators.insights import by_genre
 from matinee.operators.joins import restrict
-from matinee.operators.leaderboards import calendar, most_active_so_far
+from matinee.operators.leaderboards import most_active_so_far, periods_in
 from matinee.operators.ranking import top_per_group
 from matinee.operators.totals import MOVIE_TOTALS, movie_totals, movie_totals_merge, user_totals
 from matinee.runtime import new_folder, run_together
-from matinee.schemas import PAIR, RATING_COLUMNS
+from matinee.schemas import PAIR, RATING, RATING_COLUMNS
 from matinee.sinks.audiences import AudienceSketches
 from matinee.sinks.tables import AppendTable, KeyedTable, SummaryTable
 from matinee.sources.replay import Replay
 from matinee.sources.tables import read_history, read_live, read_movies, stream_live
-from matinee.streaming.jobs import StreamJob, UpsertJob, first_arrivals, with_clock
+from matinee.streaming.jobs import FirstArrivalsJob, StreamJob, with_clock
 
 
 class MovieExtremes(StreamJob):
@@ -58,23 +58,41 @@ class MovieExtremes(StreamJob):
 def stream_max_min_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each movie's rating extremes and user count current as live ratings arrive."""
     movies, history = read_movies(spark, data_dir), read_history(spark, data_dir)
-    job = MovieExtremes(stream_live(spark, data_dir), new_folder(spark, "extremes"), movies, history)
-    return job.catch_up().read()
+    folder = new_folder(spark, "extremes")
+    return MovieExtremes(stream_live(spark, data_dir), folder, movies, history).catch_up().read()
+
 
+class CurrentRatings(StreamJob):
+    """Each user's most recently arrived rating of each movie, and how often they rated it.
 
-def current_ratings(ratings: DataFrame, folder: str) -> UpsertJob:
-    """A job that stores each user's most recently arrived rating of each movie."""
-    latest = ratings.groupBy(PAIR).agg(
-        F.max_by("rating", "arrival_no").alias("rating"),
-        F.max("arrival_no").alias("arrival_no"),
-        F.count("*").alias("times_rated"),
-    )
-    return UpsertJob(latest, folder, PAIR)
+    There is a key for almost every rating, so the table itself merges the batches and the job
+    keeps no state.
+    """
+
+    def __init__(self, ratings: DataFrame, folder: str):
+        super().__init__(ratings.withColumn("times_rated", F.lit(1)), folder)
+        self._table = SummaryTable(
+            self.spark,
+            f"{folder}/table",
+            f"{RATING}, arrival_no bigint, times_rated bigint",
+            keys=PAIR,
+            merge={
+                "rating": F.max_by("rating", "arrival_no"),
+                "arrival_no": F.max("arrival_no"),
+                "times_rated": F.sum("times_rated"),
+            },
+        )
+
+    def process(self, batch: DataFrame, load: str) -> None:
+        self._table.add(batch, load)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most recently arrived rating of each movie, and how often they rated it."""
-    job = current_ratings(stream_live(spark, data_dir), new_folder(spark, "current-ratings"))
+    job = CurrentRatings(stream_live(spark, data_dir), new_folder(spark, "current-ratings"))
     return job.catch_up().read()
 
 
@@ -91,26 +109,26 @@ class DailyLeaderboard(StreamJob):
         self._activity = SummaryTable(
             self.spark,
             f"{folder}/activity",
-            "userid bigint, day date, moviescount bigint",
-            keys=["userid", "day"],
+            "userid bigint, period date, moviescount bigint",
+            keys=["userid", "period"],
             merge={"moviescount": F.sum("moviescount")},
         )
         board = "as_of date, position int, userid bigint, moviescount bigint"
         self._boards = KeyedTable(self.spark, f"{folder}/table", board, ["as_of", "position"])
         self._past_leaders = AppendTable(self.spark, f"{folder}/past_leaders", "userid bigint")
-        self._activity.seed(user_totals(history).withColumn("day", F.lit(None)))
+        self._activity.seed(user_totals(history).withColumn("period", F.lit(None)))
         self._past_leaders.seed(reports.most_active(self._activity.read(), top))
 
     def process(self, batch: DataFrame, load: str) -> None:
-        day = day_of(F.col("arrived_at")).alias("day")
+        day = day_of(F.col("arrived_at")).alias("period")
         added = self._activity.add(user_totals(batch, day), load)
-        new_days = calendar(added)
+        new_days = periods_in(added)
         if not new_days:
             return
         boards = self._boards.read(before=load)
-        days = sorted({*new_days, *calendar(boards.where(F.col("as_of") > new_days[0]), "as_of")})
-        rivals = self._past_leaders.read().union(boards.select("userid")).union(added.select("userid"))
-        activity = restrict(self._activity.read(), rivals, "userid")
+        days = sorted({*new_days, *periods_in(boards.where(F.col("as_of") > new_days[0]), "as_of")})
+        leaders = self._past_leaders.read().union(boards.select("userid"))
+        activity = restrict(self._activity.read(), leaders.union(added.select("userid")), "userid")
         self._boards.upsert(most_active_so_far(activity, days, self._top), load)
 
     def read(self) -> DataFrame:
@@ -120,8 +138,8 @@ class DailyLeaderboard(StreamJob):
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily leaderboard of the ten most active users over history and live ratings so far."""
     replay = Replay.in_order(read_live(spark, data_dir), epoch_seconds(F.col("arrived_at")))
-    folder = new_folder(spark, "leaderboard")
-    return DailyLeaderboard(replay.stream, folder, read_history(spark, data_dir)).play(replay).read()
+    folder, history = new_folder(spark, "leaderboard"), read_history(spark, data_dir)
+    return DailyLeaderboard(replay.stream, folder, history).play(replay).read()
 
 
 class OpinionFeed(StreamJob):
@@ -148,16 +166,14 @@ def stream_liked_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
     return OpinionFeed(ratings, new_folder(spark, "opinions"), movies).catch_up().read()
 
 
-class ResentFilter(StreamJob):
+class ResentFilter(FirstArrivalsJob):
     """Passes on the first copy of each rating, however long after it the others come.
 
     With no limit on that distance nothing can be forgotten: the state holds each rating once.
     """
 
-    output_mode = "update"
-
     def __init__(self, ratings: DataFrame, folder: str):
-        super().__init__(first_arrivals(ratings.select(*RATING_COLUMNS, "rated_at")), folder)
+        super().__init__(ratings.select(*RATING_COLUMNS, "rated_at"), folder)
         self._table = AppendTable(self.spark, f"{folder}/table", self.stream.schema)
 
     def process(self, batch: DataFrame, load: str) -> None:
@@ -227,14 +243,12 @@ def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up().read()
 
 
-class TrendingMovies(StreamJob):
+class TrendingMovies(FirstArrivalsJob):
     """The movies with the most distinct users in each window of ``days`` that starts at midnight.
 
     Who has been counted in a window is remembered until ``disorder_days`` after its end.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         ratings: DataFrame,
@@ -246,8 +260,7 @@ class TrendingMovies(StreamJob):
     ):
         starts = [F.date_sub(day_of(F.col("arrived_at")), back) for back in range(days)]
         visits = ratings.select(F.explode(F.array(*starts)).alias("window_start"), *PAIR)
-        visits = with_clock(visits, "window_start", f"{days + disorder_days} days")
-        super().__init__(first_arrivals(visits), folder)
+        super().__init__(with_clock(visits, "window_start", f"{days + disorder_days} days"), folder)
         self._titles, self._top = movies.select("movieid", "title"), top
         self._audiences = SummaryTable(
             self.spark,
@@ -257,11 +270,12 @@ class TrendingMovies(StreamJob):
             merge={"usercount": F.sum("usercount")},
         )
         chart = "window_start date, position int, movieid bigint, title string, usercount bigint"
-        self._charts = KeyedTable(self.spark, f"{folder}/table", chart, ["window_start", "position"])
+        keys = ["window_start", "position"]
+        self._charts = KeyedTable(self.spark, f"{folder}/table", chart, keys)
 
     def process(self, batch: DataFrame, load: str) -> None:
         added = self._audiences.add(batch.withColumn("usercount", F.lit(1)), load)
-        changed = F.col("window_start").isin(calendar(added, "window_start"))
+        changed = F.col("window_start").isin(periods_in(added, "window_start"))
         audiences = self._audiences.read().where(changed).join(self._titles, "movieid")
         order = [F.desc("usercount"), "movieid"]
         self._charts.upsert(top_per_group(audiences, "window_start", order, self._top), load)
