@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
-from matinee.operators.kernels import lowest_connected
+from matinee.kernels.graph import lowest_connected
 from matinee.runtime import materialize
 from matinee.schemas import PAIR
 

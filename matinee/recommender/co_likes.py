@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
-from matinee.operators.kernels import shared_fans
+from matinee.kernels.overlap import shared_fans
 from matinee.operators.ranking import top_per_group
 from matinee.recommender.model import TOP_N
 from matinee.recommender.popularity import distinct_likes, fan_counts

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot, norm
+from matinee.kernels.fitting import Ridge
 from matinee.operators.joins import lookup, restrict
-from matinee.recommender.least_squares import solve_factors
+from matinee.recommender.blocks import RatingBlocks
+from matinee.recommender.census import Census
 from matinee.recommender.search import approximate_matches, best_matches
-from matinee.runtime import materialize, run_together
+from matinee.runtime import materialize, run_together, save_new
 from matinee.schemas import PAIR
 
 TOP_N = 5
@@ -25,6 +27,15 @@ class ModelSettings:
     penalty: float = 0.01
     seed: int = 0
 
+    @property
+    def ridge(self) -> Ridge:
+        return Ridge(self.rank, self.penalty)
+
+
+def save_side(side: DataFrame, path: str, settings: ModelSettings) -> DataFrame:
+    """Write a model's users or movies and read them back; the settings travel in the schema."""
+    return save_new(side.withMetadata("factors", asdict(settings)), path)
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -37,14 +48,13 @@ class FactorModel:
     movies: DataFrame
     settings: ModelSettings
 
-    def save(self, path: str) -> None:
-        """Write two Parquet tables to an unused ``path``; the settings travel in their schema."""
-
-        def write(side: DataFrame, name: str) -> None:
-            side.withMetadata("factors", asdict(self.settings)).write.parquet(f"{path}/{name}")
-
-        writes = [partial(write, self.users, "users"), partial(write, self.movies, "movies")]
-        run_together(self.users.sparkSession, writes)
+    def save(self, path: str) -> "FactorModel":
+        """Write two Parquet tables to an unused ``path`` and return the model as saved."""
+        writes = [
+            partial(save_side, self.users, f"{path}/users", self.settings),
+            partial(save_side, self.movies, f"{path}/movies", self.settings),
+        ]
+        return FactorModel(*run_together(self.users.sparkSession, writes), self.settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
@@ -69,8 +79,8 @@ class FactorModel:
     def fold_in(self, ratings: DataFrame) -> "FactorModel":
         """A model of the users in ``ratings`` that this one lacks, with the movies unchanged."""
         unknown = lookup(ratings, self.users.select("userid"), "userid", "left_anti")
-        rank, penalty = self.settings.rank, self.settings.penalty
-        users = solve_factors(unknown, "userid", self.movies, rank, penalty)
+        usable = materialize(restrict(unknown, self.movies, "movieid"), "new-users-ratings")
+        users = RatingBlocks(Census.take(usable)).alternate(self.movies, self.settings.ridge, 1)
         return FactorModel(materialize(users, "folded-in"), self.movies, self.settings)
 
     def predict(self, pairs: DataFrame, drop_untrained: bool = False) -> DataFrame:

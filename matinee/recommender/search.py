@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import norm
 from matinee.operators.joins import lookup, restrict
-from matinee.operators.kernels import Shelf
+from matinee.kernels.search import Shelf
 from matinee.operators.ranking import number_in_order, top_per_group
 from matinee.runtime import materialize, no_rows, task_count
 

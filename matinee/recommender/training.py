@@ -1,138 +1,139 @@
-"""Training by alternating least squares on ratings with 64-bit ids."""
+"""Training the factor model by alternating least squares, on ratings with 64-bit ids.
+
+MLlib's ALS does the work wherever it can. It holds all ratings of an id in one task, numbers ids
+with 32 bits and always starts from random factors. Where one of these stands in the way, the same
+iterations run on :class:`RatingBlocks`.
+"""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matinee.functions.ratings import both_sides
 from matinee.operators.joins import lookup
-from matinee.recommender.least_squares import solve_factors
-from matinee.recommender.model import FactorModel, ModelSettings
-from matinee.runtime import cached, materialize, new_folder, run_together, task_count
-from matinee.schemas import RATING_COLUMNS
-
-# MLlib keeps all ratings of an id in one block, and a block in one task's memory.
-RATINGS_PER_BLOCK = 5_000_000
-_CODE_BUCKETS = 4096
+from matinee.recommender.blocks import RATINGS_PER_BLOCK, RatingBlocks
+from matinee.recommender.census import Census
+from matinee.recommender.model import FactorModel, ModelSettings, save_side
+from matinee.runtime import materialize, new_folder, run_together, task_count
+
 _LARGEST_CODE = 2**31 - 1
+# A lost executor sets training back by no more than this many iterations.
+_ITERATIONS_PER_SAVE = 10
 
 
-def train(
-    ratings: DataFrame,
-    path: str | None = None,
-    settings: ModelSettings = ModelSettings(),
-    ratings_per_block: int = RATINGS_PER_BLOCK,
-) -> FactorModel:
-    """Train on all ``ratings``, save the model at an unused ``path`` and return it as saved.
+class Trainer(ABC):
+    """Prepares the ratings of a census once and then trains any number of models on them."""
 
-    Without ratings nothing is trained, and the model knows no user and no movie.
-    """
-    path = path or new_folder(ratings.sparkSession, "model")
-    return _train(ratings, {path: settings}, ratings_per_block)[0]
-
-
-def train_several(ratings: DataFrame, candidates: Sequence[ModelSettings]) -> list[FactorModel]:
-    """One saved model per candidate; the ratings are prepared once for all of them."""
-    paths = {new_folder(ratings.sparkSession, "model"): settings for settings in candidates}
-    return _train(ratings, paths, RATINGS_PER_BLOCK)
-
-
-def _train(
-    ratings: DataFrame, wanted: dict[str, ModelSettings], ratings_per_block: int
-) -> list[FactorModel]:
-    spark = ratings.sparkSession
-    ratings = ratings.select(RATING_COLUMNS)
-    with ExitStack() as caches:
-        data = _TrainingData(ratings, caches.enter_context(cached(_coded_ids(ratings))))
-        total, busiest, last_code = data.ids.agg(
-            F.sum("rating_count") / 2, F.max("rating_count"), F.max("code")
-        ).first()
-        if not total:
-            fit = data.start
-        elif busiest <= ratings_per_block and last_code <= _LARGEST_CODE:
-            blocks = task_count(spark, total, least=15_000, most=ratings_per_block)
-            coded = caches.enter_context(cached(data.coded_ratings()))
-            fit = partial(data.fit_in_blocks, coded, blocks)
-        else:
-            fit = data.fit_salted
-
-        def fit_and_save(path: str) -> FactorModel:
-            fit(wanted[path]).save(path)
-            return FactorModel.load(spark, path)
-
-        return run_together(spark, [partial(fit_and_save, path) for path in wanted], at_once=3)
-
-
-def _coded_ids(ratings: DataFrame) -> DataFrame:
-    """Every ``side`` and ``id`` with its ``rating_count`` and a small, unique ``code``.
-
-    Ids are numbered within hash buckets, so the codes are nearly dense, need no global sort and
-    come out the same whenever they are computed again.
-    """
-    ids = ratings.select(both_sides())
-    counts = ids.groupBy("side", "id").agg(F.count("*").alias("rating_count"))
-    bucket = F.pmod(F.xxhash64("id"), F.lit(_CODE_BUCKETS))
-    number = F.row_number().over(Window.partitionBy("side", bucket).orderBy("id")).cast("bigint")
-    return counts.withColumn("code", (number - 1) * _CODE_BUCKETS + bucket)
-
-
-@dataclass(frozen=True)
-class _TrainingData:
-    ratings: DataFrame
-    ids: DataFrame
-
-    def side(self, side: str) -> DataFrame:
-        """One side's ids as ``userid`` or ``movieid``, its codes as ``user`` or ``movie``."""
-        ids = self.ids.where(F.col("side") == side)
-        return ids.select(F.col("id").alias(f"{side}id"), "rating_count", F.col("code").alias(side))
-
-    def coded_ratings(self) -> DataFrame:
-        coded = lookup(self.ratings, self.side("user").drop("rating_count"), "userid")
-        coded = lookup(coded, self.side("movie").drop("rating_count"), "movieid")
-        return coded.select(F.col("user").cast("int"), F.col("movie").cast("int"), "rating")
-
-    def fit_in_blocks(self, coded: DataFrame, blocks: int, settings: ModelSettings) -> FactorModel:
-        """MLlib's ALS, which takes 32-bit codes; it checkpoints into the shared folder."""
+    def __init__(self, census: Census):
+        self._census, self._spark = census, census.ratings.sparkSession
+
+    @abstractmethod
+    def train(self, settings: ModelSettings, path: str | None = None) -> FactorModel:
+        """Train a model, save it at an unused ``path`` and return it as saved."""
+
+    def train_several(self, candidates: Sequence[ModelSettings]) -> list[FactorModel]:
+        trainings = [partial(self.train, settings) for settings in candidates]
+        return run_together(self._spark, trainings, at_once=4)
+
+    def snapshots(self, settings: ModelSettings, iterations: Sequence[int]) -> list[FactorModel]:
+        """The model after each of a rising number of ``iterations`` from the same start."""
+        return self.train_several([replace(settings, iterations=count) for count in iterations])
+
+
+class MllibTrainer(Trainer):
+    """Trains with MLlib on the census's codes and translates them back to ids."""
+
+    def __init__(self, census: Census, ratings_per_block: int = RATINGS_PER_BLOCK):
+        super().__init__(census)
+        self._blocks = task_count(self._spark, census.total, least=15_000, most=ratings_per_block)
+        coded = lookup(census.ratings, census.side("user").drop("rating_count"), "userid")
+        coded = lookup(coded, census.side("movie").drop("rating_count"), "movieid")
+        self._coded = coded.selectExpr("int(`user`)", "int(movie)", "rating")
+
+    def train(self, settings: ModelSettings, path: str | None = None) -> FactorModel:
+        path = path or new_folder(self._spark, "model")
+        if not self._census.total:
+            nobody = [_with_random_factors(self._census, s, settings) for s in ("user", "movie")]
+            return FactorModel(*nobody, settings).save(path)
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
             regParam=settings.penalty,
             seed=settings.seed,
             itemCol="movie",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(coded)
+            numUserBlocks=self._blocks,
+            numItemBlocks=self._blocks,
+            checkpointInterval=_ITERATIONS_PER_SAVE,
+        ).fit(self._coded)
+        users = self._decoded("user", fitted.userFactors)
+        return FactorModel(users, self._decoded("movie", fitted.itemFactors), settings).save(path)
+
+    def _decoded(self, side: str, factors: DataFrame) -> DataFrame:
+        # A block's factors are far smaller than its ratings, so several make one file.
+        merged = factors.toDF(side, "factors").coalesce(math.ceil(self._blocks / 2))
+        return self._census.side(side).join(merged, side).drop(side)
+
+
+class BlockTrainer(Trainer):
+    """Trains on blocks that split up hot ids, from random factors or from an earlier model's."""
+
+    def __init__(self, census: Census, ratings_per_block: int = RATINGS_PER_BLOCK):
+        super().__init__(census)
+        self._blocks = RatingBlocks(census, ratings_per_block)
+
+    def train(
+        self, settings: ModelSettings, path: str | None = None, start: FactorModel | None = None
+    ) -> FactorModel:
+        """Users begin with their factors in ``start``; an iteration fits movies, then users."""
+        users = _with_random_factors(self._census, "user", settings)
+        if start is not None:
+            known = start.users.selectExpr("userid", "factors AS earlier")
+            users = users.join(known, "userid", "left")
+            users = users.selectExpr("userid", "coalesce(earlier, factors) AS factors")
+
+        fit, remaining = partial(self._blocks.alternate, ridge=settings.ridge), settings.iterations
+        while remaining > _ITERATIONS_PER_SAVE:
+            users = materialize(fit(users, turns=2 * _ITERATIONS_PER_SAVE), "user-factors")
+            remaining -= _ITERATIONS_PER_SAVE
+        path = path or new_folder(self._spark, "model")
+        movies = save_side(fit(users, turns=2 * remaining - 1), f"{path}/movies", settings)
+        users = save_side(fit(movies, turns=1), f"{path}/users", settings)
+        return FactorModel(users, movies, settings)
 
-        def decoded(side: str, factors: DataFrame) -> DataFrame:
-            # A block's factors are far smaller than its ratings, so several make one file.
-            merged = factors.toDF(side, "factors").coalesce(math.ceil(blocks / 8))
-            return self.side(side).join(merged, side).drop(side)
+    def snapshots(self, settings: ModelSettings, iterations: Sequence[int]) -> list[FactorModel]:
+        models, model, done = [], None, 0
+        for count in iterations:
+            model, done = self.train(replace(settings, iterations=count - done), start=model), count
+            models.append(replace(model, settings=replace(settings, iterations=count)))
+        return models
+
+
+def _with_random_factors(census: Census, side: str, settings: ModelSettings) -> DataFrame:
+    """One side with factors between -0.5 and 0.5 that depend on the seed and the id alone."""
+    draw = f"float(xxhash64({settings.seed}, i, {side}id) / pow(2, 64))"
+    factors = f"transform(sequence(1, {settings.rank}), i -> {draw}) AS factors"
+    return census.side(side).selectExpr(f"{side}id", "rating_count", factors)
 
-        users, movies = decoded("user", fitted.userFactors), decoded("movie", fitted.itemFactors)
-        return FactorModel(users, movies, settings)
 
-    def fit_salted(self, settings: ModelSettings) -> FactorModel:
-        """The same algorithm as joins, for ids too busy or too many for MLlib's blocks."""
-        solve = partial(solve_factors, self.ratings, rank=settings.rank, penalty=settings.penalty)
-        model = self.start(settings)
-        for _ in range(settings.iterations):
-            movies = materialize(solve("movieid", model.users), "movie-factors")
-            users = materialize(solve("userid", movies), "user-factors")
-            model = FactorModel(users, movies, settings)
-        return model
-
-    def start(self, settings: ModelSettings) -> FactorModel:
-        """The untrained model: pseudo-random factors between -0.5 and 0.5."""
-
-        def random_factors(side: str) -> DataFrame:
-            draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), side) for i in range(settings.rank)]
-            factors = F.array(*[(draw / 2.0**64).cast("float") for draw in draws])
-            return self.side(side).withColumn("factors", factors).drop(side)
-
-        return FactorModel(random_factors("user"), random_factors("movie"), settings)
+def trainer_for(ratings: DataFrame, ratings_per_block: int = RATINGS_PER_BLOCK) -> Trainer:
+    """MLlib, unless an id would fill more than half a block or there are too many ids."""
+    census = Census.take(ratings)
+    fits_mllib = census.busiest <= ratings_per_block / 2 and census.last_code <= _LARGEST_CODE
+    return (MllibTrainer if fits_mllib else BlockTrainer)(census, ratings_per_block)
+
+
+def train(
+    ratings: DataFrame,
+    path: str | None = None,
+    settings: ModelSettings = ModelSettings(),
+    ratings_per_block: int = RATINGS_PER_BLOCK,
+) -> FactorModel:
+    """Train on all ``ratings``, save the model at an unused ``path`` and return it as saved.
+
+    Without ratings nothing is trained, and the model knows no user and no movie.
+    """
+    return trainer_for(ratings, ratings_per_block).train(settings, path)

@@ -23,7 +23,7 @@ def saved(spark, monkeypatch):
 
     def note_and_save(model, path):
         paths.append(path)
-        save(model, path)
+        return save(model, path)
 
     def read_factors():
         model = FactorModel.load(spark, paths[-1])
