@@ -1,5 +1,5 @@
 import sys
 
-from matinee.cli import main
+from matinee.cli.main import main
 
 sys.exit(main())

@@ -1,7 +1,10 @@
 """Between Arrow columns and NumPy arrays."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike, DTypeLike
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -16,15 +19,23 @@ def lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
-def packed(values: np.ndarray, sizes) -> pa.BinaryArray:
+def packed(values: np.ndarray, sizes: ArrayLike) -> pa.BinaryArray:
     """Consecutive runs of ``values`` as one binary cell each, which Spark moves in one piece."""
-    pieces = np.split(values, np.cumsum(sizes))[:-1]
-    return pa.array([piece.tobytes() for piece in pieces], pa.binary())
+    ends = np.cumsum(sizes, dtype=np.int64) * values[:1].nbytes
+    offsets = pa.array(np.r_[0, ends], pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(values)])
+
+
+def unpacked(cells: Iterable[pa.BinaryScalar], dtype: DTypeLike) -> np.ndarray:
+    """All values of some :func:`packed` cells, end to end."""
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in cells), dtype)
 
 
-def unpacked(column: pa.ChunkedArray, dtype) -> np.ndarray:
-    """All values of a :func:`packed` column, end to end."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in rising order, and where each of ``values`` stands among them."""
+    encoded = pa.array(values).dictionary_encode()
+    found, place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return found, place[encoded.indices.to_numpy()]
 
 
 def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

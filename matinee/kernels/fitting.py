@@ -1,41 +1,23 @@
 """What one task does to one block of users, or of movies, when the two sides are fitted in turn.
 
-An id's vector follows from its *moments*: ZᵀZ, where Z has the row [partner's vector, rating, 1]
-for each of its ratings. Moments are sums, so those of a hot id can be added up from parts.
+An id's vector follows from its *moments* Vᵀ[V r], where V holds the partner's vector for each of
+its ratings r. Moments are sums over ratings, so those of a hot id can be added up from parts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
 from matinee.kernels.arrays import lists, matrix, packed, runs, unpacked
+from matinee.kernels.layout import Block
 
-_ARRAYS = {
-    # Each id's ratings, and which of the received vectors is the partner's. A hot id has none.
-    "sizes": np.int32,
-    "rows": np.int32,
-    "ratings": np.float64,
-    # The blocks of the other side that need some of this block's vectors, and which ones.
-    "targets": np.int32,
-    "target_sizes": np.int32,
-    "target_rows": np.int32,
-    # The hot partners, with their blocks and the ratings that link them to this block's ids.
-    "hot_ids": np.int64,
-    "hot_targets": np.int32,
-    "hot_sizes": np.int32,
-    "hot_rows": np.int32,
-    "hot_ratings": np.float64,
-    "hot_copies": np.float64,
-}
-BLOCK = "block int, ids array<bigint>, " + ", ".join(f"{name} binary" for name in _ARRAYS)
-# A message holds a run of vectors, or one part of the moments of the hot ``id``.
-MESSAGE = "block int, sender int, id bigint, numbers binary"
+# A message holds a run of vectors, or the moments of ``rating_count`` ratings of the hot ``id``.
+MESSAGE = "block int, sender int, numbers binary, id bigint, rating_count bigint"
 FITTED = "id bigint, rating_count bigint, factors array<float>"
 
-# Rows of Z that are multiplied at a time; they fit the processor's cache.
+# Rows of V that are multiplied at a time; they fit the processor's cache.
 _STACK_ROWS = 4096
 
 
@@ -46,124 +28,96 @@ class Ridge:
     rank: int
     penalty: float
 
-    def solve(self, moments: np.ndarray) -> np.ndarray:
-        system = moments[:, :-2, :-2]
+    def solve(self, moments: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        system = moments[:, :, :-1]
         diagonal = np.einsum("ijj->ij", system)
         # The relative term keeps the system regular where an absurd rating dwarfs the penalty.
-        diagonal += self.penalty * moments[:, -1, -1:] + 1e-14 * diagonal
-        return np.linalg.solve(system, moments[:, :-2, -2:-1])[:, :, 0]
-
-
-def lay_out(ordinary: pa.Table, hot: pa.Table) -> pa.Table:
-    """One row of ``BLOCK`` from the links of a block's ``ordinary`` and ``hot`` ids."""
-    links = pa.concat_tables([ordinary, hot.drop_columns("copies")], promote_options="default")
-    link = SimpleNamespace(**{name: links[name].to_numpy() for name in links.column_names})
-    copies = np.r_[np.ones(len(ordinary)), hot["copies"].to_numpy()]
-    ids, row = np.unique(link.id, return_inverse=True)
-
-    # Vectors are received in the order of sender and id, so they travel without their ids.
-    held = np.argsort(row[: len(ordinary)])
-    partners, partner = np.unique(link.partner[held], return_inverse=True)
-    senders = np.empty(len(partners), np.int32)
-    senders[partner] = link.partner_block[held]
-    arrival = np.argsort(np.argsort(senders, kind="stable"))
-
-    routes = np.sort((link.partner_block.astype(np.int64) * len(ids) + row)[~link.partner_hot])
-    targets, target_rows = np.divmod(routes[runs(routes)[0]], len(ids))
-    target_starts, target_sizes = runs(targets)
-
-    to_hot = np.flatnonzero(link.partner_hot)
-    to_hot = to_hot[np.argsort(link.partner[to_hot])]
-    hot_starts, hot_sizes = runs(link.partner[to_hot])
-
-    arrays = {
-        "sizes": np.bincount(row[held], minlength=len(ids)),
-        "rows": arrival[partner],
-        "ratings": link.rating[held],
-        "targets": targets[target_starts],
-        "target_sizes": target_sizes,
-        "target_rows": target_rows,
-        "hot_ids": link.partner[to_hot[hot_starts]],
-        "hot_targets": link.partner_block[to_hot[hot_starts]],
-        "hot_sizes": hot_sizes,
-        "hot_rows": row[to_hot],
-        "hot_ratings": link.rating[to_hot],
-        "hot_copies": copies[to_hot],
-    }
-    cells = {name: packed(a.astype(_ARRAYS[name]), [len(a)]) for name, a in arrays.items()}
-    return pa.table({"block": link.block[:1], "ids": lists(ids[None]), **cells})
+        diagonal += self.penalty * counts[:, None] + 1e-14 * diagonal
+        return np.linalg.solve(system, moments[:, :, -1:])[:, :, 0]
 
 
 def announce(stored: pa.Table, given: pa.Table) -> pa.Table:
     """The messages of a block whose vectors are ``given`` as rows of ``id`` and ``factors``."""
     if not len(stored):
         return pa.table({})
-    block, given = _opened(stored), given.sort_by("id")
+    block, given = Block(stored), given.sort_by("id")
     vectors = matrix(given["factors"])[np.searchsorted(given["id"].to_numpy(), block.ids)]
     return _messages(block, vectors.astype(np.float32))
 
 
 def relay(ridge: Ridge, stored: pa.Table, received: pa.Table) -> pa.Table:
     """Fit a block to the messages it has ``received`` and answer with its own."""
-    block = _opened(stored)
-    return _messages(block, _fitted(ridge, block, received)[0])
+    block = Block(stored)
+    vectors, _ = _fitted(ridge, block, received)
+    return _messages(block, vectors)
 
 
 def conclude(ridge: Ridge, stored: pa.Table, received: pa.Table) -> pa.Table:
     """Fit a block and return its rows of ``id``, ``rating_count`` and ``factors``."""
-    block = _opened(stored)
+    block = Block(stored)
     vectors, counts = _fitted(ridge, block, received)
     return pa.table({"id": block.ids, "rating_count": counts, "factors": lists(vectors)})
 
 
-def _opened(stored: pa.Table) -> SimpleNamespace:
-    arrays = {name: unpacked(stored[name], dtype) for name, dtype in _ARRAYS.items()}
-    ids = stored["ids"][0].values.to_numpy()
-    return SimpleNamespace(number=stored["block"][0].as_py(), ids=ids, **arrays)
-
-
-def _moments(vectors, sizes, rows, ratings, copies=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _moments(
+    vectors: np.ndarray,
+    sizes: np.ndarray,
+    rows: np.ndarray,
+    ratings: np.ndarray,
+    copies: np.ndarray | None = None,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers and moments of consecutive groups of ratings, those of equal size together."""
-    table = np.column_stack([vectors, np.ones((len(vectors), 2), vectors.dtype)])
+    table = np.pad(vectors, [(0, 0), (0, 1)])
     firsts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes)
+    by_size = by_size[sizes[by_size] > 0]
     for start, count in zip(*runs(sizes[by_size])):
         size = sizes[by_size[start]]
         step = _STACK_ROWS // (size + table.shape[1]) + 1
-        for first in range(start, start + count if size else 0, step):
+        for first in range(start, start + count, step):
             groups = by_size[first : min(first + step, start + count)]
             at = firsts[groups, None] + np.arange(size)
             stack = table.take(rows[at], axis=0).astype(np.float64)
-            stack[:, :, -2] = ratings[at]
+            stack[:, :, -1] = ratings[at]
             weighted = stack if copies is None else stack * copies[at, None]
-            yield groups, stack.swapaxes(1, 2) @ weighted
+            yield groups, stack[:, :, :-1].swapaxes(1, 2) @ weighted
 
 
-def _fitted(ridge: Ridge, block, received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _fitted(ridge: Ridge, block: Block, received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The vector and the rating count of each of the block's ids."""
     vectors = np.empty((len(block.ids), ridge.rank), np.float32)
-    counts = np.empty(len(block.ids), np.int64)
+    counts = block.sizes.astype(np.int64)
 
-    sent = received.filter(received["id"].is_null()).sort_by("sender")
-    partners = unpacked(sent["numbers"], np.float32).reshape(-1, ridge.rank)
+    by_sender = np.argsort(received["sender"].to_numpy())
+    plain = by_sender[received["id"].is_null().to_numpy()[by_sender]]
+    cells = [received["numbers"][message] for message in plain]
+    partners = unpacked(cells, np.float32).reshape(-1, ridge.rank)
     for own, moments in _moments(partners, block.sizes, block.rows, block.ratings):
-        vectors[own], counts[own] = ridge.solve(moments), moments[:, -1, -1]
+        vectors[own] = ridge.solve(moments, counts[own])
 
     parts = received.drop_null().sort_by("id")
     hot_ids, starts = np.unique(parts["id"].to_numpy(), return_index=True)
-    summands = unpacked(parts["numbers"], np.float64).reshape(-1, ridge.rank + 2, ridge.rank + 2)
-    hot, moments = np.searchsorted(block.ids, hot_ids), np.add.reduceat(summands, starts)
-    vectors[hot], counts[hot] = ridge.solve(moments), moments[:, -1, -1]
+    summands = unpacked(parts["numbers"], np.float64).reshape(-1, ridge.rank, ridge.rank + 1)
+    hot = np.searchsorted(block.ids, hot_ids)
+    counts[hot] = np.add.reduceat(parts["rating_count"].to_numpy(), starts)
+    vectors[hot] = ridge.solve(np.add.reduceat(summands, starts), counts[hot])
     return vectors, counts
 
 
-def _messages(block, vectors: np.ndarray) -> pa.Table:
-    def addressed(targets: np.ndarray, ids: pa.Array | np.ndarray, numbers: pa.Array) -> pa.Table:
+def _messages(block: Block, vectors: np.ndarray) -> pa.Table:
+    """The block's vectors for its ordinary partners, and its part of each hot one's moments."""
+
+    def addressed(targets: np.ndarray, numbers: pa.Array, ids, counts) -> pa.Table:
         sender = np.full(len(targets), block.number, np.int32)
-        return pa.table({"block": targets, "sender": sender, "id": ids, "numbers": numbers})
+        names = ["block", "sender", "numbers", "id", "rating_count"]
+        return pa.table([targets, sender, numbers, ids, counts], names)
 
     outgoing = packed(vectors.take(block.target_rows, axis=0), block.target_sizes)
-    messages = [addressed(block.targets, pa.nulls(len(outgoing), pa.int64()), outgoing)]
+    unset = pa.nulls(len(outgoing), pa.int64())
+    messages = [addressed(block.targets, outgoing, unset, unset)]
+
+    counts = np.add.reduceat(block.hot_copies, np.cumsum(block.hot_sizes) - block.hot_sizes)
     links = block.hot_sizes, block.hot_rows, block.hot_ratings, block.hot_copies
     for hot, moments in _moments(vectors, *links):
         parts = packed(moments, np.ones(len(hot), int))
-        messages.append(addressed(block.hot_targets[hot], block.hot_ids[hot], parts))
+        messages.append(addressed(block.hot_targets[hot], parts, block.hot_ids[hot], counts[hot]))
     return pa.concat_tables(messages)

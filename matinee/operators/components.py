@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import lookup
 from matinee.kernels.graph import lowest_connected
+from matinee.operators.joins import lookup, lookup_all
 from matinee.runtime import materialize
 from matinee.schemas import PAIR
 
@@ -62,8 +62,8 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = lookup(edges, moves.toDF("a", "new_a"), "a")
-    moved = lookup(moved, moves.toDF("b", "new_b"), "b").where(F.col("new_a") != F.col("new_b"))
+    ends = {"a": moves.toDF("a", "new_a"), "b": moves.toDF("b", "new_b")}
+    moved = lookup_all(edges, ends).where(F.col("new_a") != F.col("new_b"))
     return moved.select(
         F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     ).distinct()

@@ -21,10 +21,13 @@ def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size figure for ``rows``; for a stored table, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size figure for ``rows`` is within the session's broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(rows)
+    return planned_bytes(rows) <= broadcast_limit(rows)
 
 
 @dataclass(frozen=True)
@@ -68,10 +71,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     A dimension within the broadcast limit is left to the planner, which then does not shuffle
     the facts at all. Beyond the limit both sides are shuffled, with the hot keys salted.
     """
-    if fits_broadcast(dimension):
-        return facts.join(dimension, key, how)
-    hot = HotKeys.find(facts, key)
-    return hot.scatter(facts).join(hot.replicate(dimension), [key, SALT], how).drop(SALT)
+    return lookup_all(facts, {key: dimension}, how)
+
+
+def lookup_all(facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "inner") -> DataFrame:
+    """One :func:`lookup` per key. Hot keys are sought in the bare facts, so no join runs twice."""
+    joined = facts
+    for key, dimension in dimensions.items():
+        if fits_broadcast(dimension):
+            joined = joined.join(dimension, key, how)
+        else:
+            hot = HotKeys.find(facts, key)
+            joined = hot.scatter(joined).join(hot.replicate(dimension), [key, SALT], how).drop(SALT)
+    return joined
 
 
 def restrict(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import HIGHEST_RATING, LOWEST_RATING, has_both_ids, has_finite_rating
+from matinee.functions.times import day_of, epoch_seconds
 from matinee.operators.joins import lookup
 from matinee.schemas import PAIR
 
@@ -57,3 +58,25 @@ def unknown_movies(movies: DataFrame, history: DataFrame, live: DataFrame) -> Da
         F.count_if("is_live").alias("live_count"),
         F.count_distinct("userid").alias("usercount"),
     )
+
+
+def arrival_delays(live: DataFrame) -> DataFrame:
+    """Per day of arrival, how long after the time of rating its ratings came in.
+
+    Every rating counts in exactly one class; a delay on a limit belongs to the shorter one.
+    """
+    delay = F.col("delay")
+    classes = {
+        "undated": delay.isNull(),
+        "future": delay < 0,
+        "within_minute": delay.between(0, 60),
+        "within_hour": (delay > 60) & (delay <= 3600),
+        "within_day": (delay > 3600) & (delay <= 86400),
+        "later": delay > 86400,
+    }
+    timed = live.select(
+        day_of(F.col("arrived_at")).alias("arrived_on"),
+        (epoch_seconds(F.col("arrived_at")) - epoch_seconds(F.col("rated_at"))).alias("delay"),
+    )
+    counts = [F.count_if(condition).alias(name) for name, condition in classes.items()]
+    return timed.groupBy("arrived_on").agg(F.count("*").alias("rating_count"), *counts)

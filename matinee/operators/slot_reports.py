@@ -14,8 +14,8 @@ from matinee.operators.reports import ReportSettings, highest_first
 
 
 def ratings_in_scope(movies: DataFrame, history: DataFrame, live: DataFrame) -> DataFrame:
-    """Each rating once for every slot that sees both it and its movie, with that slot's movie."""
-    versions = F.collect_list(F.struct("period", "title", "genres")).alias("versions")
+    """Each rating once for every slot that sees both it and its movie, with that slot's title."""
+    versions = F.collect_list(F.struct("period", "title")).alias("versions")
     ratings = history.unionByName(live.withColumnRenamed("period", "own"), allowMissingColumns=True)
     matched = lookup(ratings, movies.groupBy("movieid").agg(versions), "movieid")
     return (
@@ -25,13 +25,14 @@ def ratings_in_scope(movies: DataFrame, history: DataFrame, live: DataFrame) ->
     )
 
 
-def movie_figures(in_scope: DataFrame) -> DataFrame:
-    """Rating extremes and distinct users of each slot's movies."""
-    return in_scope.groupBy("period", "movieid", "title", "genres").agg(
+def movie_figures(movies: DataFrame, in_scope: DataFrame) -> DataFrame:
+    """Each slot's rated movies with their rating extremes and distinct users."""
+    figures = in_scope.groupBy("period", "movieid").agg(
         F.max("rating").alias("maxrate"),
         F.min("rating").alias("minrate"),
         F.count_distinct("userid").alias("usercount"),
     )
+    return movies.join(figures, ["period", "movieid"])
 
 
 def table_rows(

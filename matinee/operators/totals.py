@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.schemas import PAIR
+from matinee.operators.sieve import KeySieve
+from matinee.schemas import PAIR, RATING_COLUMNS
 
 MOVIE_TOTALS = "movieid bigint, maxrate double, minrate double, usercount bigint"
 
@@ -12,22 +13,27 @@ def movie_totals(ratings: DataFrame, earlier: DataFrame | None = None) -> DataFr
     """Each movie's ``maxrate``, ``minrate`` and number of distinct users.
 
     Users who have the same movie in the ``earlier`` ratings are not counted again, so the totals
-    of successive batches add up exactly. The first shuffle is by user and movie, which spreads
+    of successive batches add up exactly. The earlier ratings are only scanned; just those that
+    may share a pair with ``ratings`` are shuffled. That shuffle is by user and movie, which spreads
     a hot movie over all tasks.
     """
-    pairs = ratings.groupBy(PAIR).agg(
-        F.max("rating").alias("maxrate"), F.min("rating").alias("minrate")
-    )
-    is_new = F.lit(True)
+    rows = ratings.select(RATING_COLUMNS)
     if earlier is not None:
-        # Narrowing to the batch's pairs first lets a small batch filter the scan of the past.
-        known = earlier.select(PAIR).distinct().join(pairs, PAIR, "left_semi")
-        pairs = pairs.join(known.withColumn("known", F.lit(True)), PAIR, "left")
-        is_new = F.col("known").isNull()
-    return pairs.groupBy("movieid").agg(
-        F.max("maxrate").alias("maxrate"),
-        F.min("minrate").alias("minrate"),
-        F.count_if(is_new).alias("usercount"),
+        known = KeySieve(ratings, PAIR).candidates(earlier.select(PAIR))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    pairs = rows.groupBy(PAIR).agg(
+        F.max("rating").alias("maxrate"),
+        F.min("rating").alias("minrate"),
+        F.every(F.col("rating").isNotNull()).alias("is_new"),
+    )
+    return (
+        pairs.where(F.col("maxrate").isNotNull())
+        .groupBy("movieid")
+        .agg(
+            F.max("maxrate").alias("maxrate"),
+            F.min("minrate").alias("minrate"),
+            F.count_if("is_new").alias("usercount"),
+        )
     )
 
 

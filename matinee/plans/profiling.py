@@ -28,6 +28,11 @@ def ratings_without_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's live ratings arrived, to choose how long daily figures should wait."""
+    return quality.arrival_delays(read_live(spark, data_dir))
+
+
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Islands of users and movies that no rating links, across which scores mean nothing."""
     return rating_components(read_ratings(spark, data_dir))

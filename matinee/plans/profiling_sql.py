@@ -23,3 +23,23 @@ SELECT movieid, count(*) AS rating_count, count(arrival_no) AS live_count,
        count(DISTINCT userid) AS usercount
 FROM ratings ANTI JOIN movies USING (movieid) GROUP BY movieid
 """
+
+ARRIVAL_DELAYS = f"""{WITH_RATINGS},
+classified AS (
+    SELECT arrived_on, CASE
+        WHEN rated_at IS NULL THEN 'undated'
+        WHEN arrived_at < rated_at THEN 'future'
+        WHEN arrived_at <= rated_at + INTERVAL 1 MINUTE THEN 'minute'
+        WHEN arrived_at <= rated_at + INTERVAL 1 HOUR THEN 'hour'
+        WHEN arrived_at <= rated_at + INTERVAL 1 DAY THEN 'day'
+        ELSE 'later' END AS delay
+    FROM live)
+SELECT arrived_on, count(*) AS rating_count,
+       count(*) FILTER (delay = 'undated') AS undated,
+       count(*) FILTER (delay = 'future') AS future,
+       count(*) FILTER (delay = 'minute') AS within_minute,
+       count(*) FILTER (delay = 'hour') AS within_hour,
+       count(*) FILTER (delay = 'day') AS within_day,
+       count(*) FILTER (delay = 'later') AS later
+FROM classified GROUP BY arrived_on
+"""

@@ -13,7 +13,8 @@ from matinee.recommender.co_likes import co_liked
 from matinee.recommender.evaluation import HoldOut
 from matinee.recommender.model import ModelSettings, as_arrays
 from matinee.recommender.popularity import popular_unseen
-from matinee.recommender.training import train
+from matinee.recommender.serving import lists_with_fallback
+from matinee.recommender.training import train, train_further
 from matinee.runtime import materialize, new_folder
 from matinee.sinks.tables import KeyedTable
 from matinee.sources.tables import read_history, read_live, read_movies, read_ratings, read_table
@@ -34,6 +35,15 @@ def als_train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(read_ratings(spark, data_dir)).factors()
 
 
+def als_warm_start_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the history's model up to date with the live ratings in three iterations, not ten.
+
+    Returns the new model's factors. They stay close to the old ones, which a fresh start's do not.
+    """
+    earlier = train(read_history(spark, data_dir))
+    return train_further(earlier, read_ratings(spark, data_dir)).factors()
+
+
 def als_top_five_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five titled movies for each target user, stored by user and position."""
     model = train(read_ratings(spark, data_dir))
@@ -85,6 +95,15 @@ def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def als_error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history model's error on live ratings, by how many ratings it had of the user or movie.
+
+    This shows from how many ratings on a score can be trusted more than the overall mean.
+    """
+    history = read_history(spark, data_dir)
+    return evaluation.errors_by_support(train(history), history, read_live(spark, data_dir))
+
+
 def als_tune_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare ranks and penalties, trained on the history and tested live; save the best model."""
     history, live = read_history(spark, data_dir), read_live(spark, data_dir)
@@ -123,6 +142,17 @@ def popular_unseen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return popular_unseen(read_movies(spark, data_dir), read_ratings(spark, data_dir), users)
 
 
+def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store five unseen catalog movies for every requesting user, from the best ``source`` at hand.
+
+    That is the history's model, else the user's live ratings folded into it, else the most liked.
+    """
+    model = train(read_history(spark, data_dir))
+    users = read_table(spark, data_dir, "score_requests")
+    movies, ratings = read_movies(spark, data_dir), read_ratings(spark, data_dir)
+    return materialize(lists_with_fallback(model, movies, ratings, users), "lists")
+
+
 def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the five whose fans overlap most with its own."""
     return co_liked(read_ratings(spark, data_dir))

@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matinee.kernels import fitting
-from matinee.kernels.fitting import Ridge, conclude, relay
+from matinee.kernels.fitting import FITTED, MESSAGE, Ridge, announce, conclude, relay
+from matinee.kernels.layout import BLOCK, lay_out
 from matinee.operators.joins import lookup
 from matinee.recommender.census import Census
 from matinee.runtime import materialize, task_count
@@ -21,7 +21,7 @@ from matinee.schemas import PAIR
 RATINGS_PER_BLOCK = 2_000_000
 _FEWEST_PER_BLOCK = 50_000
 # An id is hot if it would fill more than this share of a block.
-_HOT_SHARE = 0.1
+HOT_BLOCK_SHARE = 0.1
 
 
 class RatingBlocks:
@@ -30,9 +30,10 @@ class RatingBlocks:
     def __init__(self, census: Census, per_block: int = RATINGS_PER_BLOCK):
         spark = census.ratings.sparkSession
         self._count = task_count(spark, census.total, least=_FEWEST_PER_BLOCK, most=per_block)
-        hot = census.ids.where(F.col("rating_count") > _HOT_SHARE * census.total / self._count)
-        ordinary, merged = map(self._grouped, self._links(census.ratings, materialize(hot, "hot")))
-        laid_out = ordinary.cogroup(merged).applyInArrow(fitting.lay_out, fitting.BLOCK)
+        is_hot = F.col("rating_count") > HOT_BLOCK_SHARE * census.total / self._count
+        hot = materialize(census.ids.where(is_hot), "hot")
+        ordinary, merged = map(self._grouped, self._links(census.ratings, hot))
+        laid_out = ordinary.cogroup(merged).applyInArrow(lay_out, BLOCK)
         blocks = materialize(laid_out, "blocks")
         self._blocks = {
             "userid": self._grouped(blocks.where(f"block < {self._count}")),
@@ -53,10 +54,10 @@ class RatingBlocks:
             return blocks.cogroup(self._grouped(rows)).applyInArrow(step, schema)
 
         given = start.selectExpr(f"{self._block_of(keys[0])} block", f"{keys[0]} id", "factors")
-        sent = meet(0, given, fitting.announce, fitting.MESSAGE)
+        sent = meet(0, given, announce, MESSAGE)
         for turn in range(1, turns):
-            sent = meet(turn, sent, lambda block, mail: relay(ridge, block, mail), fitting.MESSAGE)
-        last = meet(turns, sent, lambda block, mail: conclude(ridge, block, mail), fitting.FITTED)
+            sent = meet(turn, sent, lambda block, mail: relay(ridge, block, mail), MESSAGE)
+        last = meet(turns, sent, lambda block, mail: conclude(ridge, block, mail), FITTED)
         return last.withColumnRenamed("id", keys[turns % 2])
 
     def _grouped(self, rows: DataFrame) -> GroupedData:

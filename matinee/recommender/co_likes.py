@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import lookup
 from matinee.kernels.overlap import shared_fans
+from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
 from matinee.recommender.model import TOP_N
 from matinee.recommender.popularity import distinct_likes, fan_counts
@@ -28,16 +28,17 @@ def co_liked(
     likes = distinct_likes(ratings)
     likes = lookup(likes, fan_counts(likes).where(F.col("fans") >= at_least), "movieid")
     likes = materialize(likes, "likes")
-    tiles = _tiles(likes, _block_count(likes, tile_size))
+    tasks = _task_count(likes, tile_size)
+    tiles = _tiles(likes, blocks=math.isqrt(2 * tasks))
 
     sizes = tiles.groupBy("tile").agg(F.ceil(F.count("*") / tile_size).alias("slices"))
     overfull = materialize(sizes.where(F.col("slices") > 1), "tile-sizes")
     sliced = lookup(tiles, overfull, "tile", "left").withColumns(
         {"slice": F.pmod(F.hash("userid"), "slices"), "complete": F.col("slices").isNull()}
     )
-    counts = sliced.groupBy("tile", "slice").applyInArrow(
-        lambda tile: shared_fans(tile, n, at_least), _COUNTS
-    )
+    # A tile is far more work than its size suggests, so the number of tasks is fixed here.
+    pieces = sliced.repartition(tasks, "tile", "slice").groupBy("tile", "slice")
+    counts = pieces.applyInArrow(lambda tile: shared_fans(tile, n, at_least), _COUNTS)
 
     shared = F.col("shared_fans")
     pairs = (
@@ -50,13 +51,12 @@ def co_liked(
     return nearest.select("movieid", "position", "similar_movieid", "shared_fans", "similarity")
 
 
-def _block_count(likes: DataFrame, tile_size: int) -> int:
-    """Into how many blocks to deal the movies. Tiles do not multiply out their busiest user."""
+def _task_count(likes: DataFrame, tile_size: int) -> int:
+    """Into how many tiles to cut the matrix. Tiles do not multiply out their busiest user."""
     products = F.pow("count", 2) / 2
     per_user = likes.groupBy("userid").count()
     (work,) = per_user.agg(F.sum(products) - F.max(products) + F.sum("count")).first()
-    tiles = task_count(likes.sparkSession, work or 0, least=tile_size / 16, most=tile_size)
-    return math.isqrt(2 * tiles)
+    return task_count(likes.sparkSession, work or 0, least=tile_size / 16, most=tile_size)
 
 
 def _tiles(likes: DataFrame, blocks: int) -> DataFrame:

@@ -9,6 +9,7 @@ from matinee.functions.ratings import is_like
 from matinee.operators.joins import lookup, restrict
 from matinee.operators.ranking import number_in_order, top_per_group
 from matinee.recommender.model import TOP_N
+from matinee.runtime import materialize
 from matinee.schemas import PAIR
 
 _PAGE = 64
@@ -37,9 +38,9 @@ def popular_unseen(
     wanted = users.select("userid").dropna().distinct()
 
     rated = lookup(restrict(ratings, wanted, "userid"), chart.select("movieid", "place"), "movieid")
-    masks = rated.groupBy("userid", F.expr(f"place div {_PAGE}").alias("page")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int(place % {_PAGE})))").alias("mask")
-    )
+    by_page = rated.groupBy("userid", F.expr(f"place div {_PAGE}").alias("page"))
+    mask = F.expr(f"bit_or(shiftleft(1L, int(place % {_PAGE})))")
+    masks = materialize(by_page.agg(mask.alias("mask")), "masks")
     is_crowded = _PAGE - F.bit_count("mask") < min(n, _PAGE)
     crowded = masks.groupBy("userid").agg(F.count_if(is_crowded).alias("crowded"))
     last_page = F.coalesce("crowded", F.lit(0)) + math.ceil(n / _PAGE) - 1

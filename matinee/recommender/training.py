@@ -14,8 +14,8 @@ from functools import partial
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
-from matinee.operators.joins import lookup
-from matinee.recommender.blocks import RATINGS_PER_BLOCK, RatingBlocks
+from matinee.operators.joins import lookup_all
+from matinee.recommender.blocks import HOT_BLOCK_SHARE, RATINGS_PER_BLOCK, RatingBlocks
 from matinee.recommender.census import Census
 from matinee.recommender.model import FactorModel, ModelSettings, save_side
 from matinee.runtime import materialize, new_folder, run_together, task_count
@@ -50,8 +50,8 @@ class MllibTrainer(Trainer):
     def __init__(self, census: Census, ratings_per_block: int = RATINGS_PER_BLOCK):
         super().__init__(census)
         self._blocks = task_count(self._spark, census.total, least=15_000, most=ratings_per_block)
-        coded = lookup(census.ratings, census.side("user").drop("rating_count"), "userid")
-        coded = lookup(coded, census.side("movie").drop("rating_count"), "movieid")
+        codes = {f"{side}id": census.side(side).drop("rating_count") for side in ("user", "movie")}
+        coded = lookup_all(census.ratings, codes)
         self._coded = coded.selectExpr("int(`user`)", "int(movie)", "rating")
 
     def train(self, settings: ModelSettings, path: str | None = None) -> FactorModel:
@@ -120,10 +120,11 @@ def _with_random_factors(census: Census, side: str, settings: ModelSettings) ->
 
 
 def trainer_for(ratings: DataFrame, ratings_per_block: int = RATINGS_PER_BLOCK) -> Trainer:
-    """MLlib, unless an id would fill more than half a block or there are too many ids."""
+    """MLlib, unless an id is hot even for a full block or there are too many ids to number."""
     census = Census.take(ratings)
-    fits_mllib = census.busiest <= ratings_per_block / 2 and census.last_code <= _LARGEST_CODE
-    return (MllibTrainer if fits_mllib else BlockTrainer)(census, ratings_per_block)
+    if census.busiest > HOT_BLOCK_SHARE * ratings_per_block or census.last_code > _LARGEST_CODE:
+        return BlockTrainer(census, ratings_per_block)
+    return MllibTrainer(census, ratings_per_block)
 
 
 def train(
@@ -137,3 +138,14 @@ def train(
     Without ratings nothing is trained, and the model knows no user and no movie.
     """
     return trainer_for(ratings, ratings_per_block).train(settings, path)
+
+
+def train_further(
+    model: FactorModel, ratings: DataFrame, path: str | None = None, iterations: int = 3
+) -> FactorModel:
+    """Like :func:`train`, but from the factors of ``model``, so a few iterations are enough.
+
+    ``ratings`` are all ratings, old and new; ids that the model lacks start at random.
+    """
+    settings = replace(model.settings, iterations=iterations)
+    return BlockTrainer(Census.take(ratings)).train(settings, path, start=model)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee import filesystem
+
 T = TypeVar("T")
+_WORK_FOLDER: ContextVar[str | None] = ContextVar("work_folder", default=None)
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -36,8 +40,30 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared root that nothing else uses."""
-    return f"{shared_root(spark)}/matinee/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, under the shared root unless :func:`working_in` moves it."""
+    default = f"{shared_root(spark)}/matinee"
+    return f"{_WORK_FOLDER.get() or default}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_in(folder: str) -> Iterator[None]:
+    """Put the new folders of a block into ``folder``."""
+    previous = _WORK_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _WORK_FOLDER.reset(previous)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the new folders of a block at its end, so that a long-running job leaves no litter."""
+    folder = new_folder(spark, "scratch")
+    try:
+        with working_in(folder):
+            yield
+    finally:
+        filesystem.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -105,5 +131,8 @@ def run_together(
     All actions have ended by the time the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee import filesystem
 from matinee.runtime import run_together
+from matinee.sinks.outside import OutsideSink
 from matinee.sinks.tables import KeyedTable
 
 # Table name: key column and column layout, as the readers of the store expect them.
@@ -43,13 +44,21 @@ class ResultStore:
     """The current generation of the result tables under ``root``.
 
     Jobs that feed the store keep their own progress and state under :attr:`folder` as well, so
-    that a reset drops tables, state and progress together.
+    that a reset drops tables, state and progress together. Whatever :meth:`write` stores also goes
+    to the ``mirror``, if there is one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, generation: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        generation: int | None = None,
+        mirror: OutsideSink | None = None,
+    ):
         if generation is None:
             generation = _last_generation(filesystem.finished_subfolders(spark, root))
         self.spark = spark
+        self._mirror = mirror
         self.folder = f"{root}/generation-{generation}"
         self._tables = {
             name: KeyedTable(spark, f"{self.folder}/{name}", schema, [key])
@@ -80,13 +89,14 @@ class ResultStore:
         order: str | None = None,
     ) -> None:
         """Upsert several tables side by side. Those named in ``whole`` lose their other keys."""
-        writes = [
-            partial(self[name].replace, rows, load)
-            if name in whole
-            else partial(self[name].upsert, rows, load, order)
-            for name, rows in results.items()
-        ]
-        run_together(self.spark, writes)
+
+        def write_table(name: str) -> None:
+            table, rows = self[name], results[name]
+            stored = table.replace(rows, load) if name in whole else table.upsert(rows, load, order)
+            if self._mirror:
+                self._mirror.append(name, stored)
+
+        run_together(self.spark, [partial(write_table, name) for name in results])
 
     def describe(self) -> DataFrame:
         """One row per column of every table, as the stored files have it, with row counts."""

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee import filesystem
+from matinee.operators.joins import fits_broadcast, planned_bytes
+from matinee.operators.sieve import SIEVE_BYTES, KeySieve
 from matinee.runtime import no_rows
 
 # This many folders of similar age are folded into one, so that reads stay short.
 FOLD_AT = 16
+# Which of two rows was written later.
+_TURN = "_turn"
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,7 @@ class _Table:
         if not self._parts():
             self._commit(rows, None)
 
-    def _combine(self, rows: DataFrame, version: Column) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def _parts(self) -> list[_Part]:
@@ -83,12 +87,24 @@ class _Table:
     def _read_parts(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
-        folders = [f"{self.path}/{part.name}" for part in parts]
-        reader = self.spark.read.schema(self.schema)
-        if len(parts) == 1:
-            return reader.parquet(*folders)
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        return self._combine(rows, F.substring("part", 1, 10).cast("bigint"))
+        if len(parts) == 1 or not self.keys:
+            return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
+        oldest, later = self._scan(parts[:1]), self._scan(parts[1:])
+        few_changes = planned_bytes(later) <= min(planned_bytes(oldest) / 2, SIEVE_BYTES)
+        if fits_broadcast(oldest) or not few_changes:
+            return self._combine(oldest.unionByName(later))
+        # The bulk of a large table is untouched by later writes and passes without a shuffle.
+        changed = KeySieve(later, self.keys)
+        merged = self._combine(changed.candidates(oldest).unionByName(later))
+        return changed.others(oldest).drop(_TURN).unionByName(merged)
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.name}"
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, parts))
+        return rows.selectExpr(*self.schema.names, f"bigint(left(part, 10)) AS {_TURN}")
 
     def _commit(
         self, rows: DataFrame, load: str | None, replace: bool = False, order: str | None = None
@@ -106,13 +122,13 @@ class _Table:
             version = current[-1].version + 1 if current else 0
             narrowed = [F.col(field.name).cast(field.dataType) for field in self.schema]
             turn = F.col(order) if order else F.lit(0)
-            combined = self._combine(rows.select(*narrowed, turn.alias("_turn")), F.col("_turn"))
+            combined = self._combine(rows.select(*narrowed, turn.alias(_TURN)))
             part = self._write(combined, version, 0 if replace else version, load or "")
         return self._read_parts([part])
 
     def _write(self, rows: DataFrame, version: int, since: int, load: str) -> _Part:
         part = _Part(version, since, uuid.uuid4().hex[:12], load)
-        folder = f"{self.path}/{part.name}"
+        folder = self._folder(part)
         for key in self.keys:
             rows = rows.withMetadata(key, {"key": True})
         rows.write.parquet(folder)
@@ -131,7 +147,7 @@ class _Table:
     def _discard_outdated(self, current: list[_Part]) -> None:
         """Remove folders that this object wrote itself and that its earlier writes outdated."""
         for part in self._written_here.difference(current):
-            filesystem.remove_own_folder(self.spark, f"{self.path}/{part.name}")
+            filesystem.remove_own_folder(self.spark, self._folder(part))
             self._written_here.remove(part)
 
 
@@ -150,7 +166,7 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         return self._commit(rows, load)
 
-    def _combine(self, rows: DataFrame, version: Column) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names)
 
 
@@ -183,11 +199,11 @@ class KeyedTable(_Table):
 
     def stored_schema(self) -> StructType:
         """The schema as the files record it; key columns carry the metadata ``key``."""
-        return self.spark.read.parquet(f"{self.path}/{self._parts()[-1].name}").schema
+        return self.spark.read.parquet(self._folder(self._parts()[-1])).schema
 
-    def _combine(self, rows: DataFrame, version: Column) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         rest = [name for name in self.schema.names if name not in self.keys + self.precedence]
-        winner = F.max(F.struct(*self.precedence, version.alias("_version"), *rest))
+        winner = F.max(F.struct(*self.precedence, _TURN, *rest))
         winners = rows.groupBy(self.keys).agg(winner.alias("winner"))
         return winners.select(*self.keys, "winner.*").select(self.schema.names)
 
@@ -212,5 +228,5 @@ class SummaryTable(_Table):
     def add(self, partials: DataFrame, load: str | None = None) -> DataFrame:
         return self._commit(partials, load)
 
-    def _combine(self, rows: DataFrame, version: Column) -> DataFrame:
+    def _combine(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.keys).agg(*self._merges).select(self.schema.names)

@@ -16,7 +16,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     file_name = F.col("_metadata.file_path")
     if "file_name" in text.columns:
         # The declared type keeps a name such as 007 from being read as a number.
-        text = spark.read.schema("value string, file_name string").text(path)
+        text = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
         file_name = F.coalesce("file_name", F.lit(""))
     return text.select(
         file_name.alias("file_name"),

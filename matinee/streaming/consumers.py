@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import slot_number
@@ -71,7 +71,8 @@ class BatchConsumer(Consumer):
 
     Messages are routed by a flag in any field and cut at every comma. Keys are never removed, so
     each holds what the last slot that knew it had to say; recommendations, keyed by title, and
-    predictions, keyed by value, pile up. A consumer that is behind takes several slots together.
+    predictions, keyed by value, pile up. A consumer that is behind takes several slots together,
+    and a slot that one micro-batch began is done again, whole, by the one that continues it.
     """
 
     name = "batch_consumer"
@@ -84,9 +85,12 @@ class BatchConsumer(Consumer):
         self._newest = AppendTable(self.spark, f"{self.folder}/newest_messages", layout)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        slotted = batch.withColumn("period", slot_number(F.col("arrived_at")))
-        messages = self._newest.replace(slotted, load)
-        slots = periods_in(messages)
+        slotted = batch.withColumn("period", _arrival_slot()).select(self._newest.schema.names)
+        slots = periods_in(slotted)
+        if not slots:
+            return
+        begun = self._newest.read(before=load).where(F.col("period").isin(slots))
+        messages = self._newest.replace(slotted.unionByName(begun), load)
         self._report(messages, slots, load)
         self._train(messages, [slot for slot in slots if self._next_batch_trains()], load)
 
@@ -97,11 +101,11 @@ class BatchConsumer(Consumer):
     def _report(self, messages: DataFrame, slots: Sequence[int], load: str) -> None:
         sent = parsing.movies_by_any_field(messages, "period", "message_id")
         live = parsing.ratings_by_any_field(messages, "period")
-        movies = parsing.latest_per_movie(sent, "message_id", within=["period"])
         active = most_active_per_period(self._past_totals, live, slots, self.settings.top)
         with (
+            cached(parsing.latest_per_movie(sent, "message_id", within=["period"])) as movies,
             cached(slot_reports.ratings_in_scope(movies, self._history, live)) as in_scope,
-            cached(slot_reports.movie_figures(in_scope)) as figures,
+            cached(slot_reports.movie_figures(movies, in_scope)) as figures,
         ):
             rows = slot_reports.table_rows(movies, in_scope, figures, active, self.settings)
             self.store.write(rows, load, order="period")
@@ -180,12 +184,19 @@ class CumulativeConsumer(Consumer):
         }
 
 
+def _arrival_slot() -> Column:
+    return slot_number(F.col("arrived_at"))
+
+
 def _consume_archive(
-    kind: type[Consumer], replay: Replay, archive_dir: str, retrain_every: int
+    spark: SparkSession, archive_dir: str, kind: type[Consumer], order: Column, retrain_every: int
 ) -> ResultStore:
-    """Play archived messages through a consumer, into a new store."""
-    spark = replay.stream.sparkSession
-    history_path, titles = unpack_history_and_titles(spark, archive_dir)
+    """Play archived messages through a consumer, in batches along ``order``, into a new store."""
+    preparations = [
+        partial(Replay.in_order, read_table(spark, archive_dir, "topic_messages"), order),
+        partial(unpack_history_and_titles, spark, archive_dir),
+    ]
+    replay, (history_path, titles) = run_together(spark, preparations)
     store = ResultStore(spark, new_folder(spark, "store"))
     consumer = kind(replay.stream, history_path, store, UserRecommender(titles), retrain_every)
     consumer.play(replay)
@@ -194,21 +205,23 @@ def _consume_archive(
     return store
 
 
-def _in_whole_slots(messages: DataFrame) -> Replay:
-    return Replay.in_order(messages, slot_number(F.col("arrived_at")))
-
-
 def consume_topics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the messages with each ten-second slot on its own; returns ``max_min_ratings``."""
-    replay = _in_whole_slots(read_table(spark, data_dir, "topic_messages"))
-    store = _consume_archive(BatchConsumer, replay, data_dir, retrain_every=0)
+    """Fill the twelve tables from the messages, with each ten-second slot on its own.
+
+    Returns the stored ``max_min_ratings``: each movie as the last slot that sent it saw it. The
+    recommender is trained when the backlog is done, on the history and the last slot.
+    """
+    store = _consume_archive(spark, data_dir, BatchConsumer, _arrival_slot(), retrain_every=0)
     return store["max_min_ratings"].read()
 
 
 def accumulate_model_tables_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain in every ten-second slot; returns what has piled up in the two model tables."""
-    replay = _in_whole_slots(read_table(spark, data_dir, "topic_messages"))
-    store = _consume_archive(BatchTrainer, replay, data_dir, retrain_every=1)
+    """Retrain from scratch in every ten-second slot and upsert the default user's results.
+
+    Returns both model tables, told apart by ``table_name``. They are keyed by title and by value,
+    so they show how much the recommendations move from one training to the next.
+    """
+    store = _consume_archive(spark, data_dir, BatchTrainer, _arrival_slot(), retrain_every=1)
     lists, predictions = (
         store[name].read().select(F.lit(name).alias("table_name"), "*") for name in MODEL_TABLES
     )
@@ -216,9 +229,14 @@ def accumulate_model_tables_per_batch(spark: SparkSession, data_dir: str) -> Dat
 
 
 def consume_topics_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the messages, remembering earlier batches; returns the report tables' keys."""
-    replay = Replay.in_order(read_table(spark, data_dir, "topic_messages"), F.col("message_id"))
-    return _consume_archive(CumulativeConsumer, replay, data_dir, retrain_every=0).report_keys()
+    """Keep the twelve tables current over the history and all messages received so far.
+
+    Returns every key of the ten report tables, with its count as ``amount`` where it has one. The
+    recommender is trained when the backlog is done.
+    """
+    order = F.col("message_id")
+    store = _consume_archive(spark, data_dir, CumulativeConsumer, order, retrain_every=0)
+    return store.report_keys()
 
 
 def files_to_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: saved progress, replay-safe batches and ways to run them."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matinee.functions.times import SLOT_SECONDS, as_instant
-from matinee.runtime import cached, default_settings
+from matinee.runtime import cached, default_settings, scratch_space
 from matinee.sinks.tables import KeyedTable
 from matinee.sources.replay import Replay
 
@@ -18,7 +19,7 @@ class StreamJob:
 
     Subclasses implement :meth:`process` and pass its ``load`` to every table write. After a crash
     Spark delivers the unfinished batch again under the same name, and only the missing writes
-    happen.
+    happen. Interim results that a batch writes to shared storage are removed when it ends.
     """
 
     output_mode = "append"
@@ -65,12 +66,11 @@ class StreamJob:
     def _deliver(self, batch: DataFrame, number: int) -> None:
         # Batch numbers start again with new progress, so the query's id is part of the name.
         load = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
-        if self.output_mode == "append":
-            self.process(batch, load)
-            return
-        # A streaming aggregate saves its state only if the batch is computed, and exactly once.
-        with cached(batch):
-            batch.count()
+        with ExitStack() as resources:
+            resources.enter_context(scratch_space(self.spark))
+            if self.output_mode != "append":
+                # An aggregate saves its state only if the batch is computed, and exactly once.
+                resources.enter_context(cached(batch)).count()
             self.process(batch, load)
 
 

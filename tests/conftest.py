@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from matinee.session import session_builder
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -11,7 +11,9 @@ from tests.support import write_tables
 def spark():
     # A zone with daylight saving shows up any result that depends on the session's zone.
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.ui.enabled", "false")

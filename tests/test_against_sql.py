@@ -52,6 +52,7 @@ STATEMENTS = {
     insights.genre_rating_summary: insights_sql.GENRE_SUMMARY,
     profiling.audit_rating_quality: profiling_sql.RATING_FAULTS,
     profiling.ratings_without_movie: profiling_sql.UNKNOWN_MOVIES,
+    profiling.rating_arrival_delays: profiling_sql.ARRIVAL_DELAYS,
     ingest.publish_files_to_topics: ingest_sql.PUBLISHED_MESSAGES,
     ingest.load_history_files: ingest_sql.LOADED_HISTORY,
     ingest.validate_history_files: ingest_sql.HISTORY_FILE_VERDICTS,

@@ -2,12 +2,15 @@
 
 import pytest
 
-from matinee.cli import main, table_jobs
+from matinee.cli.commands import table_jobs
+from matinee.cli.main import main
 from matinee.plans.reports_sql import ACTIVE_USERS, REPORT_TABLE_KEYS
 from matinee.recommender.model import FactorModel
 from matinee.sinks.archive import RatingArchive
-from matinee.sinks.result_store import ResultStore
-from tests.support import assert_matches_sql, rows, usable
+from matinee.sinks.result_store import REPORT_TABLES, ResultStore
+from matinee.sources.tables import read_table
+from matinee.streaming.live_reports_sql import CURRENT_RATINGS
+from tests.support import assert_best_lists, assert_matches_sql, rows, usable, vectors
 
 FILES = {
     "movies.csv": 'movieId,title,genres\n1,"Moth, The (1993)",Drama\n2,Kite (2001),Comedy\nbad\n',
@@ -34,6 +37,7 @@ def run(spark, tmp_path):
         "consume movies ratings history.csv movies.csv 7",
         "consume movies ratings history.csv movies.csv nobody topics",
         "run no_such_job data",
+        "export store activeusers --option no-value",
     ],
 )
 def test_wrong_arguments_give_usage_and_exit_code_1(line, capsys):
@@ -90,12 +94,54 @@ def test_clean_files_are_loaded(spark, run, tmp_path):
     assert rows(quarantine.select("line_no", "line")) == [(4, "bad")]
 
 
-def test_jobs_over_a_data_folder(spark, run, sample_dir, tmp_path):
-    assert "als_top_five_target_users" in table_jobs()
+def test_help_says_what_every_job_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    shown = capsys.readouterr().out
+    for name, job in table_jobs().items():
+        assert name in shown and job.__doc__.splitlines()[0] in shown
+
+
+def test_a_job_keeps_its_tables_only_when_asked(spark, run, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("matinee.runtime.shared_root", lambda _: str(tmp_path / "shared"))
     assert run(f"run report_active_users {sample_dir} --output @/active") == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path / "active")), ACTIVE_USERS, sample_dir)
-    assert run(f"train {sample_dir} @/model") == 0
-    assert FactorModel.load(spark, str(tmp_path / "model")).settings.rank == 20
+    assert run(f"run load_movie_titles {sample_dir}") == 0
+    assert run(f"run load_movie_titles {sample_dir} --keep-in @/kept") == 0
+    assert list((tmp_path / "shared/matinee").iterdir()) == []
+    assert {table.name for table in tmp_path.glob("kept/*/*")} == {"titles", "quarantine"}
+
+
+def test_a_saved_model_is_trained_further_and_put_to_use(spark, run, odd_dir, tmp_path):
+    assert run(f"train {odd_dir} @/first") == 0
+    assert run(f"train {odd_dir} @/model --start-from @/first --iterations 1") == 0
+    model = FactorModel.load(spark, str(tmp_path / "model"))
+    assert (model.settings.rank, model.settings.iterations) == (20, 1)
+
+    assert run(f"score @/model {odd_dir}/score_requests.parquet --output @/scores") == 0
+    requests = read_table(spark, odd_dir, "score_requests")
+    assert rows(spark.read.parquet(str(tmp_path / "scores"))) == rows(model.score(requests))
+
+    assert run(f"top-movies @/model --count 2 --unseen-in {odd_dir} --output @/lists") == 0
+    lists, seen = spark.read.parquet(str(tmp_path / "lists")), {r[:2] for r in usable(odd_dir)}
+    assert_best_lists(rows(lists), vectors(model.users), vectors(model.movies), 2, seen)
+
+
+def test_a_follower_resumes_with_the_files_added_since(spark, run, odd_dir, tmp_path):
+    live = read_table(spark, odd_dir, "ratings_live")
+    for part in ("arrival_no < 700", "arrival_no >= 700"):
+        live.where(part).write.mode("append").parquet(str(tmp_path / "data/ratings_live.parquet"))
+        assert run("follow current-ratings @/data @/job --once") == 0
+    assert run("follow current-ratings @/data @/job --once --output @/current") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "current")), CURRENT_RATINGS, odd_dir)
+
+
+def test_a_mirror_gets_every_stored_row(spark, run, odd_dir, tmp_path):
+    mirror = "--mirror parquet --mirror-option path=@/copy/{table}"
+    assert run(f"refresh {odd_dir} @/store {mirror}") == 0
+    store = ResultStore(spark, str(tmp_path / "store"))
+    for name in REPORT_TABLES:
+        assert rows(spark.read.parquet(str(tmp_path / "copy" / name))) == rows(store[name].read())
 
 
 def test_a_second_refresh_or_archive_run_changes_nothing(spark, run, sample_dir, tmp_path):

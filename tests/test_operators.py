@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matinee.operators.components import component_labels, rating_components
 from matinee.operators.joins import SALT, HotKeys, lookup
 from matinee.operators.ranking import number_in_order, top_per_group
+from matinee.operators.sieve import KeySieve
 from matinee.operators.sketches import frequent_values
 from matinee.operators.split import split_ratings
 from matinee.plans import profiling, reports
@@ -45,6 +46,17 @@ def test_salting_splits_hot_keys_null_keys_and_identical_rows(skewed):
     assert groups.agg(F.max("count")).first()[0] < 6000 / 8
 
 
+@pytest.mark.parametrize(("most_words", "slip_share"), [(1 << 22, 0.05), (3, 1.0)])
+def test_a_sieve_never_loses_a_wanted_key(spark, monkeypatch, most_words, slip_share):
+    monkeypatch.setattr("matinee.operators.sieve._MOST_WORDS", most_words)
+    table = spark.range(20_000).selectExpr("id", "nullif(id % 9, 0) AS a", "id * 7919 AS b")
+    sieve = KeySieve(table.where("id < 1000"), ["a", "b"])
+    candidates, others = rows(sieve.candidates(table)), rows(sieve.others(table))
+    assert sorted(row[0] for row in candidates + others) == list(range(20_000))
+    assert [row[0] for row in candidates[:1000]] == list(range(1000))
+    assert len(candidates) - 1000 <= slip_share * 19_000
+
+
 def test_a_small_dimension_is_joined_without_a_shuffle(spark, sample_dir):
     plan = physical_plan(reports.report_ratings_above_4(spark, sample_dir))
     assert "BroadcastHashJoin" in plan

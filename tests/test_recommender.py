@@ -1,6 +1,8 @@
 """The model jobs, checked against the factors they saved and against held-out ratings."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -8,12 +10,13 @@ import pytest
 from matinee.plans import recommendations as jobs
 from matinee.plans import user_recommender
 from matinee.plans.ingest_sql import MOVIE_TITLES
+from matinee.plans.recommendations_sql import POPULAR_UNSEEN_MOVIES
 from matinee.recommender import evaluation
 from matinee.recommender.model import FactorModel, ModelSettings
 from matinee.recommender.training import train
 from matinee.sources.tables import read_history, read_live, read_ratings
 from matinee.streaming import consumers, live_model
-from tests.support import assert_best_lists, ridge, rows, run_sql, usable, vectors
+from tests.support import assert_best_lists, ridge, rows, run_sql, usable, vectors, write_tables
 
 
 @pytest.fixture
@@ -47,6 +50,13 @@ def _assert_users_are_minimisers(users, movies, ratings, penalty=0.01):
         assert np.linalg.norm(users[user] - best) <= 0.001 * np.linalg.norm(best)
 
 
+def _by_side(found):
+    return [
+        {row.id: np.array(row.factors) for row in found if row.side == side}
+        for side in ("user", "movie")
+    ]
+
+
 def _titles(data_dir):
     return dict(run_sql("SELECT movieid, title FROM movies", data_dir))
 
@@ -56,11 +66,7 @@ def test_training_covers_every_id_however_wide(spark, odd_dir):
     counts = Counter(node for u, m, _ in ratings for node in (("user", u), ("movie", m)))
     assert sorted(row[:3] for row in found) == sorted((*node, n) for node, n in counts.items())
     assert {len(row.factors) for row in found} == {20}
-    users, movies = (
-        {row.id: np.array(row.factors) for row in found if row.side == side}
-        for side in ("user", "movie")
-    )
-    _assert_users_are_minimisers(users, movies, ratings)
+    _assert_users_are_minimisers(*_by_side(found), ratings)
 
 
 def test_a_movie_too_hot_for_one_block_is_trained_by_salted_sums(spark, sample_dir, no_broadcast):
@@ -243,6 +249,58 @@ def test_new_users_are_fitted_to_unchanged_movies(spark, odd_dir, saved):
     assert_best_lists(_as_rows(found, users, movies), users, movies, 5, {r[:2] for r in fresh})
 
 
+def test_a_warm_start_fits_all_ratings_and_stays_near_the_old_model(spark, sample_dir, saved):
+    found, ratings = jobs.als_warm_start_factors(spark, sample_dir).collect(), usable(sample_dir)
+    users, movies = _by_side(found)
+    _assert_users_are_minimisers(users, movies, ratings)
+    error = _rmse((users[user] @ movies[movie], rating) for user, movie, rating in ratings)
+    assert error < 0.5 * np.std([rating for *_, rating in ratings])
+    earlier, _ = saved()
+    shifts = [np.linalg.norm(users[u] - old) / np.linalg.norm(old) for u, old in earlier.items()]
+    assert np.median(shifts) < 0.5
+
+
+def test_errors_are_grouped_by_the_ratings_behind_them(spark, odd_dir, saved):
+    found = rows(jobs.als_error_by_support(spark, odd_dir))
+    (users, movies), history = saved(), usable(odd_dir, "history")
+    support = Counter(node for u, m, _ in history for node in (("user", u), ("movie", m)))
+    mean, bands = np.mean([rating for *_, rating in history]), defaultdict(list)
+    for user, movie, rating in usable(odd_dir, "live"):
+        if user in users and movie in movies:
+            for side, number in (("user", user), ("movie", movie)):
+                band = 2 ** int(np.log2(support[side, number]))
+                bands[side, band].append((users[user] @ movies[movie], rating))
+    assert [row[:3] for row in found] == sorted((*band, len(bands[band])) for band in bands)
+    for side, band, _, rmse, _, baseline in found:
+        assert rmse == pytest.approx(_rmse(bands[side, band]), abs=1e-5)
+        assert baseline == pytest.approx(_rmse((mean, rating) for _, rating in bands[side, band]))
+
+
+def test_every_user_gets_a_list_from_the_best_source_at_hand(spark, tmp_path, saved):
+    draw = random.Random(4)
+    past = [(draw.randrange(30), draw.randrange(40), draw.randrange(11) / 2) for _ in range(400)]
+    live = [(1, 7, 2.0), (2**40, 3, 5.0), (2**40, 9, 1.0), (77, 999, 5.0), (78, 5, 4.0)]
+    arrived = datetime(2024, 1, 1)
+    data_dir = write_tables(
+        tmp_path,
+        movies=[(movie, f"Movie {movie}" if movie % 9 else None, None) for movie in range(4, 45)],
+        ratings_history=[(*rating, None) for rating in past],
+        ratings_live=[(number, *rating, None, arrived) for number, rating in enumerate(live)],
+        score_requests=[(n, user, None) for n, user in enumerate([1, 1, 2, 2**40, 77, -5, None])],
+    )
+    found = rows(jobs.recommend_with_fallback(spark, data_dir))
+    sources = {1: "model", 2: "model", 2**40: "fold_in", 77: "popular", -5: "popular"}
+    assert Counter((row[0], row[4]) for row in found) == dict.fromkeys(sources.items(), 5)
+    assert [row[3] for row in found] == [_titles(data_dir)[row[2]] for row in found]
+
+    (users, movies), seen = saved(), {rating[:2] for rating in past + live}
+    tastes = {1: users[1], 2: users[2], 2**40: ridge([(movies[3], 5.0), (movies[9], 1.0)], 0.01)}
+    personal = [(*row[:3], tastes[row[0]] @ movies[row[2]]) for row in found if row[0] in tastes]
+    assert_best_lists(personal, tastes, {m: movies[m] for m in movies if m >= 4}, 5, seen)
+    popular = [row[:4] for row in run_sql(POPULAR_UNSEEN_MOVIES, data_dir) if row[0] not in tastes]
+    assert [row[:4] for row in found if row[0] not in tastes] == sorted(popular)
+
+
 def test_the_file_recommender_scores_top_predicted_and_test_rows(spark, larger_dir, saved):
     found = user_recommender.recommend_from_files(spark, larger_dir).collect()
     users, movies = saved()
@@ -272,6 +330,9 @@ def test_the_file_recommender_scores_top_predicted_and_test_rows(spark, larger_d
         jobs.als_ranking_quality,
         jobs.als_similar_movies,
         jobs.als_fold_in_new_users,
+        jobs.als_warm_start_factors,
+        jobs.als_error_by_support,
+        jobs.recommend_with_fallback,
         user_recommender.recommend_from_files,
         consumers.accumulate_model_tables_per_batch,
         live_model.stream_score_live_ratings,

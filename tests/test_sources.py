@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from matinee import filesystem
 from matinee.plans import ingest
-from matinee.runtime import default_settings, shared_root
+from matinee.runtime import default_settings, materialize, run_together, shared_root
 from matinee.schemas import FILE_LINE
 from matinee.sources.replay import Replay
 from matinee.sources.tables import read_table, stream_table
@@ -104,6 +105,19 @@ def test_a_replay_delivers_everything_once_and_in_order(spark, tmp_path):
     assert [number for batch in batches for (number,) in batch] == list(range(-50, 70))
 
 
+def test_a_batch_leaves_no_interim_files_behind(spark, tmp_path):
+    written = []
+
+    class Untidy(StreamJob):
+        def process(self, batch, load):
+            (interim,) = run_together(spark, [lambda: materialize(batch, "interim")])
+            written.extend(interim.inputFiles())
+
+    replay = Replay(spark.range(5), F.lit(0))
+    Untidy(replay.stream, str(tmp_path)).play(replay)
+    assert written and not any(filesystem.exists(spark, path) for path in written)
+
+
 def test_a_table_streams_from_a_folder_of_files_too(spark, sample_dir, tmp_path):
     users = read_table(spark, sample_dir, "target_users")
     users.repartition(3).write.parquet(str(tmp_path / "target_users.parquet"))

@@ -23,6 +23,7 @@ from matinee.sources.tables import read_history, read_live, read_movies, read_ta
 from matinee.sources.text_files import restore_files
 from matinee.streaming import live_reports, live_reports_sql, messages, messages_sql
 from matinee.streaming.consumers import BatchConsumer, BatchTrainer, CumulativeConsumer
+from matinee.streaming.consumers_sql import PER_BATCH_MAX_MIN_RATINGS
 from matinee.streaming.live_model import WeeklyRetraining
 from tests.support import assert_best_lists, assert_matches_sql, rows, run_sql, vectors
 
@@ -170,6 +171,13 @@ def test_slots_taken_together_equal_slots_taken_in_turn(
         assert rows(together[name].read()) == rows(in_turn[name].read()) != [], name
 
 
+def test_a_slot_cut_in_two_is_still_seen_whole(spark, sent, odd_dir, history_path, tmp_path):
+    replay = Replay(sent, F.expr("message_id div 200"))
+    store = ResultStore(spark, str(tmp_path))
+    BatchConsumer(replay.stream, history_path, store).play(replay)
+    assert_matches_sql(store["max_min_ratings"].read(), PER_BATCH_MAX_MIN_RATINGS, odd_dir)
+
+
 def test_each_slots_model_adds_to_the_model_tables(spark, sent, history, odd_dir, tmp_path):
     history_path, titles = unpack_history_and_titles(spark, odd_dir)
     recommender, store = UserRecommender(titles, settings=QUICK), ResultStore(spark, str(tmp_path))

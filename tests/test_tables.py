@@ -1,5 +1,6 @@
 """The stored tables, the result store and the archive."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from matinee.sinks.archive import RatingArchive
 from matinee.sinks.result_store import ResultStore
 from matinee.sinks.tables import AppendTable, KeyedTable, SummaryTable
 from matinee.sources.tables import read_history, read_live
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, physical_plan, rows
 
 LAYOUT = "id bigint, name string, amount int"
 
@@ -156,3 +157,12 @@ def test_the_archive_stores_each_arrival_once_under_its_year(spark, tmp_path):
         (2024, 2, 2, 3.0),
     ]
     assert {"rated_year=2015", "rated_year=2024"} < {entry.name for entry in Path(path).iterdir()}
+
+
+def test_the_untouched_bulk_of_a_large_table_is_not_merged(spark, tmp_path, no_broadcast):
+    table = SummaryTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], {"n": F.sum("n")})
+    for first, last in ((0, 30_000), (-5, 40), (30, 50)):
+        table.add(spark.range(first, last).selectExpr("nullif(id, 7) AS id", "1 AS n"))
+    expected = Counter([*range(30_000), *range(-5, 40), *range(30, 50)])
+    assert "LeftAnti" in physical_plan(table.read())
+    assert rows(table.read()) == [(None, expected.pop(7)), *sorted(expected.items())]
