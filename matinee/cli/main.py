@@ -25,8 +25,11 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 
 def _job_list() -> str:
-    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in commands.table_jobs().items()}
-    return "jobs:\n" + "\n".join(f"  {name}\n      {text}" for name, text in summaries.items())
+    entries = [
+        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}"
+        for name, job in commands.table_jobs().items()
+    ]
+    return "\n".join(["jobs:", *entries])
 
 
 class _Parser(argparse.ArgumentParser):

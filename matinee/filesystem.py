@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,7 +32,7 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the folders inside ``folder`` that hold a success marker."""
     system, location = _locate(spark, f"{escape_glob(folder)}/*/_SUCCESS")
     markers = system.globStatus(location) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(str(marker.getPath()).split("/")[-2] for marker in markers)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

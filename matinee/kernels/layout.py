@@ -1,7 +1,8 @@
 """The ratings of one block of users, or of movies, arranged once for all iterations.
 
 A block is built from *links*: rows of ``id``, ``partner``, ``partner_block``, ``partner_hot`` and
-``rating``. The partner of a user is a movie, and the other way round.
+``rating``. The partner of a user is a movie, and that of a movie a user. Ratings are put in a
+fixed order, so that rounding does not depend on how the shuffle delivered them.
 """
 
 from types import SimpleNamespace
@@ -67,7 +68,7 @@ def _own_ratings(links: Arrays, id_count: int) -> Arrays:
     senders[partner] = links["partner_block"]
     # Vectors are received in the order of sender and id, so they travel without their ids.
     arrival = np.argsort(np.argsort(senders, kind="stable"))
-    by_id = np.argsort(links["row"])
+    by_id = np.lexsort((links["rating"], links["row"] * len(partners) + partner))
     return {
         "sizes": np.bincount(links["row"], minlength=id_count),
         "rows": arrival[partner[by_id]],
@@ -85,7 +86,7 @@ def _routes(links: Arrays, id_count: int) -> Arrays:
 
 def _hot_partners(links: Arrays, copies: np.ndarray) -> Arrays:
     to_hot = np.flatnonzero(links["partner_hot"])
-    to_hot = to_hot[np.argsort(links["partner"][to_hot])]
+    to_hot = to_hot[np.lexsort([links[name][to_hot] for name in ("rating", "row", "partner")])]
     starts, sizes = runs(links["partner"][to_hot])
     return {
         "hot_ids": links["partner"][to_hot[starts]],

@@ -1,6 +1,7 @@
 """Many-to-one joins that hold up when a single key owns a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,41 +11,36 @@ from pyspark.sql import functions as F
 
 from matinee.operators.sketches import frequent_values
 from matinee.runtime import cached
+from matinee.sizes import broadcast_limit, fits_broadcast
 
 SALT = "_salt"
-# Keys above this share of the rows are salted; milder skew is left to adaptive execution.
-HOT_SHARE = 0.01
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def planned_bytes(rows: DataFrame) -> int:
-    """The planner's size figure for ``rows``; for a stored table, the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    return planned_bytes(rows) <= broadcast_limit(rows)
+# A key is hot if it would fill a whole partition, within these limits on its share of the rows.
+# The lower one bounds the number of hot keys; milder skew is left to adaptive execution.
+_LEAST_HOT_SHARE = 0.0001
+_MOST_HOT_SHARE = 0.01
+# A hot key is dealt out in pieces of which this many fill a partition.
+_PIECES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The few values of ``key`` that are too frequent for one task, and how far to spread each."""
+    """The values of ``key`` that are too frequent for one task, by their number of salts."""
 
     key: str
-    spread: dict[int, int]
+    by_salts: dict[int, list[int]]
     partitions: int
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """One pass over the key column; at most 2 / ``HOT_SHARE`` values can come back."""
+        """One pass over the key column; at most 2 / ``_LEAST_HOT_SHARE`` values come back."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frequent = frequent_values(rows, key, HOT_SHARE).collect()
-        spread = {value: math.ceil(4 * partitions * n / total) for value, n, total in frequent}
-        return cls(key, {value: ways for value, ways in spread.items() if ways > 1}, partitions)
+        share = min(max(1 / partitions, _LEAST_HOT_SHARE), _MOST_HOT_SHARE)
+        by_salts = defaultdict(list)
+        for value, count, total in frequent_values(rows, key, share).collect():
+            pieces = _PIECES_PER_PARTITION * partitions * count / total
+            if pieces > 1:
+                by_salts[2 ** math.ceil(math.log2(pieces))].append(value)
+        return cls(key, by_salts, partitions)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a salt that deals out the rows of hot and of null keys.
@@ -53,23 +49,27 @@ class HotKeys:
         float, it and the ids come out the same when a lost task runs again.
         """
         ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
-        ways = F.when(F.col(self.key).isNull(), self.partitions).otherwise(self._ways())
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), ways))
+        salts = F.when(F.col(self.key).isNull(), self.partitions).otherwise(self._salts())
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for each salt."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
-    def _ways(self) -> Column:
-        cases = " ".join(f"WHEN {value} THEN {ways}" for value, ways in self.spread.items())
-        return F.expr(f"CASE {self.key} {cases} ELSE 1 END") if cases else F.lit(1)
+    def _salts(self) -> Column:
+        """A row's number of salts. These are powers of two, so a few set lookups decide it."""
+        cases = " ".join(
+            f"WHEN {self.key} IN ({', '.join(map(str, values))}) THEN {salts}"
+            for salts, values in self.by_salts.items()
+        )
+        return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per value of the integer ``key``.
 
-    A dimension within the broadcast limit is left to the planner, which then does not shuffle
-    the facts at all. Beyond the limit both sides are shuffled, with the hot keys salted.
+    If either side is within the broadcast limit, no key can overload a task and the join is left
+    to the planner. Beyond the limit both sides are shuffled, with the hot keys salted.
     """
     return lookup_all(facts, {key: dimension}, how)
 
@@ -78,7 +78,7 @@ def lookup_all(facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "i
     """One :func:`lookup` per key. Hot keys are sought in the bare facts, so no join runs twice."""
     joined = facts
     for key, dimension in dimensions.items():
-        if fits_broadcast(dimension):
+        if fits_broadcast(dimension) or fits_broadcast(facts):
             joined = joined.join(dimension, key, how)
         else:
             hot = HotKeys.find(facts, key)
@@ -88,7 +88,10 @@ def lookup_all(facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "i
 
 def restrict(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``facts`` whose ``key`` occurs in ``wanted``."""
-    return lookup(facts, wanted.select(key).distinct(), key, "left_semi").select(facts.columns)
+    keys = wanted.select(key)
+    if fits_broadcast(keys):
+        return facts.join(keys, key, "left_semi").select(facts.columns)
+    return lookup(facts, keys.distinct(), key, "left_semi").select(facts.columns)
 
 
 @contextmanager

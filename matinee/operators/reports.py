@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import DISLIKE_BELOW, LIKE_ABOVE, is_dislike, is_like
-from matinee.operators.joins import lookup
-from matinee.operators.totals import movie_totals
+from matinee.operators.joins import lookup, restrict
+from matinee.operators.totals import movie_totals, user_totals
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,12 @@ def max_min_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def titles_with_year(movies: DataFrame, year: str = DEFAULTS.year) -> DataFrame:
     """The movies whose title contains ``year`` anywhere."""
-    return movies.where(F.col("title").contains(year)).select("movieid", "title")
+    return movies.where(F.col("title").contains(year)).drop("genres")
 
 
 def titles_with_prefix(movies: DataFrame, prefix: str = DEFAULTS.prefix) -> DataFrame:
     """The movies whose title starts with exactly ``prefix``."""
-    return movies.where(F.col("title").startswith(prefix)).select("movieid", "title")
+    return movies.where(F.col("title").startswith(prefix)).drop("genres")
 
 
 def movies_rated_by_user(
@@ -115,30 +115,56 @@ def zero_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return with_titles(zeros, movies).select("userid", "title", "rating")
 
 
-def table_rows(
-    movies: DataFrame,
-    ratings: DataFrame,
-    per_movie: DataFrame,
-    per_user: DataFrame,
-    settings: ReportSettings = DEFAULTS,
+def movie_tables(
+    movies: DataFrame, rated: DataFrame, settings: ReportSettings
 ) -> dict[str, DataFrame]:
-    """The rows to write to each of the ten report tables.
+    """The rows of the five report tables that describe a movie on its own.
 
-    ``per_movie`` and ``per_user`` are the movie and user totals. They are passed in because a
-    streaming job keeps them up to date instead of deriving them from all ratings each time. Where
-    a table has room for only one of a movie's ratings, it gets the highest.
+    ``rated`` are movies joined to their totals. Where a table has room for only one of a movie's
+    ratings, it gets the highest.
     """
-    above, below = settings.like_above, settings.dislike_below
-    rated = movies.join(per_movie, "movieid").withColumn("rating", F.col("maxrate"))
+    with_highest = rated.withColumn("rating", F.col("maxrate"))
     return {
         "max_min_ratings": rated,
-        "ratedmovies_base_on_genres": rated,
-        "movietitles_above_4_ratings": rated.where(is_like(above)),
+        "ratedmovies_base_on_genres": with_highest,
+        "movietitles_above_4_ratings": with_highest.where(is_like(settings.like_above)),
         "movietitles_based_on_year": titles_with_year(movies, settings.year),
         "movietitles_with_sorted_order": titles_with_prefix(movies, settings.prefix),
-        "movies_rated_by_specific_user": movies_rated_by_user(movies, ratings, settings.userid),
-        "top10movies": top_ratings(movies, ratings, settings.top),
-        "activeusers": most_active(per_user, settings.top),
-        "mostlikedanddisliked_movies": liked_disliked(movies, ratings, above, below),
+    }
+
+
+def opinion_tables(
+    movies: DataFrame, ratings: DataFrame, settings: ReportSettings
+) -> dict[str, DataFrame]:
+    """The rows of the two report tables that keep one single rating per user."""
+    limits = settings.like_above, settings.dislike_below
+    return {
+        "mostlikedanddisliked_movies": liked_disliked(movies, ratings, *limits),
         "not_rated_movies": zero_ratings(movies, ratings),
     }
+
+
+def leader_tables(
+    rated: DataFrame, ratings: DataFrame, per_user: DataFrame, settings: ReportSettings
+) -> dict[str, DataFrame]:
+    """The rows of the three short report tables, from all ``rated`` movies and all user totals.
+
+    The highest single ratings can only belong to the movies with the highest ``maxrate``.
+    """
+    best = rated.orderBy(F.desc("maxrate"), "movieid").limit(settings.top)
+    return {
+        "movies_rated_by_specific_user": movies_rated_by_user(rated, ratings, settings.userid),
+        "top10movies": top_ratings(best, restrict(ratings, best, "movieid"), settings.top),
+        "activeusers": most_active(per_user, settings.top),
+    }
+
+
+def table_rows(
+    movies: DataFrame, rated: DataFrame, ratings: DataFrame, settings: ReportSettings = DEFAULTS
+) -> dict[str, DataFrame]:
+    """The rows to write to each of the ten report tables."""
+    return {
+        **movie_tables(movies, rated, settings),
+        **opinion_tables(movies, ratings, settings),
+        **leader_tables(rated, ratings, user_totals(ratings), settings),
+    }

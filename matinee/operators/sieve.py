@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import planned_bytes
+from matinee.sizes import planned_bytes, undivided_if_tiny
 
 # The filter has one word of 64 bits for this many stored bytes, which is about four keys.
 _BYTES_PER_WORD = 64
@@ -26,9 +26,8 @@ class KeySieve:
         code = f"xxhash64({', '.join(keys)})"
         word = f"pmod({code} >> 12, {words})"
         bits = f"(shiftleft(1L, int({code} & 63)) | shiftleft(1L, int(({code} >> 6) & 63)))"
-        self._words = wanted.groupBy(F.expr(word).alias("_word")).agg(
-            F.bit_or(F.expr(bits)).alias("_bits")
-        )
+        by_word = undivided_if_tiny(wanted).groupBy(F.expr(word).alias("_word"))
+        self._words = by_word.agg(F.expr(f"bit_or({bits}) AS _bits"))
         self._is_set = F.expr(f"_word = {word} AND (_bits & {bits}) = {bits}")
 
     def candidates(self, rows: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"),
         F.count(column).alias("total"),
     )
-    merged = partials.agg(
+    # Combining fails where it gets no sketch. With a group, it is not tried there.
+    merged = partials.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import is_dislike, is_like
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
-from matinee.operators.reports import ReportSettings, highest_first
+from matinee.operators.reports import ReportSettings, highest_first, movie_tables
 
 
 def ratings_in_scope(movies: DataFrame, history: DataFrame, live: DataFrame) -> DataFrame:
@@ -43,20 +43,15 @@ def table_rows(
     settings: ReportSettings,
 ) -> dict[str, DataFrame]:
     """Each slot's rows for the ten report tables, to be upserted in the order of ``period``."""
-    title, rating = F.col("title"), F.col("rating")
-    like, dislike = is_like(settings.like_above), is_dislike(settings.dislike_below)
-    rated = figures.withColumn("rating", F.col("maxrate"))
+    rating = F.col("rating")
+    is_strong = is_like(settings.like_above) | is_dislike(settings.dislike_below)
+    opinions = in_scope.where(is_strong).withColumn("mostlikedanddisliked", rating)
     own = in_scope.where(F.col("userid") == settings.userid).groupBy("period", "userid")
-    opinions = in_scope.where(like | dislike).withColumn("mostlikedanddisliked", rating)
     return {
-        "max_min_ratings": rated,
-        "ratedmovies_base_on_genres": rated,
-        "movietitles_above_4_ratings": rated.where(like),
-        "movietitles_based_on_year": movies.where(title.contains(settings.year)),
-        "movietitles_with_sorted_order": movies.where(title.startswith(settings.prefix)),
+        **movie_tables(movies, figures, settings),
+        "mostlikedanddisliked_movies": opinions,
+        "not_rated_movies": in_scope.where(rating == 0),
         "movies_rated_by_specific_user": own.agg(F.count("*").alias("numberofmovies")),
         "top10movies": top_per_group(in_scope, "period", highest_first(), settings.top),
         "activeusers": most_active,
-        "mostlikedanddisliked_movies": opinions,
-        "not_rated_movies": in_scope.where(rating == 0),
     }

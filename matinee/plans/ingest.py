@@ -52,7 +52,10 @@ def publish_archived_files(spark: SparkSession, data_dir: str, broker: Broker) -
 
 
 def publish_files_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the movie and rating files and read the two topics back."""
+    """Publish the movie and rating files, less their first lines, and read the two topics back.
+
+    Each message ends in a flag, ``m`` or ``r``, by which the consumer tells the two kinds apart.
+    """
     broker = FolderBroker(spark, new_folder(spark, "topics"))
     publish_archived_files(spark, data_dir, broker)
     return broker.read(TOPICS).select("topic", "value")
@@ -79,7 +82,10 @@ def load_history(lines: DataFrame, folder: str, strict: bool = False) -> DataFra
 
 
 def load_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history files into a typed table, setting bad lines aside."""
+    """Load the history files into a typed table and quarantine the lines that are no ratings.
+
+    The files are expected to have no header; one that is there is quarantined like any bad line.
+    """
     lines = read_lines(spark, restore_files(spark, data_dir, "history_file_lines"))
     return load_history(lines, new_folder(spark, "history"))
 
@@ -96,5 +102,9 @@ def load_titles(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def load_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the title lookup from the catalog files; a movie's last line wins."""
+    """Build the recommender's title lookup from the catalog files.
+
+    Headers are dropped wherever they recur, bad lines are quarantined, and a movie's last line
+    wins, so that later files can correct earlier ones.
+    """
     return load_titles(read_table(spark, data_dir, "movie_file_lines"), new_folder(spark, "titles"))

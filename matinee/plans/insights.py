@@ -10,28 +10,34 @@ from matinee.sources.tables import read_movies, read_ratings
 
 
 def titles_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog grouped by the release year in its titles."""
+    """The catalog by release year, with each year's size and first title.
+
+    The year is the last four digits that stand alone in parentheses; other titles have none.
+    """
     return insights.titles_per_release_year(read_movies(spark, data_dir))
 
 
 def titles_per_initial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An A to Z index of the catalog."""
+    """An A to Z index of the catalog, with ``#`` for the titles that start with anything else."""
     return insights.titles_per_initial(read_movies(spark, data_dir))
 
 
 def top_ten_movies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ten best-rated catalog movies."""
+    """Each user's ten favorite catalog movies, by the highest rating they gave each."""
     return insights.top_movies_per_user(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def top_ten_movies_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best movies with 20 votes or more, at one vote per user."""
+    """The ten best movies by mean rating, among those with 20 votes or more.
+
+    Only a user's latest rating is a vote, so rating a movie again and again cannot lift it.
+    """
     ratings = read_ratings(spark, data_dir, "rated_at")
     return insights.top_movies_by_mean(read_movies(spark, data_dir), ratings)
 
 
 def top_movie_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best-rated movie of each genre."""
+    """The movie with the highest mean rating in each genre; one movie may win several."""
     return insights.top_movie_per_genre(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
@@ -41,27 +47,30 @@ def most_liked_and_disliked_movies(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def movies_unrated_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog movies that the default user has not rated."""
+    """The catalog movies that the default user has not rated, and so could be offered."""
     own = read_ratings(spark, data_dir).where(F.col("userid") == DEFAULTS.userid)
     return insights.movies_without(read_movies(spark, data_dir), own).select("movieid", "title")
 
 
 def movies_rated_above_4(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalog movie that anyone rated above 4, once."""
+    """Each catalog movie that has at least one like, listed once."""
     likes = read_ratings(spark, data_dir).where(is_like())
     return insights.movies_with(read_movies(spark, data_dir), likes).select("movieid", "title")
 
 
 def movies_never_rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog movies that no report shows and no model can recommend."""
+    """The catalog movies without any rating, which no report shows and no model can recommend."""
     return insights.movies_without(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def rating_profile_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity, likes, dislikes and favorite genre of every user."""
+    """Activity, mean rating, likes, dislikes and favorite genre of every user.
+
+    The favorite is the genre with the most likes; a user without a liked genre has none.
+    """
     return insights.user_profiles(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating extremes, mean and distinct users of each genre."""
+    """Number of movies, rating extremes, mean and distinct users of each genre, rated or not."""
     return insights.genre_summary(read_movies(spark, data_dir), read_ratings(spark, data_dir))

@@ -11,7 +11,11 @@ from matinee.sources.tables import read_history, read_live, read_movies, read_ra
 
 
 def audit_rating_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fault counts of the past and of the live ratings, one row each."""
+    """Count the faults that would break or bias reports and training, per rating source.
+
+    These are missing ids and ratings, values off the scale, unknown movies, ids beyond 32 bits
+    and repeated pairs of user and movie.
+    """
     movies = read_movies(spark, data_dir)
 
     def audited(source: str) -> DataFrame:
@@ -34,12 +38,18 @@ def rating_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Islands of users and movies that no rating links, across which scores mean nothing."""
+    """Islands of users and movies that no rating links, across which scores mean nothing.
+
+    Every user and movie gets its island's lowest user id as ``component``, and that island's size.
+    """
     return rating_components(read_ratings(spark, data_dir))
 
 
 def approx_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per movie; live ratings need no second pass over the history."""
+    """Estimate each movie's distinct users from stored sketches of bounded size.
+
+    The history is sketched once; live ratings are merged in without a second pass over it.
+    """
     audiences = AudienceSketches(spark, new_folder(spark, "audiences"), "movieid bigint")
     audiences.add(read_history(spark, data_dir), load="history")
     audiences.add(read_live(spark, data_dir), load="live")
@@ -53,5 +63,5 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the number of ratings per user and per movie."""
+    """How sparse and skewed the ratings are: percentiles of their number per user and per movie."""
     return sketches.activity_quantiles(read_ratings(spark, data_dir))

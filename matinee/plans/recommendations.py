@@ -26,12 +26,15 @@ TUNING_GRID = [
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating with its side: 80% for training, 20% for testing."""
+    """Every rating with its ``side``: a repeatable random 80% to train on and 20% to test on."""
     return split_ratings(read_ratings(spark, data_dir))
 
 
 def als_train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on all ratings and read every user's and movie's factors from the saved model."""
+    """Train the model on all ratings and save it for the scoring jobs.
+
+    Returns every user's and movie's factors and number of ratings, read from the saved model.
+    """
     return train(read_ratings(spark, data_dir)).factors()
 
 
@@ -45,7 +48,11 @@ def als_warm_start_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_top_five_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five titled movies for each target user, stored by user and position."""
+    """Train, then store the five best-scoring movies of each target user, with titles.
+
+    Movies that the user has rated are eligible. The table is keyed by user and position, so users
+    with the same favorites do not overwrite each other.
+    """
     model = train(read_ratings(spark, data_dir))
     lists = model.for_users(read_table(spark, data_dir, "target_users")).recommend()
     table = KeyedTable(spark, new_folder(spark, "lists"), TITLED_LIST, ["userid", "position"])
@@ -54,18 +61,24 @@ def als_top_five_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_top_five_unseen_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store for every user the five best movies that they have not rated."""
+    """Train, then store for every user the five best-scoring movies that they have not rated."""
     ratings = read_ratings(spark, data_dir)
     return materialize(train(ratings).recommend(seen=ratings), "lists")
 
 
 def approx_top_five_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store five movies for every user, searching only a shortlist of likely winners."""
+    """Train, then store five movies for every user from a shortlist of likely winners.
+
+    The scores are true ones, and over nine in ten listed movies are among the user's true five.
+    """
     return materialize(train(read_ratings(spark, data_dir)).recommend_approximately(), "lists")
 
 
 def als_predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a predicted rating for each request; ``scored`` is false if an id is untrained."""
+    """Train, then store a predicted rating for each requested pair of user and movie.
+
+    Every request is answered; ``scored`` is false where the model does not know an id.
+    """
     requests = read_table(spark, data_dir, "score_requests")
     return materialize(train(read_ratings(spark, data_dir)).score(requests), "predictions")
 
@@ -105,18 +118,24 @@ def als_error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_tune_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare ranks and penalties, trained on the history and tested live; save the best model."""
+    """Compare ranks and penalties by training on the history and testing on the live ratings.
+
+    Returns each setting's error. The model with the lowest is marked ``best`` and saved.
+    """
     history, live = read_history(spark, data_dir), read_live(spark, data_dir)
     return evaluation.tune(history, live, TUNING_GRID, new_folder(spark, "best-model"))
 
 
 def als_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training error and loss after 1, 2, 5 and 10 iterations."""
+    """Whether ten iterations are enough: training error and loss after 1, 2, 5 and 10 of them."""
     return evaluation.convergence(read_ratings(spark, data_dir))
 
 
 def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, whether the history model's top five were liked later."""
+    """Per user, how many of the history model's five unseen movies they later liked.
+
+    This judges the lists that users see, which a low prediction error alone does not.
+    """
     history = read_history(spark, data_dir)
     return evaluation.ranking_quality(train(history), history, read_live(spark, data_dir))
 
@@ -154,7 +173,10 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each movie, the five whose fans overlap most with its own."""
+    """For each movie, the five whose fans overlap most with its own; needs no model.
+
+    A fan is a user who rated the movie above 4. A pair needs at least two fans in common.
+    """
     return co_liked(read_ratings(spark, data_dir))
 
 

@@ -7,50 +7,56 @@ from matinee.operators import reports
 from matinee.operators.ranking import number_in_order
 from matinee.operators.reports import DEFAULTS, ReportSettings
 from matinee.operators.totals import movie_totals, user_totals
-from matinee.runtime import cached, new_folder
+from matinee.runtime import materialize, new_folder, scratch_space
 from matinee.sinks.result_store import REPORT_TABLES, ResultStore
 from matinee.sources.tables import read_movies, read_ratings
 
 
 def union_history_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one rating set that reports and training read; nothing is merged."""
+    """The one rating set that reports and training read: past and live ratings together.
+
+    Rows without both ids and a finite rating are left out. Nothing is merged, so repeats stay.
+    """
     return read_ratings(spark, data_dir)
 
 
 def report_max_min_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest and lowest rating and distinct users of each movie, most widely rated first."""
+    """Highest and lowest rating and distinct users of each movie, most widely rated first.
+
+    It shows how far opinions on a movie spread and how many people they rest on.
+    """
     report = reports.max_min_ratings(read_movies(spark, data_dir), read_ratings(spark, data_dir))
     return report.orderBy(F.desc("usercount"), "movieid")
 
 
 def report_titles_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies whose title mentions 1993."""
+    """The movies whose title mentions 1993 anywhere, as a search by year."""
     return reports.titles_with_year(read_movies(spark, data_dir))
 
 
 def report_titles_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies whose title starts with M, numbered in title order."""
+    """The movies whose title starts with a capital M, numbered in title order for browsing."""
     titles = reports.titles_with_prefix(read_movies(spark, data_dir))
     return number_in_order(titles, ["title", "movieid"]).select("position", "movieid", "title")
 
 
 def report_movies_rated_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ratings the default user gave to catalog movies."""
+    """How many ratings the default user gave to catalog movies, repeats included."""
     return reports.movies_rated_by_user(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def report_top_ten_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest single ratings, with their titles."""
+    """The ten highest single ratings with their titles; ties go to the lower movie id."""
     return reports.top_ratings(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def report_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users who rated most often."""
+    """The ten users who rated most often, known movies or not; ties go to the lower user id."""
     return reports.most_active(user_totals(read_ratings(spark, data_dir)))
 
 
 def report_ratings_above_4(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating above 4, with its title."""
+    """Every like, that is every rating above 4, of a catalog movie, with its title."""
     return reports.ratings_above(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
@@ -62,12 +68,12 @@ def report_rated_movies_with_genres(spark: SparkSession, data_dir: str) -> DataF
 
 
 def report_liked_disliked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating above 4 or below 1, with user and title."""
+    """Every strong opinion, a rating above 4 or below 1, with its user and title."""
     return reports.liked_disliked(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def report_zero_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating of zero, with user and title."""
+    """Every rating of zero, which the site uses for "not rated", with its user and title."""
     return reports.zero_ratings(read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
@@ -75,13 +81,16 @@ def refresh_reports(
     store: ResultStore, movies: DataFrame, ratings: DataFrame, settings: ReportSettings = DEFAULTS
 ) -> None:
     """Rebuild the ten report tables from all ratings, as for a backfill."""
-    with cached(movie_totals(ratings)) as per_movie:
-        rows = reports.table_rows(movies, ratings, per_movie, user_totals(ratings), settings)
-        store.write(rows, whole=REPORT_TABLES)
+    with scratch_space(store.spark):
+        rated = materialize(movies.join(movie_totals(ratings), "movieid"), "rated-movies")
+        store.write(reports.table_rows(movies, rated, ratings, settings), whole=REPORT_TABLES)
 
 
 def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the ten report tables of a new store and list the keys they hold."""
+    """Fill the ten report tables from all ratings in one batch run, as for a backfill.
+
+    Returns every stored key, with its count as ``amount`` where the table has one.
+    """
     store = ResultStore(spark, new_folder(spark, "store"))
     refresh_reports(store, read_movies(spark, data_dir), read_ratings(spark, data_dir))
     return store.report_keys()

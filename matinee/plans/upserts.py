@@ -39,7 +39,10 @@ def upsert_with_changes(table: KeyedTable, rows: DataFrame) -> DataFrame:
 
 
 def upsert_max_min_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the per-movie report over the history, then merge in the one with live ratings."""
+    """Store the per-movie report over the history, then merge in the one with live ratings.
+
+    Returns the stored table, with the ``change`` that the live ratings made to each movie.
+    """
     movies = read_movies(spark, data_dir)
     table = ResultStore(spark, new_folder(spark, "store"))["max_min_ratings"]
     table.upsert(reports.max_min_ratings(movies, read_history(spark, data_dir)))
@@ -48,7 +51,10 @@ def upsert_max_min_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the catalog of the files, then merge in the topic's new and corrected movies."""
+    """Store the catalog of the files, then merge in the topic's new and corrected movies.
+
+    A movie's latest message replaces its whole row. Returns the catalog with each ``change``.
+    """
     table = KeyedTable(spark, new_folder(spark, "catalog"), MOVIE, ["movieid"])
     table.upsert(parsing.catalog_from_lines(read_table(spark, data_dir, "movie_file_lines")))
     sent = parsing.movies_from_messages(read_table(spark, data_dir, "topic_messages"))
@@ -81,7 +87,10 @@ def _live_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each day's ten most active users; those who drop out of the ten stay stored."""
+    """Upsert each day's ten most active users; those who drop out of the ten stay stored.
+
+    A day's load counts the history and that day's ratings. ``last_load`` says how stale a row is.
+    """
     live = _live_by_day(spark, data_dir)
     days = periods_in(live)
     table = dated_table(spark, new_folder(spark, "active-users"), "activeusers")
@@ -91,7 +100,10 @@ def upsert_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_top_ten_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each day's ten highest ratings by movie; repeats collapse and old movies stay."""
+    """Upsert each day's ten highest ratings by movie; repeats collapse and old movies stay.
+
+    A day's load ranks the history and that day's ratings. ``last_load`` says how stale a row is.
+    """
     movies, history = read_movies(spark, data_dir), read_history(spark, data_dir)
     live = _live_by_day(spark, data_dir)
     days = periods_in(live)
@@ -134,7 +146,10 @@ class LatestRatings:
 
 
 def merge_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge live ratings into the history so that a late arrival never overwrites a newer one."""
+    """Merge live ratings into the history, keeping one current rating per user and movie.
+
+    The time of rating decides, so a late arrival never overwrites a newer rating.
+    """
     latest = LatestRatings(spark, new_folder(spark, "latest-ratings"))
     latest.merge_history(read_history(spark, data_dir))
     latest.merge_live(read_live(spark, data_dir))

@@ -84,7 +84,11 @@ def _of_kind(kind: str, scores: DataFrame) -> DataFrame:
 
 
 def recommend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default user's top five and one prediction, and the scores of the held-out ratings."""
+    """Train on 80% of the history files and messages, and fill the store's two model tables.
+
+    Returns the default user's ``top`` five, their one ``predicted`` rating, and a ``test`` score
+    for each held-out rating whose user and movie were trained.
+    """
     history_path, titles = unpack_history_and_titles(spark, data_dir)
     messages = read_table(spark, data_dir, "topic_messages")
     store = ResultStore(spark, new_folder(spark, "store"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions.ratings import both_sides
 from matinee.runtime import materialize
 from matinee.schemas import RATING_COLUMNS
+from matinee.sizes import undivided_if_tiny
 
 _CODE_BUCKETS = 4096
 
@@ -25,15 +26,20 @@ class Census:
     total: int
     busiest: int
     last_code: int
+    largest_rating: float
 
     @classmethod
     def take(cls, ratings: DataFrame) -> "Census":
         bucket = f"pmod(xxhash64(id), {_CODE_BUCKETS})"
         number = f"bigint(row_number() OVER (PARTITION BY side, {bucket} ORDER BY id))"
-        counts = ratings.select(both_sides()).groupBy("side", "id").count()
+        counts = ratings.select(both_sides(), "rating").groupBy("side", "id").agg(
+            F.count("*").alias("rating_count"), F.max(F.abs("rating")).alias("largest")
+        )
         coded = counts.withColumn("code", F.expr(f"({number} - 1) * {_CODE_BUCKETS} + {bucket}"))
-        ids = materialize(coded.withColumnRenamed("count", "rating_count"), "census")
-        figures = ids.selectExpr("sum(rating_count) div 2", "max(rating_count)", "max(code)")
+        ids = materialize(coded, "census")
+        figures = undivided_if_tiny(ids).selectExpr(
+            "sum(rating_count) div 2", "max(rating_count)", "max(code)", "max(largest)"
+        )
         return cls(ratings.select(RATING_COLUMNS), ids, *(n or 0 for n in figures.first()))
 
     def side(self, side: str) -> DataFrame:

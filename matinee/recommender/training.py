@@ -1,8 +1,8 @@
 """Training the factor model by alternating least squares, on ratings with 64-bit ids.
 
 MLlib's ALS does the work wherever it can. It holds all ratings of an id in one task, numbers ids
-with 32 bits and always starts from random factors. Where one of these stands in the way, the same
-iterations run on :class:`RatingBlocks`.
+with 32 bits, fails on ratings that dwarf the penalty and always starts from random factors. Where
+one of these stands in the way, the same iterations run on :class:`RatingBlocks`.
 """
 
 import math
@@ -21,6 +21,8 @@ from matinee.recommender.model import FactorModel, ModelSettings, save_side
 from matinee.runtime import materialize, new_folder, run_together, task_count
 
 _LARGEST_CODE = 2**31 - 1
+# Far beyond this, the penalty is lost to rounding and MLlib meets singular systems.
+_LARGEST_RATING = 1000.0
 # A lost executor sets training back by no more than this many iterations.
 _ITERATIONS_PER_SAVE = 10
 
@@ -120,11 +122,14 @@ def _with_random_factors(census: Census, side: str, settings: ModelSettings) ->
 
 
 def trainer_for(ratings: DataFrame, ratings_per_block: int = RATINGS_PER_BLOCK) -> Trainer:
-    """MLlib, unless an id is hot even for a full block or there are too many ids to number."""
+    """MLlib, unless an id is hot even for a full block, or ids or ratings are out of its range."""
     census = Census.take(ratings)
-    if census.busiest > HOT_BLOCK_SHARE * ratings_per_block or census.last_code > _LARGEST_CODE:
-        return BlockTrainer(census, ratings_per_block)
-    return MllibTrainer(census, ratings_per_block)
+    suits_mllib = (
+        census.busiest <= HOT_BLOCK_SHARE * ratings_per_block
+        and census.last_code <= _LARGEST_CODE
+        and census.largest_rating <= _LARGEST_RATING
+    )
+    return (MllibTrainer if suits_mllib else BlockTrainer)(census, ratings_per_block)
 
 
 def train(

@@ -124,12 +124,9 @@ class ResultStore:
 
     def _keys(self, name: str) -> DataFrame:
         rows = self[name].read()
-        counts = [F.col(column) for column, kind in rows.dtypes if kind == "int"]
-        return rows.select(
-            F.lit(name).alias("table_name"),
-            F.col(self[name].keys[0]).alias("row_key"),
-            (counts[0] if counts else F.lit(None).cast("int")).alias("amount"),
-        )
+        amount = next((column for column, kind in rows.dtypes if kind == "int"), "int(NULL)")
+        (key,) = self[name].keys
+        return rows.selectExpr(f"'{name}'", key, amount).toDF("table_name", "row_key", "amount")
 
 
 def _last_generation(names: list[str]) -> int:

@@ -8,17 +8,19 @@ which makes a redelivered micro-batch harmless. A table has one writer at a time
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee import filesystem
-from matinee.operators.joins import fits_broadcast, planned_bytes
 from matinee.operators.sieve import SIEVE_BYTES, KeySieve
 from matinee.runtime import no_rows
+from matinee.sizes import fits_broadcast, planned_bytes, undivided_if_tiny
 
 # This many folders of similar age are folded into one, so that reads stay short.
 FOLD_AT = 16
@@ -49,7 +51,7 @@ class _Part:
         return self.version - self.since
 
 
-class _Table:
+class _Table(ABC):
     """Bookkeeping of the folders; subclasses say in ``_combine`` how rows add up."""
 
     def __init__(
@@ -78,8 +80,14 @@ class _Table:
         if not self._parts():
             self._commit(rows, None)
 
+    @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The table's rows from rows of several writes, which ``_TURN`` puts in order."""
+
+    @cached_property
+    def _key_columns(self) -> list[Column]:
+        """The keys, marked as such in the schema of the files."""
+        return [F.col(key).alias(key, metadata={"key": True}) for key in self.keys]
 
     def _parts(self) -> list[_Part]:
         return [_Part.parse(name) for name in filesystem.finished_subfolders(self.spark, self.path)]
@@ -90,9 +98,8 @@ class _Table:
         if len(parts) == 1 or not self.keys:
             return self.spark.read.schema(self.schema).parquet(*map(self._folder, parts))
         oldest, later = self._scan(parts[:1]), self._scan(parts[1:])
-        few_changes = planned_bytes(later) <= min(planned_bytes(oldest) / 2, SIEVE_BYTES)
-        if fits_broadcast(oldest) or not few_changes:
-            return self._combine(oldest.unionByName(later))
+        if fits_broadcast(oldest) or planned_bytes(later) > _few_changes(oldest):
+            return self._combine(undivided_if_tiny(oldest.unionByName(later)))
         # The bulk of a large table is untouched by later writes and passes without a shuffle.
         changed = KeySieve(later, self.keys)
         merged = self._combine(changed.candidates(oldest).unionByName(later))
@@ -120,17 +127,17 @@ class _Table:
             if not replace:
                 current = self._folded(current)
             version = current[-1].version + 1 if current else 0
-            narrowed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-            turn = F.col(order) if order else F.lit(0)
-            combined = self._combine(rows.select(*narrowed, turn.alias(_TURN)))
+            combined = self._combine(undivided_if_tiny(self._narrowed(rows, order)))
             part = self._write(combined, version, 0 if replace else version, load or "")
         return self._read_parts([part])
 
+    def _narrowed(self, rows: DataFrame, order: str | None) -> DataFrame:
+        casts = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
+        return rows.selectExpr(*casts, f"{order or 0} AS {_TURN}")
+
     def _write(self, rows: DataFrame, version: int, since: int, load: str) -> _Part:
         part = _Part(version, since, uuid.uuid4().hex[:12], load)
         folder = self._folder(part)
-        for key in self.keys:
-            rows = rows.withMetadata(key, {"key": True})
         rows.write.parquet(folder)
         filesystem.mark_finished(self.spark, folder)
         self._written_here.add(part)
@@ -151,6 +158,11 @@ class _Table:
             self._written_here.remove(part)
 
 
+def _few_changes(oldest: DataFrame) -> float:
+    """Up to which size later writes are worth telling apart from the ``oldest`` rows."""
+    return min(planned_bytes(oldest) / 2, SIEVE_BYTES)
+
+
 def _current(parts: list[_Part]) -> list[_Part]:
     """The parts that no later part stands in for, oldest first."""
     current: list[_Part] = []
@@ -167,7 +179,7 @@ class AppendTable(_Table):
         return self._commit(rows, load)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names)
+        return rows.drop(_TURN)
 
 
 class KeyedTable(_Table):
@@ -203,9 +215,9 @@ class KeyedTable(_Table):
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         rest = [name for name in self.schema.names if name not in self.keys + self.precedence]
-        winner = F.max(F.struct(*self.precedence, _TURN, *rest))
-        winners = rows.groupBy(self.keys).agg(winner.alias("winner"))
-        return winners.select(*self.keys, "winner.*").select(self.schema.names)
+        winner = F.expr(f"max(struct({', '.join([*self.precedence, _TURN, *rest])})) AS winner")
+        columns = [name if name in self.keys else f"winner.{name}" for name in self.schema.names]
+        return rows.groupBy(self._key_columns).agg(winner).selectExpr(*columns)
 
 
 class SummaryTable(_Table):
@@ -229,4 +241,4 @@ class SummaryTable(_Table):
         return self._commit(partials, load)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.keys).agg(*self._merges).select(self.schema.names)
+        return rows.groupBy(self._key_columns).agg(*self._merges).selectExpr(*self.schema.names)

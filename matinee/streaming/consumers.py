@@ -14,8 +14,7 @@ from matinee.operators.reports import DEFAULTS, ReportSettings
 from matinee.operators.totals import user_totals
 from matinee.plans.ingest import TOPICS, publish_archived_files
 from matinee.plans.user_recommender import UserRecommender, unpack_history_and_titles
-from matinee.runtime import cached, materialize, new_folder, run_together
-from matinee.schemas import RATING_COLUMNS
+from matinee.runtime import materialize, new_folder, run_together
 from matinee.sinks.result_store import MODEL_TABLES, ResultStore
 from matinee.sinks.tables import AppendTable
 from matinee.sources.replay import Replay
@@ -102,13 +101,13 @@ class BatchConsumer(Consumer):
         sent = parsing.movies_by_any_field(messages, "period", "message_id")
         live = parsing.ratings_by_any_field(messages, "period")
         active = most_active_per_period(self._past_totals, live, slots, self.settings.top)
-        with (
-            cached(parsing.latest_per_movie(sent, "message_id", within=["period"])) as movies,
-            cached(slot_reports.ratings_in_scope(movies, self._history, live)) as in_scope,
-            cached(slot_reports.movie_figures(movies, in_scope)) as figures,
-        ):
-            rows = slot_reports.table_rows(movies, in_scope, figures, active, self.settings)
-            self.store.write(rows, load, order="period")
+        movies = parsing.latest_per_movie(sent, "message_id", within=["period"])
+        movies = materialize(movies, "movies")
+        in_scope = slot_reports.ratings_in_scope(movies, self._history, live)
+        in_scope = materialize(in_scope, "ratings-in-scope")
+        figures = materialize(slot_reports.movie_figures(movies, in_scope), "figures")
+        rows = slot_reports.table_rows(movies, in_scope, figures, active, self.settings)
+        self.store.write(rows, load, order="period")
 
     def _train(self, messages: DataFrame, slots: Sequence[int], load: str | None = None) -> None:
         def results_of(slot: int) -> DataFrame:
@@ -151,20 +150,21 @@ class CumulativeConsumer(Consumer):
         self.ledger = Ledger(self.spark, self.folder, history_path)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        ledger = self.ledger
+        ledger, settings = self.ledger, self.settings
         sent, live = ledger.record(batch, load)
-        touched = sent.select("movieid").union(live.select("movieid"))
+        catalog = ledger.movies.read().join(ledger.movie_totals.read(), "movieid", "left")
+        movies = materialize(catalog, "catalog")
+        rated = movies.where(F.col("usercount").isNotNull())
+        touched = restrict(rated, sent.select("movieid").union(live.select("movieid")), "movieid")
         # A new movie gives its earlier ratings a title, and a corrected one changes it.
         retitled = restrict(ledger.ratings.read(before=load), sent, "movieid")
-        with (
-            cached(ledger.movies.read().drop("message_id")) as movies,
-            cached(ledger.movie_totals.read()) as totals,
-            cached(live.unionByName(retitled).select(RATING_COLUMNS)) as affected,
-        ):
-            changed, per_user = restrict(totals, touched, "movieid"), ledger.user_totals.read()
-            rows = reports.table_rows(movies, affected, changed, per_user, self.settings)
-            rows |= self._over_all_ratings(movies, totals)
-            self.store.write(rows, load, whole=self._WRITTEN_WHOLE)
+        ratings, per_user = ledger.ratings.read(), ledger.user_totals.read()
+        rows = {
+            **reports.movie_tables(movies, touched, settings),
+            **reports.opinion_tables(movies, live.unionByName(retitled), settings),
+            **reports.leader_tables(rated, ratings, per_user, settings),
+        }
+        self.store.write(rows, load, whole=self._WRITTEN_WHOLE)
         if self._next_batch_trains():
             self.retrain(load)
 
@@ -172,17 +172,6 @@ class CumulativeConsumer(Consumer):
         model = self.recommender.hold_out(self.ledger.ratings.read()).model
         self.store.write(self.recommender.table_rows(self.recommender.scores(model)), load)
 
-    def _over_all_ratings(self, movies: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
-        """The two reports that need single ratings of any age; each keeps only few of them."""
-        ratings, top = self.ledger.ratings.read(), self.settings.top
-        best = totals.join(movies, "movieid").orderBy(F.desc("maxrate"), "movieid").limit(top)
-        return {
-            "top10movies": reports.top_ratings(movies, restrict(ratings, best, "movieid"), top),
-            "movies_rated_by_specific_user": reports.movies_rated_by_user(
-                movies, ratings, self.settings.userid
-            ),
-        }
-
 
 def _arrival_slot() -> Column:
     return slot_number(F.col("arrived_at"))

@@ -32,6 +32,7 @@ class StreamJob:
         self.folder = folder
 
     def process(self, batch: DataFrame, load: str) -> None:
+        """Write one micro-batch; ``load`` names it, and is the same if it is delivered again."""
         raise NotImplementedError
 
     def start(self, seconds: int = SLOT_SECONDS) -> StreamingQuery:

@@ -36,7 +36,7 @@ class LiveScoring(StreamJob):
 
 
 def stream_score_live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score arriving ratings with a saved model that was trained on the history."""
+    """Score arriving ratings with a saved model of the history, to watch its error live."""
     model_path = new_folder(spark, "model")
     train(read_history(spark, data_dir), model_path)
     job = LiveScoring(stream_live(spark, data_dir), new_folder(spark, "scoring"), model_path)

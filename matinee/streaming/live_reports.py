@@ -307,6 +307,6 @@ class GenreAudience(StreamJob):
 
 
 def stream_approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's daily audience, without remembering every user."""
+    """Each genre's daily ratings and estimated distinct users, without remembering every user."""
     ratings, movies = stream_live(spark, data_dir), read_movies(spark, data_dir)
     return GenreAudience(ratings, new_folder(spark, "genre-audience"), movies).catch_up().read()

@@ -9,7 +9,7 @@ from matinee.functions.lines import MOVIE_FLAG, RATING_FLAG, ends_with_flag, has
 from matinee.functions.times import SLOT_SECONDS
 from matinee.operators import parsing
 from matinee.operators.joins import lookup, restrict
-from matinee.runtime import cached, new_folder, run_together
+from matinee.runtime import materialize, new_folder, run_together
 from matinee.schemas import RATING
 from matinee.sinks.tables import AppendTable
 from matinee.sources.replay import Replay
@@ -18,7 +18,7 @@ from matinee.streaming.jobs import CLOCK, AppendJob, StreamJob, UpsertJob, with_
 
 
 def stream_parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the stream's rating messages to a typed table."""
+    """Pick the rating messages out of the mixed stream and append them to a typed table."""
     ratings = parsing.ratings_from_messages(stream_table(spark, data_dir, "topic_messages"))
     return AppendJob(ratings, new_folder(spark, "ratings")).catch_up().read()
 
@@ -30,7 +30,7 @@ def stream_parse_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every unusable message to a reject table, with the reason."""
+    """Append every unusable message to a reject table with the reason, so none stops the stream."""
     rejects = parsing.rejected_messages(stream_table(spark, data_dir, "topic_messages"))
     return AppendJob(rejects, new_folder(spark, "quarantine")).catch_up().read()
 
@@ -56,7 +56,10 @@ def traffic_monitor(messages: DataFrame, folder: str, keep_for: str = "1 day") -
 
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic per topic and ten-second slot, by flag."""
+    """Monitor the topics: messages per topic and ten-second slot, by flag.
+
+    ``stray_flags`` counts those with a flag-like field before the last, such as the title ``r``.
+    """
     messages = stream_table(spark, data_dir, "topic_messages")
     return traffic_monitor(messages, new_folder(spark, "traffic")).catch_up().read()
 
@@ -86,15 +89,15 @@ class RatingMatcher(StreamJob):
         released = lookup(self._held.read(before=load), new_movies, "movieid")
 
         ratings = parsing.ratings_from_messages(batch)
+        joined = materialize(lookup(ratings, self._movies.read(), "movieid", "left"), "joined")
         announced = F.col("announced")
-        with cached(lookup(ratings, self._movies.read(), "movieid", "left")) as joined:
-            matched = joined.where(announced.isNotNull()).unionByName(released)
-            matched = matched.withColumn("waited", announced > F.col("message_id"))
-            writes = [
-                partial(self._matches.append, matched, load),
-                partial(self._held.append, joined.where(announced.isNull()), load),
-            ]
-            run_together(self.spark, writes)
+        matched = joined.where(announced.isNotNull()).unionByName(released)
+        matched = matched.withColumn("waited", announced > F.col("message_id"))
+        writes = [
+            partial(self._matches.append, matched, load),
+            partial(self._held.append, joined.where(announced.isNull()), load),
+        ]
+        run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -46,6 +46,14 @@ def test_salting_splits_hot_keys_null_keys_and_identical_rows(skewed):
     assert groups.agg(F.max("count")).first()[0] < 6000 / 8
 
 
+def test_more_partitions_make_more_keys_hot(skewed, configure):
+    assert HotKeys.find(skewed, "key").by_salts == {16: [-7]}
+    configure("spark.sql.shuffle.partitions", "2000")
+    hot = HotKeys.find(skewed, "key").by_salts
+    assert hot.pop(4096) == [-7]
+    assert sorted(key for keys in hot.values() for key in keys) == list(range(500))
+
+
 @pytest.mark.parametrize(("most_words", "slip_share"), [(1 << 22, 0.05), (3, 1.0)])
 def test_a_sieve_never_loses_a_wanted_key(spark, monkeypatch, most_words, slip_share):
     monkeypatch.setattr("matinee.operators.sieve._MOST_WORDS", most_words)
@@ -159,6 +167,11 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
         assert reported_total == total
 
 
+def test_frequent_values_are_found_although_most_tasks_have_no_rows(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert rows(frequent_values(spark.range(5, 6, 1, 4), "id", share=0.5)) == [(5, 1, 1)]
+
+
 def test_most_rated_movies_are_all_reported(spark, larger_dir):
     exact = Counter(movie for _, movie, _ in usable(larger_dir))
     found = rows(profiling.approx_most_rated_movies(spark, larger_dir))

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, wherever batches are cut and whenever a run breaks off."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.times import slot_number
 from matinee.operators import parsing, reports
 from matinee.operators.leaderboards import periods_in
-from matinee.operators.totals import movie_totals, user_totals
+from matinee.operators.totals import movie_totals
 from matinee.plans.common_sql import WITH_RATINGS
 from matinee.plans.reports import refresh_reports
 from matinee.plans.reports_sql import MAX_MIN_RATINGS
@@ -121,7 +122,7 @@ def test_ratings_wait_for_their_movie(sent, odd_dir, tmp_path):
 
 
 def test_the_cumulative_consumer_ends_where_a_backfill_does(
-    spark, sent, history, history_path, tmp_path, monkeypatch
+    spark, sent, history, history_path, odd_dir, tmp_path, monkeypatch
 ):
     replay = Replay.in_order(sent, F.col("message_id"))
     root, upsert = str(tmp_path / "streamed"), KeyedTable.upsert
@@ -147,7 +148,10 @@ def test_the_cumulative_consumer_ends_where_a_backfill_does(
         table = job.store[name]
         assert set(rows(table.read())) <= set(rows(report(movies, ratings).to(table.schema)))
     assert rows(job.ledger.bad_messages.read()) == rows(parsing.rejected_messages(sent))
-    assert job.ledger.bad_lines.read().count() == 27
+    rating_line = re.compile(r"(-?[0-9]{1,18},){2}-?[0-9]{1,9}([.][0-9]+)?(,.*)?")
+    lines = run_sql("SELECT file_name, line FROM history_file_lines", odd_dir)
+    malformed = sorted(row for row in lines if not rating_line.fullmatch(row[1]))
+    assert rows(job.ledger.bad_lines.read()) == malformed != []
 
 
 def test_slots_taken_together_equal_slots_taken_in_turn(
@@ -160,8 +164,8 @@ def test_slots_taken_together_equal_slots_taken_in_turn(
         versions = parsing.movies_by_any_field(batch, "message_id")
         movies = parsing.latest_per_movie(versions, "message_id")
         ratings = history.union(parsing.ratings_by_any_field(batch))
-        totals = movie_totals(ratings), user_totals(ratings)
-        in_turn.write(reports.table_rows(movies, ratings, *totals))
+        rated = movies.join(movie_totals(ratings), "movieid")
+        in_turn.write(reports.table_rows(movies, rated, ratings))
 
     replay = Replay.in_order(sent, slot_number(F.col("arrived_at")), portions=2)
     together = ResultStore(spark, str(tmp_path / "together"))
