@@ -5,53 +5,59 @@ import pyarrow as pa
 
 from matinee.kernels.arrays import runs
 
-
-def _first_of_each(group: np.ndarray, tie_break: np.ndarray, score: np.ndarray, k: int):
-    """Indices of each group's ``k`` best entries, by group, falling score and tie break."""
-    order = np.lexsort((tie_break, -score, group))
-    starts, sizes = runs(group[order])
-    return order[np.arange(len(order)) - np.repeat(starts, sizes) < k]
+PAIR_COUNTS = (
+    "movieid bigint, similar_movieid bigint, fan_sum bigint, set_aside bigint, counted bigint"
+)
 
 
-def shared_fans(likes: pa.Table, k: int, at_least: int) -> pa.Table:
-    """Count the common fans of a tile's left and right movies: a sparse matrix product.
+def count_common_fans(likes: pa.Table, k: int, at_least: int) -> pa.Table:
+    """The fans that a tile's left and right movies have in common, as rows of ``PAIR_COUNTS``.
 
-    A ``complete`` tile holds all these fans, so it returns only each movie's ``k`` best partners.
+    These are the ``counted`` users of ``likes``, and the one who was ``set_aside`` if they like
+    both. A ``complete`` tile holds all fans, so it returns only each movie's ``k`` best partners.
     A slice of a tile returns all its counts, to be added to those of the other slices.
     """
-    complete = likes["complete"][0].as_py()
     ids, first, movie = np.unique(likes["movieid"].to_numpy(), True, True)
-    fans = likes["fans"].to_numpy()[first]
-    users, user = np.unique(likes["userid"].to_numpy(), return_inverse=True)
-    left, right = likes["is_left"].to_numpy(), likes["is_right"].to_numpy()
-    lefts, rights = (np.bincount(user[side], minlength=len(users)) for side in (left, right))
-
-    # A pair needs `at_least` common fans, so the one fewer busiest users cannot make one on their
-    # own. They are not multiplied out, only looked up for the pairs that the others produce.
-    busiest = np.argsort(-lefts * rights)[: at_least - 1 if complete else 0]
-    factor = np.flatnonzero(left & ~np.isin(user, busiest))
-    partners = movie[right][np.argsort(user[right], kind="stable")]
-    sizes = rights[user[factor]]
-    ends = np.cumsum(rights)[user[factor]]
-    a = np.repeat(movie[factor], sizes)
-    b = partners[np.arange(len(a)) + np.repeat(ends - np.cumsum(sizes), sizes)]
-    once = a < b if (left & right).any() else slice(None)
-    cells, shared = np.unique(a[once] * len(ids) + b[once], return_counts=True)
-    a, b = np.divmod(cells, len(ids))
-    for heavy in busiest:
-        liked = np.bincount(movie[user == heavy], minlength=len(ids))
-        shared += liked[a] * liked[b]
-
-    enough = shared >= (at_least if complete else 1)
-    a, b, shared = a[enough], b[enough], shared[enough]
-    a, b, shared = np.r_[a, b], np.r_[b, a], np.r_[shared, shared]
-    both = fans[a] + fans[b]
-    keep = _first_of_each(a, b, shared / (both - shared), k) if complete else slice(None)
+    _, user = np.unique(likes["userid"].to_numpy(), return_inverse=True)
+    fans, set_aside = likes["fans"].to_numpy()[first], likes["set_aside"].to_numpy()[first]
+    a, b, counted = _product(user, movie, likes["is_left"].to_numpy(), likes["is_right"].to_numpy())
+    a, b, counted = np.r_[a, b], np.r_[b, a], np.r_[counted, counted]
+
+    if likes["complete"][0].as_py():
+        shared = counted + set_aside[a] * set_aside[b]
+        enough = np.flatnonzero(shared >= at_least)
+        similarity = shared / (fans[a] + fans[b] - shared)
+        best = enough[_first_of_each(a[enough], b[enough], similarity[enough], k)]
+        a, b, counted = a[best], b[best], counted[best]
     return pa.table(
         {
-            "movieid": ids[a[keep]],
-            "similar_movieid": ids[b[keep]],
-            "fans_of_both": both[keep],
-            "shared_fans": shared[keep],
+            "movieid": ids[a],
+            "similar_movieid": ids[b],
+            "fan_sum": fans[a] + fans[b],
+            "set_aside": set_aside[a] * set_aside[b],
+            "counted": counted,
         }
     )
+
+
+def _product(
+    user: np.ndarray, movie: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and value of each non-zero cell in the product of the left and right likes."""
+    rights_per_user = np.bincount(user[right], minlength=user.max() + 1)
+    rights_by_user = movie[right][np.argsort(user[right])]
+    sizes, ends = rights_per_user[user[left]], np.cumsum(rights_per_user)[user[left]]
+    a = np.repeat(movie[left], sizes)
+    b = rights_by_user[np.arange(len(a)) + np.repeat(ends - np.cumsum(sizes), sizes)]
+    if (left & right).any():
+        # A tile on the diagonal has the same movies on both sides, so half of it is enough.
+        a, b = a[a < b], b[a < b]
+    cells, counts = np.unique(a * len(movie) + b, return_counts=True)
+    return *np.divmod(cells, len(movie)), counts
+
+
+def _first_of_each(group: np.ndarray, tie_break: np.ndarray, score: np.ndarray, k: int):
+    """Indices of each group's ``k`` best entries, by group, falling score and tie break."""
+    order = np.lexsort((tie_break, -score, group))
+    starts, sizes = runs(group[order])
+    return order[np.arange(len(order)) - np.repeat(starts, sizes) < k]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.fitting import FITTED, MESSAGE, Ridge, announce, conclude, relay
 from matinee.kernels.layout import BLOCK, lay_out
-from matinee.operators.joins import lookup
+from matinee.operators.joins import lookup_all
 from matinee.recommender.census import Census
 from matinee.runtime import materialize, task_count
 from matinee.schemas import PAIR
@@ -31,9 +31,10 @@ class RatingBlocks:
         spark = census.ratings.sparkSession
         self._count = task_count(spark, census.total, least=_FEWEST_PER_BLOCK, most=per_block)
         is_hot = F.col("rating_count") > HOT_BLOCK_SHARE * census.total / self._count
-        hot = materialize(census.ids.where(is_hot), "hot")
-        ordinary, merged = map(self._grouped, self._links(census.ratings, hot))
-        laid_out = ordinary.cogroup(merged).applyInArrow(lay_out, BLOCK)
+        ratings = _with_hot_marks(census.ratings, materialize(census.ids.where(is_hot), "hot"))
+        ordinary = self._links(ratings).where("NOT hot").drop("hot")
+        hot = _condensed(self._links(ratings.where("hot_user OR hot_movie")).where("hot"))
+        laid_out = self._grouped(ordinary).cogroup(self._grouped(hot)).applyInArrow(lay_out, BLOCK)
         blocks = materialize(laid_out, "blocks")
         self._blocks = {
             "userid": self._grouped(blocks.where(f"block < {self._count}")),
@@ -67,25 +68,32 @@ class RatingBlocks:
         """Users' blocks are numbered first, then movies'."""
         return f"int(pmod(xxhash64({key}), {self._count}) + {PAIR.index(key) * self._count})"
 
-    def _links(self, ratings: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each rating as a link from its user to its movie and back: ordinary ids', and hot ids'.
-
-        A hot id keeps one link to each block in which it has ordinary partners, to tell it where
-        its vector is needed, and one to each hot partner, which stands for all ``copies``.
-        """
-        for side in ("user", "movie"):
-            marks = hot.where(f"side = '{side}'").selectExpr(f"id {side}id", f"side hot_{side}")
-            ratings = lookup(ratings, marks, f"{side}id", "left")
-        user = f"{self._block_of('userid')}, userid, hot_user IS NOT NULL"
-        movie = f"{self._block_of('movieid')}, movieid, hot_movie IS NOT NULL"
-        ends = "block, id, hot, partner_block, partner, partner_hot"
-        both_ways = f"stack(2, {user}, {movie}, {movie}, {user}) AS ({ends})"
-        merged = (
-            ratings.where("hot_user IS NOT NULL OR hot_movie IS NOT NULL")
-            .selectExpr(both_ways, "rating")
-            .where("hot")
-            .withColumn("partner", F.expr("if(partner_hot, partner, 0)"))
-            .groupBy("block", "id", "partner_block", "partner", "partner_hot")
-            .agg(F.avg("rating").alias("rating"), F.count("*").alias("copies"))
-        )
-        return ratings.selectExpr(both_ways, "rating").where("NOT hot").drop("hot"), merged
+    def _links(self, ratings: DataFrame) -> DataFrame:
+        """Each rating twice: as a link from its user to its movie, and as one back."""
+        user = f"{self._block_of('userid')}, userid, hot_user"
+        movie = f"{self._block_of('movieid')}, movieid, hot_movie"
+        names = "block, id, hot, partner_block, partner, partner_hot"
+        both_ways = f"stack(2, {user}, {movie}, {movie}, {user}) AS ({names})"
+        return ratings.selectExpr(both_ways, "rating")
+
+
+def _with_hot_marks(ratings: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add the flags ``hot_user`` and ``hot_movie`` from the ``side`` and ``id`` of the hot ids."""
+    marks = {
+        f"{side}id": hot.where(f"side = '{side}'").selectExpr(f"id {side}id", f"true hot_{side}")
+        for side in ("user", "movie")
+    }
+    return lookup_all(ratings, marks, "left").fillna(False)
+
+
+def _condensed(links: DataFrame) -> DataFrame:
+    """The links of hot ids, cut down to the few that their own block needs.
+
+    A hot id keeps one link to each block in which it has ordinary partners, to tell it where its
+    vector is needed, and one to each hot partner, which stands for all ``copies``.
+    """
+    return (
+        links.withColumn("partner", F.expr("if(partner_hot, partner, 0)"))
+        .groupBy("block", "id", "partner_block", "partner", "partner_hot")
+        .agg(F.avg("rating").alias("rating"), F.count("*").alias("copies"))
+    )

@@ -5,58 +5,62 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels.overlap import shared_fans
+from matinee.kernels.overlap import PAIR_COUNTS, count_common_fans
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
 from matinee.recommender.model import TOP_N
-from matinee.recommender.popularity import distinct_likes, fan_counts
+from matinee.recommender.popularity import distinct_likes
 from matinee.runtime import materialize, task_count
 
-_COUNTS = "movieid bigint, similar_movieid bigint, fans_of_both bigint, shared_fans bigint"
+# One fan in common says nothing about two movies.
+_FEWEST_SHARED = 2
 
 
-def co_liked(
-    ratings: DataFrame, n: int = TOP_N, at_least: int = 2, tile_size: int = 4_000_000
-) -> DataFrame:
+def co_liked(ratings: DataFrame, n: int = TOP_N, tile_size: int = 4_000_000) -> DataFrame:
     """Each movie's ``n`` nearest others by the Jaccard similarity of their fans. Exact.
 
-    Only movies with ``at_least`` fans in common are compared. The movie-by-movie matrix of common
-    fans is cut into tiles of about ``tile_size`` work, and a task computes one tile as a sparse
-    product and keeps each movie's best partners. Pairs of a user's movies never become rows: a
-    busy user is shared among all tiles, and a tile that a hot movie overfills is sliced by user.
-    """
-    likes = distinct_likes(ratings)
-    likes = lookup(likes, fan_counts(likes).where(F.col("fans") >= at_least), "movieid")
-    likes = materialize(likes, "likes")
-    tasks = _task_count(likes, tile_size)
-    tiles = _tiles(likes, blocks=math.isqrt(2 * tasks))
+    The movie-by-movie matrix of common fans is cut into tiles of about ``tile_size`` work. A task
+    computes one tile as a sparse product and keeps each movie's best partners, so a busy user is
+    shared among all tiles. A tile that a hot movie overfills is sliced by user.
 
-    sizes = tiles.groupBy("tile").agg(F.ceil(F.count("*") / tile_size).alias("slices"))
-    overfull = materialize(sizes.where(F.col("slices") > 1), "tile-sizes")
-    sliced = lookup(tiles, overfull, "tile", "left").withColumns(
-        {"slice": F.pmod(F.hash("userid"), "slices"), "complete": F.col("slices").isNull()}
-    )
+    The busiest user of all cannot make a pair alone. They stay out of the products, and are added
+    to the pairs that the others make.
+    """
+    likes = materialize(distinct_likes(ratings), "likes")
+    busiest, work = _busiest_user_and_other_work(likes)
+    tasks = task_count(likes.sparkSession, work, least=tile_size / 16, most=tile_size)
+    tiles = _tiles(_setting_aside(likes, busiest), blocks=math.isqrt(2 * tasks))
     # A tile is far more work than its size suggests, so the number of tasks is fixed here.
-    pieces = sliced.repartition(tasks, "tile", "slice").groupBy("tile", "slice")
-    counts = pieces.applyInArrow(lambda tile: shared_fans(tile, n, at_least), _COUNTS)
+    pieces = _sliced(tiles, tile_size).repartition(tasks, "tile", "slice")
+    counts = pieces.groupBy("tile", "slice").applyInArrow(
+        lambda piece: count_common_fans(piece, n, _FEWEST_SHARED), PAIR_COUNTS
+    )
 
     shared = F.col("shared_fans")
     pairs = (
-        counts.groupBy("movieid", "similar_movieid", "fans_of_both")
-        .agg(F.sum(shared).alias("shared_fans"))
-        .where(shared >= at_least)
-        .withColumn("similarity", shared / (F.col("fans_of_both") - shared))
+        counts.groupBy("movieid", "similar_movieid", "fan_sum")
+        .agg((F.sum("counted") + F.max("set_aside")).alias("shared_fans"))
+        .where(shared >= _FEWEST_SHARED)
+        .withColumn("similarity", shared / (F.col("fan_sum") - shared))
     )
     nearest = top_per_group(pairs, "movieid", [F.desc("similarity"), "similar_movieid"], n)
     return nearest.select("movieid", "position", "similar_movieid", "shared_fans", "similarity")
 
 
-def _task_count(likes: DataFrame, tile_size: int) -> int:
-    """Into how many tiles to cut the matrix. Tiles do not multiply out their busiest user."""
-    products = F.pow("count", 2) / 2
-    per_user = likes.groupBy("userid").count()
-    (work,) = per_user.agg(F.sum(products) - F.max(products) + F.sum("count")).first()
-    return task_count(likes.sparkSession, work or 0, least=tile_size / 16, most=tile_size)
+def _busiest_user_and_other_work(likes: DataFrame) -> tuple[int | None, float]:
+    per_user = likes.groupBy("userid").agg((F.pow(F.count("*") + 1, 2) / 2).alias("work"))
+    busiest, work = per_user.agg(F.max_by("userid", "work"), F.sum("work") - F.max("work")).first()
+    return busiest, work or 0
+
+
+def _setting_aside(likes: DataFrame, userid: int | None) -> DataFrame:
+    """The others' likes, with their movie's ``fans`` and whether the user ``set_aside`` is one."""
+    is_set_aside = F.col("userid").eqNullSafe(userid)
+    movies = likes.groupBy("movieid").agg(
+        F.count("*").alias("fans"), F.count_if(is_set_aside).alias("set_aside")
+    )
+    comparable = movies.where(F.col("fans") >= _FEWEST_SHARED)
+    return materialize(lookup(likes.where(~is_set_aside), comparable, "movieid"), "likes")
 
 
 def _tiles(likes: DataFrame, blocks: int) -> DataFrame:
@@ -67,9 +71,16 @@ def _tiles(likes: DataFrame, blocks: int) -> DataFrame:
     block, other = F.col("block"), F.col("other")
     return sent.select(
         (F.least(block, other) * blocks + F.greatest(block, other)).alias("tile"),
-        "userid",
-        "movieid",
-        "fans",
         (block <= other).alias("is_left"),
         (block >= other).alias("is_right"),
+        *likes.columns,
+    )
+
+
+def _sliced(tiles: DataFrame, tile_size: int) -> DataFrame:
+    """Give the users of an overfull tile a ``slice`` each; other tiles stay ``complete``."""
+    sizes = tiles.groupBy("tile").agg(F.ceil(F.count("*") / tile_size).alias("slices"))
+    overfull = materialize(sizes.where(F.col("slices") > 1), "tile-sizes")
+    return lookup(tiles, overfull, "tile", "left").withColumns(
+        {"slice": F.pmod(F.hash("userid"), "slices"), "complete": F.col("slices").isNull()}
     )

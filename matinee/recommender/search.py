@@ -11,6 +11,7 @@ from matinee.kernels.search import Shelf
 from matinee.operators.joins import lookup, restrict
 from matinee.operators.ranking import number_in_order, top_per_group
 from matinee.runtime import materialize, no_rows, task_count
+from matinee.sizes import undivided_if_tiny
 
 MATCH = "query bigint, position int, item bigint, score double"
 # The most vectors of either kind that a broadcast or a task holds: 40 MB at rank 20.
@@ -32,7 +33,7 @@ def best_matches(
     are too short to beat it, and it is shuffled only to the remaining ones.
     """
     spark = queries.sparkSession
-    query_count, item_count = queries.count(), items.count()
+    query_count, item_count = (undivided_if_tiny(side).count() for side in (queries, items))
     if not query_count or not item_count:
         return no_rows(spark, MATCH)
     if banned is None:

@@ -53,8 +53,9 @@ class MllibTrainer(Trainer):
         super().__init__(census)
         self._blocks = task_count(self._spark, census.total, least=15_000, most=ratings_per_block)
         codes = {f"{side}id": census.side(side).drop("rating_count") for side in ("user", "movie")}
-        coded = lookup_all(census.ratings, codes)
-        self._coded = coded.selectExpr("int(`user`)", "int(movie)", "rating")
+        coded = lookup_all(census.ratings, codes).selectExpr("int(`user`)", "int(movie)", "rating")
+        # Every fit evaluates its input twice, which would repeat the joins.
+        self._coded = materialize(coded, "coded-ratings")
 
     def train(self, settings: ModelSettings, path: str | None = None) -> FactorModel:
         path = path or new_folder(self._spark, "model")

@@ -1,5 +1,8 @@
 """The command line, from CSV files to result tables. The files are made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from matinee.cli.commands import table_jobs
@@ -102,6 +105,11 @@ def test_help_says_what_every_job_does(capsys):
         assert name in shown and job.__doc__.splitlines()[0] in shown
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    page = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == set(table_jobs())
+
+
 def test_a_job_keeps_its_tables_only_when_asked(spark, run, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("matinee.runtime.shared_root", lambda _: str(tmp_path / "shared"))
     assert run(f"run report_active_users {sample_dir} --output @/active") == 0

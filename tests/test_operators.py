@@ -148,6 +148,17 @@ def test_co_likes_do_not_depend_on_the_tiling(spark, fan_dir, tile_size):
     assert_matches_sql(found, CO_LIKED_MOVIES, fan_dir)
 
 
+def test_a_user_who_likes_everything_is_not_multiplied_out(spark):
+    """Nor in the sliced tile of movie 0, where their movies alone would make billions of pairs."""
+    everything = spark.range(100_000).selectExpr("-1L userid", "id movieid")
+    one_each = spark.range(100_000).selectExpr("id userid", "id movieid")
+    hot_movie = spark.range(100_000, 700_000).selectExpr("id userid", "0L movieid")
+    both = spark.range(2).selectExpr("-2L userid", "id movieid")
+    likes = everything.union(one_each).union(hot_movie).union(both)
+    found = co_liked(likes.withColumn("rating", F.lit(5.0)), tile_size=500_000)
+    assert rows(found) == [(0, 1, 1, 2, 2 / 600_004), (1, 1, 0, 2, 2 / 600_004)]
+
+
 def test_popular_movies_are_found_however_far_down_the_chart(spark, fan_dir):
     users = read_table(spark, fan_dir, "score_requests")
     found = popular_unseen(read_movies(spark, fan_dir), read_ratings(spark, fan_dir), users)
