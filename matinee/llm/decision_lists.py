@@ -44,6 +44,10 @@ class Rule:
     def column(self) -> Column:
         return reduce(operator.and_, (part.column() for part in self.conditions), F.lit(True))
 
+    def simplified(self) -> "Rule":
+        """Without the conditions that a later, and so tighter, one on the same side implies."""
+        return Rule(tuple({(c.feature, c.at_least): c for c in self.conditions}.values()))
+
     def __str__(self) -> str:
         return " AND ".join(map(str, self.conditions))
 
@@ -140,15 +144,15 @@ def _round_number_between(low: float, high: float) -> float:
 
 
 def _prune(rule: Rule, examples: DataFrame) -> tuple[Rule, Row, Row]:
-    """The beginning of ``rule`` that does best on the pruning set; its tallies there and overall.
+    """The beginning of ``rule`` that errs least on the pruning set; its tallies there and overall.
 
     The shortest wins a tie, unless the pruning set holds nothing to judge by.
     """
-    options = [Rule(rule.conditions[: last + 1]) for last in range(len(rule.conditions))]
+    options = [Rule(rule.conditions[: n + 1]).simplified() for n in range(len(rule.conditions))]
     scopes = (F.col("_pruning"), F.lit(True))
     tallies = [F.struct(*_tallies(o.column() & scope)) for o in options for scope in scopes]
     counts = examples.agg(*tallies).first()
     judged = list(zip(options, counts[::2], counts[1::2]))
     if not any(counts[0]):
         return judged[-1]
-    return max(judged, key=lambda option: (option[1].bad + 1) / (sum(option[1]) + 2))
+    return max(judged, key=lambda option: option[1].bad - option[1].good)
