@@ -10,39 +10,22 @@ from matinee.runtime import materialize
 from matinee.schemas import RATING_COLUMNS
 from matinee.sizes import undivided_if_tiny
 
-_CODE_BUCKETS = 4096
-
 
 @dataclass(frozen=True)
 class Census:
-    """``ids`` lists each ``side`` and ``id`` of ``ratings`` with its ``rating_count`` and ``code``.
-
-    Codes are small and unique within a side. Ids are numbered within hash buckets, so the codes
-    need no global sort and do not depend on how the ratings are partitioned.
-    """
+    """``ids`` lists each ``side`` and ``id`` of ``ratings`` with its ``rating_count``."""
 
     ratings: DataFrame
     ids: DataFrame
     total: int
-    busiest: int
-    last_code: int
-    largest_rating: float
 
     @classmethod
     def take(cls, ratings: DataFrame) -> "Census":
-        bucket = f"pmod(xxhash64(id), {_CODE_BUCKETS})"
-        number = f"bigint(row_number() OVER (PARTITION BY side, {bucket} ORDER BY id))"
-        counts = ratings.select(both_sides(), "rating").groupBy("side", "id").agg(
-            F.count("*").alias("rating_count"), F.max(F.abs("rating")).alias("largest")
-        )
-        coded = counts.withColumn("code", F.expr(f"({number} - 1) * {_CODE_BUCKETS} + {bucket}"))
-        ids = materialize(coded, "census")
-        figures = undivided_if_tiny(ids).selectExpr(
-            "sum(rating_count) div 2", "max(rating_count)", "max(code)", "max(largest)"
-        )
-        return cls(ratings.select(RATING_COLUMNS), ids, *(n or 0 for n in figures.first()))
+        by_id = ratings.select(both_sides()).groupBy("side", "id")
+        ids = materialize(by_id.agg(F.count("*").alias("rating_count")), "census")
+        (total,) = undivided_if_tiny(ids).selectExpr("sum(rating_count) div 2").first()
+        return cls(ratings.select(RATING_COLUMNS), ids, total or 0)
 
     def side(self, side: str) -> DataFrame:
-        """One side's ids as ``userid`` or ``movieid``, its codes as ``user`` or ``movie``."""
-        ids = self.ids.where(f"side = '{side}'")
-        return ids.selectExpr(f"id AS {side}id", "rating_count", f"code AS `{side}`")
+        """One side's ids, as ``userid`` or ``movieid``."""
+        return self.ids.where(f"side = '{side}'").selectExpr(f"id AS {side}id", "rating_count")

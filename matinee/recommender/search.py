@@ -103,7 +103,7 @@ def approximate_matches(
     rank: int,
     k: int,
     recall: float = 0.96,
-    first_sample: int = 1000,
+    first_sample: int = 250,
 ) -> DataFrame:
     """Like :func:`best_matches`, but only about ``recall`` of the matches are the true best.
 
@@ -112,7 +112,7 @@ def approximate_matches(
     estimated by leaving each sampled query out in turn, and the sample grows until it suffices.
     """
     share = first_sample / max(queries.count(), 1)
-    while share < 1:
+    while True:
         sample = queries.where(F.xxhash64("query") / 2.0**64 + 0.5 < share)
         near_top = materialize(best_matches(sample, items, rank, 4 * k), "near-top")
         tally = near_top.groupBy("item").agg(
@@ -120,7 +120,6 @@ def approximate_matches(
         )
         covered = F.sum(F.when(F.col("lists") > 1, F.col("wins")))
         (estimate,) = tally.agg(covered / F.sum("wins")).first()
-        if estimate is not None and estimate >= recall:
+        if share >= 1 or (estimate or 0) >= recall:
             return best_matches(queries, restrict(items, near_top, "item"), rank, k)
         share *= 4
-    return best_matches(queries, items, rank, k)

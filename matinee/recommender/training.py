@@ -1,97 +1,40 @@
 """Training the factor model by alternating least squares, on ratings with 64-bit ids.
 
-MLlib's ALS does the work wherever it can. It holds all ratings of an id in one task, numbers ids
-with 32 bits, fails on ratings that dwarf the penalty and always starts from random factors. Where
-one of these stands in the way, the same iterations run on :class:`RatingBlocks`.
+MLlib's ALS holds all ratings of an id in one task, numbers ids with 32 bits and always starts from
+random factors, so the iterations run on :class:`RatingBlocks` instead. The model depends on the
+ratings and the settings, and not on the size or number of the blocks.
 """
 
-import math
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
-from matinee.operators.joins import lookup_all
-from matinee.recommender.blocks import HOT_BLOCK_SHARE, RATINGS_PER_BLOCK, RatingBlocks
+from matinee.recommender.blocks import RATINGS_PER_BLOCK, RatingBlocks
 from matinee.recommender.census import Census
 from matinee.recommender.model import FactorModel, ModelSettings, save_side
-from matinee.runtime import materialize, new_folder, run_together, task_count
+from matinee.runtime import materialize, new_folder, run_together
 
-_LARGEST_CODE = 2**31 - 1
-# Far beyond this, the penalty is lost to rounding and MLlib meets singular systems.
-_LARGEST_RATING = 1000.0
 # A lost executor sets training back by no more than this many iterations.
 _ITERATIONS_PER_SAVE = 10
 
 
-class Trainer(ABC):
-    """Prepares the ratings of a census once and then trains any number of models on them."""
+class Trainer:
+    """Lays ratings out in blocks once and then trains any number of models on them."""
 
-    def __init__(self, census: Census):
-        self._census, self._spark = census, census.ratings.sparkSession
-
-    @abstractmethod
-    def train(self, settings: ModelSettings, path: str | None = None) -> FactorModel:
-        """Train a model, save it at an unused ``path`` and return it as saved."""
-
-    def train_several(self, candidates: Sequence[ModelSettings]) -> list[FactorModel]:
-        trainings = [partial(self.train, settings) for settings in candidates]
-        return run_together(self._spark, trainings, at_once=4)
-
-    def snapshots(self, settings: ModelSettings, iterations: Sequence[int]) -> list[FactorModel]:
-        """The model after each of a rising number of ``iterations`` from the same start."""
-        return self.train_several([replace(settings, iterations=count) for count in iterations])
-
-
-class MllibTrainer(Trainer):
-    """Trains with MLlib on the census's codes and translates them back to ids."""
-
-    def __init__(self, census: Census, ratings_per_block: int = RATINGS_PER_BLOCK):
-        super().__init__(census)
-        self._blocks = task_count(self._spark, census.total, least=15_000, most=ratings_per_block)
-        codes = {f"{side}id": census.side(side).drop("rating_count") for side in ("user", "movie")}
-        coded = lookup_all(census.ratings, codes).selectExpr("int(`user`)", "int(movie)", "rating")
-        # Every fit evaluates its input twice, which would repeat the joins.
-        self._coded = materialize(coded, "coded-ratings")
-
-    def train(self, settings: ModelSettings, path: str | None = None) -> FactorModel:
-        path = path or new_folder(self._spark, "model")
-        if not self._census.total:
-            nobody = [_with_random_factors(self._census, s, settings) for s in ("user", "movie")]
-            return FactorModel(*nobody, settings).save(path)
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            seed=settings.seed,
-            itemCol="movie",
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-            checkpointInterval=_ITERATIONS_PER_SAVE,
-        ).fit(self._coded)
-        users = self._decoded("user", fitted.userFactors)
-        return FactorModel(users, self._decoded("movie", fitted.itemFactors), settings).save(path)
-
-    def _decoded(self, side: str, factors: DataFrame) -> DataFrame:
-        # A block's factors are far smaller than its ratings, so several make one file.
-        merged = factors.toDF(side, "factors").coalesce(math.ceil(self._blocks / 2))
-        return self._census.side(side).join(merged, side).drop(side)
-
-
-class BlockTrainer(Trainer):
-    """Trains on blocks that split up hot ids, from random factors or from an earlier model's."""
-
-    def __init__(self, census: Census, ratings_per_block: int = RATINGS_PER_BLOCK):
-        super().__init__(census)
-        self._blocks = RatingBlocks(census, ratings_per_block)
+    def __init__(self, ratings: DataFrame, ratings_per_block: int = RATINGS_PER_BLOCK):
+        self._spark, self._census = ratings.sparkSession, Census.take(ratings)
+        self._blocks = RatingBlocks(self._census, ratings_per_block)
 
     def train(
         self, settings: ModelSettings, path: str | None = None, start: FactorModel | None = None
     ) -> FactorModel:
-        """Users begin with their factors in ``start``; an iteration fits movies, then users."""
+        """Train a model, save it at an unused ``path`` and return it as saved.
+
+        Users begin with their factors in ``start``, or at random. An iteration fits the movies and
+        then the users.
+        """
         users = _with_random_factors(self._census, "user", settings)
         if start is not None:
             known = start.users.selectExpr("userid", "factors AS earlier")
@@ -107,7 +50,12 @@ class BlockTrainer(Trainer):
         users = save_side(fit(movies, turns=1), f"{path}/users", settings)
         return FactorModel(users, movies, settings)
 
+    def train_several(self, candidates: Sequence[ModelSettings]) -> list[FactorModel]:
+        trainings = [partial(self.train, settings) for settings in candidates]
+        return run_together(self._spark, trainings, at_once=4)
+
     def snapshots(self, settings: ModelSettings, iterations: Sequence[int]) -> list[FactorModel]:
+        """The model after each of a rising number of ``iterations`` from the same start."""
         models, model, done = [], None, 0
         for count in iterations:
             model, done = self.train(replace(settings, iterations=count - done), start=model), count
@@ -122,17 +70,6 @@ def _with_random_factors(census: Census, side: str, settings: ModelSettings) ->
     return census.side(side).selectExpr(f"{side}id", "rating_count", factors)
 
 
-def trainer_for(ratings: DataFrame, ratings_per_block: int = RATINGS_PER_BLOCK) -> Trainer:
-    """MLlib, unless an id is hot even for a full block, or ids or ratings are out of its range."""
-    census = Census.take(ratings)
-    suits_mllib = (
-        census.busiest <= HOT_BLOCK_SHARE * ratings_per_block
-        and census.last_code <= _LARGEST_CODE
-        and census.largest_rating <= _LARGEST_RATING
-    )
-    return (MllibTrainer if suits_mllib else BlockTrainer)(census, ratings_per_block)
-
-
 def train(
     ratings: DataFrame,
     path: str | None = None,
@@ -143,7 +80,7 @@ def train(
 
     Without ratings nothing is trained, and the model knows no user and no movie.
     """
-    return trainer_for(ratings, ratings_per_block).train(settings, path)
+    return Trainer(ratings, ratings_per_block).train(settings, path)
 
 
 def train_further(
@@ -154,4 +91,4 @@ def train_further(
     ``ratings`` are all ratings, old and new; ids that the model lacks start at random.
     """
     settings = replace(model.settings, iterations=iterations)
-    return BlockTrainer(Census.take(ratings)).train(settings, path, start=model)
+    return Trainer(ratings).train(settings, path, start=model)
