@@ -1,9 +1,12 @@
 """The few folder operations that jobs need, on whichever file system a path names."""
 
 import re
+import threading
 
 from pyspark.sql import SparkSession
 
+_CLAIM_LOCK = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -45,6 +48,16 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     system.createNewFile(location)
 
 
+def claim_number(spark: SparkSession, folder: str) -> int:
+    """A number from 0 that is higher than all claimed in ``folder`` before; a file marks it."""
+    system, _ = _locate(spark, folder)
+    with _CLAIM_LOCK:
+        number = len(system.globStatus(_locate(spark, f"{escape_glob(folder)}/[0-9]*")[1]) or [])
+        while not system.createNewFile(_locate(spark, f"{folder}/{number}")[1]):
+            number += 1
+    return number
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)

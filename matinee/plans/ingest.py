@@ -11,7 +11,7 @@ from matinee.functions.lines import MOVIE_FLAG, RATING_FLAG, with_flag
 from matinee.operators import parsing
 from matinee.runtime import new_folder, run_together, save_new
 from matinee.sources.tables import read_table
-from matinee.sources.text_files import read_lines, read_numbered_lines, restore_files
+from matinee.sources.text_files import read_lines, read_placed_lines, restore_files
 from matinee.sources.topics import Broker, FolderBroker
 
 MOVIES_TOPIC = "movies"
@@ -28,15 +28,16 @@ class RefusedFile(ValueError):
 def publish(broker: Broker, path: str, topic: str, flag: str) -> bool:
     """Send each line of the files at ``path``, but the first of each, with ``flag`` appended.
 
-    Lines are not checked; the consumer sets bad ones aside. A missing file is reported,
-    publishes nothing and gives false.
+    Files go in the order of their names, so a later file can correct an earlier one. Lines are not
+    checked; the consumer sets bad ones aside. A missing file is reported, publishes nothing and
+    gives false.
     """
     if not filesystem.exists(broker.spark, path):
         log.error("nothing published to %s: file not found: %s", topic, path)
         return False
-    body = read_numbered_lines(broker.spark, path).where(F.col("line_no") > 1)
+    body = read_placed_lines(broker.spark, path).where(F.col("line_no") > 1)
     value = with_flag(F.col("line"), flag)
-    broker.send(topic, body.select(F.col("line_no").alias("position"), value.alias("value")))
+    broker.send(topic, body.select("position", value.alias("value")))
     return True
 
 

@@ -1,10 +1,14 @@
 """Archived rows as a stream that delivers them in their original order, for backfills."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee import filesystem
 from matinee.runtime import new_folder
+from matinee.sizes import planned_bytes
+from matinee.sources.tables import BYTES_PER_BATCH
 
 
 class Replay:
@@ -25,9 +29,13 @@ class Replay:
 
     @classmethod
     def in_order(cls, rows: DataFrame, order: Column, portions: int = 3) -> "Replay":
-        """Portions of about equal size along the numeric expression ``order``."""
+        """Portions of about equal size along the numeric expression ``order``.
+
+        There are more than ``portions`` where these would be too large for a micro-batch.
+        """
+        portions = max(portions, math.ceil(planned_bytes(rows) / BYTES_PER_BATCH))
         shares = [number / portions for number in range(1, portions)]
-        cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01)
+        cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.03 / portions)
         return cls(rows, sum(((order > cut).cast("int") for cut in cuts), F.lit(0)))
 
     def release_next(self) -> bool:

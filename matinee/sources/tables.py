@@ -6,6 +6,15 @@ from matinee.filesystem import escape_glob
 from matinee.functions.ratings import is_usable
 from matinee.schemas import INPUT_TABLES, RATING_COLUMNS
 
+# A micro-batch takes files of at most this size together; the rest wait for the next one.
+BYTES_PER_BATCH = 1 << 32
+
+
+def stream_files(spark: SparkSession, schema: str, pattern: str) -> DataFrame:
+    """Parquet files as a stream of bounded micro-batches, oldest files first."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.parquet(pattern)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -15,7 +24,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a file stream: first the files it has, then those added later."""
     # A file stream only accepts a table that is one single file when it is named by a pattern.
     pattern = f"{escape_glob(data_dir)}/{{{name}}}.parquet"
-    return spark.readStream.schema(INPUT_TABLES[name]).parquet(pattern)
+    return stream_files(spark, INPUT_TABLES[name], pattern)
 
 
 def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:

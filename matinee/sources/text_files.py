@@ -4,12 +4,14 @@ A path may name a file, a folder of files or a glob pattern. A file too big for
 folder ``file_name=<name>`` of numbered pieces, which the readers treat as that one file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.runtime import materialize, new_folder
 from matinee.sources.tables import read_table
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
@@ -31,23 +33,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).select("file_name", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of every line.
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_numbered_lines`, with each line's ``position`` (from 1) over all files by name.
 
-    Lines are counted within their input split and shifted by the sizes of the file's earlier
-    splits, so no task ever sees a whole file.
+    One narrow pass counts the lines of each input split. The scan that delivers them then shifts
+    its own row numbers by the sizes of the earlier splits, so nothing is copied or sorted.
     """
+    # Both scans have to cut the files alike, even if executors come or go in between.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
     split = ["file_name", "piece", "offset"]
-    lines = materialize(
-        _scan(spark, path).withColumn("serial", F.monotonically_increasing_id()), "lines"
-    )
+    lines = _scan(spark, path).withColumn("serial", F.monotonically_increasing_id())
     splits = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    in_file = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "offset")
-    shift = F.sum("size").over(in_file) - F.col("last")
-    shifts = materialize(splits.select(*split, shift.alias("shift")), "splits")
-    return lines.join(shifts, split).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+
+    def shift(*within: str) -> Column:
+        order = Window.partitionBy(*within).orderBy("file_name", F.length("piece"), *split[1:])
+        return F.sum("size").over(order) - F.col("last")
+
+    shifts = {"line_no": shift("file_name"), "position": shift()}
+    placed = lines.join(materialize(splits.withColumns(shifts), "splits"), split)
+    line_no, position = ((F.col("serial") + F.col(name)).alias(name) for name in shifts)
+    return placed.select("file_name", line_no, "line", position)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line`` of every line."""
+    return read_placed_lines(spark, path).drop("position")
 
 
 def write_text_files(lines: DataFrame, folder: str) -> None:

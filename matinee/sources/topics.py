@@ -1,7 +1,7 @@
 """Message topics, kept by Kafka or as folders on shared storage.
 
-Both kinds deliver ``message_id``, ``topic``, ``arrived_at`` and ``value``. The id says which of
-two messages came later: it is made of the arrival time and the position in the sender's order.
+Both kinds deliver ``message_id``, ``topic``, ``arrived_at`` and ``value``. The id is unique, and
+says which of two messages came later: over all folders, or within one Kafka partition.
 """
 
 import time
@@ -11,30 +11,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import filesystem
+from matinee.functions.lines import MOVIE_FLAG, ends_with_flag
 from matinee.functions.times import as_zoneless
 from matinee.schemas import MESSAGE
 from matinee.sinks.tables import AppendTable
+from matinee.sources.tables import stream_files
 
 KAFKA_SCHEME = "kafka://"
-_IDS_PER_MILLISECOND = 1 << 20
+# A micro-batch takes at most this many Kafka records; the rest wait for the next one.
+RECORDS_PER_BATCH = 100_000_000
+_PARTITIONS_PER_TOPIC = 1 << 16
+_IDS_PER_SENDING = 1 << 42
 
 
-def _message_columns(
-    instant: Column, position: Column, topic: Column, value: Column
-) -> list[Column]:
+def _message_columns(number: Column, topic: Column, instant: Column, value: Column) -> list[Column]:
     return [
-        (F.unix_millis(instant) * _IDS_PER_MILLISECOND + position).alias("message_id"),
+        number.alias("message_id"),
         topic.alias("topic"),
         as_zoneless(instant).alias("arrived_at"),
         value.alias("value"),
     ]
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """Records of Spark's Kafka source in the message layout."""
-    position = F.col("offset") % _IDS_PER_MILLISECOND
-    value = F.col("value").cast("string")
-    return records.select(_message_columns(F.col("timestamp"), position, F.col("topic"), value))
+def kafka_messages(records: DataFrame, topics: list[str]) -> DataFrame:
+    """Records of Spark's Kafka source as messages; offset, topic and partition make the id."""
+    topic, value = F.col("topic"), F.col("value").cast("string")
+    place = F.col("offset") * len(topics) + F.array_position(F.lit(sorted(topics)), topic) - 1
+    number = place * _PARTITIONS_PER_TOPIC + F.col("partition")
+    return records.select(_message_columns(number, topic, F.col("timestamp"), value))
+
+
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages for Spark's Kafka sink. A movie's share a key, and so a partition and an order."""
+    value = F.col("value")
+    key = F.when(ends_with_flag(value, MOVIE_FLAG), F.substring_index(value, ",", 1))
+    return messages.select(key.alias("key"), value)
 
 
 @dataclass(frozen=True)
@@ -45,11 +56,11 @@ class KafkaBroker:
     servers: str
 
     def send(self, topic: str, messages: DataFrame) -> None:
-        writer = messages.select("value").write.format("kafka")
+        writer = kafka_records(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", topic).save()
 
     def read(self, topics: list[str]) -> DataFrame:
-        return kafka_messages(self._subscribed(self.spark.read, topics).load())
+        return kafka_messages(self._subscribed(self.spark.read, topics).load(), topics)
 
     def stream(self, topics: list[str]) -> DataFrame:
         return self._stream(topics, "earliest")
@@ -60,7 +71,8 @@ class KafkaBroker:
 
     def _stream(self, topics: list[str], start: str) -> DataFrame:
         reader = self._subscribed(self.spark.readStream, topics)
-        return kafka_messages(reader.option("startingOffsets", start).load())
+        records = reader.load(startingOffsets=start, maxOffsetsPerTrigger=RECORDS_PER_BATCH)
+        return kafka_messages(records, topics)
 
     def _subscribed(self, reader, topics: list[str]):
         connected = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
@@ -75,9 +87,11 @@ class FolderBroker:
     root: str
 
     def send(self, topic: str, messages: DataFrame) -> None:
-        """Append rows of ``position`` and ``value`` to a topic."""
+        """Append rows of a unique ``position`` and a ``value`` to a topic."""
+        sending = F.lit(filesystem.claim_number(self.spark, f"{self.root}/_sendings"))
+        number = sending * _IDS_PER_SENDING + F.col("position")
         now = F.timestamp_millis(F.lit(time.time_ns() // 1_000_000))
-        columns = _message_columns(now, F.col("position"), F.lit(topic), F.col("value"))
+        columns = _message_columns(number, F.lit(topic), now, F.col("value"))
         messages.select(columns).write.mode("append").parquet(f"{self.root}/{topic}")
 
     def read(self, topics: list[str]) -> DataFrame:
@@ -88,7 +102,7 @@ class FolderBroker:
 
     def stream(self, topics: list[str]) -> DataFrame:
         pattern = f"{filesystem.escape_glob(self.root)}/{{{','.join(topics)}}}"
-        return self.spark.readStream.schema(MESSAGE).parquet(pattern)
+        return stream_files(self.spark, MESSAGE, pattern)
 
     def stream_from_newest(self, topics: list[str], job_folder: str) -> DataFrame:
         """Only the messages sent after the job's first start.

@@ -1,19 +1,27 @@
 """Text files, topics, replays and the shared working folder."""
 
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from matinee import filesystem
+from matinee.operators import parsing
 from matinee.plans import ingest
 from matinee.runtime import default_settings, materialize, run_together, shared_root
 from matinee.schemas import FILE_LINE
 from matinee.sources.replay import Replay
-from matinee.sources.tables import read_table, stream_table
+from matinee.sources.tables import stream_table
 from matinee.sources.text_files import read_lines, read_numbered_lines, write_text_files
-from matinee.sources.topics import FolderBroker, KafkaBroker, kafka_messages, open_broker
+from matinee.sources.topics import (
+    FolderBroker,
+    KafkaBroker,
+    kafka_messages,
+    kafka_records,
+    open_broker,
+)
 from matinee.streaming.jobs import AppendJob, StreamJob
 from tests.support import rows
 
@@ -65,17 +73,45 @@ def test_a_new_job_can_start_at_the_newest_message_and_then_misses_none(spark, t
     assert consume() == ["while-stopped 1,r", "while-stopped 2,r", "later 1,r", "later 2,r"]
 
 
-def test_kafka_records_become_messages_in_order_of_arrival(spark):
+def test_ids_are_unique_and_a_later_file_corrects_an_earlier_one(spark, tmp_path):
+    files = {"a.csv": "head\n2,Other,\n1,Old,\n", "b.csv": "head\n1,Corrected,\n2,Old,\n"}
+    for name, text in (files | {"late.txt": "head\n2,Latest,\n"}).items():
+        (tmp_path / name).write_text(text)
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    ingest.publish(broker, f"{tmp_path}/*.csv", "movies", "m")
+    ingest.publish(broker, f"{tmp_path}/late.txt", "ratings", "m")
+    sent = parsing.movies_from_messages(broker.read(ingest.TOPICS))
+    assert sent.select("message_id").distinct().count() == 5
+    latest = rows(parsing.latest_per_movie(sent, "message_id"))
+    assert latest == [(1, "Corrected", None), (2, "Latest", None)]
+
+
+def test_kafka_ids_are_unique_and_rise_within_a_partition(spark):
     assert open_broker(spark, "kafka://a:9092,b:9092") == KafkaBroker(spark, "a:9092,b:9092")
+    places = list(product(ingest.TOPICS, (0, 1, 999), (0, 1, 2**20, 2**40)))
     records = spark.createDataFrame(
-        [("movies", 8, 1500, "é".encode()), ("ratings", 9, 1500, None), ("movies", 0, 1501, b"")],
-        "topic string, offset bigint, millis bigint, value binary",
-    ).withColumn("timestamp", F.timestamp_millis("millis"))
-    assert [row[1:] for row in rows(kafka_messages(records))] == [
-        ("movies", datetime(1970, 1, 1, 0, 0, 1, 500_000), "é"),
-        ("ratings", datetime(1970, 1, 1, 0, 0, 1, 500_000), None),
-        ("movies", datetime(1970, 1, 1, 0, 0, 1, 501_000), ""),
-    ]
+        [(*place, f"é{number}".encode()) for number, place in enumerate(places)],
+        "topic string, partition int, offset bigint, value binary",
+    ).withColumn("timestamp", F.timestamp_millis(F.lit(1500)))
+    found = rows(kafka_messages(records, ingest.TOPICS))
+    assert len({row[0] for row in found}) == len(places)
+    assert {row[2] for row in found} == {datetime(1970, 1, 1, 0, 0, 1, 500_000)}
+    by_id = [places[int(value.removeprefix("é"))] for *_, value in found]
+    assert sorted(by_id, key=lambda place: place[:2]) == places
+
+
+def test_the_messages_of_one_movie_share_a_kafka_key(spark):
+    sent = spark.createDataFrame([("7,Old,,m",), ("7,New,,m",), ("7,1,5,r",)], "value string")
+    assert [key for key, _ in rows(kafka_records(sent))] == [None, "7", "7"]
+
+
+def test_a_full_micro_batch_defers_the_other_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matinee.sources.tables.BYTES_PER_BATCH", 1)
+    users = spark.range(0, 30, 1, 3).toDF("userid")
+    users.write.parquet(str(tmp_path / "target_users.parquet"))
+    job = AppendJob(stream_table(spark, str(tmp_path), "target_users"), str(tmp_path / "job"))
+    assert rows(job.catch_up().read()) == rows(users)
+    assert len(list(tmp_path.glob("job/progress/commits/[0-9]*"))) == 3
 
 
 def test_loaded_and_quarantined_lines_add_up(spark, tmp_path):
@@ -118,13 +154,6 @@ def test_a_batch_leaves_no_interim_files_behind(spark, tmp_path):
     assert written and not any(filesystem.exists(spark, path) for path in written)
 
 
-def test_a_table_streams_from_a_folder_of_files_too(spark, sample_dir, tmp_path):
-    users = read_table(spark, sample_dir, "target_users")
-    users.repartition(3).write.parquet(str(tmp_path / "target_users.parquet"))
-    job = AppendJob(stream_table(spark, str(tmp_path), "target_users"), str(tmp_path / "job"))
-    assert rows(job.catch_up().read()) == rows(users)
-
-
 def _stand_in_session(master, settings):
     chosen = []
     context = SimpleNamespace(
