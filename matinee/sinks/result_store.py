@@ -1,6 +1,6 @@
 """The twelve keyed tables in which the reports and the recommender keep their results."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,22 @@ MODEL_TABLES = {
 RESULT_TABLES = REPORT_TABLES | MODEL_TABLES
 
 
+class DroppedStore(RuntimeError):
+    """The store was reset after this handle to it had been opened."""
+
+
+class _StoreTable(KeyedTable):
+    """A table that calls ``require_live`` before every read and write."""
+
+    def __init__(self, require_live: Callable[[], None], *arguments):
+        super().__init__(*arguments)
+        self._require_live = require_live
+
+    def _parts(self) -> list:
+        self._require_live()
+        return super()._parts()
+
+
 class ResultStore:
     """The current generation of the result tables under ``root``.
 
@@ -58,10 +74,10 @@ class ResultStore:
         if generation is None:
             generation = _last_generation(filesystem.finished_subfolders(spark, root))
         self.spark = spark
-        self._mirror = mirror
+        self._root, self._generation, self._mirror = root, generation, mirror
         self.folder = f"{root}/generation-{generation}"
         self._tables = {
-            name: KeyedTable(spark, f"{self.folder}/{name}", schema, [key])
+            name: _StoreTable(self.require_live, spark, f"{self.folder}/{name}", schema, [key])
             for name, (key, schema) in RESULT_TABLES.items()
         }
 
@@ -69,8 +85,8 @@ class ResultStore:
     def reset(cls, spark: SparkSession, root: str) -> "ResultStore":
         """Drop the store at ``root``, if there is one, and create its tables empty.
 
-        Readers switch from the old generation to the new one at a single moment, when all its
-        tables exist. The dropped generation's files are left to the owner of the storage.
+        The new generation takes over at a single moment, when all its tables exist. From then on
+        handles to the old one raise :class:`DroppedStore`. Its files are left to their owner.
         """
         store = cls(spark, root, _last_generation(filesystem.subfolders(spark, root)) + 1)
         tables = store._tables.values()
@@ -78,6 +94,11 @@ class ResultStore:
         filesystem.mark_finished(spark, store.folder)
         return store
 
+    def require_live(self) -> None:
+        generations = filesystem.finished_subfolders(self.spark, self._root)
+        if _last_generation(generations) > self._generation:
+            raise DroppedStore(f"{self.folder} has been dropped; open the store again")
+
     def __getitem__(self, name: str) -> KeyedTable:
         return self._tables[name]
 

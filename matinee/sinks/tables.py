@@ -12,12 +12,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee import filesystem
+from matinee.operators.joins import restrict
 from matinee.operators.sieve import SIEVE_BYTES, KeySieve
 from matinee.runtime import no_rows
 from matinee.sizes import fits_broadcast, planned_bytes, undivided_if_tiny
@@ -65,11 +67,13 @@ class _Table(ABC):
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, or those it had just before it took the load ``before``."""
-        parts = self._parts()
-        loads = [part.load for part in parts]
-        if before in loads:
-            parts = parts[: loads.index(before)]
-        return self._read_parts(_current(parts))
+        return self._read_parts(self._current_before(before))
+
+    def rows_for(self, wanted: DataFrame, key: str, before: str | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the rows whose ``key`` is in ``wanted`` are ever merged."""
+        if not (parts := self._current_before(before)):
+            return no_rows(self.spark, self.schema)
+        return self._combine(restrict(undivided_if_tiny(self._scan(parts)), wanted, key))
 
     def replace(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table."""
@@ -92,6 +96,9 @@ class _Table(ABC):
     def _parts(self) -> list[_Part]:
         return [_Part.parse(name) for name in filesystem.finished_subfolders(self.spark, self.path)]
 
+    def _current_before(self, load: str | None) -> list[_Part]:
+        return _current(list(takewhile(lambda part: part.load != load, self._parts())))
+
     def _read_parts(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)

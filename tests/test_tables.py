@@ -13,7 +13,7 @@ from matinee.plans.upserts_sql import LATEST_RATINGS
 from matinee.schemas import INPUT_TABLES
 from matinee.sinks import tables
 from matinee.sinks.archive import RatingArchive
-from matinee.sinks.result_store import ResultStore
+from matinee.sinks.result_store import DroppedStore, ResultStore
 from matinee.sinks.tables import AppendTable, KeyedTable, SummaryTable
 from matinee.sources.tables import read_history, read_live
 from tests.support import assert_matches_sql, physical_plan, rows
@@ -132,6 +132,25 @@ def test_a_reset_leaves_twelve_empty_tables_with_their_keys(spark, tmp_path):
     ]
 
 
+def test_a_handle_from_before_a_reset_can_neither_read_nor_write(spark, tmp_path):
+    row = spark.createDataFrame([(1, 5)], "userid bigint, moviescount int")
+    table = ResultStore(spark, str(tmp_path))["activeusers"]
+    table.upsert(row)
+    ResultStore.reset(spark, str(tmp_path))
+    for use in (table.read, lambda: table.upsert(row), lambda: table.replace(row)):
+        with pytest.raises(DroppedStore):
+            use()
+
+
+def test_the_rows_for_some_keys_are_merged_like_all_rows(keyed, frame):
+    wanted = frame((1, None, None), (1, None, None), (9, None, None))
+    assert rows(keyed.rows_for(wanted, "id")) == []
+    keyed.upsert(frame((1, "old", 9), (2, "other", 2)))
+    keyed.upsert(frame((1, "new", 1)), load="second")
+    assert rows(keyed.rows_for(wanted, "id")) == [(1, "new", 1)]
+    assert rows(keyed.rows_for(wanted, "id", before="second")) == [(1, "old", 9)]
+
+
 def test_latest_ratings_do_not_depend_on_order_or_repeats(spark, odd_dir, tmp_path):
     live = read_live(spark, odd_dir)
     latest = LatestRatings(spark, str(tmp_path))
