@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable
 from contextlib import nullcontext
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from matinee.sinks.result_store import ResultStore
 from matinee.sources.tables import read_history, read_live, read_movies, read_ratings, stream_live
 from matinee.sources.text_files import read_lines, read_numbered_lines
 from matinee.sources.topics import open_broker
-from matinee.streaming import consumers, live_model, live_reports, messages
+from matinee.streaming import consumers, live_model, live_reports, messages, strict
 
 _JOB_MODULES = [
     ingest,
@@ -42,6 +43,7 @@ _JOB_MODULES = [
     user_recommender,
     messages,
     consumers,
+    strict,
     live_reports,
     live_model,
 ]
@@ -99,7 +101,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if ingest.publish(broker, args.file, args.topic, args.flag) else 2
 
 
-def consume(spark: SparkSession, args: argparse.Namespace) -> None:
+def consume(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep the result tables current from the two topics."""
     store, kind = _open_store(spark, args), SCOPES[args.scope]
     broker, topics = open_broker(spark, args.source), [args.movies_topic, args.ratings_topic]
@@ -108,12 +110,22 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         stream = broker.stream(topics)
     recommender = UserRecommender(read_titles(spark, args.movies), args.user, args.movie)
-    settings = _report_settings(args)
-    consumer = kind(stream, args.history, store, recommender, args.retrain_every, settings)
-    if args.once:
-        consumer.catch_up()
-    else:
-        consumer.start().awaitTermination()
+    options = args.retrain_every, _report_settings(args), args.strict
+    consumer = kind(stream, args.history, store, recommender, *options)
+    if args.set_aside:
+        consumer.gate.set_refused_aside()
+    try:
+        if args.once:
+            consumer.catch_up()
+        else:
+            consumer.start().awaitTermination()
+    except StreamingQueryException as failure:
+        if not strict.RefusedBatch.caused(failure):
+            raise
+        print("stopped at these messages; go on with --set-aside", file=sys.stderr)
+        consumer.gate.refused.read().orderBy("message_id").show(truncate=60)
+        return 2
+    return 0
 
 
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -102,6 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--scope", choices=commands.SCOPES, default="cumulative")
     consume.add_argument("--retrain-every", type=int, default=1, metavar="BATCHES")
     consume.add_argument("--from-newest", action="store_true", help="a new job skips old messages")
+    consume.add_argument("--strict", action="store_true", help="stop at a malformed message")
+    consume.add_argument("--set-aside", action="store_true", help="skip those of the last stop")
     consume.add_argument("--once", action="store_true", help="stop after catching up")
 
     _add_recommender_arguments(command("recommend", commands.recommend, "ratings_topic"))

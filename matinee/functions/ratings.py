@@ -34,6 +34,11 @@ def is_dislike(below: float = DISLIKE_BELOW) -> Column:
     return F.col("rating") < below
 
 
+def is_zero() -> Column:
+    """A range, because a Parquet scan that looks for exactly 0.0 skips files with only -0.0."""
+    return (F.col("rating") > -math.ulp(0)) & (F.col("rating") < math.ulp(0))
+
+
 def both_sides() -> Column:
     """Turns a rating into two rows of ``side`` and ``id``: its user and its movie."""
     return F.expr("stack(2, 'user', userid, 'movie', movieid) AS (side, id)")

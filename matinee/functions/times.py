@@ -15,11 +15,6 @@ def epoch_seconds(moment: Column) -> Column:
     return (moment.cast("timestamp_ntz") - _epoch()).cast("decimal(18,6)")
 
 
-def as_instant(moment: Column) -> Column:
-    """A zoneless timestamp or a date as a UTC instant, the only type a watermark accepts."""
-    return F.timestamp_seconds(epoch_seconds(moment))
-
-
 def as_zoneless(instant: Column) -> Column:
     """The UTC wall-clock time of an instant."""
     return _epoch() + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
@@ -30,6 +25,11 @@ def slot_number(moment: Column) -> Column:
     return F.floor(epoch_seconds(moment) / SLOT_SECONDS).cast("bigint")
 
 
+def slot_start(number: Column) -> Column:
+    """When the slot with a :func:`slot_number` begins."""
+    return _epoch() + number * F.expr(f"INTERVAL {SLOT_SECONDS} SECONDS")
+
+
 def day_of(moment: Column) -> Column:
     return moment.cast("date")
 

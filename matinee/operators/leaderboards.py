@@ -27,9 +27,11 @@ def periods_in(rows: DataFrame, column: str = "period") -> list:
     return sorted(period for (period,) in rows.select(column).distinct().collect())
 
 
-def _each_of(periods: Sequence, like: DataFrame) -> Column:
-    kind = like.schema["period"].dataType.simpleString()
-    return F.explode(F.lit(list(periods)).cast(f"array<{kind}>"))
+def _in_each(periods: DataFrame, leaders: DataFrame) -> DataFrame:
+    """A few ``leaders`` once for every distinct ``period``."""
+    listed = leaders.agg(F.collect_list(F.struct("*"))).scalar().alias("listed")
+    distinct = periods.select("period").distinct()
+    return distinct.select("period", listed).select("period", F.inline("listed"))
 
 
 def _best_counts(candidates: DataFrame, period: str, top: int) -> DataFrame:
@@ -39,7 +41,7 @@ def _best_counts(candidates: DataFrame, period: str, top: int) -> DataFrame:
 
 
 def most_active_per_period(
-    past_totals: DataFrame, live: DataFrame, periods: Sequence, top: int = DEFAULTS.top
+    past_totals: DataFrame, live: DataFrame, periods: DataFrame, top: int = DEFAULTS.top
 ) -> DataFrame:
     """For each period, the most active users over the past plus that period's ratings alone.
 
@@ -48,19 +50,15 @@ def most_active_per_period(
     past = restrict(past_totals, live, "userid").toDF("userid", "past")
     active = user_totals(live, "period").join(past, "userid", "left").fillna({"past": 0})
     active = active.withColumn("moviescount", F.col("moviescount") + F.col("past")).drop("past")
-    standing = most_active(past_totals, top).withColumn("period", _each_of(periods, live))
+    standing = _in_each(periods, most_active(past_totals, top))
     return _best_counts(active.unionByName(standing), "period", top)
 
 
 def top_ratings_per_period(
-    movies: DataFrame,
-    history: DataFrame,
-    live: DataFrame,
-    periods: Sequence,
-    top: int = DEFAULTS.top,
+    movies: DataFrame, history: DataFrame, live: DataFrame, top: int = DEFAULTS.top
 ) -> DataFrame:
     """For each period, the highest single ratings over the history plus that period's alone."""
-    standing = top_ratings(movies, history, top).withColumn("period", _each_of(periods, live))
+    standing = _in_each(live, top_ratings(movies, history, top))
     fresh = with_titles(live.select("period", "movieid", "rating"), movies)
     return top_per_group(fresh.unionByName(standing), "period", highest_first(), top)
 
@@ -79,5 +77,5 @@ def most_active_so_far(
     running = F.sum("added").over(Window.partitionBy("userid").orderBy("period"))
     totals = counts.withColumn("moviescount", running)
     leaders = top_per_group(totals, "period", busiest_first(), top)
-    carried = leaders.withColumn("as_of", _each_of(days, activity)).where("period <= as_of")
+    carried = leaders.withColumn("as_of", F.explode(F.lit(list(days)))).where("period <= as_of")
     return _best_counts(carried, "as_of", top).select("as_of", "position", "userid", "moviescount")

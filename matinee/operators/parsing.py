@@ -47,10 +47,10 @@ def movies_from_messages(messages: DataFrame) -> DataFrame:
     return movies_from_lines(_lines_flagged(messages, MOVIE_FLAG), "message_id")
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
+def rejected_messages(messages: DataFrame, *keep: str) -> DataFrame:
     """Every message that is neither a rating nor a movie, unchanged, with the ``reason``."""
     reason = grammar.reject_reason(F.col("value")).alias("reason")
-    return messages.select("message_id", "topic", "value", reason).dropna(subset="reason")
+    return messages.select(*keep, "message_id", "topic", "value", reason).dropna(subset="reason")
 
 
 def ratings_by_any_field(messages: DataFrame, *keep: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import DISLIKE_BELOW, LIKE_ABOVE, is_dislike, is_like
+from matinee.functions.ratings import DISLIKE_BELOW, LIKE_ABOVE, is_dislike, is_like, is_zero
 from matinee.operators.joins import lookup, restrict
 from matinee.operators.totals import movie_totals, user_totals
 
@@ -52,8 +52,7 @@ def movies_rated_by_user(
     movies: DataFrame, ratings: DataFrame, userid: int = DEFAULTS.userid
 ) -> DataFrame:
     """How many ratings one user gave to known movies; no row if none."""
-    per_movie = ratings.where(F.col("userid") == userid).groupBy("userid", "movieid").count()
-    known = per_movie.join(movies, "movieid", "left_semi")
+    known = own_counts(ratings, userid).join(movies, "movieid", "left_semi")
     return known.groupBy("userid").agg(F.sum("count").alias("numberofmovies"))
 
 
@@ -111,7 +110,7 @@ def liked_disliked(
 
 def zero_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every rating of zero, which stands for "not rated", as user, title and rating."""
-    zeros = ratings.where(F.col("rating") == 0)
+    zeros = ratings.where(is_zero())
     return with_titles(zeros, movies).select("userid", "title", "rating")
 
 
@@ -133,6 +132,17 @@ def movie_tables(
     }
 
 
+def opinions(ratings: DataFrame, settings: ReportSettings) -> DataFrame:
+    """The only ``ratings`` that :func:`opinion_tables` can show."""
+    is_strong = is_like(settings.like_above) | is_dislike(settings.dislike_below)
+    return ratings.where(is_strong | is_zero())
+
+
+def own_counts(ratings: DataFrame, userid: int, *within: str) -> DataFrame:
+    """One user's ``count`` of ratings of each movie, optionally split ``within`` more keys."""
+    return ratings.where(F.col("userid") == userid).groupBy("userid", "movieid", *within).count()
+
+
 def opinion_tables(
     movies: DataFrame, ratings: DataFrame, settings: ReportSettings
 ) -> dict[str, DataFrame]:

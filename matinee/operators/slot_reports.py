@@ -1,57 +1,89 @@
 """The ten reports of many time slots at once, where each slot is a world of its own.
 
 A slot, named in the column ``period``, sees only the movies sent in it, and the history plus its
-own ratings. Working off a backlog this way reads the history once instead of once per slot.
+own ratings. The history is summed up once, and each slot adds its own rows to these sums.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ratings import is_dislike, is_like
+from matinee.functions.ratings import is_dislike, is_like, is_zero
+from matinee.operators import reports
 from matinee.operators.joins import lookup
+from matinee.operators.leaderboards import most_active_per_period
 from matinee.operators.ranking import top_per_group
-from matinee.operators.reports import ReportSettings, highest_first, movie_tables
-
-
-def ratings_in_scope(movies: DataFrame, history: DataFrame, live: DataFrame) -> DataFrame:
-    """Each rating once for every slot that sees both it and its movie, with that slot's title."""
-    versions = F.collect_list(F.struct("period", "title")).alias("versions")
-    ratings = history.unionByName(live.withColumnRenamed("period", "own"), allowMissingColumns=True)
-    matched = lookup(ratings, movies.groupBy("movieid").agg(versions), "movieid")
-    return (
-        matched.select(*ratings.columns, F.inline("versions"))
-        .where(F.col("own").isNull() | (F.col("own") == F.col("period")))
-        .drop("own")
-    )
-
-
-def movie_figures(movies: DataFrame, in_scope: DataFrame) -> DataFrame:
-    """Each slot's rated movies with their rating extremes and distinct users."""
-    figures = in_scope.groupBy("period", "movieid").agg(
-        F.max("rating").alias("maxrate"),
-        F.min("rating").alias("minrate"),
-        F.count_distinct("userid").alias("usercount"),
-    )
-    return movies.join(figures, ["period", "movieid"])
-
-
-def table_rows(
-    movies: DataFrame,
-    in_scope: DataFrame,
-    figures: DataFrame,
-    most_active: DataFrame,
-    settings: ReportSettings,
-) -> dict[str, DataFrame]:
-    """Each slot's rows for the ten report tables, to be upserted in the order of ``period``."""
-    rating = F.col("rating")
-    is_strong = is_like(settings.like_above) | is_dislike(settings.dislike_below)
-    opinions = in_scope.where(is_strong).withColumn("mostlikedanddisliked", rating)
-    own = in_scope.where(F.col("userid") == settings.userid).groupBy("period", "userid")
-    return {
-        **movie_tables(movies, figures, settings),
-        "mostlikedanddisliked_movies": opinions,
-        "not_rated_movies": in_scope.where(rating == 0),
-        "movies_rated_by_specific_user": own.agg(F.count("*").alias("numberofmovies")),
-        "top10movies": top_per_group(in_scope, "period", highest_first(), settings.top),
-        "activeusers": most_active,
-    }
+from matinee.operators.reports import ReportSettings
+from matinee.operators.sieve import KeySieve
+from matinee.operators.totals import highest_ratings, movie_totals, movie_totals_merge, user_totals
+from matinee.runtime import materialize, run_together
+from matinee.schemas import PAIR
+
+_SLOT_MOVIE = ["period", "movieid"]
+
+
+class SlotReports:
+    """Reports on top of one stored ``history``."""
+
+    def __init__(self, history: DataFrame, settings: ReportSettings):
+        self._past_pairs, self._settings = history.select(PAIR), settings
+        summaries = {
+            "totals": movie_totals(history),
+            "highest": highest_ratings(history, settings.top),
+            "own": reports.own_counts(history, settings.userid),
+            "opinions": reports.opinions(history, settings),
+            "users": user_totals(history),
+        }
+        writes = [partial(materialize, rows, f"past-{name}") for name, rows in summaries.items()]
+        self._past = dict(zip(summaries, run_together(history.sparkSession, writes)))
+
+    def table_rows(
+        self, movies: DataFrame, live: DataFrame, periods: DataFrame
+    ) -> dict[str, DataFrame]:
+        """Each slot's rows for the ten report tables, to be upserted in the order of ``period``."""
+        settings, sent = self._settings, movies.select(_SLOT_MOVIE)
+        slots = sent.groupBy("movieid").agg(F.collect_list("period").alias("slots"))
+        matched = lookup(live, slots, "movieid").where("array_contains(slots, period)")
+        matched = materialize(matched.drop("slots"), "matched")
+        figures = materialize(movies.join(self._totals(sent, matched), _SLOT_MOVIE), "figures")
+
+        own = reports.own_counts(matched, settings.userid, "period")
+        own = own.unionByName(lookup(sent, self._past["own"], "movieid"))
+        highest = lookup(sent, self._past["highest"], "movieid")
+        highest = highest.select(*_SLOT_MOVIE, F.explode("highest").alias("rating"))
+        candidates = highest.union(matched.select(highest.columns))
+        best = top_per_group(candidates, "period", reports.highest_first(), settings.top)
+        return {
+            **reports.movie_tables(movies, figures, settings),
+            **self._opinion_tables(movies, matched),
+            "movies_rated_by_specific_user": own.groupBy("period", "userid").agg(
+                F.sum("count").alias("numberofmovies")
+            ),
+            "top10movies": best.join(movies, _SLOT_MOVIE),
+            "activeusers": most_active_per_period(self._past["users"], live, periods, settings.top),
+        }
+
+    def _totals(self, sent: DataFrame, matched: DataFrame) -> DataFrame:
+        """The history's pairs are only scanned if a movie and a rating of it share a slot."""
+        pairs = matched.groupBy("period", *PAIR).agg(
+            F.max("rating").alias("maxrate"), F.min("rating").alias("minrate")
+        )
+        known = KeySieve(matched, PAIR).candidates(self._past_pairs).distinct()
+        counted = pairs.join(known.withColumn("usercount", F.lit(0)), PAIR, "left")
+        added = counted.fillna({"usercount": 1}).drop("userid")
+        merges = [merge.alias(name) for name, merge in movie_totals_merge().items()]
+        partials = added.unionByName(lookup(sent, self._past["totals"], "movieid"))
+        return partials.groupBy(_SLOT_MOVIE).agg(*merges)
+
+    def _opinion_tables(self, movies: DataFrame, matched: DataFrame) -> dict[str, DataFrame]:
+        """A past opinion is only given for its movie's last slot, which overwrites the rest."""
+        settings, titles = self._settings, movies.select(*_SLOT_MOVIE, "title")
+        last = titles.groupBy("movieid").agg(F.max(F.struct("period", "title")).alias("last"))
+        past = lookup(self._past["opinions"], last.select("movieid", "last.*"), "movieid")
+        titled = past.unionByName(reports.opinions(matched, settings).join(titles, _SLOT_MOVIE))
+        strong = titled.where(is_like(settings.like_above) | is_dislike(settings.dislike_below))
+        return {
+            "mostlikedanddisliked_movies": strong.selectExpr("*", "rating AS mostlikedanddisliked"),
+            "not_rated_movies": titled.where(is_zero()),
+        }

@@ -3,42 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.sieve import KeySieve
-from matinee.schemas import PAIR, RATING_COLUMNS
+from matinee.operators.ranking import top_per_group
+from matinee.schemas import PAIR
 
 MOVIE_TOTALS = "movieid bigint, maxrate double, minrate double, usercount bigint"
 
 
-def movie_totals(ratings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def movie_totals(ratings: DataFrame) -> DataFrame:
     """Each movie's ``maxrate``, ``minrate`` and number of distinct users.
 
-    Users who have the same movie in the ``earlier`` ratings are not counted again, so the totals
-    of successive batches add up exactly. The earlier ratings are only scanned; just those that
-    may share a pair with ``ratings`` are shuffled. That shuffle is by user and movie, which spreads
-    a hot movie over all tasks.
+    The first shuffle is by user and movie, which spreads a hot movie over all tasks.
     """
-    rows = ratings.select(RATING_COLUMNS)
-    if earlier is not None:
-        known = KeySieve(ratings, PAIR).candidates(earlier.select(PAIR))
-        rows = rows.unionByName(known, allowMissingColumns=True)
-    pairs = rows.groupBy(PAIR).agg(
-        F.max("rating").alias("maxrate"),
-        F.min("rating").alias("minrate"),
-        F.every(F.col("rating").isNotNull()).alias("is_new"),
-    )
-    return (
-        pairs.where(F.col("maxrate").isNotNull())
-        .groupBy("movieid")
-        .agg(
-            F.max("maxrate").alias("maxrate"),
-            F.min("minrate").alias("minrate"),
-            F.count_if("is_new").alias("usercount"),
-        )
+    pairs = ratings.groupBy(PAIR).agg(F.max("rating").alias("high"), F.min("rating").alias("low"))
+    return pairs.groupBy("movieid").agg(
+        F.max("high").alias("maxrate"),
+        F.min("low").alias("minrate"),
+        F.count("*").alias("usercount"),
     )
 
 
+def partial_totals(rows: DataFrame) -> DataFrame:
+    """Rows with a ``rating``, a ``usercount`` or both, as summands of :func:`movie_totals`."""
+    rating = F.col("rating")
+    return rows.withColumns({"maxrate": rating, "minrate": rating}).fillna({"usercount": 0})
+
+
 def movie_totals_merge() -> dict[str, Column]:
-    """How the :func:`movie_totals` of successive batches combine."""
+    """How :func:`partial_totals` combine."""
     return {
         "maxrate": F.max("maxrate"),
         "minrate": F.min("minrate"),
@@ -46,6 +37,12 @@ def movie_totals_merge() -> dict[str, Column]:
     }
 
 
+def highest_ratings(ratings: DataFrame, top: int) -> DataFrame:
+    """Each movie's ``top`` ``highest`` ratings as an array: all that a chart can need of it."""
+    best = top_per_group(ratings.select("movieid", "rating"), "movieid", [F.desc("rating")], top)
+    return best.groupBy("movieid").agg(F.collect_list("rating").alias("highest"))
+
+
 def user_totals(ratings: DataFrame, *within: str | Column) -> DataFrame:
     """Each user's number of ratings as ``moviescount``, optionally split ``within`` more keys."""
     return ratings.groupBy("userid", *within).agg(F.count("*").alias("moviescount"))

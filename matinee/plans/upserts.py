@@ -95,7 +95,7 @@ def upsert_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     days = periods_in(live)
     table = dated_table(spark, new_folder(spark, "active-users"), "activeusers")
     with cached(user_totals(read_history(spark, data_dir))) as past_totals:
-        upsert_daily(table, most_active_per_period(past_totals, live, days), days)
+        upsert_daily(table, most_active_per_period(past_totals, live, periods=live), days)
     return table.read()
 
 
@@ -108,7 +108,7 @@ def upsert_top_ten_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     live = _live_by_day(spark, data_dir)
     days = periods_in(live)
     table = dated_table(spark, new_folder(spark, "top-movies"), "top10movies")
-    upsert_daily(table, top_ratings_per_period(movies, history, live, days), days)
+    upsert_daily(table, top_ratings_per_period(movies, history, live), days)
     return table.read()
 
 

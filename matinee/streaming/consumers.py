@@ -1,38 +1,47 @@
 """The consumers that keep all twelve result tables current from the two topics."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.times import slot_number
-from matinee.operators import parsing, reports, slot_reports
-from matinee.operators.joins import restrict
-from matinee.operators.leaderboards import most_active_per_period, periods_in
+from matinee.functions.times import slot_number, slot_start
+from matinee.operators import parsing
 from matinee.operators.reports import DEFAULTS, ReportSettings
-from matinee.operators.totals import user_totals
+from matinee.operators.slot_reports import SlotReports
 from matinee.plans.ingest import TOPICS, publish_archived_files
 from matinee.plans.user_recommender import UserRecommender, unpack_history_and_titles
-from matinee.runtime import materialize, new_folder, run_together
+from matinee.recommender.evaluation import HOLD_OUT_SUMMARY, HoldOut
+from matinee.recommender.model import ModelSettings
+from matinee.runtime import materialize, new_folder, run_together, scratch_space
+from matinee.schemas import RATING, RATING_COLUMNS
 from matinee.sinks.result_store import MODEL_TABLES, ResultStore
-from matinee.sinks.tables import AppendTable
+from matinee.sinks.tables import AppendTable, KeyedTable
 from matinee.sources.replay import Replay
 from matinee.sources.tables import read_table
 from matinee.sources.text_files import read_lines, restore_files
 from matinee.sources.topics import FolderBroker
-from matinee.streaming.jobs import StreamJob
+from matinee.streaming.jobs import FirstArrivalsJob, StreamJob
 from matinee.streaming.ledger import Ledger
+from matinee.streaming.running_reports import RunningReports
+from matinee.streaming.strict import StrictGate
 
+# A consumer that is behind trains this many slots side by side.
+_SLOTS_AT_ONCE = 4
 
-class Consumer(StreamJob):
+
+class Consumer(StreamJob, ABC):
     """Reads ``messages`` and the history files, and writes to ``store`` after every batch.
 
-    The ``recommender`` is trained anew every ``retrain_every`` batches. With 0 that only happens
-    on a call of :meth:`retrain`, which suits a backlog whose interim models nobody would see.
+    A ``recommender`` is trained anew every ``retrain_every`` batches, and each model's error on its
+    hold-out goes to the table ``errors``. A ``strict`` consumer stops at a batch that its ``gate``
+    refuses, before it has stored any of it.
     """
 
     name: str
+    # The column that tells the rows of ``errors`` apart, with its type.
+    _training_key: str
 
     def __init__(
         self,
@@ -42,9 +51,13 @@ class Consumer(StreamJob):
         recommender: UserRecommender | None = None,
         retrain_every: int = 1,
         settings: ReportSettings = DEFAULTS,
+        strict: bool = False,
     ):
         super().__init__(messages, self.folder_in(store))
         self.store, self.recommender, self.settings = store, recommender, settings
+        self.gate, self._is_strict = StrictGate(self.spark, self.folder), strict
+        layout, key = f"{self._training_key}, {HOLD_OUT_SUMMARY}", self._training_key.split()[:1]
+        self.errors = KeyedTable(self.spark, f"{self.folder}/errors", layout, key)
         self._retrain_every = retrain_every if recommender else 0
         self._batches_seen = 0
         self._prepare(history_path)
@@ -53,17 +66,29 @@ class Consumer(StreamJob):
     def folder_in(cls, store: ResultStore) -> str:
         return f"{store.folder}/{cls.name}"
 
-    def retrain(self) -> None:
-        """Train on what the newest batch sees and upsert the two model tables."""
-        raise NotImplementedError
+    def process(self, batch: DataFrame, load: str) -> None:
+        self.store.require_live()
+        if self._is_strict:
+            self.gate.check(batch.dropna(subset="message_id"))
+        self._consume(batch, load)
 
+    @abstractmethod
     def _prepare(self, history_path: str) -> None:
-        raise NotImplementedError
+        """Take in the history, once for each start of the job."""
+
+    @abstractmethod
+    def _consume(self, batch: DataFrame, load: str) -> None:
+        """Write the reports of a batch, and train if it is its turn."""
 
     def _next_batch_trains(self) -> bool:
         number, self._batches_seen = self._batches_seen, self._batches_seen + 1
         return self._retrain_every > 0 and number % self._retrain_every == 0
 
+    def _trained_on(self, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The recommender's scores under a new model, and that model's hold-out error."""
+        held = self.recommender.hold_out(ratings)
+        return self.recommender.scores(held.model), held.summary(held.scored())
+
 
 class BatchConsumer(Consumer):
     """A batch is a ten-second slot. It sees only its own movies, and the history plus its ratings.
@@ -75,50 +100,51 @@ class BatchConsumer(Consumer):
     """
 
     name = "batch_consumer"
+    _training_key = "slot_start timestamp_ntz"
 
     def _prepare(self, history_path: str) -> None:
-        lines = read_lines(self.spark, history_path)
-        self._history = materialize(parsing.ratings_from_lines(lines), "history")
-        self._past_totals = materialize(user_totals(self._history), "past-totals")
+        self._history = _stored_history(self.spark, history_path)
+        self._reports = self._open_reports()
         layout = "period bigint, message_id bigint, value string"
         self._newest = AppendTable(self.spark, f"{self.folder}/newest_messages", layout)
 
-    def process(self, batch: DataFrame, load: str) -> None:
+    def _open_reports(self) -> SlotReports | None:
+        return SlotReports(self._history, self.settings)
+
+    def _consume(self, batch: DataFrame, load: str) -> None:
         slotted = batch.withColumn("period", _arrival_slot()).select(self._newest.schema.names)
-        slots = periods_in(slotted)
-        if not slots:
+        slots = materialize(slotted.select("period").distinct(), "slots")
+        if slots.isEmpty():
             return
-        begun = self._newest.read(before=load).where(F.col("period").isin(slots))
+        begun = self._newest.rows_for(slots, "period", before=load)
         messages = self._newest.replace(slotted.unionByName(begun), load)
-        self._report(messages, slots, load)
-        self._train(messages, [slot for slot in slots if self._next_batch_trains()], load)
-
-    def retrain(self) -> None:
-        messages = self._newest.read()
-        self._train(messages, periods_in(messages)[-1:])
-
-    def _report(self, messages: DataFrame, slots: Sequence[int], load: str) -> None:
-        sent = parsing.movies_by_any_field(messages, "period", "message_id")
         live = parsing.ratings_by_any_field(messages, "period")
-        active = most_active_per_period(self._past_totals, live, slots, self.settings.top)
-        movies = parsing.latest_per_movie(sent, "message_id", within=["period"])
-        movies = materialize(movies, "movies")
-        in_scope = slot_reports.ratings_in_scope(movies, self._history, live)
-        in_scope = materialize(in_scope, "ratings-in-scope")
-        figures = materialize(slot_reports.movie_figures(movies, in_scope), "figures")
-        rows = slot_reports.table_rows(movies, in_scope, figures, active, self.settings)
-        self.store.write(rows, load, order="period")
-
-    def _train(self, messages: DataFrame, slots: Sequence[int], load: str | None = None) -> None:
-        def results_of(slot: int) -> DataFrame:
-            live = parsing.ratings_by_any_field(messages.where(F.col("period") == slot))
-            model = self.recommender.hold_out(self._history.unionByName(live)).model
-            return self.recommender.scores(model).withColumn("period", F.lit(slot))
-
-        if slots:
-            results = run_together(self.spark, [partial(results_of, s) for s in slots], at_once=4)
-            rows = self.recommender.table_rows(reduce(DataFrame.unionByName, results))
+        if self._reports:
+            sent = parsing.movies_by_any_field(messages, "period", "message_id")
+            movies = parsing.latest_per_movie(sent, "message_id", within=["period"])
+            rows = self._reports.table_rows(materialize(movies, "movies"), live, slots)
             self.store.write(rows, load, order="period")
+        waiting = slots
+        while some := [slot for (slot,) in waiting.orderBy("period").take(_SLOTS_AT_ONCE)]:
+            if due := [slot for slot in some if self._next_batch_trains()]:
+                with scratch_space(self.spark):
+                    self._train(live, due, f"{load}.{some[0]}")
+            waiting = slots.where(F.col("period") > some[-1])
+
+    def _train(self, live: DataFrame, slots: list[int], load: str) -> None:
+        def results_of(slot: int) -> list[DataFrame]:
+            own = live.where(F.col("period") == slot).drop("period")
+            results = self._trained_on(self._history.unionByName(own))
+            return [rows.withColumn("period", F.lit(slot)) for rows in results]
+
+        trainings = run_together(self.spark, [partial(results_of, slot) for slot in slots])
+        scores, errors = (reduce(DataFrame.union, frames) for frames in zip(*trainings))
+        errors = errors.withColumn("slot_start", slot_start(F.col("period")))
+        writes = [
+            partial(self.store.write, self.recommender.table_rows(scores), load, order="period"),
+            partial(self.errors.upsert, errors, load),
+        ]
+        run_together(self.spark, writes)
 
 
 class BatchTrainer(BatchConsumer):
@@ -126,59 +152,79 @@ class BatchTrainer(BatchConsumer):
 
     name = "batch_trainer"
 
-    def _report(self, messages: DataFrame, slots: Sequence[int], load: str) -> None:
+    def _open_reports(self) -> None:
         """The reports are left to another job, which training then cannot hold up."""
 
 
-class CumulativeConsumer(Consumer):
+class CumulativeConsumer(Consumer, FirstArrivalsJob):
     """The tables cover the history and all well-formed messages so far, however batches fall.
 
-    The tables with a row for most movies or users only ever gain keys, and a batch upserts just
-    the rows it affects. Those from which a key can drop out are written whole.
+    Outdated keys go: the two model tables only ever hold what the newest model says.
     """
 
     name = "cumulative_consumer"
-    _WRITTEN_WHOLE = (
-        "movietitles_based_on_year",
-        "movietitles_with_sorted_order",
-        "movies_rated_by_specific_user",
-        "top10movies",
-        "activeusers",
-    )
+    _training_key = "batch string"
 
     def _prepare(self, history_path: str) -> None:
         self.ledger = Ledger(self.spark, self.folder, history_path)
+        self.stream = self.ledger.feed(self.stream)
+        self._reports = RunningReports(self.ledger, self.store, self.folder, self.settings)
 
-    def process(self, batch: DataFrame, load: str) -> None:
-        ledger, settings = self.ledger, self.settings
-        sent, live = ledger.record(batch, load)
-        catalog = ledger.movies.read().join(ledger.movie_totals.read(), "movieid", "left")
-        movies = materialize(catalog, "catalog")
-        rated = movies.where(F.col("usercount").isNotNull())
-        touched = restrict(rated, sent.select("movieid").union(live.select("movieid")), "movieid")
-        # A new movie gives its earlier ratings a title, and a corrected one changes it.
-        retitled = restrict(ledger.ratings.read(before=load), sent, "movieid")
-        ratings, per_user = ledger.ratings.read(), ledger.user_totals.read()
-        rows = {
-            **reports.movie_tables(movies, touched, settings),
-            **reports.opinion_tables(movies, live.unionByName(retitled), settings),
-            **reports.leader_tables(rated, ratings, per_user, settings),
-        }
-        self.store.write(rows, load, whole=self._WRITTEN_WHOLE)
+    def _consume(self, batch: DataFrame, load: str) -> None:
+        steps = [partial(self._reports.update, self.ledger.record(batch, load), load)]
         if self._next_batch_trains():
-            self.retrain(load)
+            steps.append(partial(self._train, load))
+        run_together(self.spark, steps)
 
-    def retrain(self, load: str | None = None) -> None:
-        model = self.recommender.hold_out(self.ledger.ratings.read()).model
-        self.store.write(self.recommender.table_rows(self.recommender.scores(model)), load)
+    def _train(self, load: str) -> None:
+        scores, errors = self._trained_on(self.ledger.ratings.read())
+        writes = [
+            partial(self.store.write, self.recommender.table_rows(scores), load, MODEL_TABLES),
+            partial(self.errors.upsert, errors.withColumn("batch", F.lit(load)), load),
+        ]
+        run_together(self.spark, writes)
+
+
+class HoldOutMonitor(StreamJob):
+    """Trains on the history and each batch's own well-formed ratings, and tests that model.
+
+    ``scored`` gets the test ratings and ``errors`` a row, under the slot in which the batch begins.
+    """
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: str,
+        history_path: str,
+        settings: ModelSettings = ModelSettings(),
+    ):
+        super().__init__(messages, folder)
+        self._history, self._settings = _stored_history(self.spark, history_path), settings
+        scored = f"slot_start timestamp_ntz, {RATING}, prediction float"
+        errors = f"slot_start timestamp_ntz, {HOLD_OUT_SUMMARY}"
+        self.scored = AppendTable(self.spark, f"{folder}/scored", scored)
+        self.errors = AppendTable(self.spark, f"{folder}/errors", errors)
+
+    def process(self, batch: DataFrame, load: str) -> None:
+        (slot,) = batch.agg(F.min(_arrival_slot())).first()
+        if slot is None:
+            return
+        live = parsing.ratings_from_messages(batch).select(RATING_COLUMNS)
+        held, start = HoldOut(self._history.union(live), self._settings), slot_start(F.lit(slot))
+        scored = self.scored.append(held.scored().withColumn("slot_start", start), load)
+        self.errors.append(held.summary(scored).withColumn("slot_start", start), load)
 
 
 def _arrival_slot() -> Column:
     return slot_number(F.col("arrived_at"))
 
 
+def _stored_history(spark: SparkSession, path: str) -> DataFrame:
+    return materialize(parsing.ratings_from_lines(read_lines(spark, path)), "history")
+
+
 def _consume_archive(
-    spark: SparkSession, archive_dir: str, kind: type[Consumer], order: Column, retrain_every: int
+    spark: SparkSession, archive_dir: str, kind: type[Consumer], order: Column
 ) -> ResultStore:
     """Play archived messages through a consumer, in batches along ``order``, into a new store."""
     preparations = [
@@ -187,20 +233,17 @@ def _consume_archive(
     ]
     replay, (history_path, titles) = run_together(spark, preparations)
     store = ResultStore(spark, new_folder(spark, "store"))
-    consumer = kind(replay.stream, history_path, store, UserRecommender(titles), retrain_every)
-    consumer.play(replay)
-    if not retrain_every:
-        consumer.retrain()
+    kind(replay.stream, history_path, store, UserRecommender(titles)).play(replay)
     return store
 
 
 def consume_topics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the twelve tables from the messages, with each ten-second slot on its own.
 
-    Returns the stored ``max_min_ratings``: each movie as the last slot that sent it saw it. The
-    recommender is trained when the backlog is done, on the history and the last slot.
+    Every slot trains its own model. Returns the stored ``max_min_ratings``: each movie as the last
+    slot that sent it saw it.
     """
-    store = _consume_archive(spark, data_dir, BatchConsumer, _arrival_slot(), retrain_every=0)
+    store = _consume_archive(spark, data_dir, BatchConsumer, _arrival_slot())
     return store["max_min_ratings"].read()
 
 
@@ -210,7 +253,7 @@ def accumulate_model_tables_per_batch(spark: SparkSession, data_dir: str) -> Dat
     Returns both model tables, told apart by ``table_name``. They are keyed by title and by value,
     so they show how much the recommendations move from one training to the next.
     """
-    store = _consume_archive(spark, data_dir, BatchTrainer, _arrival_slot(), retrain_every=1)
+    store = _consume_archive(spark, data_dir, BatchTrainer, _arrival_slot())
     lists, predictions = (
         store[name].read().select(F.lit(name).alias("table_name"), "*") for name in MODEL_TABLES
     )
@@ -220,12 +263,21 @@ def accumulate_model_tables_per_batch(spark: SparkSession, data_dir: str) -> Dat
 def consume_topics_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the twelve tables current over the history and all messages received so far.
 
-    Returns every key of the ten report tables, with its count as ``amount`` where it has one. The
-    recommender is trained when the backlog is done.
+    Every batch trains a new model. Returns every key of the ten report tables, with its count as
+    ``amount`` where it has one.
+    """
+    return _consume_archive(spark, data_dir, CumulativeConsumer, F.col("message_id")).report_keys()
+
+
+def consume_topics_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each ten-second slot's new model on the 20% it has not seen, and log the error.
+
+    The log shows whether the models of a running consumer stay better than predicting the mean.
     """
-    order = F.col("message_id")
-    store = _consume_archive(spark, data_dir, CumulativeConsumer, order, retrain_every=0)
-    return store.report_keys()
+    replay = Replay(read_table(spark, data_dir, "topic_messages"), _arrival_slot())
+    history_path = restore_files(spark, data_dir, "history_file_lines")
+    monitor = HoldOutMonitor(replay.stream, new_folder(spark, "hold-out"), history_path)
+    return monitor.play(replay).errors.read()
 
 
 def files_to_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:

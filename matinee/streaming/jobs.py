@@ -1,16 +1,16 @@
 """What all streaming jobs share: saved progress, replay-safe batches and ways to run them."""
 
-from collections.abc import Sequence
-from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matinee.functions.times import SLOT_SECONDS, as_instant
-from matinee.runtime import cached, default_settings, scratch_space
-from matinee.sinks.tables import KeyedTable
+from matinee.filesystem import escape_glob
+from matinee.functions.times import SLOT_SECONDS
+from matinee.runtime import default_settings, new_folder, scratch_space
+from matinee.schemas import PAIR
+from matinee.sinks.tables import AppendTable
 from matinee.sources.replay import Replay
 
 
@@ -23,8 +23,7 @@ class StreamJob:
     """
 
     output_mode = "append"
-    # No job has output that waits for the watermark, so batches without input are of no use.
-    stream_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    stream_settings: dict[str, str] = {}
 
     def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
@@ -67,11 +66,11 @@ class StreamJob:
     def _deliver(self, batch: DataFrame, number: int) -> None:
         # Batch numbers start again with new progress, so the query's id is part of the name.
         load = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{number}"
-        with ExitStack() as resources:
-            resources.enter_context(scratch_space(self.spark))
+        with scratch_space(self.spark):
             if self.output_mode != "append":
                 # An aggregate saves its state only if the batch is computed, and exactly once.
-                resources.enter_context(cached(batch)).count()
+                batch.write.parquet(copy := new_folder(self.spark, "batch"))
+                batch = self.spark.read.schema(batch.schema).parquet(copy)
             self.process(batch, load)
 
 
@@ -85,44 +84,11 @@ class AppendJob(StreamJob):
         return writer.format("parquet").option("path", f"{self.folder}/table")
 
 
-class UpsertJob(StreamJob):
-    """Upserts the rows that each batch changes in a streaming aggregate into a keyed table."""
-
-    output_mode = "update"
-
-    def __init__(self, aggregate: DataFrame, folder: str, keys: Sequence[str]):
-        super().__init__(aggregate, folder)
-        self._table = KeyedTable(self.spark, f"{folder}/table", aggregate.schema, keys)
-
-    def process(self, batch: DataFrame, load: str) -> None:
-        self._table.upsert(batch, load)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-CLOCK = "_clock"
-
-
-def with_clock(stream: DataFrame, column: str, keep_for: str) -> DataFrame:
-    """Add ``CLOCK``, a watermarked copy of a date or time column.
-
-    An aggregate that is also grouped by it forgets a group once the column has moved on by
-    ``keep_for``, so the stream must not be that far out of order.
-    """
-    return stream.withColumn(CLOCK, as_instant(F.col(column))).withWatermark(CLOCK, keep_for)
-
-
 class FirstArrivalsJob(StreamJob):
-    """A job whose batches hold each distinct row of the stream only when it first arrives.
-
-    ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate merges them
-    where they are read, and a row is new while its first batch is also its last. The rows seen
-    are kept in RocksDB, off the heap.
-    """
+    """A job whose stream uses :func:`first_arrivals`. Its state is in RocksDB, off the heap."""
 
     output_mode = "update"
-    stream_settings = StreamJob.stream_settings | {
+    stream_settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
@@ -130,8 +96,26 @@ class FirstArrivalsJob(StreamJob):
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
-    def __init__(self, stream: DataFrame, folder: str):
-        stamped = stream.withColumn("_batch", F.current_timestamp())
-        is_new = (F.min("_batch") == F.max("_batch")).alias("_new")
-        firsts = stamped.groupBy(stream.columns).agg(is_new).where("_new").drop("_new", CLOCK)
-        super().__init__(firsts, folder)
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives. None is ever late.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate merges them
+    where they are read, and a row is new while its first batch is also its last.
+    """
+    stamped = stream.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_new")
+    return stamped.groupBy(stream.columns).agg(is_new).where("_new").drop("_new")
+
+
+def new_raters(ratings: DataFrame, history: DataFrame, folder: str) -> DataFrame:
+    """A row of ``movieid`` and ``usercount`` 1 whenever a user rates a movie for the first time.
+
+    The ``history`` joins the stream once, in its first batch, by way of a copy in ``folder``. From
+    then on a batch only looks its own pairs up in the state.
+    """
+    past = AppendTable(ratings.sparkSession, folder, "userid bigint, movieid bigint")
+    past.seed(history)
+    replayed = past.spark.readStream.schema(past.schema).parquet(f"{escape_glob(folder)}/*")
+    pairs = first_arrivals(replayed.select(PAIR).union(ratings.select(PAIR)))
+    return pairs.select("movieid", F.lit(1).alias("usercount"))

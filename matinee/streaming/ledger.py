@@ -1,17 +1,27 @@
 """Everything the topics have delivered, on top of the history files, counted exactly once."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators import parsing
-from matinee.operators.totals import MOVIE_TOTALS, movie_totals, movie_totals_merge
+from matinee.operators.totals import MOVIE_TOTALS, movie_totals_merge, partial_totals
 from matinee.runtime import run_together
 from matinee.schemas import MOVIE, RATING
 from matinee.sinks.tables import AppendTable, KeyedTable, SummaryTable
 from matinee.sources.text_files import read_lines
-from matinee.streaming.jobs import StreamJob
+from matinee.streaming.jobs import FirstArrivalsJob, new_raters
+
+
+class Entries(NamedTuple):
+    """What one batch has added to the tables of a :class:`Ledger`."""
+
+    movies: DataFrame
+    ratings: DataFrame
+    movie_totals: DataFrame
+    user_totals: DataFrame
 
 
 class Ledger:
@@ -22,7 +32,7 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, folder: str, history_path: str):
-        self.spark = spark
+        self.spark, self._pairs_folder = spark, f"{folder}/past_pairs"
         self.movies = KeyedTable(
             spark, f"{folder}/movies", f"message_id bigint, {MOVIE}", ["movieid"], ["message_id"]
         )
@@ -49,21 +59,28 @@ class Ledger:
         )
         self._seed(read_lines(spark, history_path))
 
-    def record(self, batch: DataFrame, load: str) -> tuple[DataFrame, DataFrame]:
-        """Store a batch of messages and return its movies and its ratings."""
+    def feed(self, messages: DataFrame) -> DataFrame:
+        """The stream to :meth:`record`: the messages, and rows without an id for the new raters."""
+        history = self.ratings.read().where(F.col("message_id").isNull())
+        raters = new_raters(parsing.ratings_from_messages(messages), history, self._pairs_folder)
+        return messages.unionByName(raters, allowMissingColumns=True)
+
+    def record(self, batch: DataFrame, load: str) -> Entries:
+        """Store a batch of the :meth:`feed`, without reading any earlier rating."""
+        messages = batch.drop("movieid", "usercount").dropna(subset="message_id")
         sorting = [
-            partial(self.movies.upsert, parsing.movies_from_messages(batch), load),
-            partial(self.ratings.append, parsing.ratings_from_messages(batch), load),
-            partial(self.bad_messages.append, parsing.rejected_messages(batch), load),
+            partial(self.movies.upsert, parsing.movies_from_messages(messages), load),
+            partial(self.ratings.append, parsing.ratings_from_messages(messages), load),
+            partial(self.bad_messages.append, parsing.rejected_messages(messages), load),
         ]
         movies, ratings, _ = run_together(self.spark, sorting)
-        earlier = self.ratings.read(before=load)
+        raters = batch.select("movieid", "usercount").dropna()
+        partials = partial_totals(ratings.unionByName(raters, allowMissingColumns=True))
         counting = [
-            partial(self.movie_totals.add, movie_totals(ratings, earlier), load),
+            partial(self.movie_totals.add, partials, load),
             partial(self.user_totals.add, _user_partials(ratings), load),
         ]
-        run_together(self.spark, counting)
-        return movies, ratings
+        return Entries(movies, ratings, *run_together(self.spark, counting))
 
     def _seed(self, lines: DataFrame) -> None:
         history = parsing.ratings_from_lines(lines).withColumn("message_id", F.lit(None))
@@ -73,8 +90,10 @@ class Ledger:
         ]
         run_together(self.spark, sorting)
         stored = self.ratings.read()
+        # The history's users are counted when its pairs pass through the feed.
+        extremes = partial_totals(stored.withColumn("usercount", F.lit(0)))
         counting = [
-            partial(self.movie_totals.seed, movie_totals(stored)),
+            partial(self.movie_totals.seed, extremes),
             partial(self.user_totals.seed, _user_partials(stored)),
         ]
         run_together(self.spark, counting)
@@ -88,12 +107,12 @@ def _user_partials(ratings: DataFrame) -> DataFrame:
     )
 
 
-class Recorder(StreamJob):
+class Recorder(FirstArrivalsJob):
     """The consumer without its reports: it only keeps the :class:`Ledger`."""
 
     def __init__(self, messages: DataFrame, folder: str, history_path: str):
-        super().__init__(messages, folder)
-        self.ledger = Ledger(self.spark, folder, history_path)
+        self.ledger = Ledger(messages.sparkSession, folder, history_path)
+        super().__init__(self.ledger.feed(messages), folder)
 
     def process(self, batch: DataFrame, load: str) -> None:
         self.ledger.record(batch, load)

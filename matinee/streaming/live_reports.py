@@ -12,44 +12,39 @@ from matinee.operators.insights import by_genre
 from matinee.operators.joins import restrict
 from matinee.operators.leaderboards import most_active_so_far, periods_in
 from matinee.operators.ranking import top_per_group
-from matinee.operators.totals import MOVIE_TOTALS, movie_totals, movie_totals_merge, user_totals
+from matinee.operators.totals import MOVIE_TOTALS, movie_totals_merge, partial_totals, user_totals
 from matinee.runtime import new_folder, run_together
 from matinee.schemas import PAIR, RATING, RATING_COLUMNS
 from matinee.sinks.audiences import AudienceSketches
 from matinee.sinks.tables import AppendTable, KeyedTable, SummaryTable
 from matinee.sources.replay import Replay
 from matinee.sources.tables import read_history, read_live, read_movies, stream_live
-from matinee.streaming.jobs import FirstArrivalsJob, StreamJob, with_clock
+from matinee.streaming.jobs import FirstArrivalsJob, StreamJob, first_arrivals, new_raters
 
 
-class MovieExtremes(StreamJob):
+class MovieExtremes(FirstArrivalsJob):
     """Each movie's highest and lowest rating and exact user count, over history and stream.
 
-    A batch adds its own totals to the stored ones. The past is only scanned, to see which of the
-    batch's users had rated the same movie before, and only the batch's movies are rewritten.
+    A batch adds its ratings and its new users to the stored totals, and only its own movies are
+    rewritten. After the first batch, no past rating is read again.
     """
 
     def __init__(self, ratings: DataFrame, folder: str, movies: DataFrame, history: DataFrame):
-        super().__init__(ratings, folder)
-        self._movies, self._history = movies, history.select(PAIR)
-        self._pairs = AppendTable(self.spark, f"{folder}/pairs", "userid bigint, movieid bigint")
+        raters = new_raters(ratings, history, f"{folder}/past_pairs")
+        values = ratings.select("movieid", "rating")
+        super().__init__(values.unionByName(raters, allowMissingColumns=True), folder)
+        self._titles = movies.select("movieid", "title")
         self._totals = SummaryTable(
             self.spark, f"{folder}/totals", MOVIE_TOTALS, ["movieid"], movie_totals_merge()
         )
         report = "movieid bigint, title string, maxrate double, minrate double, usercount bigint"
         self._report = KeyedTable(self.spark, f"{folder}/table", report, ["movieid"])
-        self._totals.seed(movie_totals(history))
-        self._report.seed(self._totals.read().join(movies, "movieid"))
+        self._totals.seed(partial_totals(history.withColumn("usercount", F.lit(0))))
 
     def process(self, batch: DataFrame, load: str) -> None:
-        earlier = self._history.unionByName(self._pairs.read(before=load))
-        writes = [
-            partial(self._totals.add, movie_totals(batch, earlier), load),
-            partial(self._pairs.append, batch, load),
-        ]
-        added, _ = run_together(self.spark, writes)
-        changed = restrict(self._totals.read(), added, "movieid")
-        self._report.upsert(changed.join(self._movies, "movieid"), load)
+        added = self._totals.add(partial_totals(batch), load)
+        titles = restrict(self._titles, added, "movieid")
+        self._report.upsert(self._totals.rows_for(added, "movieid").join(titles, "movieid"), load)
 
     def read(self) -> DataFrame:
         return self._report.read()
@@ -128,7 +123,7 @@ class DailyLeaderboard(StreamJob):
         boards = self._boards.read(before=load)
         days = sorted({*new_days, *periods_in(boards.where(F.col("as_of") > new_days[0]), "as_of")})
         leaders = self._past_leaders.read().union(boards.select("userid"))
-        activity = restrict(self._activity.read(), leaders.union(added.select("userid")), "userid")
+        activity = self._activity.rows_for(leaders.union(added.select("userid")), "userid")
         self._boards.upsert(most_active_so_far(activity, days, self._top), load)
 
     def read(self) -> DataFrame:
@@ -173,7 +168,7 @@ class ResentFilter(FirstArrivalsJob):
     """
 
     def __init__(self, ratings: DataFrame, folder: str):
-        super().__init__(ratings.select(*RATING_COLUMNS, "rated_at"), folder)
+        super().__init__(first_arrivals(ratings.select(*RATING_COLUMNS, "rated_at")), folder)
         self._table = AppendTable(self.spark, f"{folder}/table", self.stream.schema)
 
     def process(self, batch: DataFrame, load: str) -> None:
@@ -246,21 +241,15 @@ def stream_daily_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 class TrendingMovies(FirstArrivalsJob):
     """The movies with the most distinct users in each window of ``days`` that starts at midnight.
 
-    Who has been counted in a window is remembered until ``disorder_days`` after its end.
+    Who has been counted in a window is never forgotten, so ratings may come in any order.
     """
 
     def __init__(
-        self,
-        ratings: DataFrame,
-        folder: str,
-        movies: DataFrame,
-        days: int = 3,
-        top: int = 10,
-        disorder_days: int = 2,
+        self, ratings: DataFrame, folder: str, movies: DataFrame, days: int = 3, top: int = 10
     ):
         starts = [F.date_sub(day_of(F.col("arrived_at")), back) for back in range(days)]
         visits = ratings.select(F.explode(F.array(*starts)).alias("window_start"), *PAIR)
-        super().__init__(with_clock(visits, "window_start", f"{days + disorder_days} days"), folder)
+        super().__init__(first_arrivals(visits), folder)
         self._titles, self._top = movies.select("movieid", "title"), top
         self._audiences = SummaryTable(
             self.spark,

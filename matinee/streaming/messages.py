@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.lines import MOVIE_FLAG, RATING_FLAG, ends_with_flag, has_stray_flag
-from matinee.functions.times import SLOT_SECONDS
+from matinee.functions.times import slot_number, slot_start
 from matinee.operators import parsing
-from matinee.operators.joins import lookup, restrict
+from matinee.operators.joins import lookup
 from matinee.runtime import materialize, new_folder, run_together
 from matinee.schemas import RATING
-from matinee.sinks.tables import AppendTable
+from matinee.sinks.tables import AppendTable, KeyedTable, SummaryTable
 from matinee.sources.replay import Replay
 from matinee.sources.tables import read_table, stream_table
-from matinee.streaming.jobs import CLOCK, AppendJob, StreamJob, UpsertJob, with_clock
+from matinee.streaming.jobs import AppendJob, StreamJob
 
 
 def stream_parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,24 +35,33 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return AppendJob(rejects, new_folder(spark, "quarantine")).catch_up().read()
 
 
-def traffic_monitor(messages: DataFrame, folder: str, keep_for: str = "1 day") -> UpsertJob:
-    """A job that counts each topic's messages per ten-second slot of arrival, by flag.
+class TrafficMonitor(StreamJob):
+    """Counts each topic's messages per ten-second slot of arrival, by flag, however late they are.
 
     ``stray_flags`` are the messages that routing by any field would send astray.
     """
-    slot = F.window("arrived_at", f"{SLOT_SECONDS} seconds")["start"].alias("slot_start")
-    slotted = with_clock(messages.select(slot, "topic", "value"), "slot_start", keep_for)
-    value = F.col("value")
-    movies = F.count_if(ends_with_flag(value, MOVIE_FLAG))
-    ratings = F.count_if(ends_with_flag(value, RATING_FLAG))
-    counts = slotted.groupBy(CLOCK, "slot_start", "topic").agg(
-        F.count("*").alias("messages"),
-        movies.alias("movie_flagged"),
-        ratings.alias("rating_flagged"),
-        (F.count("*") - movies - ratings).alias("unflagged"),
-        F.count_if(has_stray_flag(value)).alias("stray_flags"),
-    )
-    return UpsertJob(counts.drop(CLOCK), folder, ["slot_start", "topic"])
+
+    def __init__(self, messages: DataFrame, folder: str):
+        value = F.coalesce("value", F.lit(""))
+        is_movie, is_rating = ends_with_flag(value, MOVIE_FLAG), ends_with_flag(value, RATING_FLAG)
+        kinds = {
+            "messages": F.lit(True),
+            "movie_flagged": is_movie,
+            "rating_flagged": is_rating,
+            "unflagged": ~is_movie & ~is_rating,
+            "stray_flags": has_stray_flag(value),
+        }
+        slot = slot_start(slot_number(F.col("arrived_at"))).alias("slot_start")
+        marks = [is_of_kind.cast("bigint").alias(name) for name, is_of_kind in kinds.items()]
+        super().__init__(messages.select(slot, "topic", *marks), folder)
+        keys, sums = ["slot_start", "topic"], {name: F.sum(name) for name in kinds}
+        self._table = SummaryTable(self.spark, f"{folder}/table", self.stream.schema, keys, sums)
+
+    def process(self, batch: DataFrame, load: str) -> None:
+        self._table.add(batch, load)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +70,15 @@ def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``stray_flags`` counts those with a flag-like field before the last, such as the title ``r``.
     """
     messages = stream_table(spark, data_dir, "topic_messages")
-    return traffic_monitor(messages, new_folder(spark, "traffic")).catch_up().read()
+    return TrafficMonitor(messages, new_folder(spark, "traffic")).catch_up().read()
 
 
 class RatingMatcher(StreamJob):
     """Gives each rating the title of its movie's first message, however much later that comes.
 
     A stream-stream join would keep all ratings of a hot movie in one task's state. Here only the
-    ratings that have to wait are kept, in a table, and a movie's first message releases them.
+    ratings that have to wait are kept, in a table, until a message of their movie releases them.
+    "First" goes by ``message_id``: if a lower one turns up later, the stored matches are corrected.
     """
 
     def __init__(self, messages: DataFrame, folder: str):
@@ -76,35 +86,48 @@ class RatingMatcher(StreamJob):
         rating = f"message_id bigint, {RATING}"
         movie = "movieid bigint, announced bigint, title string"
         match = f"{rating}, title string, waited boolean"
-        self._movies = AppendTable(self.spark, f"{folder}/movies", movie)
+        first = {"announced": F.min("announced"), "title": F.min_by("title", "announced")}
+        self._movies = SummaryTable(self.spark, f"{folder}/movies", movie, ["movieid"], first)
         self._held = AppendTable(self.spark, f"{folder}/held", rating)
-        self._matches = AppendTable(self.spark, f"{folder}/table", match)
+        self._matches = KeyedTable(self.spark, f"{folder}/table", match, ["message_id"])
 
     def process(self, batch: DataFrame, load: str) -> None:
-        sent = parsing.movies_from_messages(batch).groupBy("movieid").agg(
-            F.min("message_id").alias("announced"), F.min_by("title", "message_id").alias("title")
-        )
-        sent_before = restrict(self._movies.read(before=load), sent, "movieid")
-        new_movies = self._movies.append(sent.join(sent_before, "movieid", "left_anti"), load)
-        released = lookup(self._held.read(before=load), new_movies, "movieid")
-
-        ratings = parsing.ratings_from_messages(batch)
-        joined = materialize(lookup(ratings, self._movies.read(), "movieid", "left"), "joined")
-        announced = F.col("announced")
-        matched = joined.where(announced.isNotNull()).unionByName(released)
-        matched = matched.withColumn("waited", announced > F.col("message_id"))
+        changes = self._record_movies(batch, load)
+        kinds = {is_new for (is_new,) in changes.select("is_new").distinct().collect()}
+        has_new_movies, has_corrections = True in kinds, False in kinds
+        due = parsing.ratings_from_messages(batch)
+        if has_new_movies:
+            due = due.union(self._held.read(before=load))
+        if has_corrections:
+            outdated = self._matches.rows_for(changes.where("NOT is_new"), "movieid", before=load)
+            due = due.union(outdated.select(due.columns))
+        due = materialize(due, "due")
+
+        movies = materialize(self._movies.rows_for(due, "movieid"), "movies")
+        joined, announced = lookup(due, movies, "movieid", "left"), F.col("announced")
+        matched = joined.withColumn("waited", announced > F.col("message_id"))
+        hold = self._held.replace if has_new_movies else self._held.append
         writes = [
-            partial(self._matches.append, matched, load),
-            partial(self._held.append, joined.where(announced.isNull()), load),
+            partial(self._matches.upsert, matched.where(announced.isNotNull()), load),
+            partial(hold, joined.where(announced.isNull()), load),
         ]
         run_together(self.spark, writes)
 
+    def _record_movies(self, batch: DataFrame, load: str) -> DataFrame:
+        """Store a batch's movies; return those whose first message it holds, and if each is new."""
+        sent = parsing.movies_from_messages(batch).withColumnRenamed("message_id", "announced")
+        sent = self._movies.add(sent, load)
+        known = self._movies.rows_for(sent, "movieid", before=load)
+        compared = sent.join(known.selectExpr("movieid", "announced AS so_far"), "movieid", "left")
+        firsts = compared.where("so_far IS NULL OR announced < so_far")
+        return materialize(firsts.selectExpr("movieid", "so_far IS NULL AS is_new"), "changes")
+
     def read(self) -> DataFrame:
         return self._matches.read()
 
     def waiting(self) -> DataFrame:
         """The ratings whose movie has not come yet."""
-        return lookup(self._held.read(), self._movies.read(), "movieid", "left_anti")
+        return self._held.read()
 
 
 def stream_match_ratings_to_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,17 @@ def test_set_up_publish_and_consume(spark, run, tmp_path, monkeypatch, scope, ti
     assert rows(store["predict_ratings"].read()) == [(pytest.approx(3.5, abs=0.1),)]
 
 
+def test_a_strict_consumer_stops_until_bad_messages_are_set_aside(spark, run, tmp_path, capsys):
+    assert run("publish @/topics @/ratings.csv votes r") == 0
+    line = "consume films votes @/history.csv @/movies.csv 7 @/topics --store @/store --once"
+    line, leaders = f"{line} --strict", ResultStore(spark, str(tmp_path / "store"))["activeusers"]
+    assert run(line) == 2
+    assert "broken,r" in capsys.readouterr().out
+    assert rows(leaders.read()) == []
+    assert run(f"{line} --set-aside") == 0
+    assert rows(leaders.read()) == [(7, 10), (8, 10), (9, 2)]
+
+
 def test_recommend_then_export(spark, run, tmp_path):
     assert run("recommend votes @/history.csv @/movies.csv 8 @/topics --store @/store") == 0
     assert run("export @/store top_n_recommendations --format json --output @/out") == 0

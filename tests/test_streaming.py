@@ -1,10 +1,12 @@
 """Streaming jobs give the batch answer, wherever batches are cut and whenever a run breaks off."""
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from matinee.functions.times import slot_number
@@ -16,7 +18,7 @@ from matinee.plans.reports import refresh_reports
 from matinee.plans.reports_sql import MAX_MIN_RATINGS
 from matinee.plans.user_recommender import UserRecommender, unpack_history_and_titles
 from matinee.recommender.model import FactorModel, ModelSettings
-from matinee.schemas import RATING_COLUMNS
+from matinee.schemas import MESSAGE, RATING_COLUMNS
 from matinee.sinks.result_store import REPORT_TABLES, ResultStore
 from matinee.sinks.tables import KeyedTable
 from matinee.sources.replay import Replay
@@ -26,6 +28,7 @@ from matinee.streaming import live_reports, live_reports_sql, messages, messages
 from matinee.streaming.consumers import BatchConsumer, BatchTrainer, CumulativeConsumer
 from matinee.streaming.consumers_sql import PER_BATCH_MAX_MIN_RATINGS
 from matinee.streaming.live_model import WeeklyRetraining
+from matinee.streaming.strict import StrictLoader
 from tests.support import assert_best_lists, assert_matches_sql, rows, run_sql, vectors
 
 QUICK = ModelSettings(rank=3, iterations=2)
@@ -65,6 +68,7 @@ def crash_and_resume(start_job, replay):
         (live_reports.OpinionFeed, [read_movies], live_reports_sql.OPINION_FEED),
         (live_reports.ResentFilter, [], live_reports_sql.FIRST_COPIES),
         (live_reports.DailyFigures, [], live_reports_sql.DAILY_FIGURES),
+        (live_reports.TrendingMovies, [read_movies], live_reports_sql.TRENDING_MOVIES),
         (live_reports.GenreAudience, [read_movies], EXACT_GENRE_AUDIENCE),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
@@ -76,13 +80,6 @@ def test_ratings_may_come_in_any_order(spark, odd_dir, tmp_path, kind, static_in
     assert_matches_sql(job.read(), sql, odd_dir)
 
 
-def test_trending_windows_span_batches(spark, odd_dir, tmp_path):
-    replay = Replay.in_order(read_live(spark, odd_dir), F.col("arrival_no"), portions=5)
-    arguments = replay.stream, str(tmp_path), read_movies(spark, odd_dir)
-    job = crash_and_resume(lambda: live_reports.TrendingMovies(*arguments), replay)
-    assert_matches_sql(job.read(), live_reports_sql.TRENDING_MOVIES, odd_dir)
-
-
 def test_ratings_that_are_not_on_time_are_set_aside(spark, odd_dir, tmp_path):
     live = read_live(spark, odd_dir)
     replay = Replay.in_order(live, F.col("arrival_no"), portions=2)
@@ -108,14 +105,17 @@ def history_path(spark, odd_dir):
     return restore_files(spark, odd_dir, "history_file_lines")
 
 
-def test_traffic_slots_span_batches(sent, odd_dir, tmp_path):
-    replay = Replay(sent, F.pmod(F.hash("message_id"), F.lit(3)))
-    job = crash_and_resume(lambda: messages.traffic_monitor(replay.stream, str(tmp_path)), replay)
-    assert_matches_sql(job.read(), messages_sql.TRAFFIC, odd_dir)
+def test_traffic_is_counted_although_it_comes_weeks_out_of_order(sent, odd_dir, tmp_path):
+    later = sent.withColumn("arrived_at", F.expr("arrived_at + INTERVAL 30 DAYS"))
+    replay = Replay(sent.union(later), F.pmod(F.hash("message_id"), F.lit(3)))
+    job = crash_and_resume(lambda: messages.TrafficMonitor(replay.stream, str(tmp_path)), replay)
+    counts = run_sql(messages_sql.TRAFFIC, odd_dir)
+    both = [(slot + timedelta(days), *rest) for slot, *rest in counts for days in (0, 30)]
+    assert rows(job.read()) == sorted(both)
 
 
-def test_ratings_wait_for_their_movie(sent, odd_dir, tmp_path):
-    replay = Replay.in_order(sent, F.col("message_id"), portions=5)
+def test_ratings_find_their_movies_first_message_in_any_order(sent, odd_dir, tmp_path):
+    replay = Replay(sent, F.pmod(F.hash("message_id"), F.lit(4)))
     job = crash_and_resume(lambda: messages.RatingMatcher(replay.stream, str(tmp_path)), replay)
     assert_matches_sql(job.read(), messages_sql.MATCHED_RATINGS, odd_dir)
     assert job.read().count() + job.waiting().count() == parsing.ratings_from_messages(sent).count()
@@ -124,7 +124,7 @@ def test_ratings_wait_for_their_movie(sent, odd_dir, tmp_path):
 def test_the_cumulative_consumer_ends_where_a_backfill_does(
     spark, sent, history, history_path, odd_dir, tmp_path, monkeypatch
 ):
-    replay = Replay.in_order(sent, F.col("message_id"))
+    replay = Replay(sent, F.pmod(F.hash("message_id"), F.lit(3)))
     root, upsert = str(tmp_path / "streamed"), KeyedTable.upsert
 
     def fail_one_table(table, *arguments):
@@ -154,6 +154,80 @@ def test_the_cumulative_consumer_ends_where_a_backfill_does(
     assert rows(job.ledger.bad_lines.read()) == malformed != []
 
 
+def _in_batches(spark, *batches):
+    """A replay of made-up messages; each list of values is one batch."""
+    now = datetime(2024, 1, 1)
+    sent = [
+        (100 * number + place, "any", now, value)
+        for number, values in enumerate(batches)
+        for place, value in enumerate(values)
+    ]
+    return Replay(spark.createDataFrame(sent, MESSAGE).coalesce(1), F.expr("message_id div 100"))
+
+
+def test_the_cumulative_model_tables_hold_only_the_newest_model(spark, odd_dir, tmp_path):
+    history_path, titles = unpack_history_and_titles(spark, odd_dir)
+    recommender, store = UserRecommender(titles, settings=QUICK), ResultStore(spark, str(tmp_path))
+    replay = _in_batches(spark, ["4169,800,5,r"] * 30, ["4169,800,-9,r", "4169,801,9,r"] * 45)
+    job = CumulativeConsumer(replay.stream, history_path, store, recommender)
+    sizes, lists = [], []
+    while replay.release_next():
+        ratings = job.catch_up().ledger.ratings.read()
+        newest = recommender.table_rows(recommender.scores(recommender.hold_out(ratings).model))
+        for name, expected in newest.items():
+            assert rows(store[name].read()) == rows(expected.to(store[name].schema))
+        sizes.append(ratings.count())
+        lists.append({row.title for row in store["top_n_recommendations"].read().collect()})
+    assert len(lists[0]) == len(lists[1]) == 5 and lists[0] != lists[1]
+    errors = sorted(job.errors.read().collect())
+    assert [row.rating_count for row in errors] == sizes
+    assert all(0 < row.mae <= row.rmse for row in errors)
+
+
+def test_a_batch_reads_no_more_when_there_are_more_past_ratings(spark, tmp_path, monkeypatch):
+    read_parquet = DataFrameReader.parquet
+
+    def rows_opened_for_one_message(past_ratings):
+        opened, history = [], tmp_path / f"{past_ratings}.csv"
+
+        def count_and_read(reader, *paths):
+            opened.extend(pq.read_table(path).num_rows for path in paths)
+            return read_parquet(reader, *paths)
+
+        history.write_text("".join(f"{n % 100},{n % 101},{n % 6}\n" for n in range(past_ratings)))
+        replay = _in_batches(spark, [f"{n},Movie {n},,m" for n in range(99)], ["7,7,5,r"])
+        store = ResultStore(spark, str(tmp_path / f"store-{past_ratings}"))
+        job = CumulativeConsumer(replay.stream, str(history), store)
+        with monkeypatch.context() as patch:
+            while replay.release_next():
+                job.catch_up()
+                patch.setattr(DataFrameReader, "parquet", count_and_read)
+        return sum(opened)
+
+    assert 0 < rows_opened_for_one_message(10_000) <= rows_opened_for_one_message(1000)
+
+
+def test_a_consumer_stops_when_its_store_is_dropped(spark, history_path, tmp_path):
+    replay = _in_batches(spark, ["1,2,3,r"])
+    job = BatchTrainer(replay.stream, history_path, ResultStore(spark, str(tmp_path)))
+    ResultStore.reset(spark, str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="has been dropped"):
+        job.play(replay)
+
+
+def test_a_bad_message_fails_its_batch_until_it_is_set_aside(spark, tmp_path):
+    replay = _in_batches(spark, ["1,2,3,r", "no flag"], ["2,Title,,m", "1,2,r", None, "4,5,1,r"])
+    for _ in range(2):
+        loader = StrictLoader(replay.stream, str(tmp_path))
+        with pytest.raises(StreamingQueryException, match="2 bad messages.* the id 101"):
+            loader.play(replay)
+        assert (rows(loader.movies.read()), rows(loader.ratings.read())) == ([], [(0, 1, 2, 3.0)])
+    loader.gate.set_refused_aside()
+    loader.gate.set_refused_aside()
+    assert [row[0] for row in rows(loader.play(replay).ratings.read())] == [0, 103]
+    assert [row[0] for row in rows(loader.gate.set_aside.read())] == [101, 102]
+
+
 def test_slots_taken_together_equal_slots_taken_in_turn(
     spark, sent, history, history_path, tmp_path
 ):
@@ -187,9 +261,9 @@ def test_each_slots_model_adds_to_the_model_tables(spark, sent, history, odd_dir
     recommender, store = UserRecommender(titles, settings=QUICK), ResultStore(spark, str(tmp_path))
     slot = slot_number(F.col("arrived_at"))
     replay = Replay.in_order(sent, slot, portions=2)
-    BatchTrainer(replay.stream, history_path, store, recommender, retrain_every=2).play(replay)
+    job = BatchTrainer(replay.stream, history_path, store, recommender, 2).play(replay)
 
-    names, lists, predictions = dict(titles.collect()), {}, []
+    names, lists, predictions, sizes = dict(titles.collect()), {}, [], []
     for number in periods_in(sent.select(slot.alias("period")))[::2]:
         live = parsing.ratings_by_any_field(sent.where(slot == number))
         model = recommender.hold_out(history.union(live)).model
@@ -198,10 +272,12 @@ def test_each_slots_model_adds_to_the_model_tables(spark, sent, history, odd_dir
         for movie in sorted(scores, key=scores.get)[-5:]:
             lists[names.get(movie) or f"movie {movie}"] = scores[movie]
         predictions.append(scores[2])
+        sizes.append(history.count() + live.count())
     stored = {title: rating for _, title, rating in rows(store["top_n_recommendations"].read())}
     assert stored == pytest.approx(lists, rel=1e-3)
     piled_up = [rating for (rating,) in rows(store["predict_ratings"].read())]
     assert piled_up == pytest.approx(sorted(predictions), rel=1e-3)
+    assert [row[1] for row in rows(job.errors.read())] == sizes
 
 
 def test_each_week_is_trained_once_on_everything_up_to_its_end(spark, odd_dir, tmp_path):
