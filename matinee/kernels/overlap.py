@@ -1,43 +1,63 @@
 """One tile of the movie-by-movie matrix of common fans."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from matinee.kernels.arrays import runs
 
-PAIR_COUNTS = (
-    "movieid bigint, similar_movieid bigint, fan_sum bigint, set_aside bigint, counted bigint"
-)
+_PAIR_COLUMNS = ["movieid", "similar_movieid", "fan_sum", "heavy", "counted"]
+PAIR_COUNTS = ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS)
 
 
 def count_common_fans(likes: pa.Table, k: int, at_least: int) -> pa.Table:
     """The fans that a tile's left and right movies have in common, as rows of ``PAIR_COUNTS``.
 
-    These are the ``counted`` users of ``likes``, and the one who was ``set_aside`` if they like
-    both. A ``complete`` tile holds all fans, so it returns only each movie's ``k`` best partners.
+    These are the ``counted`` users of ``likes``, and the ``heavy`` ones in both bit sets.
+    A ``complete`` tile holds all fans, so it returns only each movie's ``k`` best partners.
     A slice of a tile returns all its counts, to be added to those of the other slices.
     """
     ids, first, movie = np.unique(likes["movieid"].to_numpy(), True, True)
     _, user = np.unique(likes["userid"].to_numpy(), return_inverse=True)
-    fans, set_aside = likes["fans"].to_numpy()[first], likes["set_aside"].to_numpy()[first]
+    fans, heavy = likes["fans"].to_numpy()[first], likes["heavy_fans"].to_numpy()[first]
     a, b, counted = _product(user, movie, likes["is_left"].to_numpy(), likes["is_right"].to_numpy())
     a, b, counted = np.r_[a, b], np.r_[b, a], np.r_[counted, counted]
 
     if likes["complete"][0].as_py():
-        shared = counted + set_aside[a] * set_aside[b]
+        shared = counted + _common(heavy[a], heavy[b])
         enough = np.flatnonzero(shared >= at_least)
         similarity = shared / (fans[a] + fans[b] - shared)
         best = enough[_first_of_each(a[enough], b[enough], similarity[enough], k)]
         a, b, counted = a[best], b[best], counted[best]
-    return pa.table(
-        {
-            "movieid": ids[a],
-            "similar_movieid": ids[b],
-            "fan_sum": fans[a] + fans[b],
-            "set_aside": set_aside[a] * set_aside[b],
-            "counted": counted,
-        }
-    )
+    pairs = [ids[a], ids[b], fans[a] + fans[b], _common(heavy[a], heavy[b]), counted]
+    return pa.table(pairs, _PAIR_COLUMNS)
+
+
+def _common(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(first & second).astype(np.int64)
+
+
+def best_by_heavy_fans(
+    batches: Iterable[pa.RecordBatch], contenders: pa.Table, k: int, at_least: int
+) -> Iterator[pa.RecordBatch]:
+    """Each movie's ``k`` best ``contenders`` if only heavy fans are shared, as ``PAIR_COUNTS``."""
+    names = ["movieid", "fans", "heavy_fans"]
+    fewest_fans_first = contenders.sort_by([("fans", "ascending"), ("movieid", "ascending")])
+    other_ids, other_fans, other_sets = (fewest_fans_first[name].to_numpy() for name in names)
+    for batch in batches:
+        ids, fans, bit_sets = (batch[name].to_numpy() for name in names)
+        for bit_set in np.unique(bit_sets):
+            own, shared = np.flatnonzero(bit_sets == bit_set), _common(other_sets, bit_set)
+            sizes = range(at_least, shared.max() + 1)
+            best = np.concatenate([np.flatnonzero(shared == size)[: k + 1] for size in sizes])
+            a, b = np.nonzero(ids[own, None] != other_ids[best])
+            a, b = own[a], best[b]
+            similarity = shared[b] / (fans[a] + other_fans[b] - shared[b])
+            top = _first_of_each(a, other_ids[b], similarity, k)
+            a, b = a[top], b[top]
+            pairs = [ids[a], other_ids[b], fans[a] + other_fans[b], shared[b], np.zeros_like(a)]
+            yield pa.record_batch(pairs, _PAIR_COLUMNS)
 
 
 def _product(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import is_dislike, is_like
 from matinee.functions.titles import genre_names, initial, release_year
-from matinee.operators.joins import lookup
+from matinee.operators.joins import hot_keys_of, lookup
 from matinee.operators.ranking import top_overall, top_per_group
-from matinee.operators.reports import highest_first, with_titles
+from matinee.operators.reports import highest_first
 from matinee.runtime import materialize
 from matinee.schemas import PAIR
 
@@ -40,10 +40,12 @@ def movies_without(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def top_movies_per_user(movies: DataFrame, ratings: DataFrame, top: int = 10) -> DataFrame:
     """Each user's best movies, by the highest rating the user gave each of them."""
-    known = lookup(ratings, movies.select("movieid"), "movieid", "left_semi")
+    hot_keys = hot_keys_of(ratings)
+    known = lookup(ratings, movies.select("movieid"), "movieid", "left_semi", hot_keys)
     best = known.groupBy(PAIR).agg(F.max("rating").alias("rating"))
     ranked = top_per_group(best, "userid", highest_first(), top)
-    return with_titles(ranked, movies).select("userid", "position", "movieid", "title", "rating")
+    titled = lookup(ranked, movies.select("movieid", "title"), "movieid", hot_keys=hot_keys)
+    return titled.select("userid", "position", "movieid", "title", "rating")
 
 
 def top_movies_by_mean(

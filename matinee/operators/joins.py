@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,23 +66,47 @@ class HotKeys:
         return F.expr(f"CASE {cases} ELSE 1 END") if cases else F.lit(1)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+HotKeySearch = Callable[[str], HotKeys]
+
+
+def hot_keys_of(rows: DataFrame) -> HotKeySearch:
+    """Finds the hot values of a column of ``rows`` when they are first needed, and only once."""
+    return cache(partial(HotKeys.find, rows))
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_keys: HotKeySearch | None = None,
+) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per value of the integer ``key``.
 
-    If either side is within the broadcast limit, no key can overload a task and the join is left
-    to the planner. Beyond the limit both sides are shuffled, with the hot keys salted.
+    A dimension within the broadcast limit is left to the planner. Facts within it first pick their
+    keys out of the dimension, the rest of which is not shuffled. Beyond the limit both sides are
+    shuffled, with the hot keys salted. Where the facts are costly to compute, pass the ``hot_keys``
+    of the table that they come from.
     """
-    return lookup_all(facts, {key: dimension}, how)
+    return lookup_all(facts, {key: dimension}, how, hot_keys)
 
 
-def lookup_all(facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "inner") -> DataFrame:
-    """One :func:`lookup` per key. Hot keys are sought in the bare facts, so no join runs twice."""
-    joined = facts
+def lookup_all(
+    facts: DataFrame,
+    dimensions: dict[str, DataFrame],
+    how: str = "inner",
+    hot_keys: HotKeySearch | None = None,
+) -> DataFrame:
+    """One :func:`lookup` per key. Keys are sought in the bare facts, so no join runs twice."""
+    joined, hot_keys = facts, hot_keys or hot_keys_of(facts)
     for key, dimension in dimensions.items():
-        if fits_broadcast(dimension) or fits_broadcast(facts):
+        if fits_broadcast(dimension):
             joined = joined.join(dimension, key, how)
+        elif fits_broadcast(facts):
+            needed = dimension.join(F.broadcast(facts.select(key)), key, "left_semi")
+            joined = joined.join(needed, key, how)
         else:
-            hot = HotKeys.find(facts, key)
+            hot = hot_keys(key)
             joined = hot.scatter(joined).join(hot.replicate(dimension), [key, SALT], how).drop(SALT)
     return joined
 

@@ -10,7 +10,9 @@ from matinee.operators.split import split_ratings
 from matinee.recommender import evaluation
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.co_likes import co_liked
+from matinee.recommender.cold_start import new_movies_by_genre
 from matinee.recommender.evaluation import HoldOut
+from matinee.recommender.explanations import explain
 from matinee.recommender.model import ModelSettings, as_arrays
 from matinee.recommender.popularity import popular_unseen
 from matinee.recommender.serving import lists_with_fallback
@@ -101,11 +103,7 @@ def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error on the held-out 20%, next to that of always predicting the mean."""
     held = HoldOut(read_ratings(spark, data_dir))
-    sizes = {"rating_count": held.ratings, "train_count": held.training, "test_count": held.test}
-    errors = evaluation.errors(materialize(held.scored(), "scored-test"), held.training)
-    return errors.select(
-        *[rows.agg(F.count("*")).scalar().alias(name) for name, rows in sizes.items()], "*"
-    )
+    return held.summary(materialize(held.scored(), "scored-test"))
 
 
 def als_error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +143,15 @@ def als_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(read_ratings(spark, data_dir)).similar_movies()
 
 
+def als_explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's best unseen movie, with the three rated movies that add most to its score.
+
+    This is what stands behind "because you rated ..." on a recommendation.
+    """
+    ratings = read_ratings(spark, data_dir)
+    return explain(train(ratings), ratings)
+
+
 def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors and five unseen movies for users who joined after training, without retraining."""
     live = read_live(spark, data_dir)
@@ -172,6 +179,14 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(lists_with_fallback(model, movies, ratings, users), "lists")
 
 
+def recommend_new_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five movies without any rating for each user, by the genres of the movies that they like.
+
+    No model can recommend such movies, so this is how they get their first viewers.
+    """
+    return new_movies_by_genre(read_movies(spark, data_dir), read_ratings(spark, data_dir))
+
+
 def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the five whose fans overlap most with its own; needs no model.
 

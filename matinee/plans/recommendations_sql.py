@@ -32,6 +32,23 @@ SELECT movieid,
 FROM pairs QUALIFY position <= 5
 """
 
+NEW_MOVIES_BY_GENRE = f"""{_WITH_FANS},
+tastes AS (
+    SELECT userid, genre, count(*) AS liked, sum(count(*) ** 2) OVER (PARTITION BY userid) AS square
+    FROM likes JOIN movie_genres USING (movieid) GROUP BY userid, genre),
+unrated AS (
+    SELECT movieid, genre, count(*) OVER (PARTITION BY movieid) AS size
+    FROM movie_genres ANTI JOIN ratings USING (movieid)),
+pairs AS (
+    SELECT userid, movieid, size, square, sum(liked) AS product
+    FROM tastes JOIN unrated USING (genre) GROUP BY ALL)
+SELECT userid,
+       (row_number() OVER (PARTITION BY userid ORDER BY product ** 2 / size DESC, movieid))::INT
+           AS position,
+       movieid, title, product / sqrt(square * size) AS similarity
+FROM pairs JOIN movies USING (movieid) QUALIFY position <= 5
+"""
+
 _BIAS_SWEEPS = "".join(
     f""",
 movie_bias_{sweep} AS MATERIALIZED (

@@ -1,11 +1,12 @@
 """Movies that are liked by the same people."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels.overlap import PAIR_COUNTS, count_common_fans
+from matinee.kernels.overlap import PAIR_COUNTS, best_by_heavy_fans, count_common_fans
 from matinee.operators.joins import lookup
 from matinee.operators.ranking import top_per_group
 from matinee.recommender.model import TOP_N
@@ -14,6 +15,8 @@ from matinee.runtime import materialize, task_count
 
 # One fan in common says nothing about two movies.
 _FEWEST_SHARED = 2
+# Users beyond these are counted in the tiles like everybody else.
+_MOST_HEAVY_USERS = 16
 
 
 def co_liked(ratings: DataFrame, n: int = TOP_N, tile_size: int = 4_000_000) -> DataFrame:
@@ -23,13 +26,17 @@ def co_liked(ratings: DataFrame, n: int = TOP_N, tile_size: int = 4_000_000) ->
     computes one tile as a sparse product and keeps each movie's best partners, so a busy user is
     shared among all tiles. A tile that a hot movie overfills is sliced by user.
 
-    The busiest user of all cannot make a pair alone. They stay out of the products, and are added
-    to the pairs that the others make.
+    Heavy users would cost the square of their likes, so they stay out of the products. A movie has
+    its heavy fans as a bit set, which adds them to the pairs that the others make, and by which
+    the pairs that only they make are ranked.
     """
     likes = materialize(distinct_likes(ratings), "likes")
-    busiest, work = _busiest_user_and_other_work(likes)
-    tasks = task_count(likes.sparkSession, work, least=tile_size / 16, most=tile_size)
-    tiles = _tiles(_setting_aside(likes, busiest), blocks=math.isqrt(2 * tasks))
+    heavy, work = _heavy_users_and_other_work(likes)
+    movies = _comparable_movies(likes, heavy)
+    light = lookup(likes.where(~F.col("userid").isin(heavy)), movies, "movieid")
+    tasks_for = partial(task_count, likes.sparkSession, least=tile_size / 16, most=tile_size)
+    tasks = tasks_for(work)
+    tiles = _tiles(materialize(light, "likes"), blocks=math.isqrt(2 * tasks))
     # A tile is far more work than its size suggests, so the number of tasks is fixed here.
     pieces = _sliced(tiles, tile_size).repartition(tasks, "tile", "slice")
     counts = pieces.groupBy("tile", "slice").applyInArrow(
@@ -38,8 +45,9 @@ def co_liked(ratings: DataFrame, n: int = TOP_N, tile_size: int = 4_000_000) ->
 
     shared = F.col("shared_fans")
     pairs = (
-        counts.groupBy("movieid", "similar_movieid", "fan_sum")
-        .agg((F.sum("counted") + F.max("set_aside")).alias("shared_fans"))
+        counts.union(_heavy_pairs(movies, n, tasks_for(4 ** len(heavy))))
+        .groupBy("movieid", "similar_movieid", "fan_sum")
+        .agg((F.sum("counted") + F.max("heavy")).alias("shared_fans"))
         .where(shared >= _FEWEST_SHARED)
         .withColumn("similarity", shared / (F.col("fan_sum") - shared))
     )
@@ -47,20 +55,37 @@ def co_liked(ratings: DataFrame, n: int = TOP_N, tile_size: int = 4_000_000) ->
     return nearest.select("movieid", "position", "similar_movieid", "shared_fans", "similarity")
 
 
-def _busiest_user_and_other_work(likes: DataFrame) -> tuple[int | None, float]:
+def _heavy_users_and_other_work(likes: DataFrame) -> tuple[list[int], float]:
+    """The busiest users, as long as each saves more work than one more bit in the sets costs."""
     per_user = likes.groupBy("userid").agg((F.pow(F.count("*") + 1, 2) / 2).alias("work"))
-    busiest, work = per_user.agg(F.max_by("userid", "work"), F.sum("work") - F.max("work")).first()
-    return busiest, work or 0
+    per_user = materialize(per_user, "work")
+    busiest = per_user.orderBy(F.desc("work"), "userid").take(_MOST_HEAVY_USERS)
+    heavy = [user for bit, (user, work) in enumerate(busiest) if work > 4**bit]
+    (work,) = per_user.where(~F.col("userid").isin(heavy)).agg(F.sum("work")).first()
+    return heavy, work or 0
+
+
+def _comparable_movies(likes: DataFrame, heavy: list[int]) -> DataFrame:
+    """Each movie's number of ``fans``, and which ``heavy_fans`` are among them as a bit set."""
+    place = F.array_position(F.lit(heavy).cast("array<bigint>"), F.col("userid"))
+    movies = likes.withColumn("place", place).groupBy("movieid").agg(
+        F.count("*").alias("fans"), F.expr("bit_or(shiftleft(1L, place) >> 1) AS heavy_fans")
+    )
+    return materialize(movies.where(F.col("fans") >= _FEWEST_SHARED), "comparable")
+
 
+def _heavy_pairs(movies: DataFrame, n: int, tasks: int) -> DataFrame:
+    """Each movie's best partners by heavy fans alone.
 
-def _setting_aside(likes: DataFrame, userid: int | None) -> DataFrame:
-    """The others' likes, with their movie's ``fans`` and whether the user ``set_aside`` is one."""
-    is_set_aside = F.col("userid").eqNullSafe(userid)
-    movies = likes.groupBy("movieid").agg(
-        F.count("*").alias("fans"), F.count_if(is_set_aside).alias("set_aside")
+    Of the movies with one bit set, only those with the fewest fans can be anybody's best partners.
+    So no more than ``(n + 1) * 2 ** _MOST_HEAVY_USERS`` contenders are broadcast.
+    """
+    shared = movies.where(F.bit_count("heavy_fans") >= _FEWEST_SHARED)
+    contenders = top_per_group(shared, "heavy_fans", ["fans", "movieid"], n + 1).toArrow()
+    known = movies.sparkSession.sparkContext.broadcast(contenders)
+    return shared.repartitionByRange(tasks, "heavy_fans", "movieid").mapInArrow(
+        lambda batches: best_by_heavy_fans(batches, known.value, n, _FEWEST_SHARED), PAIR_COUNTS
     )
-    comparable = movies.where(F.col("fans") >= _FEWEST_SHARED)
-    return materialize(lookup(likes.where(~is_set_aside), comparable, "movieid"), "likes")
 
 
 def _tiles(likes: DataFrame, blocks: int) -> DataFrame:

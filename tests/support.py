@@ -68,6 +68,11 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_no_slow_steps(frame: DataFrame) -> None:
+    for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert step not in physical_plan(frame)
+
+
 def vectors(side: DataFrame) -> dict[int, np.ndarray]:
     """A model's users or movies as id: factors."""
     return {row[0]: np.array(row.factors) for row in side.collect()}

@@ -23,8 +23,11 @@ from matinee.streaming import (
     live_reports_sql,
     messages,
     messages_sql,
+    strict,
+    strict_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_no_slow_steps
+from tests.test_by_hand import EXPECTED
 
 STATEMENTS = {
     reports.union_history_and_live: reports_sql.ALL_RATINGS,
@@ -65,6 +68,7 @@ STATEMENTS = {
     upserts.merge_latest_ratings: upserts_sql.LATEST_RATINGS,
     recommendations.popular_unseen_movies: recommendations_sql.POPULAR_UNSEEN_MOVIES,
     recommendations.co_liked_movies: recommendations_sql.CO_LIKED_MOVIES,
+    recommendations.recommend_new_movies_by_genre: recommendations_sql.NEW_MOVIES_BY_GENRE,
     recommendations.rating_bias_baseline: recommendations_sql.ADJUSTED_MEANS,
     messages.stream_parse_ratings: messages_sql.SENT_RATINGS,
     messages.stream_parse_movies: messages_sql.SENT_MOVIES,
@@ -81,17 +85,20 @@ STATEMENTS = {
     consumers.consume_topics_per_batch: consumers_sql.PER_BATCH_MAX_MIN_RATINGS,
     consumers.consume_topics_cumulative: consumers_sql.CUMULATIVE_REPORT_KEYS,
     consumers.files_to_result_tables: consumers_sql.PUBLISHED_MAX_MIN_RATINGS,
+    strict.consume_topics_strict: strict_sql.STOPS_AND_STORED_ROWS,
 }
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-@each_job
+@pytest.mark.parametrize(
+    "job", [job for job in STATEMENTS if job not in EXPECTED], ids=lambda job: job.__name__
+)
 def test_on_the_sample_tables(spark, sample_dir, job):
+    """The other jobs have this run, with the default settings, on tables worked out by hand."""
     result = job(spark, sample_dir)
     assert_matches_sql(result, STATEMENTS[job], sample_dir)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in physical_plan(result)
+    assert_no_slow_steps(result)
 
 
 @each_job

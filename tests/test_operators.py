@@ -9,15 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators.components import component_labels, rating_components
+from matinee.operators.insights import top_movies_per_user
 from matinee.operators.joins import SALT, HotKeys, lookup
 from matinee.operators.ranking import number_in_order, top_per_group
 from matinee.operators.sieve import KeySieve
 from matinee.operators.sketches import frequent_values
 from matinee.operators.split import split_ratings
 from matinee.plans import profiling, reports
-from matinee.plans.recommendations_sql import CO_LIKED_MOVIES, POPULAR_UNSEEN_MOVIES
+from matinee.plans.recommendations_sql import (
+    CO_LIKED_MOVIES,
+    NEW_MOVIES_BY_GENRE,
+    POPULAR_UNSEEN_MOVIES,
+)
 from matinee.recommender.co_likes import co_liked
+from matinee.recommender.cold_start import new_movies_by_genre
 from matinee.recommender.popularity import popular_unseen
+from matinee.runtime import materialize
 from matinee.schemas import RATING
 from matinee.sinks.audiences import AudienceSketches
 from matinee.sources.tables import read_movies, read_ratings, read_table
@@ -72,6 +79,29 @@ def test_a_small_dimension_is_joined_without_a_shuffle(spark, sample_dir):
     assert "rated_at" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_small_batch_does_not_shuffle_a_large_dimension(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "5000")
+    names = materialize(spark.range(20_000).selectExpr("id AS key", "hex(id) AS name"), "names")
+    batch = spark.range(-2, 8).selectExpr("nullif(id, 3) AS key")
+    joined = lookup(batch, names, "key", how)
+    above_the_scan = physical_plan(joined).split("FileScan")[0].rpartition("Exchange")[2]
+    assert "BroadcastHashJoin" in above_the_scan and "LeftSemi" in above_the_scan
+    assert rows(joined) == rows(batch.join(names, "key", how))
+
+
+def test_hot_keys_are_sought_once_and_in_the_base_table(spark, odd_dir, no_broadcast, monkeypatch):
+    searched, ratings = [], read_ratings(spark, odd_dir)
+
+    def find_none(table, key):
+        searched.append(table)
+        return HotKeys(key, {}, 8)
+
+    monkeypatch.setattr(HotKeys, "find", find_none)
+    top_movies_per_user(read_movies(spark, odd_dir), ratings)
+    assert searched == [ratings]
+
+
 def test_a_top_list_is_cut_before_the_shuffle(skewed):
     plan = physical_plan(top_per_group(skewed, "key", ["value"], 3))
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]
@@ -159,6 +189,30 @@ def test_a_user_who_likes_everything_is_not_multiplied_out(spark):
     assert rows(found) == [(0, 1, 1, 2, 2 / 600_004), (1, 1, 0, 2, 2 / 600_004)]
 
 
+def test_three_users_who_like_everything_are_not_multiplied_out_either(spark):
+    """Their 100,000 movies make five billion pairs with three common fans each."""
+    everything = spark.range(300_000).selectExpr("-1 - id % 3 userid", "id div 3 movieid")
+    others = spark.range(2).selectExpr("7L userid", "id movieid")
+    found = co_liked(everything.union(others).withColumn("rating", F.lit(5.0)), n=2).cache()
+    assert found.count() == 200_000
+    assert rows(found.where("movieid IN (0, 2, 99999)")) == [
+        *[(0, 1, 1, 4, 1.0), (0, 2, 2, 3, 0.75)],
+        *[(2, 1, 3, 3, 1.0), (2, 2, 4, 3, 1.0)],
+        *[(99999, 1, 2, 3, 1.0), (99999, 2, 3, 3, 1.0)],
+    ]
+
+
+@pytest.mark.parametrize("kinds_per_block", [20, 1000])
+def test_new_movies_tie_exactly_in_blocks_of_any_size(spark, tmp_path, kinds_per_block):
+    draw = random.Random(8)
+    movies = [(n, None, "|".join(draw.sample("abcdefghi", draw.randrange(10)))) for n in range(99)]
+    likes = [(draw.randrange(60), draw.randrange(0, 99, 3), 4.5, None) for _ in range(150)]
+    data_dir = write_tables(tmp_path, movies=movies, ratings_history=likes * 2)
+    inputs = read_movies(spark, data_dir), read_ratings(spark, data_dir)
+    found = new_movies_by_genre(*inputs, kinds_per_block=kinds_per_block)
+    assert_matches_sql(found, NEW_MOVIES_BY_GENRE, data_dir)
+
+
 def test_popular_movies_are_found_however_far_down_the_chart(spark, fan_dir):
     users = read_table(spark, fan_dir, "score_requests")
     found = popular_unseen(read_movies(spark, fan_dir), read_ratings(spark, fan_dir), users)

@@ -3,36 +3,55 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from matinee.plans import recommendations as jobs
 from matinee.plans import user_recommender
+from matinee.plans.common_sql import WITH_RATINGS
 from matinee.plans.ingest_sql import MOVIE_TITLES
 from matinee.plans.recommendations_sql import POPULAR_UNSEEN_MOVIES
 from matinee.recommender import evaluation
+from matinee.recommender.explanations import explain
 from matinee.recommender.model import FactorModel, ModelSettings
 from matinee.recommender.training import train
+from matinee.runtime import save_new
 from matinee.sources.tables import read_history, read_live, read_ratings
 from matinee.streaming import consumers, live_model
 from tests.support import assert_best_lists, ridge, rows, run_sql, usable, vectors, write_tables
 
 
+@pytest.fixture(scope="module")
+def model_paths():
+    """Many jobs start by training on the same ratings, which only the first has to wait for."""
+    return {}
+
+
 @pytest.fixture
-def saved(spark, monkeypatch):
+def saved(spark, monkeypatch, model_paths):
     """Gives the user and movie factors of the model that a job saved last."""
-    paths, save = [], FactorModel.save
+    paths = []
 
-    def note_and_save(model, path):
-        paths.append(path)
-        return save(model, path)
+    def train_once(ratings):
+        plan = ratings.semanticHash(), *ratings.inputFiles()
+        if plan not in model_paths:
+            train(ratings)
+            model_paths[plan] = paths[-1]
+        paths.append(model_paths[plan])
+        return FactorModel.load(spark, paths[-1])
+
+    def note_and_save(side, path):
+        paths.append(path.rpartition("/")[0])
+        return save_new(side, path)
 
     def read_factors():
         model = FactorModel.load(spark, paths[-1])
         return vectors(model.users), vectors(model.movies)
 
-    monkeypatch.setattr(FactorModel, "save", note_and_save)
+    monkeypatch.setattr("matinee.recommender.model.save_new", note_and_save)
+    monkeypatch.setattr(jobs, "train", train_once)
     return read_factors
 
 
@@ -103,8 +122,59 @@ def test_unseen_lists_leave_out_rated_movies(spark, odd_dir, saved, no_broadcast
     assert_best_lists(found, *saved(), 5, banned={rating[:2] for rating in usable(odd_dir)})
 
 
-def test_approximate_lists_are_exact_for_few_users(spark, sample_dir, saved):
-    assert_best_lists(rows(jobs.approx_top_five_all_users(spark, sample_dir)), *saved(), 5)
+def test_approximate_lists_hold_nine_in_ten_of_the_best(spark, tmp_path, saved):
+    draw = np.random.default_rng(6)
+    truth = 3 + draw.normal(size=(1500, 4)) @ draw.normal(size=(4, 900)) / 2
+    pairs = draw.integers((1500, 900), size=(40_000, 2)).tolist()
+    data_dir = write_tables(tmp_path, ratings_history=[(u, m, truth[u, m], None) for u, m in pairs])
+    found = rows(jobs.approx_top_five_all_users(spark, data_dir))
+    users, movies = saved()
+    traits = np.array(list(movies.values()))
+    fifth_best = {user: np.sort(traits @ taste)[-5] for user, taste in users.items()}
+    assert len({(user, movie) for user, _, movie, _ in found}) == len(found) == 5 * 1500
+    assert np.allclose([row[3] for row in found], [users[row[0]] @ movies[row[2]] for row in found])
+    assert np.mean([score >= fifth_best[user] - 1e-5 for user, _, _, score in found]) >= 0.9
+
+
+def test_the_model_knows_good_movies_and_related_ones(spark, larger_dir):
+    model = train(read_ratings(spark, larger_dir))
+    by_movie = f"{WITH_RATINGS} SELECT movieid, {{}} GROUP BY ALL".format
+    means = dict(run_sql(by_movie("avg(rating) FROM ratings"), larger_dir))
+    genres = dict(run_sql(by_movie("list(genre) FROM movie_genres"), larger_dir))
+
+    def related_share(pairs):
+        return np.mean([not {*genres.get(a, [])}.isdisjoint(genres.get(b, [])) for a, b in pairs])
+
+    listed = [means[row.movieid] for row in model.recommend().collect()]
+    assert np.mean(listed) >= np.mean(list(means.values())) + 0.2
+    scores = [(score, means[movie]) for _, movie, score in rows(model.predict_for_user(4169))]
+    assert np.corrcoef(np.transpose(scores))[0, 1] > 0
+    neighbours = rows(model.similar_movies().select("movieid", "similar_movieid"))
+    assert related_share(neighbours) > related_share(combinations(means, 2))
+
+
+def test_a_contribution_is_what_the_score_would_lose(spark, odd_dir, saved, no_broadcast):
+    found = rows(jobs.als_explain_recommendations(spark, odd_dir))
+    (users, movies), ratings = saved(), usable(odd_dir)
+    best = [(user, 1, movie, score) for user, place, movie, score, *_ in found if place == 1]
+    assert_best_lists(best, users, movies, 1, banned={rating[:2] for rating in ratings})
+    for user, _, target, _ in best:
+        own, losses = [rating[1:] for rating in ratings if rating[0] == user], {}
+        for zeroed in {movie for movie, _ in own}:
+            refitted = ridge([(movies[m], rating * (m != zeroed)) for m, rating in own], 0.01)
+            losses[zeroed] = (users[user] - refitted) @ movies[target]
+        reasons = dict(row[4:] for row in found if row[0] == user)
+        assert reasons == pytest.approx({movie: losses[movie] for movie in reasons}, abs=1e-3)
+        highest = sorted(losses.values(), reverse=True)[:3]
+        assert list(reasons.values()) == pytest.approx(highest, abs=1e-3)
+
+
+def test_all_contributions_add_up_even_from_many_parts(spark, odd_dir):
+    ratings = read_ratings(spark, odd_dir)
+    model = train(ratings, settings=ModelSettings(rank=3, iterations=1))
+    explained = explain(model, ratings, reasons=100, ratings_per_part=5)
+    _, scores, sums = zip(*rows(explained.groupBy("userid", "score").sum("contribution")))
+    assert sums == pytest.approx(scores, abs=1e-4)
 
 
 def test_similar_movies_are_the_nearest_by_cosine(spark, odd_dir, saved):
@@ -329,17 +399,19 @@ def test_the_file_recommender_scores_top_predicted_and_test_rows(spark, larger_d
         jobs.als_holdout_predictions,
         jobs.als_ranking_quality,
         jobs.als_similar_movies,
+        jobs.als_explain_recommendations,
         jobs.als_fold_in_new_users,
         jobs.als_warm_start_factors,
         jobs.als_error_by_support,
         jobs.recommend_with_fallback,
         user_recommender.recommend_from_files,
         consumers.accumulate_model_tables_per_batch,
+        consumers.consume_topics_score_holdout,
         live_model.stream_score_live_ratings,
         live_model.stream_retrain_recommender,
     ],
 )
-def test_no_ratings_give_no_rows(spark, empty_dir, job):
+def test_no_ratings_give_no_rows(spark, empty_dir, saved, job):
     assert rows(job(spark, empty_dir)) == []
 
 
