@@ -4,19 +4,22 @@ Both directions advance together, along the axis ``direction``. The activation i
 ``x / (1 + |x|)``, which costs a quarter of ``tanh``; a gate is that, scaled to between 0 and 1.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from matinee.llm.kernels.learning import minimise
-from matinee.llm.kernels.texts import unroll, utf8
+from matinee.llm.kernels.texts import struct_lists, unroll, utf8
 
 # The 256 byte values, and one symbol for what lies outside a text.
 OUTSIDE = 256
 SYMBOLS = 257
 # Each byte's symbol: A-Z are read as a-z.
 _SYMBOL_OF_BYTE = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.int16)
+# The top two bits of a UTF-8 byte that does not begin a character.
+_CONTINUATION = 0b10
 # A text is labelled in windows, side by side. Each also reads a margin of its two neighbours.
 WINDOW = 192
 MARGIN = 8
@@ -117,22 +120,41 @@ class Network:
         by_outputs = errors.mT @ states.reshape(2, -1, units)
         return [np.reshape(by_inputs, self.inputs.shape), by_recurrent, by_outputs]
 
-    def pooled(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the mean over all its bytes of the class probabilities; 0 if empty."""
-        data, bounds = utf8(texts)
-        lengths = np.diff(bounds)
-        owners, numbers = unroll(-(-lengths // WINDOW))
-        sums = np.zeros((len(texts), self.outputs.shape[1]))
+    def _labelled(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """All windows in order: their texts, and (class, step, window) probabilities, 0 outside."""
+        owners, numbers = unroll(-(-np.diff(bounds) // WINDOW))
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             chosen = slice(first, first + _WINDOWS_AT_ONCE)
             starts = numbers[chosen] * WINDOW - MARGIN
             symbols = _windows(data, bounds, owners[chosen], starts, WINDOW + 2 * MARGIN)
-            labelled = self.probabilities(symbols) * (symbols != OUTSIDE)
-            np.add.at(sums, owners[chosen], labelled[:, MARGIN:-MARGIN].sum(axis=1).T)
+            probabilities = self.probabilities(symbols) * (symbols != OUTSIDE)
+            yield owners[chosen], probabilities[:, MARGIN:-MARGIN]
+
+    def pooled(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the mean over all its bytes of the class probabilities; 0 if empty."""
+        sums = np.zeros((len(texts), self.outputs.shape[1]))
+        for owners, probabilities in self._labelled(*utf8(texts)):
+            np.add.at(sums, owners, probabilities.sum(axis=1).T)
         means = sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
         offsets = np.arange(0, means.size + 1, means.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, means.ravel())
 
+    def runs(self, texts: pa.Array, names: pa.Array, reach: int) -> pa.ListArray:
+        """Each text as runs of characters of one class: the likeliest within ``reach`` bytes."""
+        data, bounds = utf8(texts)
+        by_byte = [np.zeros((1, len(names)))]
+        by_byte += [part.T[part.any(axis=0).T] for _, part in self._labelled(data, bounds)]
+        sums = np.cumsum(np.concatenate(by_byte), axis=0)
+        places = np.flatnonzero(data >> 6 != _CONTINUATION)
+        owners, offsets = unroll(np.diff(np.searchsorted(places, bounds)))
+        first = np.maximum(places - reach, bounds[owners])
+        after = np.minimum(places + reach + 1, bounds[owners + 1])
+        labels = (sums[after] - sums[first]).argmax(axis=1)
+        heads = np.flatnonzero((offsets == 0) | (labels != np.roll(labels, 1)))
+        starts, lengths = offsets[heads], np.diff(heads, append=len(places))
+        spans = {"start": starts.astype(np.int32), "end": (starts + lengths).astype(np.int32)}
+        return struct_lists(owners[heads], len(texts), lang=names.take(labels[heads]), **spans)
+
 
 def _gate_slope(gate: np.ndarray) -> np.ndarray:
     return 2 * np.minimum(gate, 1 - gate) ** 2

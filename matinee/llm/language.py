@@ -1,6 +1,7 @@
 """Language identification with a recurrent network that reads every byte of every text."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,18 @@ class LanguageIdentifier:
         pooled = per_text(text, lambda: network.pooled, "array<double>", _PORTION_BYTES)
         return F.when(has_letter(text), bind(pooled, likeliest)).otherwise(unknown)
 
+    def spans(self, text: Column, reach: int = 32) -> Column:
+        """A mixed text cut into runs with ``lang``, ``start`` and ``end``, which cover all of it.
+
+        A character's language is the likeliest over the bytes within ``reach`` of it. A null or
+        empty text has no runs, and neither has any text if no language is known.
+        """
+        network, names = self.network, pa.array(self.languages)
+        layout = "array<struct<lang: string, start: int, end: int>>"
+        if network is None:
+            return F.array().cast(layout)
+        return per_text(text, lambda: partial(network.runs, names=names, reach=reach), layout)
+
     def accepts(self, text: Column, min_score: float = 0.5) -> Column:
         """Whether a text is mostly in one known language; if none is known, if it has a letter."""
         if self.network is None:

@@ -69,6 +69,15 @@ def test_every_byte_of_a_long_text_counts(spark, identifier):
     assert prediction == ("fi", pytest.approx(share, abs=0.03))
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(spark, identifier):
+    head, tail = prose(300, 70, "fi"), prose(301, 90, "en")
+    docs = documents(spark, [None, f"{head} {tail}", "", head])
+    found = rows(docs.select("doc_id", F.inline(identifier.spans(F.col("text")))))
+    cut = pytest.approx(len(head), abs=8)
+    end = len(head) + 1 + len(tail)
+    assert found == [(1, "en", cut, end), (1, "fi", 0, found[0][2]), (3, "fi", 0, len(head))]
+
+
 def test_odd_texts_are_undetermined_and_a_language_of_copies_is_learned(spark, identifier):
     assert identifier.languages == ("en", "fi", "ru")
     found = _predict(spark, identifier, [None, "", " 12 ?! 😀", prose(7, 9, "ru"), "THING WHED"])
