@@ -5,6 +5,8 @@ folder. All but the last return the columns they were given, whatever other colu
 No documents give no rows. The operators in ``matinee.llm`` state the remaining odd cases.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from matinee.llm.language import LanguageIdentifier
 from matinee.llm.near_duplicates import drop_near_duplicates
 from matinee.llm.queries import packing_layout
 from matinee.llm.rows import read_corpus_table
-from matinee.runtime import materialize
+from matinee.runtime import materialize, scratch_space
+from matinee.session import session_builder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed layout")
+    args = parser.parse_args()
+    spark = session_builder().getOrCreate()
+    with scratch_space(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
