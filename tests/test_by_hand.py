@@ -121,6 +121,11 @@ EXPECTED = {
         (2, "Mist", None, "unchanged"),
         (3, "Kite", None, "inserted"),
     ],
+    upserts.merge_latest_ratings: [
+        *[(7, 1, 4.0, PAST, "history"), (7, 2, 0.0, PAST, "history"), (7, 3, 4.5, SLOT_1, "live")],
+        *[(8, 2, 1.0, NOON_8, "live"), (9, 99, 5.0, PAST, "history")],
+        (4169, 1, 5.0, PAST, "history"),
+    ],
     recommendations.recommend_new_movies_by_genre: [(4169, 1, 4, NEW, math.sqrt(0.5))],
     live_reports.stream_approx_genre_audience: [(DAY_1, "Comedy", 1, 1), (DAY_8, "Drama", 1, 1)],
     messages.stream_message_counts: [
