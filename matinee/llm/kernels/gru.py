@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from matinee.llm.kernels.learning import minimise
-from matinee.llm.kernels.texts import struct_lists, unroll, utf8
+from matinee.llm.kernels.texts import struct_lists, structs, unroll, utf8
 
 # The 256 byte values, and one symbol for what lies outside a text.
 OUTSIDE = 256
@@ -25,7 +25,9 @@ WINDOW = 192
 MARGIN = 8
 _WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOW = 48
-_TRAINING_BATCH = 96
+_TRAINING_BATCH = 112
+_SCRAMBLED_PER_BATCH = 16
+_SPLICED_SHARE = 0.25
 
 
 def _softsign(values: np.ndarray) -> np.ndarray:
@@ -91,13 +93,13 @@ class Network:
         odds /= odds.sum(axis=0)
         return odds
 
-    def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy of all bytes, by backpropagation through time."""
+    def gradients(self, symbols: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+        """Of all bytes' mean cross-entropy to (step, window, class) ``targets``, through time."""
         rows, trace = _both_ways(symbols, symbols + SYMBOLS), []
         states = self._states(rows, trace)
         units = states.shape[-1]
         errors = self._classify(states).transpose(1, 2, 0)
-        errors[:, np.arange(len(labels)), labels] -= 1
+        errors -= targets
         inside = symbols != OUTSIDE
         errors *= (inside / inside.sum())[..., None]
         errors = _both_ways(errors, errors).reshape(2, symbols.size, -1)
@@ -130,14 +132,21 @@ class Network:
             probabilities = self.probabilities(symbols) * (symbols != OUTSIDE)
             yield owners[chosen], probabilities[:, MARGIN:-MARGIN]
 
-    def pooled(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the mean over all its bytes of the class probabilities; 0 if empty."""
-        sums = np.zeros((len(texts), self.outputs.shape[1]))
+    def pooled(self, texts: pa.Array, names: pa.Array) -> pa.StructArray:
+        """Each text's likeliest class, by the mean of the probabilities over all its bytes.
+
+        ``score`` is that mean, and ``certainty`` the mean of each byte's own highest probability.
+        """
+        sums, peaks = np.zeros((len(texts), len(names))), np.zeros(len(texts))
         for owners, probabilities in self._labelled(*utf8(texts)):
             np.add.at(sums, owners, probabilities.sum(axis=1).T)
-        means = sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
-        offsets = np.arange(0, means.size + 1, means.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, means.ravel())
+            np.add.at(peaks, owners, probabilities.max(axis=0).sum(axis=0))
+        sizes = np.maximum(sums.sum(axis=1), 0.5)
+        return structs(
+            lang_pred=names.take(sums.argmax(axis=1)),
+            score=sums.max(axis=1) / sizes,
+            certainty=np.minimum(peaks / sizes, 1),
+        )
 
     def runs(self, texts: pa.Array, names: pa.Array, reach: int) -> pa.ListArray:
         """Each text as runs of characters of one class: the likeliest within ``reach`` bytes."""
@@ -183,7 +192,26 @@ def fit(texts: pa.Array, labels: np.ndarray, units: int, steps: int, seed: int)
         last_starts = np.maximum(lengths[owners] - _TRAINING_WINDOW + MARGIN, 0)
         starts = rng.integers(-MARGIN, last_starts, endpoint=True)
         symbols = _windows(data, bounds, owners, starts, _TRAINING_WINDOW)
-        return network.gradients(symbols, labels[owners])
+        targets = np.tile(np.eye(len(frequencies))[labels[owners]], (_TRAINING_WINDOW, 1, 1))
+        _vary(symbols, targets, rng)
+        return network.gradients(symbols, targets)
 
     minimise(network.weights, gradients, steps, rate=0.04)
     return network
+
+
+def _vary(symbols: np.ndarray, targets: np.ndarray, rng: np.random.Generator) -> None:
+    """Change some windows, in place, into what documents with a single label do not show.
+
+    Scrambled words belong to no class, or the network would be as sure of a script it has never
+    seen as of one it knows. Windows that end as another one does teach it where a class changes.
+    """
+    scrambled = symbols[:, :_SCRAMBLED_PER_BATCH]
+    in_word = (scrambled > ord(" ")) & (scrambled != OUTSIDE)
+    scrambled[in_word] = _SYMBOL_OF_BYTE[rng.integers(ord("0"), 256, in_word.sum())]
+    targets[:, :_SCRAMBLED_PER_BATCH] = 1 / targets.shape[-1]
+
+    steps, windows = symbols.shape
+    is_tail = np.arange(steps)[:, None] > rng.random(windows) * steps / _SPLICED_SHARE
+    for array in (symbols, targets):
+        array[is_tail] = np.roll(array, 1, axis=1)[is_tail]

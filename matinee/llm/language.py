@@ -67,25 +67,22 @@ class LanguageIdentifier:
         return cls(tuple(map(str, languages)), network)
 
     def predict(self, text: Column) -> Column:
-        """A struct of the likeliest language, ``lang_pred``, and its ``score`` from 0 to 1.
+        """A struct of the likeliest language, ``lang_pred``, its ``score``, and a ``certainty``.
 
         The score is that language's probability, averaged over all bytes, so for a mixed text it
-        is about the language's share. A tie goes to the first language. A null text, one without
-        letters, and any text if no language is known, get ``und`` and 0.
+        is about the language's share. The certainty averages each byte's highest probability, and
+        stays near 1 for a mix of known languages, but falls towards chance for an unknown script.
+        A tie goes to the first language. A null text, one without letters, and any text if no
+        language is known, get ``und`` and 0.
         """
-
-        def verdict(language: Column, score: Column) -> Column:
-            return F.struct(language.alias("lang_pred"), score.alias("score"))
-
-        def likeliest(shares: Column) -> Column:
-            place = F.array_position(shares, F.array_max(shares)).cast("int")
-            return verdict(F.element_at(F.lit(list(self.languages)), place), F.array_max(shares))
-
-        network, unknown = self.network, verdict(F.lit(UNDETERMINED), F.lit(0.0))
-        if network is None:
+        nothing = {"lang_pred": UNDETERMINED, "score": 0.0, "certainty": 0.0}
+        unknown = F.struct(*(F.lit(value).alias(name) for name, value in nothing.items()))
+        if self.network is None:
             return unknown
-        pooled = per_text(text, lambda: network.pooled, "array<double>", _PORTION_BYTES)
-        return F.when(has_letter(text), bind(pooled, likeliest)).otherwise(unknown)
+        kernel = partial(self.network.pooled, names=pa.array(self.languages))
+        layout = "struct<lang_pred: string, score: double, certainty: double>"
+        pooled = per_text(text, lambda: kernel, layout, _PORTION_BYTES)
+        return F.when(has_letter(text), pooled).otherwise(unknown)
 
     def spans(self, text: Column, reach: int = 32) -> Column:
         """A mixed text cut into runs with ``lang``, ``start`` and ``end``, which cover all of it.
@@ -93,17 +90,20 @@ class LanguageIdentifier:
         A character's language is the likeliest over the bytes within ``reach`` of it. A null or
         empty text has no runs, and neither has any text if no language is known.
         """
-        network, names = self.network, pa.array(self.languages)
         layout = "array<struct<lang: string, start: int, end: int>>"
-        if network is None:
+        if self.network is None:
             return F.array().cast(layout)
-        return per_text(text, lambda: partial(network.runs, names=names, reach=reach), layout)
+        kernel = partial(self.network.runs, names=pa.array(self.languages), reach=reach)
+        return per_text(text, lambda: kernel, layout)
+
+    def accepts(self, text: Column, min_certainty: float = 0.5) -> Column:
+        """Whether a text reads as known languages, one or several.
 
-    def accepts(self, text: Column, min_score: float = 0.5) -> Column:
-        """Whether a text is mostly in one known language; if none is known, if it has a letter."""
+        If no language is known, every text with a letter passes.
+        """
         if self.network is None:
             return has_letter(text)
-        return has_letter(text) & (self.predict(text)["score"] >= min_score)
+        return has_letter(text) & (self.predict(text)["certainty"] >= min_certainty)
 
 
 def _sample(labelled: DataFrame, settings: TrainingSettings) -> list[Row]:

@@ -1,6 +1,8 @@
 """The network's gradients against finite differences, and its accuracy on held-out texts."""
 
 import zlib
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from matinee.llm.language import LanguageIdentifier, TrainingSettings
 from tests.llm.corpus import documents, prose, stored, with_clashing_columns
 from tests.support import rows
 
-QUICK = TrainingSettings(max_examples=90, steps=80)
+SMALL = TrainingSettings(max_examples=90)
 
 
 @pytest.fixture(scope="module")
@@ -26,12 +28,12 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def identifier(labelled):
-    return LanguageIdentifier.train(labelled, QUICK)
+    return LanguageIdentifier.train(labelled, SMALL)
 
 
 def _predict(spark, identifier, texts):
     predicted = documents(spark, texts).select("doc_id", identifier.predict(F.col("text")))
-    return [tuple(prediction) for _, prediction in rows(predicted)]
+    return [prediction[:2] for _, prediction in rows(predicted)]
 
 
 def test_backpropagation_equals_finite_differences():
@@ -43,7 +45,7 @@ def test_backpropagation_equals_finite_differences():
         of_label = network.probabilities(symbols)[labels, :, np.arange(5)].T
         return -np.log(of_label)[symbols != gru.OUTSIDE].mean()
 
-    for weights, gradient in zip(network.weights, network.gradients(symbols, labels)):
+    for weights, gradient in zip(network.weights, network.gradients(symbols, np.eye(4)[labels])):
         for _ in range(5):
             nudge, before = 1e-7 * draw.normal(size=weights.shape), loss()
             weights += nudge
@@ -88,29 +90,36 @@ def test_odd_texts_are_undetermined_and_a_language_of_copies_is_learned(spark, i
 
 def test_a_prediction_depends_on_its_own_text_alone(identifier):
     texts = [prose(n, 1 + 37 * n, "fi") for n in range(6)]
-    together = identifier.network.pooled(pa.array(texts)).to_pylist()
-    alone = [identifier.network.pooled(pa.array([text]))[0].as_py() for text in texts]
-    assert np.allclose(together, alone, atol=1e-6)
+    pooled = partial(identifier.network.pooled, names=pa.array(identifier.languages))
+    alone = [pytest.approx(pooled(pa.array([text]))[0].as_py()) for text in texts]
+    assert pooled(pa.array(texts)).to_pylist() == alone
 
 
 def test_the_model_does_not_depend_on_the_partitioning(labelled, identifier):
-    again = LanguageIdentifier.train(labelled.repartition(3), QUICK)
+    again = LanguageIdentifier.train(labelled.repartition(3), SMALL)
     assert all(map(np.array_equal, again.network.weights, identifier.network.weights))
 
 
-def test_a_text_without_a_main_language_is_not_accepted(spark, labelled, identifier):
-    parts = [prose(9, 300, lang).encode()[:900] for lang in identifier.languages]
-    thirds = b" ".join(parts).decode(errors="ignore")
-    docs = documents(spark, [prose(9, 30), thirds, None, "42"])
-    assert rows(docs.where(identifier.accepts(F.col("text"))).select("doc_id")) == [(0,)]
+def test_a_mix_of_known_languages_is_accepted_and_an_unsure_reading_is_not(spark, identifier):
+    mixed = " ".join(prose(9, 100, lang) for lang in identifier.languages)
+    docs = documents(spark, [prose(9, 30), mixed, None, "42", "这是一段模型不认识的文本"])
+    assert rows(docs.where(identifier.accepts(F.col("text"))).select("doc_id")) == [(0,), (1,)]
+    undecided = replace(identifier.network, outputs=0 * identifier.network.outputs)
+    unsure = replace(identifier, network=undecided)
+    assert _predict(spark, unsure, ["tie"]) == [("en", pytest.approx(1 / 3))]
+    assert docs.where(unsure.accepts(F.col("text"))).isEmpty()
+
+
+def test_without_labels_nothing_is_known_and_only_letterless_texts_fail(spark, labelled):
     untrained = LanguageIdentifier.train(labelled.limit(0))
+    docs = documents(spark, ["a", None, "4"])
     assert _predict(spark, untrained, ["word"]) == [("und", 0.0)]
-    assert rows(docs.where(untrained.accepts(F.col("text"))).select("doc_id")) == [(0,), (1,)]
+    assert rows(docs.where(untrained.accepts(F.col("text"))).select("doc_id")) == [(0,)]
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, larger_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored(larger_dir, "documents")}
-    found = rows(queries.identify_languages(spark, larger_dir))
+    found = rows(queries.identify_languages(spark, larger_dir).drop("certainty"))
     folds = [(n, zlib.crc32(str(n).encode()) % 5 == 0) for n in sorted(truth)]
     assert [row[:2] for row in found] == folds
     assert np.mean([language == truth[n] for n, held_out, language, _ in found if held_out]) > 0.98
