@@ -21,9 +21,10 @@ from matinee.session import session_builder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop what is mostly in none of them.
+    """Learn the languages from the labelled documents, and drop what reads as none of them.
 
-    Null and empty texts, and those without a letter, go. A missing label is no reason to.
+    Null and empty texts, and those without a letter, go. A missing label is no reason to, and
+    neither is a mix of languages.
     """
     return docs.where(LanguageIdentifier.train(docs).accepts(F.col("text")))
 
