@@ -62,7 +62,8 @@ class RatingBlocks:
         return last.withColumnRenamed("id", keys[turns % 2])
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self._count, "block").groupBy("block")
+        # The planner distrusts a lone partition, and would shuffle it a second time.
+        return rows.repartitionById(max(self._count, 2), "block").groupBy("block")
 
     def _block_of(self, key: str) -> str:
         """Users' blocks are numbered first, then movies'."""

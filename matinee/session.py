@@ -8,7 +8,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression takes several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Every training leaves a checkpoint, which would otherwise stay for good.
+    # Over TCP, every short Python task waits 40 ms for an acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Iterative jobs leave checkpoints, which would otherwise stay for good.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -5,11 +5,10 @@ from matinee.plans.common_sql import WITH_TEXT
 STOPS_AND_STORED_ROWS = f"""{WITH_TEXT},
 judged AS (
     SELECT time_bucket(INTERVAL 10 SECOND, arrived_at) AS slot_start, message_id,
-           message_id IN (SELECT message_id FROM sent_movies) AS is_movie,
-           message_id IN (SELECT message_id FROM sent_ratings) AS is_rating,
-           value IS NULL OR right(value, 2) IN (',m', ',r') AND NOT (is_movie OR is_rating)
-               AS is_bad
-    FROM topic_messages),
+           m.movieid IS NOT NULL AS is_movie, r.movieid IS NOT NULL AS is_rating,
+           (value IS NULL OR value[-2:] IN (',m', ',r')) AND NOT (is_movie OR is_rating) AS is_bad
+    FROM topic_messages
+    LEFT JOIN sent_movies m USING (message_id) LEFT JOIN sent_ratings r USING (message_id)),
 slots AS (
     SELECT slot_start, count(*) AS messages, count(*) FILTER (is_bad) AS bad_messages,
            min(message_id) FILTER (is_bad) AS first_bad_id,

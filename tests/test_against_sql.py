@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with that statement."""
 
+from functools import partial
+
 import pytest
 
 from matinee.plans import (
@@ -16,6 +18,8 @@ from matinee.plans import (
     upserts,
     upserts_sql,
 )
+from matinee.plans.user_recommender import UserRecommender
+from matinee.recommender.model import ModelSettings
 from matinee.streaming import (
     consumers,
     consumers_sql,
@@ -88,6 +92,14 @@ STATEMENTS = {
     strict.consume_topics_strict: strict_sql.STOPS_AND_STORED_ROWS,
 }
 
+
+@pytest.fixture(autouse=True)
+def short_training(monkeypatch):
+    """The consumers train in every batch, but their models have no part in the rows compared."""
+    quick = partial(UserRecommender, settings=ModelSettings(rank=2, iterations=1))
+    monkeypatch.setattr(consumers, "UserRecommender", quick)
+
+
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
