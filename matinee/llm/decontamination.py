@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import per_text, share
+from matinee.llm.deletion import MarkedCorpus
 from matinee.llm.kernels.windows import BenchmarkIndex, MatchSettings
-from matinee.llm.rows import join_keys, row_key
 from matinee.runtime import materialize
 
 # The most benchmark text in one block, beside its longest item. Its index is six times as large.
@@ -36,8 +36,8 @@ def benchmark_matches(
     these words. Null and empty texts match nothing, on either side. Repeated documents each get
     their rows, and repeated items count once. Ids may be null. An empty table gives an empty one.
     """
-    found = _matches(docs, benchmark, settings, block_bytes, id_col, text_col)
-    return found.select(F.col("key.id").alias("doc_id"), "item_id", "start", "end", "similarity")
+    texts = docs.select(id_col, text_col).toDF("doc_id", "text")
+    return _matches(texts, benchmark, settings, block_bytes)
 
 
 def drop_contaminated(
@@ -49,29 +49,26 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows of ``docs`` that have no :func:`benchmark_matches`, unchanged."""
-    found = _matches(docs, benchmark, settings, block_bytes, id_col, text_col)
-    return join_keys(docs, found, "left_anti", id_col, text_col)
+    corpus = MarkedCorpus(docs, id_col, text_col)
+    texts = corpus.docs.select(corpus.mark, text_col).toDF("mark", "text")
+    return corpus.docs.where(~corpus.is_among(_matches(texts, benchmark, settings, block_bytes)))
 
 
 def _matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    settings: MatchSettings,
-    block_bytes: int,
-    id_col: str,
-    text_col: str,
+    texts: DataFrame, benchmark: DataFrame, settings: MatchSettings, block_bytes: int
 ) -> DataFrame:
+    """The matches of each ``text``, after the first column of its row."""
     items = materialize(benchmark.select("item_id", "text").distinct(), "benchmark")
     id_type = items.schema["item_id"].dataType.simpleString()
     layout = f"array<struct<item_id: {id_type}, start: int, end: int, similarity: double>>"
-    key, blocks = row_key(F.col(id_col), F.col(text_col)), _block_count(items, block_bytes)
+    blocks = _block_count(items, block_bytes)
 
     def search(number: int) -> DataFrame:
         block = items.where(_block_of(blocks) == number).toArrow()
         index = BenchmarkIndex(*(column.combine_chunks() for column in block.columns), settings)
-        shared = share(docs.sparkSession, index)
-        found = per_text(F.col(text_col), lambda: shared.value.matches, layout)
-        stored = materialize(docs.select(key.alias("key"), F.inline(found)), "matches")
+        shared = share(texts.sparkSession, index)
+        found = per_text(F.col("text"), lambda: shared.value.matches, layout)
+        stored = materialize(texts.select(texts.columns[0], F.inline(found)), "matches")
         shared.destroy()
         return stored
 

@@ -16,7 +16,8 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+
+from matinee.llm.kernels.storage import locate
 
 INDEX_SUFFIX = ".index.jsonl"
 PAGE_URN = "urn:page:"
@@ -33,17 +34,10 @@ class DamagedArchive(Exception):
     """The stream is not a sequence of whole WARC records."""
 
 
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    """Addresses are written as Spark takes them, without percent escapes."""
-    if address.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", address)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
-
-
 @contextmanager
 def _new_file(address: str) -> Iterator[pa.NativeFile]:
     """A file that only gets its name when it is whole, so a task may fail or run twice."""
-    system, path = _locate(address)
+    system, path = locate(address)
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     system.create_dir(posixpath.dirname(path))
     stream = system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES)
@@ -153,7 +147,7 @@ def normalise(source: str, folder: str, level: int) -> dict:
     """
     stem = re.sub(r"(\.warc)?(\.gz)?$", "", posixpath.basename(source)).lstrip("._")
     name = f"{stem}-{hashlib.sha1(source.encode()).hexdigest()[:16]}.warc.gz"
-    system, path = _locate(source)
+    system, path = locate(source)
     records = 0
     try:
         with (
@@ -191,7 +185,7 @@ def read_members(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterat
     """The records at each ``archive``, ``offset`` and ``length``, without reading any other."""
     records, size = [], 0
     for address, entries in groupby(_rows(batches), key=lambda entry: entry["archive"]):
-        system, path = _locate(address)
+        system, path = locate(address)
         with system.open_input_file(path) as archive:
             for entry in entries:
                 records.append(_parsed(archive.read_at(entry["length"], entry["offset"])))

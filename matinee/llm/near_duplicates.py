@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import per_text
+from matinee.llm.deletion import MarkedCorpus
 from matinee.llm.kernels.simhash import fingerprints, spanning_links
-from matinee.llm.rows import join_keys, row_key
+from matinee.llm.rows import row_key
 from matinee.operators.components import component_labels
 from matinee.operators.joins import lookup
 from matinee.runtime import materialize
@@ -98,18 +99,20 @@ def _links_within_buckets(placed: DataFrame, radius: int) -> DataFrame:
     return shared.mapInArrow(lambda batches: spanning_links(batches, radius), "a long, b long")
 
 
-def _grouped(docs: DataFrame, settings: SimHashSettings, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``key`` and ``fingerprint``, with the key of its group's ``first`` row."""
-    key = row_key(F.col(id_col), F.col(text_col)).alias("key")
-    bits = fingerprint(F.col(text_col), settings.shingle_words).alias("fingerprint")
-    rows = materialize(docs.select(key, bits), "fingerprints")
+def _grouped(texts: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Rows of ``key``, ``text`` and more, with the text's ``fingerprint`` in its place.
+
+    They also get ``first``, the key of their group's first row.
+    """
+    bits = fingerprint(F.col("text"), settings.shingle_words)
+    rows = materialize(texts.withColumn("fingerprint", bits).drop("text"), "fingerprints")
     labels = component_labels(hamming_links(rows.select("fingerprint").distinct(), settings))
     members = lookup(rows, labels.toDF("fingerprint", "group"), "fingerprint", "left")
     members = materialize(members.withColumn("group", F.coalesce("group", "fingerprint")), "groups")
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"].alias("first")
     several = members.groupBy("group").agg(first, F.count("*").alias("size")).where("size > 1")
     placed = lookup(members, materialize(several.drop("size"), "firsts"), "group", "left")
-    return placed.select("key", "fingerprint", F.coalesce("first", "key").alias("first"))
+    return placed.withColumn("first", F.coalesce("first", "key"))
 
 
 def near_duplicate_groups(
@@ -124,7 +127,8 @@ def near_duplicate_groups(
     get their result. A null id never names a group, unless the group has no other. An empty table
     gives an empty one.
     """
-    return _grouped(docs, settings, id_col, text_col).selectExpr(
+    texts = docs.select(row_key(F.col(id_col), F.col(text_col)), text_col).toDF("key", "text")
+    return _grouped(texts, settings).selectExpr(
         "key.id AS doc_id", "fingerprint", "first.id AS component_id"
     )
 
@@ -136,12 +140,16 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, one with the smallest id."""
-    copies = _grouped(docs, settings, id_col, text_col).groupBy("key", "first").count()
-    surplus = copies.selectExpr("key", "key = first AS is_first", "count")
-    surplus = materialize(surplus.where("NOT is_first OR count > 1").drop("count"), "surplus")
-    kept = join_keys(docs, surplus, "left_anti", id_col, text_col)
-    repeated_firsts = surplus.where("is_first")
-    if repeated_firsts.isEmpty():
+    corpus = MarkedCorpus(docs, id_col, text_col)
+    texts = corpus.docs.select(corpus.mark, text_col).toDF("mark", "text").select("mark.*", "text")
+    verdict = ["struct(key, stretch) AS mark", "key = first AS is_first"]
+    marked = materialize(_grouped(texts, settings).selectExpr(verdict), "verdicts")
+    firsts, key = marked.where("is_first"), F.col("mark.key")
+    copies = firsts.groupBy(key.alias("repeated")).count()
+    repeated = materialize(copies.where("count > 1"), "repeated-firsts")
+    kept = corpus.docs.where(~corpus.is_among(marked.where("NOT is_first")))
+    if repeated.isEmpty():
         return kept
-    repeated = join_keys(docs, repeated_firsts, "left_semi", id_col, text_col)
-    return kept.union(repeated.dropDuplicates([id_col, text_col]))
+    is_repeated = corpus.is_among(firsts.join(repeated, key == F.col("repeated"), "left_semi"))
+    once_each = kept.where(is_repeated).dropDuplicates([id_col, text_col])
+    return kept.where(~is_repeated).union(once_each)

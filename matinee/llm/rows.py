@@ -1,4 +1,4 @@
-"""Bringing verdicts back to the documents they were made for."""
+"""The tables of a corpus, and what identifies a document in them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,3 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def row_key(doc_id: Column, text: Column) -> Column:
     """What tells documents apart even where ids repeat or are null. It is never null itself."""
     return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
-
-
-def join_keys(docs: DataFrame, keys: DataFrame, how: str, id_col: str, text_col: str) -> DataFrame:
-    """A ``left_semi`` or ``left_anti`` join of ``docs`` with a table that has their ``key``."""
-    wanted = keys.select("key")
-    return docs.join(wanted, row_key(docs[id_col], docs[text_col]) == wanted["key"], how)
