@@ -22,7 +22,8 @@ from matinee.plans import (
     user_recommender,
 )
 from matinee.plans.user_recommender import UserRecommender, read_titles
-from matinee.recommender.model import FactorModel, ModelSettings
+from matinee.recommender.model import FactorModel
+from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import train, train_further
 from matinee.runtime import cached, shared_root, working_in
 from matinee.sinks.archive import RatingArchive

@@ -9,7 +9,8 @@ from matinee.cli import commands
 from matinee.functions.lines import MOVIE_FLAG, RATING_FLAG
 from matinee.operators.reports import DEFAULTS
 from matinee.plans.user_recommender import PREDICTED_MOVIE
-from matinee.recommender.model import TOP_N, ModelSettings
+from matinee.recommender.model import TOP_N
+from matinee.recommender.settings import ModelSettings
 from matinee.runtime import scratch_space
 from matinee.session import session_builder
 from matinee.sinks.result_store import RESULT_TABLES

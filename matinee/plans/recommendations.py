@@ -13,9 +13,10 @@ from matinee.recommender.co_likes import co_liked
 from matinee.recommender.cold_start import new_movies_by_genre
 from matinee.recommender.evaluation import HoldOut
 from matinee.recommender.explanations import explain
-from matinee.recommender.model import ModelSettings, as_arrays
+from matinee.recommender.model import as_arrays
 from matinee.recommender.popularity import popular_unseen
 from matinee.recommender.serving import lists_with_fallback
+from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import train, train_further
 from matinee.runtime import materialize, new_folder
 from matinee.sinks.tables import KeyedTable

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from matinee.operators import parsing
 from matinee.operators.reports import DEFAULTS, with_titles
 from matinee.recommender.evaluation import HoldOut
-from matinee.recommender.model import TOP_N, FactorModel, ModelSettings
+from matinee.recommender.model import TOP_N, FactorModel
+from matinee.recommender.settings import ModelSettings
 from matinee.runtime import materialize, new_folder, run_together
 from matinee.schemas import RATING_COLUMNS
 from matinee.sinks.result_store import ResultStore

@@ -10,11 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from matinee.kernels.fitting import FITTED, MESSAGE, Ridge, announce, conclude, relay
+from matinee.kernels.fitting import FITTED, MESSAGE, announce, conclude, relay
 from matinee.kernels.layout import BLOCK, lay_out
 from matinee.operators.joins import lookup_all
 from matinee.recommender.census import Census
-from matinee.runtime import materialize, task_count
+from matinee.recommender.settings import ModelSettings
+from matinee.runtime import in_own_session, materialize, new_folder, save_new, task_count
 from matinee.schemas import PAIR
 
 # At rank 20 a task needs up to 250 bytes for each rating of its block.
@@ -22,6 +23,8 @@ RATINGS_PER_BLOCK = 2_000_000
 _FEWEST_PER_BLOCK = 50_000
 # An id is hot if it would fill more than this share of a block.
 HOT_BLOCK_SHARE = 0.1
+# The blocks fix every partitioning, so planning all turns anew after each one only costs time.
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
 
 
 class RatingBlocks:
@@ -35,19 +38,22 @@ class RatingBlocks:
         ordinary = self._links(ratings).where("NOT hot").drop("hot")
         hot = _condensed(self._links(ratings.where("hot_user OR hot_movie")).where("hot"))
         laid_out = self._grouped(ordinary).cogroup(self._grouped(hot)).applyInArrow(lay_out, BLOCK)
-        blocks = materialize(laid_out, "blocks")
+        blocks = in_own_session(laid_out, "blocks", _FIXED_PLAN)
         self._blocks = {
             "userid": self._grouped(blocks.where(f"block < {self._count}")),
             "movieid": self._grouped(blocks.where(f"block >= {self._count}")),
         }
 
-    def alternate(self, start: DataFrame, ridge: Ridge, turns: int) -> DataFrame:
+    def alternate(
+        self, start: DataFrame, settings: ModelSettings, turns: int, path: str | None = None
+    ) -> DataFrame:
         """Fit the other side to ``start``, then this one to that, and so on for ``turns`` fits.
 
         ``start`` has ``factors`` for every rated ``userid`` or for every rated ``movieid``. The
-        result has id, ``rating_count`` and ``factors`` of the side fitted last. Each turn is one
-        stage, which shuffles vectors but no ratings.
+        result has id, ``rating_count`` and ``factors`` of the side fitted last, and is saved at an
+        unused ``path``. Each turn is one stage, which shuffles vectors but no ratings.
         """
+        spark, ridge = start.sparkSession, settings.ridge
         keys = PAIR if "userid" in start.columns else PAIR[::-1]
 
         def meet(turn: int, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
@@ -59,7 +65,8 @@ class RatingBlocks:
         for turn in range(1, turns):
             sent = meet(turn, sent, lambda block, mail: relay(ridge, block, mail), MESSAGE)
         last = meet(turns, sent, lambda block, mail: conclude(ridge, block, mail), FITTED)
-        return last.withColumnRenamed("id", keys[turns % 2])
+        fitted = settings.noted_in(last.withColumnRenamed("id", keys[turns % 2]))
+        return save_new(fitted, path or new_folder(spark, "factors"), spark)
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
         # The planner distrusts a lone partition, and would shuffle it a second time.

@@ -1,42 +1,23 @@
 """A trained factor model on shared storage, and everything that can be asked of it."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot, norm
-from matinee.kernels.fitting import Ridge
 from matinee.operators.joins import lookup, lookup_all, restrict
 from matinee.recommender.blocks import RatingBlocks
 from matinee.recommender.census import Census
 from matinee.recommender.search import approximate_matches, best_matches
+from matinee.recommender.settings import ModelSettings
 from matinee.runtime import materialize, run_together, save_new
 from matinee.schemas import PAIR
 
 TOP_N = 5
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """Settings of explicit-feedback ALS. An id's penalty is multiplied by its number of ratings."""
-
-    rank: int = 20
-    iterations: int = 10
-    penalty: float = 0.01
-    seed: int = 0
-
-    @property
-    def ridge(self) -> Ridge:
-        return Ridge(self.rank, self.penalty)
-
-
-def save_side(side: DataFrame, path: str, settings: ModelSettings) -> DataFrame:
-    """Write a model's users or movies and read them back; the settings travel in the schema."""
-    return save_new(side.withMetadata("factors", asdict(settings)), path)
-
-
 @dataclass(frozen=True)
 class FactorModel:
     """``users`` and ``movies`` hold the 64-bit id, ``rating_count`` and ``factors``.
@@ -51,8 +32,8 @@ class FactorModel:
     def save(self, path: str) -> "FactorModel":
         """Write two Parquet tables to an unused ``path`` and return the model as saved."""
         writes = [
-            partial(save_side, self.users, f"{path}/users", self.settings),
-            partial(save_side, self.movies, f"{path}/movies", self.settings),
+            partial(save_new, self.settings.noted_in(self.users), f"{path}/users"),
+            partial(save_new, self.settings.noted_in(self.movies), f"{path}/movies"),
         ]
         return FactorModel(*run_together(self.users.sparkSession, writes), self.settings)
 
@@ -80,8 +61,8 @@ class FactorModel:
         """A model of the users in ``ratings`` that this one lacks, with the movies unchanged."""
         unknown = lookup(ratings, self.users.select("userid"), "userid", "left_anti")
         usable = materialize(restrict(unknown, self.movies, "movieid"), "new-users-ratings")
-        users = RatingBlocks(Census.take(usable)).alternate(self.movies, self.settings.ridge, 1)
-        return FactorModel(materialize(users, "folded-in"), self.movies, self.settings)
+        users = RatingBlocks(Census.take(usable)).alternate(self.movies, self.settings, turns=1)
+        return FactorModel(users, self.movies, self.settings)
 
     def predict(self, pairs: DataFrame, drop_untrained: bool = False) -> DataFrame:
         """``pairs`` with their score as ``prediction``; null where user or movie is untrained."""

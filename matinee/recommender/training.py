@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from matinee.recommender.blocks import RATINGS_PER_BLOCK, RatingBlocks
 from matinee.recommender.census import Census
-from matinee.recommender.model import FactorModel, ModelSettings, save_side
-from matinee.runtime import materialize, new_folder, run_together
+from matinee.recommender.model import FactorModel
+from matinee.recommender.settings import ModelSettings
+from matinee.runtime import new_folder, run_together
 
 # A lost executor sets training back by no more than this many iterations.
 _ITERATIONS_PER_SAVE = 10
@@ -41,13 +42,13 @@ class Trainer:
             users = users.join(known, "userid", "left")
             users = users.selectExpr("userid", "coalesce(earlier, factors) AS factors")
 
-        fit, remaining = partial(self._blocks.alternate, ridge=settings.ridge), settings.iterations
+        fit, remaining = partial(self._blocks.alternate, settings=settings), settings.iterations
         while remaining > _ITERATIONS_PER_SAVE:
-            users = materialize(fit(users, turns=2 * _ITERATIONS_PER_SAVE), "user-factors")
+            users = fit(users, turns=2 * _ITERATIONS_PER_SAVE)
             remaining -= _ITERATIONS_PER_SAVE
         path = path or new_folder(self._spark, "model")
-        movies = save_side(fit(users, turns=2 * remaining - 1), f"{path}/movies", settings)
-        users = save_side(fit(movies, turns=1), f"{path}/users", settings)
+        movies = fit(users, turns=2 * remaining - 1, path=f"{path}/movies")
+        users = fit(movies, turns=1, path=f"{path}/users")
         return FactorModel(users, movies, settings)
 
     def train_several(self, candidates: Sequence[ModelSettings]) -> list[FactorModel]:

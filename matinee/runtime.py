@@ -75,10 +75,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save_new(rows, new_folder(rows.sparkSession, purpose))
 
 
-def save_new(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table at an unused ``path`` and read them back."""
+def save_new(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet at a new ``path`` and read them back, in ``spark`` if given."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -102,6 +102,16 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(name)
 
 
+def in_own_session(rows: DataFrame, purpose: str, settings: dict[str, str]) -> DataFrame:
+    """Like :func:`materialize`, but what is built on the result runs with other ``settings``."""
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the duration of a block, in as many partitions as they fill."""

@@ -13,7 +13,7 @@ from matinee.operators.slot_reports import SlotReports
 from matinee.plans.ingest import TOPICS, publish_archived_files
 from matinee.plans.user_recommender import UserRecommender, unpack_history_and_titles
 from matinee.recommender.evaluation import HOLD_OUT_SUMMARY, HoldOut
-from matinee.recommender.model import ModelSettings
+from matinee.recommender.settings import ModelSettings
 from matinee.runtime import materialize, new_folder, run_together, scratch_space
 from matinee.schemas import RATING, RATING_COLUMNS
 from matinee.sinks.result_store import MODEL_TABLES, ResultStore

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import epoch_seconds, week_of
-from matinee.recommender.model import FactorModel, ModelSettings
+from matinee.recommender.model import FactorModel
+from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import train
 from matinee.runtime import new_folder, run_together
 from matinee.schemas import RATING, RATING_COLUMNS

@@ -19,7 +19,7 @@ from matinee.plans import (
     upserts_sql,
 )
 from matinee.plans.user_recommender import UserRecommender
-from matinee.recommender.model import ModelSettings
+from matinee.recommender.settings import ModelSettings
 from matinee.streaming import (
     consumers,
     consumers_sql,

@@ -15,7 +15,8 @@ from matinee.plans.ingest_sql import MOVIE_TITLES
 from matinee.plans.recommendations_sql import POPULAR_UNSEEN_MOVIES
 from matinee.recommender import evaluation
 from matinee.recommender.explanations import explain
-from matinee.recommender.model import FactorModel, ModelSettings
+from matinee.recommender.model import FactorModel
+from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import train
 from matinee.runtime import save_new
 from matinee.sources.tables import read_history, read_live, read_ratings
@@ -42,15 +43,17 @@ def saved(spark, monkeypatch, model_paths):
         paths.append(model_paths[plan])
         return FactorModel.load(spark, paths[-1])
 
-    def note_and_save(side, path):
-        paths.append(path.rpartition("/")[0])
-        return save_new(side, path)
+    def note_and_save(side, path, *session):
+        if path.endswith("/users"):
+            paths.append(path.removesuffix("/users"))
+        return save_new(side, path, *session)
 
     def read_factors():
         model = FactorModel.load(spark, paths[-1])
         return vectors(model.users), vectors(model.movies)
 
-    monkeypatch.setattr("matinee.recommender.model.save_new", note_and_save)
+    for module in ("blocks", "model"):
+        monkeypatch.setattr(f"matinee.recommender.{module}.save_new", note_and_save)
     monkeypatch.setattr(jobs, "train", train_once)
     return read_factors
 

@@ -17,7 +17,8 @@ from matinee.plans.common_sql import WITH_RATINGS
 from matinee.plans.reports import refresh_reports
 from matinee.plans.reports_sql import MAX_MIN_RATINGS
 from matinee.plans.user_recommender import UserRecommender, unpack_history_and_titles
-from matinee.recommender.model import FactorModel, ModelSettings
+from matinee.recommender.model import FactorModel
+from matinee.recommender.settings import ModelSettings
 from matinee.schemas import MESSAGE, RATING_COLUMNS
 from matinee.sinks.result_store import REPORT_TABLES, ResultStore
 from matinee.sinks.tables import KeyedTable
