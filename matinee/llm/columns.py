@@ -12,6 +12,16 @@ from matinee.llm.kernels.texts import portions
 
 # Kernels need up to a hundred times their input, and are fastest while that stays in the cache.
 PORTION_BYTES = 1 << 19
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB of rows at a time, unless the session has chosen a size itself.
+
+    Texts fill the default of 64 MB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
 def per_text(
@@ -26,7 +36,9 @@ def per_text(
         kernel = prepare()
         for batch in filter(len, batches):
             yield pa.concat_arrays([kernel(part) for part in portions(batch, portion_bytes)])
+        pa.default_memory_pool().release_unused()
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(texts)
 
 

@@ -36,3 +36,4 @@ def cut_pieces(
                 }
             )
             done += len(texts)
+    pa.default_memory_pool().release_unused()

@@ -15,7 +15,7 @@ from matinee.runtime import materialize
 
 UNDETERMINED = "und"
 # The network works on hundreds of windows at once, so it is given more text than other kernels.
-_PORTION_BYTES = 1 << 23
+_PORTION_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)

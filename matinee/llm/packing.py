@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.bin_slack import bin_patterns
+from matinee.llm.columns import limit_arrow_batches
 from matinee.llm.kernels.pieces import cut_pieces
-from matinee.llm.tokenizer import ENCODED_BYTES, broadcast_encoder
+from matinee.llm.tokenizer import ENCODED_BYTES, encoder_maker
 from matinee.operators.ranking import number_in_order
 from matinee.runtime import materialize
 
@@ -36,9 +37,10 @@ def tokenized_pieces(
     text is just the separator. Every row is a document of its own, even if its id is null or
     repeats. An empty table gives an empty one.
     """
-    encoder = broadcast_encoder(docs.sparkSession, tokenizer_path)
+    limit_arrow_batches(docs.sparkSession)
+    new_encoder = encoder_maker(docs.sparkSession, tokenizer_path)
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        lambda batches: cut_pieces(batches, encoder.value, capacity, separator, ENCODED_BYTES),
+        lambda batches: cut_pieces(batches, new_encoder(), capacity, separator, ENCODED_BYTES),
         f"doc_id {docs.schema[id_col].dataType.simpleString()}, "
         "piece int, start long, length long, ids binary",
     )

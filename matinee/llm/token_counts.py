@@ -5,6 +5,7 @@ segment tree whose leaves are short runs of whole pre-tokens. An edit re-encodes
 and the character on either side touch, and updates the sums above them.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.columns import per_text, text_or_empty
 from matinee.llm.kernels.token_trees import apply_edits, build_trees
-from matinee.llm.tokenizer import ENCODED_BYTES, broadcast_encoder
+from matinee.llm.tokenizer import ENCODED_BYTES, encoder_maker
 
 _INDEX = "struct<n_tokens: long, tree: binary>"
 _EDITED = f"struct<text: string, index: {_INDEX}, reencoded_chars: long>"
@@ -23,12 +24,12 @@ class TokenCounter:
     """Column expressions that work row by row, so ids, repeats and other columns do not matter."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
-        self._encoder = broadcast_encoder(spark, tokenizer_path)
+        self._new_encoder = encoder_maker(spark, tokenizer_path)
 
     def index(self, text: Column) -> Column:
         """A struct of a whole text's ``n_tokens`` and ``tree``. A null text counts as empty: 0."""
-        encoder = self._encoder
-        return per_text(text, lambda: partial(build_trees, encoder.value), _INDEX, ENCODED_BYTES)
+        new_encoder = self._new_encoder
+        return per_text(text, lambda: partial(build_trees, new_encoder()), _INDEX, ENCODED_BYTES)
 
     def edit(self, text: Column, index: Column, edits: Column) -> Column:
         """A struct of the ``text`` and its ``index`` after ``edits``, and the ``reencoded_chars``.
@@ -38,10 +39,10 @@ class TokenCounter:
         into an earlier one is cut down to what is left. A null replacement deletes, and an edit
         with a null offset is ignored. A row without edits, or without an index, stays as it is.
         """
-        encoder = self._encoder
+        new_encoder = self._new_encoder
 
-        def apply(changes: pa.Array) -> pa.Array:
-            return apply_edits(encoder.value, changes)
+        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(partial(apply_edits, new_encoder()), batches)
 
         tree = index["tree"].alias("tree")
         change = F.struct(text_or_empty(text).alias("text"), tree, edits.alias("edits"))

@@ -2,21 +2,20 @@
 
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from matinee.llm.columns import share
 from matinee.llm.kernels.bpe import Encoder
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Larger portions share more words, so that fewer have to be encoded.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 21
 
 
-def broadcast_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """The tokenizer in a ``tokenizers`` JSON file, which only this process has to be able to read.
+def encoder_maker(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
+    """Gives a task its encoder for a ``tokenizers`` JSON file, which only this process reads.
 
     The default is :data:`DEFAULT_FILE` in the folder ``$TOKENIZER_DIR``. The string of a special
     token is ordinary text, so no document can smuggle one in.
@@ -32,4 +31,5 @@ def broadcast_encoder(spark: SparkSession, path: str | None = None) -> Broadcast
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     if merged != sorted(merged):
         raise ValueError(f"the ids of {path} are not in the order of its merges")
-    return share(spark, Encoder(definition))
+    shared = spark.sparkContext.broadcast(definition)
+    return lambda: Encoder(shared.value)

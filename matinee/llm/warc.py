@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee import filesystem
-from matinee.llm.columns import text_or_empty
+from matinee.llm.columns import limit_arrow_batches, text_or_empty
 from matinee.llm.kernels.warc_files import (
     INDEX_SUFFIX,
     PAGE_URN,
@@ -55,6 +55,7 @@ def write_archives(
         if write_stream(batches, path, date):
             yield pa.record_batch({"path": [path]})
 
+    limit_arrow_batches(pages.sparkSession)
     records = _with_referents(pages, min_revisit_bytes)
     return materialize(records.mapInArrow(write, "path string"), "archives")
 

@@ -15,7 +15,7 @@ from matinee.llm.kernels.token_trees import TokenTree, apply_edits, build_trees
 from matinee.llm.pii import DisclosureSettings, sanitise
 from matinee.llm.rows import read_corpus_table
 from matinee.llm.token_counts import TokenCounter
-from matinee.llm.tokenizer import DEFAULT_FILE, broadcast_encoder
+from matinee.llm.tokenizer import DEFAULT_FILE, encoder_maker
 from tests.llm.corpus import ODD_TEXTS, prose, token_ids, with_clashing_columns
 from tests.support import rows
 
@@ -43,7 +43,7 @@ def test_segments_encode_exactly_like_whole_texts(encoder):
 
 def test_a_tokenizer_that_changes_the_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        broadcast_encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder_maker(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def test_counts_and_sums_stay_exact_through_many_generations_of_edits(encoder):
