@@ -17,7 +17,7 @@ def locate(address: str) -> tuple[fs.FileSystem, str]:
 
 
 def are_listed(folder: str, shards: int, stretches: pa.Array, codes: pa.Array) -> pa.Array:
-    """Whether each row's code is on the list of its stretch. A shard without lists has no folder."""
+    """Whether each row's code is on the list of its stretch. An empty shard has no folder."""
     system, root = locate(folder)
     if system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(f"this executor cannot see {folder}")

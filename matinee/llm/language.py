@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from matinee.llm.columns import bind, draw, per_text, text_or_empty
+from matinee.llm.columns import draw, per_text, text_or_empty
 from matinee.llm.kernels import gru
 from matinee.operators.ranking import top_per_group
 from matinee.runtime import materialize
