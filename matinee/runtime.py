@@ -1,6 +1,8 @@
 """Shared working space, caching, task sizing and concurrent actions."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import threading
 import uuid
@@ -25,7 +27,7 @@ _SETTINGS_LOCK = threading.Lock()
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a folder until Python exits.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -34,6 +36,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="matinee-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
