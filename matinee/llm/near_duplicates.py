@@ -89,7 +89,10 @@ def _placed(waiting: DataFrame, free_masks: list[int], radius: int) -> DataFrame
         f"{free}L, array({', '.join(f'{mask}L' for mask in covering_masks(free, radius))})"
         for free in free_masks
     )
-    tables = waiting.withColumn("free", F.expr(f"explode(map({', '.join(entries)})[free])"))
+    # The planner would size tasks by the fingerprints, not by their many times as many entries.
+    tasks = int(waiting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = waiting.repartition(tasks, "free", "fingerprint")
+    tables = spread.withColumn("free", F.expr(f"explode(map({', '.join(entries)})[free])"))
     return tables.withColumn("bucket", F.expr("xxhash64(free, fingerprint | free)"))
 
 
