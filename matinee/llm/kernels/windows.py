@@ -28,13 +28,13 @@ _ITEM_BYTES_AT_ONCE = 1 << 17
 class MatchSettings:
     """A window matches an item within ``radius`` bits and from ``min_similarity`` on.
 
-    At a similarity of 0.8, fingerprints differ in 10 of 64 bits on average, and in over 15 for one
-    pair in forty. ``block_bits`` (4, 8 or 16) lays out the index and has no effect on the result.
+    At a similarity of 0.8, fingerprints differ in 10 of 64 bits on average, and in over 19 for one
+    pair in a thousand. ``block_bits`` (4, 8 or 16) lays out the index and changes no result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 15
+    radius: int = 19
     block_bits: int = 8
 
 
@@ -96,14 +96,15 @@ class Shingles:
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) of fingerprints in numbered groups.
 
-    Fingerprints are cut into blocks. Two within the radius differ by at most ``radius // blocks``
-    bits in one of them, so looking up all values that near each block misses none.
+    Fingerprints are cut into blocks, and each block is looked up with all values within its reach.
+    The reaches are just so wide that exceeding all of them exceeds the radius, so none is missed.
     """
 
     def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, radius: int, block_bits: int):
         self._fingerprints, self._radius, self._bits = fingerprints, radius, block_bits
-        values = np.arange(1 << block_bits)
-        self._flips = values[np.bitwise_count(values) <= radius // (64 // block_bits)]
+        blocks, distances = 64 // block_bits, np.bitwise_count(np.arange(1 << block_bits))
+        reaches = (radius - np.arange(blocks)) // blocks
+        self._probed_blocks, self._flips = np.nonzero(distances <= reaches[:, None])
         keys = self._block_keys(fingerprints, groups)
         order = np.argsort(keys, axis=None, kind="stable")
         self._keys, self._entries = keys.ravel()[order], order // keys.shape[1]
@@ -115,7 +116,7 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """Every (query, entry) pair of the same group that is within the radius, once."""
-        probes = self._block_keys(queries, groups)[..., None] ^ self._flips
+        probes = self._block_keys(queries, groups)[:, self._probed_blocks] ^ self._flips
         firsts = np.searchsorted(self._keys, probes.ravel())
         sizes = np.searchsorted(self._keys, probes.ravel(), side="right") - firsts
         hits, pairs = np.flatnonzero(sizes), []

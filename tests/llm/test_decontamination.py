@@ -35,7 +35,9 @@ def _benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize(("radius", "block_bits"), [(0, 16), (3, 16), (9, 16), (15, 8), (16, 4)])
+@pytest.mark.parametrize(
+    ("radius", "block_bits"), [(0, 16), (3, 16), (9, 16), (15, 8), (19, 8), (16, 4)]
+)
 def test_the_index_finds_every_fingerprint_within_the_radius(radius, block_bits):
     draw = np.random.default_rng(1)
     stored_prints, groups = draw.integers(2**64, size=300, dtype=np.uint64), np.arange(300) % 3
@@ -60,7 +62,7 @@ def leaks():
     return texts, {pair: value for pair, value in similar.items() if value >= 0.8}
 
 
-@pytest.mark.parametrize(("radius", "recall"), [(64, 1.0), (15, 0.97)])
+@pytest.mark.parametrize(("radius", "recall"), [(64, 1.0), (19, 1.0), (15, 0.97)])
 def test_similarities_are_exact_and_only_the_radius_loses_any(leaks, radius, recall):
     texts, expected = leaks
     index = BenchmarkIndex(pa.array(range(12)), pa.array(ITEMS), MatchSettings(radius=radius))
@@ -71,6 +73,16 @@ def test_similarities_are_exact_and_only_the_radius_loses_any(leaks, radius, rec
     assert 20 < sum(value < 1 for value in expected.values()) < len(expected) < len(texts)
 
 
+def test_hardly_any_item_is_missed_just_above_the_least_similarity():
+    items = [prose(2000 + n, 52) for n in range(600)]
+    texts = [" ".join([*words[:25], "other", *words[26:]]) for words in map(str.split, items)]
+    close = [n for n, pair in enumerate(zip(texts, items)) if 0.8 <= _similarity(*pair) < 0.85]
+    index = BenchmarkIndex(pa.array(range(600)), pa.array(items), MatchSettings())
+    lists = index.matches(pa.array(texts)).to_pylist()
+    found = [n for n in close if n in [match["item_id"] for match in lists[n]]]
+    assert len(found) >= 0.995 * len(close) > 300
+
+
 def test_a_benchmark_in_blocks_gives_the_same_matches(spark, leaks):
     docs, benchmark = documents(spark, leaks[0]), _benchmark(spark, ITEMS)
     whole = rows(benchmark_matches(docs, benchmark))
