@@ -1,15 +1,22 @@
 """The best items of one shelf for a stream of queries."""
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from matinee.kernels.arrays import matrix
+from matinee.kernels.cells import SAMPLE_PER_CELL, Cells
 
 # Scores are computed in blocks of this many queries and items, which fit the processor's cache.
 _QUERY_BLOCK = 512
 _ITEM_BLOCK = 1024
+# How many of its nearest cells a query searches before all others.
+_FIRST_CELLS = 8
+# The first slot of a stretch of a shelf, the slot after its last, and which queries search it.
+Stretch = tuple[int, int, np.ndarray]
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -19,33 +26,44 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 class Shelf:
     """Rows of ``item`` and ``vector``, longest vector first, ready to be searched."""
 
+    _queries_at_once = _QUERY_BLOCK
+
     def __init__(self, items: pa.Table):
+        items = items.sort_by("item")
         ids, vectors = items["item"].to_numpy(), matrix(items["vector"])
-        lengths = _lengths(vectors)
-        order = np.lexsort((ids, -lengths))
-        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+        order = np.argsort(self._arrange(vectors), kind="stable")
+        self.ids, self.vectors = ids[order], vectors[order]
         self._by_id = np.argsort(self.ids)
 
+    def _arrange(self, vectors: np.ndarray) -> np.ndarray:
+        """What the items are sorted by."""
+        return -_lengths(vectors)
+
+    def _stretches(self, vectors: np.ndarray, best: np.ndarray) -> Iterator[Stretch]:
+        """The stretches that may improve the queries' ``best`` scores, which rise in between."""
+        lengths = _lengths(vectors)
+        for start in range(0, len(self.ids), _ITEM_BLOCK):
+            # A dot product is at most the product of the lengths, and items only get shorter.
+            is_open = lengths * np.linalg.norm(self.vectors[start]) > best[:, -1]
+            if not is_open.any():
+                return
+            yield start, start + _ITEM_BLOCK, is_open
+
     def search(self, batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
         """The ``k`` best items above each query's ``floor`` that it has not ``banned``."""
         for batch in batches:
-            for start in range(0, batch.num_rows, _QUERY_BLOCK):
-                yield self._search_block(batch.slice(start, _QUERY_BLOCK), k)
+            for start in range(0, batch.num_rows, self._queries_at_once):
+                yield self._search_block(batch.slice(start, self._queries_at_once), k)
 
     def _search_block(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         vectors = matrix(queries["vector"])
-        lengths = _lengths(vectors)
         banned_row, banned_slot = self._banned(queries["banned"])
         best = np.repeat(queries["floor"].to_numpy()[:, None], k, axis=1)
         best_slot = np.full(best.shape, -1)
-        for start in range(0, len(self.ids), _ITEM_BLOCK):
-            # A dot product is at most the product of the lengths, and items only get shorter.
-            is_open = lengths * self.lengths[start] > best[:, -1]
+        for start, end, is_open in self._stretches(vectors, best):
             rows = np.flatnonzero(is_open)
-            if not len(rows):
-                break
-            scores = vectors[rows] @ self.vectors[start : start + _ITEM_BLOCK].T
-            here = slice(*np.searchsorted(banned_slot, [start, start + _ITEM_BLOCK]))
+            scores = vectors[rows] @ self.vectors[start:end].T
+            here = slice(*np.searchsorted(banned_slot, [start, end]))
             row, slot = banned_row[here], banned_slot[here] - start
             scores[np.searchsorted(rows, row[is_open[row]]), slot[is_open[row]]] = -np.inf
             _promote(scores, rows, start, best, best_slot)
@@ -68,6 +86,47 @@ class Shelf:
         return rows[order], slots[order]
 
 
+class DirectionShelf(Shelf):
+    """A shelf for vectors of length 1 or 0, in :class:`Cells` of similar directions."""
+
+    # Cells are shorter than blocks of items, and only a part of the queries searches each.
+    _queries_at_once = 4 * _QUERY_BLOCK
+
+    def _arrange(self, vectors: np.ndarray) -> np.ndarray:
+        sample_size = SAMPLE_PER_CELL * 2 * math.isqrt(len(vectors))
+        self._cells = Cells(np.random.default_rng(0).permutation(vectors)[:sample_size])
+        homes = self._cells.homes(vectors)
+        self._margins = self._cells.margins(vectors, homes)
+        bounds = np.cumulative_sum(np.bincount(homes), include_initial=True)
+        self._pieces = [
+            (cell, start, min(start + _ITEM_BLOCK, end))
+            for cell, (first, end) in enumerate(pairwise(bounds))
+            for start in range(first, end, _ITEM_BLOCK)
+        ]
+        return homes
+
+    def _stretches(self, vectors: np.ndarray, best: np.ndarray) -> Iterator[Stretch]:
+        """A query's nearest cells come first, since the scores there rule out the most others."""
+        highest = self._cells.ceilings(vectors, self._margins)
+        few = min(_FIRST_CELLS, len(self._cells))
+        is_near = highest >= np.partition(highest, -few)[:, [-few]]
+        for is_due in (is_near, ~is_near):
+            ceilings = np.where(is_due, highest, -np.inf).T.copy()
+            for cell, start, end in self._pieces:
+                if (is_open := ceilings[cell] > best[:, -1]).any():
+                    yield start, end, is_open
+
+
+def promising_cells(cells: Cells, vectors: pa.Array, floors: pa.Array) -> pa.ListArray:
+    """For each vector, the cells that may hold a score above its floor."""
+    found = []
+    for some, floor in zip(cells.portions(matrix(vectors)), cells.portions(floors.to_numpy())):
+        is_open = cells.ceilings(some) > floor[:, None]
+        offsets = np.cumulative_sum(is_open.sum(axis=1), dtype=np.int32, include_initial=True)
+        found.append(pa.ListArray.from_arrays(offsets, np.nonzero(is_open)[1].astype(np.int32)))
+    return pa.concat_arrays(found)
+
+
 def _promote(scores, rows, start, best, best_slot) -> None:
     """Move each row's highest ``scores`` into its sorted ``best`` list while they improve it."""
     while len(rows):

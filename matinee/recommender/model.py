@@ -10,6 +10,7 @@ from matinee.functions.vectors import dot, norm
 from matinee.operators.joins import lookup, lookup_all, restrict
 from matinee.recommender.blocks import RatingBlocks
 from matinee.recommender.census import Census
+from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import approximate_matches, best_matches
 from matinee.recommender.settings import ModelSettings
 from matinee.runtime import materialize, run_together, save_new
@@ -101,10 +102,7 @@ class FactorModel:
         """Each movie's ``n`` nearest others by the cosine of their factors; 0 for zero vectors."""
         measured = self.movies.withColumn("length", norm("factors", self.settings.rank))
         unit = F.transform("factors", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
-        directions = measured.select("movieid", unit)
-        itself = self.movies.select(F.col("movieid").alias("query"), F.col("movieid").alias("item"))
-        queries, items = directions.toDF("query", "vector"), directions.toDF("item", "vector")
-        nearest = best_matches(queries, items, self.settings.rank, n, itself)
+        nearest = nearest_neighbours(measured.select("movieid", unit).toDF("item", "vector"), n)
         return nearest.toDF("movieid", "position", "similar_movieid", "similarity")
 
     def _search_sides(self) -> tuple[DataFrame, DataFrame]:

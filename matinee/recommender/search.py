@@ -39,21 +39,26 @@ def best_matches(
     if banned is None:
         banned = no_rows(spark, "query bigint, item bigint")
     if item_count <= shelf_size:
-        return _search_broadcast(queries, query_count, items, banned, k)
+        return search_broadcast(queries, query_count, items, banned, k)
 
     measured = items.withColumn("length", norm("vector", rank))
     ranked = number_in_order(measured, [F.desc("length"), "item"])
     shelved = ranked.withColumn("shelf", F.expr(f"int((position - 1) div {shelf_size})"))
     first, rest = shelved.where("shelf = 0"), shelved.where("shelf > 0")
-    found = materialize(_search_broadcast(queries, query_count, first, banned, k), "matches")
-    lane = F.pmod(F.hash("query"), F.lit(math.ceil(query_count / shelf_size)))
-    visits = _visits(queries, found, rest, rank, k).withColumn("lane", lane)
-    candidates = found.unionByName(_search_shuffled(visits, rest, banned, k))
+    found = materialize(search_broadcast(queries, query_count, first, banned, k), "matches")
+    visits = _visits(with_floors(queries, found, k), rest, rank)
+    lanes = math.ceil(query_count / shelf_size)
+    candidates = found.unionByName(search_shuffled(visits, lanes, rest, banned, k))
     return top_per_group(candidates, "query", [F.desc("score"), "item"], k)
 
 
-def _search_broadcast(
-    queries: DataFrame, query_count: int, items: DataFrame, banned: DataFrame, k: int
+def search_broadcast(
+    queries: DataFrame,
+    query_count: int,
+    items: DataFrame,
+    banned: DataFrame,
+    k: int,
+    layout: type[Shelf] = Shelf,
 ) -> DataFrame:
     """Search one shelf of ``items``, whose size the caller has checked."""
     spark = queries.sparkSession
@@ -64,16 +69,18 @@ def _search_broadcast(
     tasks = task_count(spark, query_count * len(shelf), least=5e6, most=1e10)
     prepared = queries.join(lists, "query", "left").withColumn("floor", F.lit(-math.inf))
     return prepared.repartition(tasks, "query").mapInArrow(
-        lambda batches: Shelf(shared.value).search(batches, k), MATCH
+        lambda batches: layout(shared.value).search(batches, k), MATCH
     )
 
 
-def _visits(
-    queries: DataFrame, found: DataFrame, shelved: DataFrame, rank: int, k: int
-) -> DataFrame:
-    """One row per query and ``shelf`` that may still hold a score above the query's ``floor``."""
+def with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Give each query the ``floor`` that a further match has to beat: its ``k``-th score so far."""
     floors = found.where(F.col("position") == k).select("query", F.col("score").alias("floor"))
-    waiting = queries.join(floors, "query", "left").fillna({"floor": -math.inf})
+    return queries.join(floors, "query", "left").fillna({"floor": -math.inf})
+
+
+def _visits(waiting: DataFrame, shelved: DataFrame, rank: int) -> DataFrame:
+    """One row per query and ``shelf`` that may still hold a score above the query's ``floor``."""
     longest = shelved.groupBy("shelf").agg(F.max("length").alias("longest"))
     shelves = longest.agg(F.collect_list(F.struct("shelf", "longest"))).scalar()
     waiting = waiting.withColumns({"length": norm("vector", rank), "shelves": shelves})
@@ -81,8 +88,16 @@ def _visits(
     return waiting.select("query", "vector", "floor", F.explode(promising["shelf"]).alias("shelf"))
 
 
-def _search_shuffled(visits: DataFrame, shelved: DataFrame, banned: DataFrame, k: int) -> DataFrame:
-    """Bring each shelf together with each ``lane`` of the queries that visit it."""
+def search_shuffled(
+    visits: DataFrame,
+    lane_count: int,
+    shelved: DataFrame,
+    banned: DataFrame,
+    k: int,
+    layout: type[Shelf] = Shelf,
+) -> DataFrame:
+    """Deal the queries that visit a ``shelf`` out to lanes, and bring it together with each."""
+    visits = visits.withColumn("lane", F.pmod(F.hash("query"), F.lit(lane_count)))
     placed = lookup(banned, shelved.select("item", "shelf"), "item")
     lists = placed.groupBy("query", "shelf").agg(F.collect_set("item").alias("banned"))
     lanes = visits.groupBy("shelf").agg(F.collect_set("lane").alias("lanes"))
@@ -91,7 +106,7 @@ def _search_shuffled(visits: DataFrame, shelved: DataFrame, banned: DataFrame, k
     )
 
     def search(queries: pa.Table, items: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(Shelf(items).search(queries.to_batches(), k))
+        return pa.Table.from_batches(layout(items).search(queries.to_batches(), k))
 
     visitors = visits.join(lists, ["query", "shelf"], "left").groupBy("shelf", "lane")
     return visitors.cogroup(copies.groupBy("shelf", "lane")).applyInArrow(search, MATCH)

@@ -1,8 +1,12 @@
 """Top-k search against scoring every pair."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from matinee.kernels.arrays import lists
+from matinee.kernels.search import DirectionShelf
+from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import approximate_matches, best_matches
 from tests.support import assert_best_lists, physical_plan, rows
 
@@ -61,3 +65,44 @@ def test_a_shortlist_finds_nine_in_ten_of_the_best_with_true_scores(spark):
     assert len({(query, item) for query, _, item, _ in found}) == len(found) == 5 * len(queries)
     assert [row[3] for row in found] == pytest.approx([queries[r[0]] @ items[r[2]] for r in found])
     assert np.mean([score >= fifth_best[query] - 1e-9 for query, _, _, score in found]) >= 0.9
+
+
+def _directions(count):
+    """A third of them are equal, and a tenth are all zeros."""
+    vectors = _vectors(5, count)
+    ids = list(vectors)
+    vectors |= dict.fromkeys(ids[::3], vectors[ids[1]]) | dict.fromkeys(ids[::10], np.zeros(RANK))
+    return {item: vector / (np.linalg.norm(vector) or 1) for item, vector in vectors.items()}
+
+
+@pytest.mark.parametrize(("count", "shelf_size"), [(1500, 10_000), (600, 40), (7, 2), (3, 10_000)])
+def test_every_direction_gets_its_nearest_others(spark, count, shelf_size):
+    directions = _directions(count)
+    records = [(item, vector.tolist()) for item, vector in directions.items()]
+    items = spark.createDataFrame(records, "item bigint, vector array<double>").coalesce(2)
+    found = rows(nearest_neighbours(items, 5, shelf_size))
+    assert_best_lists(found, directions, directions, 5, {(item, item) for item in directions})
+
+
+def test_the_share_of_pairs_scored_falls_as_a_shelf_grows():
+    class CountingShelf(DirectionShelf):
+        scored = 0
+
+        def _stretches(self, vectors, best):
+            for start, end, is_open in super()._stretches(vectors, best):
+                self.scored += (end - start) * is_open.sum()
+                yield start, end, is_open
+
+    def share(count):
+        vectors = np.random.default_rng(6).normal(size=(count, 8))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        ids, floors = np.arange(count), np.full(count, -np.inf)
+        shelf = CountingShelf(pa.table({"item": ids, "vector": lists(vectors)}))
+        queries = pa.record_batch(
+            {"query": ids, "vector": lists(vectors), "floor": floors, "banned": lists(ids[:, None])}
+        )
+        scores = pa.Table.from_batches(shelf.search([queries], 5))["score"].to_numpy()
+        assert np.allclose(scores.reshape(-1, 5), np.sort(vectors @ vectors.T)[:, -2:-7:-1])
+        return shelf.scored / count**2
+
+    assert share(4000) < share(400) / 2
