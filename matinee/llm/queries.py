@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import decontamination, near_duplicates, packing, pii, quality, url_filter
+from matinee.llm.association_rules import MiningSettings
 from matinee.llm.language import LanguageIdentifier
 from matinee.llm.rows import read_corpus_table
 from matinee.llm.secret_scan import PATTERN_KINDS, SecretScanner
@@ -19,6 +20,8 @@ SITE_LIST = (
     ListedRule(BLOCK, "example.com", "/de/"),
     ListedRule(ALLOW, "org", "/fr/"),
 )
+# Any one sort of spam is a small part of a crawl, so a rule needs only one URL in a thousand.
+URL_MINING = MiningSettings(min_support=0.001)
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +89,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the site list, or by rules mined from the pages it decides."""
+    """Allow or block every page: by the site list, or by rules mined from the whole crawl."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    mined = url_filter.mine_url_rules(url_filter.apply_listed_rules(pages, SITE_LIST))
+    mined = url_filter.mine_url_rules(url_filter.weak_labels(pages, SITE_LIST), URL_MINING)
     return url_filter.judge_urls(pages, SITE_LIST, mined)
 
 

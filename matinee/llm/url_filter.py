@@ -18,6 +18,13 @@ from matinee.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+# Words in the host names of gambling, adult, pill-selling and piracy sites.
+SPAM_WORDS = (
+    *("bet", "bets", "betting", "casino", "jackpot", "poker", "roulette", "slots"),
+    *("escort", "porn", "xxx"),
+    *("cialis", "pills", "viagra"),
+    *("keygen", "torrent", "warez"),
+)
 
 
 @dataclass(frozen=True)
@@ -68,8 +75,27 @@ def apply_listed_rules(
     return parsed.withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
+def weak_labels(
+    pages: DataFrame,
+    listed: Sequence[ListedRule],
+    spam_words: Sequence[str] = SPAM_WORDS,
+    id_col: str = "page_id",
+    url_col: str = "url",
+) -> DataFrame:
+    """A ``verdict`` to learn from for each ``url``, where nobody has labelled the crawl by hand.
+
+    A host with one of the ``spam_words`` is blocked. Other pages get their listed verdict, or else
+    are allowed. Without these last ones, a list whose only ``.com`` entry blocks would teach that
+    all of ``.com`` is to be blocked. URLs without a host, null ones included, get no row.
+    """
+    spam_tokens = F.lit([f"host:{word.lower()}" for word in spam_words]).cast("array<string>")
+    if_spam = F.when(F.arrays_overlap(url_tokens(F.col("url")), spam_tokens), BLOCK)
+    ruled = apply_listed_rules(pages, listed, id_col, url_col).where("host != ''")
+    return ruled.select("url", F.coalesce(if_spam, "verdict", F.lit(ALLOW)).alias("verdict"))
+
+
 def mine_url_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
-    """Association rules from rows of ``url`` and ``verdict``.
+    """Association rules from rows of ``url`` and ``verdict``, which should be typical of the crawl.
 
     Rows with a null in either are ignored and repeated ones count once. No rows give no rules.
     """

@@ -14,6 +14,7 @@ from matinee.llm.url_filter import (
     apply_listed_rules,
     judge_urls,
     mine_url_rules,
+    weak_labels,
 )
 from tests.llm.corpus import stored, with_clashing_columns
 from tests.support import physical_plan, rows
@@ -98,6 +99,34 @@ def test_mined_rules_judge_unseen_sites_even_from_very_long_urls(spark):
     ]
 
 
+def test_weak_labels_go_by_whole_words_of_the_host_and_then_by_the_list(spark):
+    cases = {
+        "x://Big-CASINO.example.net/en/": BLOCK,
+        "x://alphabet.example.org/history/casino": ALLOW,
+        "x://a.example.net/en/": ALLOW,
+        "x://a.example.net/es/": BLOCK,
+    }
+    pages = _pages(spark, [*cases, None, "", "casino"])
+    assert rows(weak_labels(pages, queries.SITE_LIST)) == sorted(cases.items())
+    assert rows(weak_labels(pages, [], [])) == sorted((url, ALLOW) for url in cases)
+
+
+def test_the_job_blocks_spam_and_evasions_but_no_bystanders(spark, tmp_path):
+    hosts = [f"site.example.{suffix}" for suffix in ("com", "net", "org")]
+    hosts += ["lucky-poker.example.com", "lucky-casino.example.com"]
+    crawl = [f"x://{h}/{p}/{n}" for h in hosts for p in ("de", "en", "es") for n in range(6)]
+    cases = {
+        "x://other.example.com/es/a": ALLOW,
+        "x://other.example.org/de/b": ALLOW,
+        "x://poker.example.org/en/c": BLOCK,
+        "x://lucky-dice.example.org/it/d": BLOCK,
+        "x://site.example.com/DE/e": BLOCK,
+    }
+    _pages(spark, [*cases, *crawl]).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = rows(queries.filter_urls(spark, str(tmp_path)).select("page_id", "rule", "verdict"))
+    assert [row[1:] for row in judged[: len(cases)]] == [(None, v) for v in cases.values()]
+
+
 def test_no_labels_give_the_default_and_no_pages_no_rows(spark):
     mined = mine_url_rules(spark.createDataFrame([], LABELLED))
     judged = judge_urls(_pages(spark, ["http://a.test/"]), [], mined, default=BLOCK)
