@@ -37,6 +37,9 @@ class DisclosureSettings:
     It is sanitised if it does so in ``min_support`` different texts and discloses at least
     ``threshold``. It is then generalised to its first ``stem`` characters if these disclose less
     than that, and removed otherwise.
+
+    A word within the entity, like a surname in an address, co-occurs with it too, and not by
+    chance, so one text is support enough. Common words still stay below the threshold.
     """
 
     threshold: float = 0.8
@@ -205,7 +208,10 @@ def _term_frequencies(texts: DataFrame, settings: DisclosureSettings) -> DataFra
 
 
 def _contexts(exposed: DataFrame, settings: DisclosureSettings) -> DataFrame:
-    """Per document ``key`` and ``entity``: the ``terms`` near it, and the row's ``copies``."""
+    """Per document ``key`` and ``entity``: the ``terms`` near it, and the row's ``copies``.
+
+    The terms include the ``names``: those with a letter that the entity itself contains.
+    """
 
     def mentions(excerpt: Callable[..., Column]) -> Column:
         def mention(span: Column) -> Column:
@@ -215,18 +221,24 @@ def _contexts(exposed: DataFrame, settings: DisclosureSettings) -> DataFrame:
             after = excerpt(span["end"], span["end"] + beyond)
             around = F.concat_ws(" ", F.lpad(before, beyond, " "), F.rpad(after, beyond, " "))
             whole_words = F.regexp_replace(around, rf"^{_TERM}|{_TERM}+\z", "")
+            value = excerpt(span["start"], span["end"])
             return F.struct(
-                _entity(span["kind"], excerpt(span["start"], span["end"])).alias("entity"),
+                _entity(span["kind"], value).alias("entity"),
                 span["start"].alias("start"),
                 _terms(whole_words).alias("terms"),
+                F.filter(_terms(value), lambda term: term.rlike(r"\p{L}")).alias("names"),
             )
 
         return F.transform("entities", mention)
 
+    def merged(column: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(column)))
+
     every_mention = exposed.select("key", F.inline(with_excerpts(F.col("text"), mentions)))
-    distinct_mentions = every_mention.groupBy("key", "entity", "start", "terms").count()
+    distinct_mentions = every_mention.groupBy("key", "entity", "start", "terms", "names").count()
     return distinct_mentions.groupBy("key", "entity").agg(
-        F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"),
+        F.array_union(merged("terms"), merged("names")).alias("terms"),
+        merged("names").alias("names"),
         F.max("count").alias("copies"),
     )
 
@@ -240,11 +252,15 @@ def _disclosing(
     contexts: DataFrame, frequencies: DataFrame, documents: int, settings: DisclosureSettings
 ) -> DataFrame:
     """The hash ``pair`` of each entity and term, or generalised term, that gives it away."""
-    near = contexts.withColumn("term", F.explode(_term_hashes(F.col("terms"), settings)))
+    near = contexts.withColumn("names", _term_hashes(F.col("names"), settings))
+    near = near.withColumn("term", F.explode(_term_hashes(F.col("terms"), settings)))
     pairs = near.groupBy("entity", "term").agg(
-        F.sum("copies").alias("together"), F.countDistinct("key.text_hash").alias("support")
+        F.sum("copies").alias("together"),
+        F.countDistinct("key.text_hash").alias("support"),
+        F.bool_or(F.array_contains("names", F.col("term"))).alias("is_name"),
     )
-    pairs = materialize(pairs.where(F.col("support") >= settings.min_support), "co-occurrences")
+    is_supported = (F.col("support") >= settings.min_support) | F.col("is_name")
+    pairs = materialize(pairs.where(is_supported), "co-occurrences")
     entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     counted = lookup_all(pairs, {"entity": entities, "term": frequencies})
     information = F.log((documents + 1) / F.col("with_entity"))

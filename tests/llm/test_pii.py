@@ -84,10 +84,22 @@ def test_a_name_that_gives_an_address_away_is_generalised_or_removed(spark):
     assert cleaned[3:] == others
 
 
+def test_a_rare_name_that_the_address_spells_out_goes_after_a_single_mention(spark):
+    body = prose(-1, 100)
+    letters = ["Ann Marlowe of Zyx <ann.marlowe@example.org>", f"I am QUX. {body} qux@example.org"]
+    others = [f"Ann has many {prose(n, 5)}" for n in range(200)] + ["Marlowe was here"]
+    _, cleaned = _sanitised(spark, letters + others)
+    assert cleaned[:2] == ["Ann ma… of Zyx <[EMAIL]>", f"I am [REDACTED]. {body} [EMAIL]"]
+    assert cleaned[2:] == others
+
+
 def _terms_by_brute_force(texts, settings):
     def both_levels(words):
         return {*words, *(word[: settings.stem] + "…" for word in words)}
 
+    def names_in(entity):
+        return [word for word in re.findall(r"[^\W_]+", entity) if not word.isdigit()]
+
     with_term, with_entity, together, nearby = Counter(), Counter(), defaultdict(list), []
     for text in texts:
         words, near = list(re.finditer(r"[^\W_]+", text.lower())), defaultdict(set)
@@ -98,6 +110,7 @@ def _terms_by_brute_force(texts, settings):
             near[text[start:end].lower()].update(word[0] for word in inside)
         with_entity.update(near.keys())
         for entity, terms in near.items():
+            terms.update(names_in(entity))
             for term in both_levels(terms):
                 together[entity, term].append(text)
         covered = {at for _, start, end in _entities(text) for at in range(start, end)}
@@ -106,7 +119,8 @@ def _terms_by_brute_force(texts, settings):
     def discloses(entity, term):
         seen, information = together[entity, term], math.log((len(texts) + 1) / with_entity[entity])
         mutual = information + math.log(len(seen) / with_term[term])
-        return len(set(seen)) >= settings.min_support and mutual >= settings.threshold * information
+        support = 1 if term in both_levels(names_in(entity)) else settings.min_support
+        return len(set(seen)) >= support and mutual >= settings.threshold * information
 
     def kind_of(word, near):
         told = [entity for entity in near if word in near[entity] and discloses(entity, word)]
@@ -127,7 +141,7 @@ def test_disclosure_is_counted_over_the_whole_corpus(spark, no_broadcast):
         for mention in draw.sample(mentions, draw.randrange(5)):
             words.insert(draw.randrange(len(words)), mention)
         texts.append(" ".join(words))
-    texts += texts[:20]
+    texts += texts[:20] + [f"{name} {name}.7@x.yz" for name in ["Qq", *prose(-1, 12).split()]]
     settings = DisclosureSettings(threshold=0.6, min_support=2, reach=30)
     spans, _ = _sanitised(spark, texts, settings)
     terms = [[span for span in own if span[0] != "email"] for own in spans]
