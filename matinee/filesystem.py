@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` in full, so that it means the same to readers other than Spark."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def escape_glob(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -4,7 +4,7 @@ An id's vector follows from its *moments* Vᵀ[V r], where V holds the partner's
 its ratings r. Moments are sums over ratings, so those of a hot id can be added up from parts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,9 +12,12 @@ import pyarrow as pa
 
 from matinee.kernels.arrays import lists, matrix, packed, runs, unpacked
 from matinee.kernels.layout import Block
+from matinee.kernels.stored import scan
 
 # A message holds a run of vectors, or the moments of ``rating_count`` ratings of the hot ``id``.
-MESSAGE = "block int, sender int, numbers binary, id bigint, rating_count bigint"
+# One to ``_ALL_BLOCKS`` holds every vector of its sender, and the ids of their ``owners``.
+MESSAGE = "block int, sender int, numbers binary, id bigint, rating_count bigint, owners binary"
+_ALL_BLOCKS = -1
 FITTED = "id bigint, rating_count bigint, factors array<float>"
 
 # Rows of V that are multiplied at a time; they fit the processor's cache.
@@ -59,6 +62,38 @@ def conclude(ridge: Ridge, stored: pa.Table, received: pa.Table) -> pa.Table:
     return pa.table({"id": block.ids, "rating_count": counts, "factors": lists(vectors)})
 
 
+def with_stored_mail(
+    step: Callable[[pa.Table, pa.Table], pa.Table], uri: str, blocks: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take a ``step`` for each block, with its share of the messages that are stored at ``uri``."""
+    for batch in blocks:
+        for row in range(len(batch)):
+            stored = pa.table(batch.slice(row, 1))
+            addressee = Block(stored.select(["block", "partners"]))
+            yield from step(stored, _share_of(addressee, scan(uri))).to_batches()
+
+
+def _share_of(block: Block, mail: Iterable[pa.RecordBatch]) -> pa.Table:
+    """The messages to a block, and one with its partners' vectors, picked from those to all."""
+    by_id = np.argsort(block.partners, kind="stable")
+    wanted, vectors, own = block.partners[by_id], None, []
+    for messages in mail:
+        targets = messages["block"].to_numpy()
+        own.append(pa.table(messages.take(np.flatnonzero(targets == block.number))))
+        for row in np.flatnonzero(targets == _ALL_BLOCKS) if len(wanted) else []:
+            owners = unpacked([messages["owners"][row]], np.int64)
+            offered = np.frombuffer(messages["numbers"][row].as_buffer(), np.float32)
+            offered = offered.reshape(len(owners), -1)
+            if vectors is None:
+                vectors = np.empty((len(wanted), offered.shape[1]), np.float32)
+            places = np.searchsorted(wanted[:-1], owners)
+            needed = np.flatnonzero(wanted[places] == owners)
+            vectors[by_id[places[needed]]] = offered.take(needed, axis=0)
+    if vectors is not None:
+        own.append(_addressed(block, [block.number], packed(vectors, [len(vectors)])))
+    return pa.concat_tables(own)
+
+
 def _moments(
     vectors: np.ndarray,
     sizes: np.ndarray,
@@ -94,7 +129,7 @@ def _fitted(ridge: Ridge, block: Block, received: pa.Table) -> tuple[np.ndarray,
     for own, moments in _moments(partners, block.sizes, block.rows, block.ratings):
         vectors[own] = ridge.solve(moments, counts[own])
 
-    parts = received.drop_null().sort_by("id")
+    parts = received.drop_columns("owners").drop_null().sort_by("id")
     hot_ids, starts = np.unique(parts["id"].to_numpy(), return_index=True)
     summands = unpacked(parts["numbers"], np.float64).reshape(-1, ridge.rank, ridge.rank + 1)
     hot = np.searchsorted(block.ids, hot_ids)
@@ -103,21 +138,38 @@ def _fitted(ridge: Ridge, block: Block, received: pa.Table) -> tuple[np.ndarray,
     return vectors, counts
 
 
-def _messages(block: Block, vectors: np.ndarray) -> pa.Table:
-    """The block's vectors for its ordinary partners, and its part of each hot one's moments."""
+def _addressed(
+    sender: Block, targets, numbers: pa.Array, ids=None, counts=None, owners=None
+) -> pa.Table:
+    unset = pa.nulls(len(targets), pa.int64())
+    return pa.table(
+        {
+            "block": np.asarray(targets, np.int32),
+            "sender": np.full(len(targets), sender.number, np.int32),
+            "numbers": numbers,
+            "id": unset if ids is None else ids,
+            "rating_count": unset if counts is None else counts,
+            "owners": pa.nulls(len(targets), pa.binary()) if owners is None else owners,
+        }
+    )
 
-    def addressed(targets: np.ndarray, numbers: pa.Array, ids, counts) -> pa.Table:
-        sender = np.full(len(targets), block.number, np.int32)
-        names = ["block", "sender", "numbers", "id", "rating_count"]
-        return pa.table([targets, sender, numbers, ids, counts], names)
 
-    outgoing = packed(vectors.take(block.target_rows, axis=0), block.target_sizes)
-    unset = pa.nulls(len(outgoing), pa.int64())
-    messages = [addressed(block.targets, outgoing, unset, unset)]
+def _messages(block: Block, vectors: np.ndarray) -> pa.Table:
+    """The block's vectors for its ordinary partners, and its part of each hot one's moments.
+
+    A block that came without its routes addresses its vectors to all blocks at once.
+    """
+    if hasattr(block, "targets"):
+        outgoing = packed(vectors.take(block.target_rows, axis=0), block.target_sizes)
+        messages = [_addressed(block, block.targets, outgoing)]
+    else:
+        outgoing, owners = (packed(values, [len(values)]) for values in (vectors, block.ids))
+        messages = [_addressed(block, [_ALL_BLOCKS], outgoing, owners=owners)]
 
     counts = np.add.reduceat(block.hot_copies, np.cumsum(block.hot_sizes) - block.hot_sizes)
     links = block.hot_sizes, block.hot_rows, block.hot_ratings, block.hot_copies
     for hot, moments in _moments(vectors, *links):
         parts = packed(moments, np.ones(len(hot), int))
-        messages.append(addressed(block.hot_targets[hot], parts, block.hot_ids[hot], counts[hot]))
+        targets, ids = block.hot_targets[hot], block.hot_ids[hot]
+        messages.append(_addressed(block, targets, parts, ids, counts[hot]))
     return pa.concat_tables(messages)

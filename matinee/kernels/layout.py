@@ -19,6 +19,8 @@ _ARRAYS = {
     "sizes": np.int32,
     "rows": np.int32,
     "ratings": np.float32,
+    # Whose vectors these are, in the order in which they are received.
+    "partners": np.int64,
     # The blocks of the other side that need some of this block's vectors, and which ones.
     "targets": np.int32,
     "target_sizes": np.int32,
@@ -31,16 +33,23 @@ _ARRAYS = {
     "hot_ratings": np.float64,
     "hot_copies": np.int64,
 }
+# These rise in long runs, so they are stored as differences, which compress well.
+_RISING = {"ids", "partners", "target_rows"}
 BLOCK = "block int, " + ", ".join(f"{name} binary" for name in _ARRAYS)
+# The bulky columns that only serve to fit a block, and those that only serve to address vectors.
+OWN_RATINGS = ["sizes", "rows", "ratings", "partners"]
+ROUTES = ["targets", "target_sizes", "target_rows"]
 
 Arrays = dict[str, np.ndarray]
 
 
 class Block(SimpleNamespace):
-    """A stored row of ``BLOCK``, opened: its ``number`` and its arrays by name."""
+    """A stored row of ``BLOCK``, opened: its ``number`` and the arrays it came with, by name."""
 
     def __init__(self, stored: pa.Table):
-        arrays = {name: unpacked(stored[name], dtype) for name, dtype in _ARRAYS.items()}
+        names = _ARRAYS.keys() & stored.column_names
+        arrays = {name: unpacked(stored[name], _ARRAYS[name]) for name in names}
+        arrays |= {name: arrays[name].cumsum(dtype=_ARRAYS[name]) for name in names & _RISING}
         super().__init__(number=stored["block"][0].as_py(), **arrays)
 
 
@@ -55,6 +64,7 @@ def lay_out(ordinary: pa.Table, hot: pa.Table) -> pa.Table:
         **_routes(links, len(ids)),
         **_hot_partners(links, np.r_[np.ones(len(ordinary), np.int64), hot["copies"].to_numpy()]),
     }
+    arrays |= {name: np.diff(arrays[name], prepend=0) for name in _RISING}
     cells = {
         name: packed(arrays[name].astype(dtype), [len(arrays[name])])
         for name, dtype in _ARRAYS.items()
@@ -67,12 +77,14 @@ def _own_ratings(links: Arrays, id_count: int) -> Arrays:
     senders = np.empty(len(partners), np.int32)
     senders[partner] = links["partner_block"]
     # Vectors are received in the order of sender and id, so they travel without their ids.
-    arrival = np.argsort(np.argsort(senders, kind="stable"))
+    by_sender = np.argsort(senders, kind="stable")
+    arrival = np.argsort(by_sender)
     by_id = np.lexsort((links["rating"], links["row"] * len(partners) + partner))
     return {
         "sizes": np.bincount(links["row"], minlength=id_count),
         "rows": arrival[partner[by_id]],
         "ratings": links["rating"][by_id],
+        "partners": partners[by_sender],
     }
 
 

@@ -3,19 +3,34 @@
 Ids are hashed into blocks of bounded size. An ordinary id's ratings lie in its block, and its
 partners' vectors are sent there. The ratings of a *hot* id stay with its partners, whose blocks
 each send it one partial sum, so a movie with a third of all ratings is fitted by all tasks.
+
+A shuffle writes a vector once for each block that needs it, and keeps all turns on disk. So where
+blocks need a good share of the other side, a turn's vectors are stored once instead, and each block
+picks out its partners' as it reads past them. The factors are the same either way.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.kernels.fitting import FITTED, MESSAGE, announce, conclude, relay
-from matinee.kernels.layout import BLOCK, lay_out
+from matinee import filesystem
+from matinee.kernels.fitting import FITTED, MESSAGE, announce, conclude, relay, with_stored_mail
+from matinee.kernels.layout import BLOCK, OWN_RATINGS, ROUTES, lay_out
 from matinee.operators.joins import lookup_all
 from matinee.recommender.census import Census
 from matinee.recommender.settings import ModelSettings
-from matinee.runtime import in_own_session, materialize, new_folder, save_new, task_count
+from matinee.runtime import (
+    in_own_session,
+    is_open_to_python,
+    materialize,
+    new_folder,
+    save_new,
+    task_count,
+)
 from matinee.schemas import PAIR
 
 # At rank 20 a task needs up to 250 bytes for each rating of its block.
@@ -25,6 +40,15 @@ _FEWEST_PER_BLOCK = 50_000
 HOT_BLOCK_SHARE = 0.1
 # The blocks fix every partitioning, so planning all turns anew after each one only costs time.
 _FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
+# A file holds one block, which is far more work than its size suggests.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
+}
+# A block reads past at most this many vectors for each rating that it has room for.
+_SCANNED_PER_RATING = 8
+# At rank 20, a partial sum is as big as this many vectors.
+_VECTORS_PER_SUM = 42
 
 
 class RatingBlocks:
@@ -34,14 +58,21 @@ class RatingBlocks:
         spark = census.ratings.sparkSession
         self._count = task_count(spark, census.total, least=_FEWEST_PER_BLOCK, most=per_block)
         is_hot = F.col("rating_count") > HOT_BLOCK_SHARE * census.total / self._count
+        self._stores_mail = (
+            census.total > per_block
+            and _vectors_per_turn(census, is_hot, self._count) <= _SCANNED_PER_RATING * per_block
+            and is_open_to_python(spark)
+        )
         ratings = _with_hot_marks(census.ratings, materialize(census.ids.where(is_hot), "hot"))
         ordinary = self._links(ratings).where("NOT hot").drop("hot")
         hot = _condensed(self._links(ratings.where("hot_user OR hot_movie")).where("hot"))
-        laid_out = self._grouped(ordinary).cogroup(self._grouped(hot)).applyInArrow(lay_out, BLOCK)
-        blocks = in_own_session(laid_out, "blocks", _FIXED_PLAN)
+        links = self._grouped(ordinary, sides=2).cogroup(self._grouped(hot, sides=2))
+        laid_out = links.applyInArrow(lay_out, BLOCK)
+        laid_out = laid_out.drop(*ROUTES) if self._stores_mail else laid_out.drop("partners")
+        blocks = in_own_session(laid_out, "blocks", _FIXED_PLAN | _TASK_PER_FILE)
         self._blocks = {
-            "userid": self._grouped(blocks.where(f"block < {self._count}")),
-            "movieid": self._grouped(blocks.where(f"block >= {self._count}")),
+            "userid": blocks.where(f"block < {self._count}"),
+            "movieid": blocks.where(f"block >= {self._count}"),
         }
 
     def alternate(
@@ -51,26 +82,29 @@ class RatingBlocks:
 
         ``start`` has ``factors`` for every rated ``userid`` or for every rated ``movieid``. The
         result has id, ``rating_count`` and ``factors`` of the side fitted last, and is saved at an
-        unused ``path``. Each turn is one stage, which shuffles vectors but no ratings.
+        unused ``path``. Each turn is one stage, which moves vectors but no ratings.
         """
         spark, ridge = start.sparkSession, settings.ridge
         keys = PAIR if "userid" in start.columns else PAIR[::-1]
-
-        def meet(turn: int, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
-            blocks = self._blocks[keys[turn % 2]]
-            return blocks.cogroup(self._grouped(rows)).applyInArrow(step, schema)
+        sides, path = [self._blocks[key] for key in keys], path or new_folder(spark, "factors")
 
         given = start.selectExpr(f"{self._block_of(keys[0])} block", f"{keys[0]} id", "factors")
-        sent = meet(0, given, announce, MESSAGE)
-        for turn in range(1, turns):
-            sent = meet(turn, sent, lambda block, mail: relay(ridge, block, mail), MESSAGE)
-        last = meet(turns, sent, lambda block, mail: conclude(ridge, block, mail), FITTED)
-        fitted = settings.noted_in(last.withColumnRenamed("id", keys[turns % 2]))
-        return save_new(fitted, path or new_folder(spark, "factors"), spark)
-
-    def _grouped(self, rows: DataFrame) -> GroupedData:
+        sent = self._by_shuffle(sides[0].drop(*OWN_RATINGS), given, announce, MESSAGE)
+        with _by_storage(spark) if self._stores_mail else nullcontext(self._by_shuffle) as meet:
+            for turn in range(1, turns):
+                sent = meet(sides[turn % 2], sent, lambda to, mail: relay(ridge, to, mail), MESSAGE)
+            last = meet(sides[turns % 2], sent, lambda to, mail: conclude(ridge, to, mail), FITTED)
+            fitted = settings.noted_in(last.withColumnRenamed("id", keys[turns % 2]))
+            return save_new(fitted, path, spark)
+
+    def _by_shuffle(
+        self, blocks: DataFrame, rows: DataFrame, step: Callable, schema: str
+    ) -> DataFrame:
+        return self._grouped(blocks).cogroup(self._grouped(rows)).applyInArrow(step, schema)
+
+    def _grouped(self, rows: DataFrame, sides: int = 1) -> GroupedData:
         # The planner distrusts a lone partition, and would shuffle it a second time.
-        return rows.repartitionById(max(self._count, 2), "block").groupBy("block")
+        return rows.repartitionById(max(sides * self._count, 2), "block").groupBy("block")
 
     def _block_of(self, key: str) -> str:
         """Users' blocks are numbered first, then movies'."""
@@ -85,6 +119,32 @@ class RatingBlocks:
         return ratings.selectExpr(both_ways, "rating")
 
 
+def _vectors_per_turn(census: Census, is_hot: Column, blocks: int) -> int:
+    """The most that a turn stores, counted in vectors: one side, and the hot ids' partial sums."""
+    sides = census.ids.groupBy("side").agg(F.count("*"), F.count_if(is_hot)).collect()
+    _, ids, hot_ids = map(max, zip(*sides))
+    return ids + hot_ids * blocks * _VECTORS_PER_SUM
+
+
+@contextmanager
+def _by_storage(spark: SparkSession) -> Iterator[Callable]:
+    """Brings blocks and messages together through files, of which two turns' exist at a time."""
+    folder, turns = new_folder(spark, "mail"), count()
+
+    def meet(blocks: DataFrame, sent: DataFrame, step: Callable, schema: str) -> DataFrame:
+        turn = next(turns)
+        sent.write.parquet(f"{folder}/{turn}", compression="none")
+        if turn:
+            filesystem.remove_own_folder(spark, f"{folder}/{turn - 1}")
+        uri = filesystem.uri(spark, f"{folder}/{turn}")
+        return blocks.mapInArrow(partial(with_stored_mail, step, uri), schema)
+
+    try:
+        yield meet
+    finally:
+        filesystem.remove_own_folder(spark, folder)
+
+
 def _with_hot_marks(ratings: DataFrame, hot: DataFrame) -> DataFrame:
     """Add the flags ``hot_user`` and ``hot_movie`` from the ``side`` and ``id`` of the hot ids."""
     marks = {

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee import filesystem
+from matinee.kernels.stored import can_open
 
 T = TypeVar("T")
 _WORK_FOLDER: ContextVar[str | None] = ContextVar("work_folder", default=None)
@@ -42,6 +43,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_open_to_python(spark: SparkSession) -> bool:
+    """Whether the Python code of a task can read files under the :func:`shared_root`."""
+    return can_open(filesystem.uri(spark, shared_root(spark)))
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, under the shared root unless :func:`working_in` moves it."""
     default = f"{shared_root(spark)}/matinee"
@@ -108,7 +114,7 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def in_own_session(rows: DataFrame, purpose: str, settings: dict[str, str]) -> DataFrame:
     """Like :func:`materialize`, but what is built on the result runs with other ``settings``."""
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     session = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
         session.conf.set(name, value)
