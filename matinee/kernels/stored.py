@@ -1,8 +1,11 @@
 """Picking rows out of a Parquet table on shared storage, of which a task holds only its picks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 
@@ -27,3 +30,63 @@ def scan(uri: str) -> Iterator[pa.RecordBatch]:
                     yield from parquet.iter_batches(use_threads=False)
                 else:
                     yield pa.RecordBatch.from_pylist([], parquet.schema_arrow)
+
+
+def attach(
+    batches: Iterable[pa.RecordBatch], uris: Mapping[str, str], inner: bool, keys_per_scan: int
+) -> Iterator[pa.RecordBatch]:
+    """Join rows to the table that ``uris`` names for each of their key columns.
+
+    A column with lists of keys gets lists of values, with a null for each key that is missing.
+    """
+    for portion in _portions(batches, uris, keys_per_scan):
+        picks = {key: _pick(uri, key, portion) for key, uri in uris.items()}
+        for number, batch in enumerate(portion):
+            is_matched = np.ones(len(batch), bool)
+            for key, (found, places) in picks.items():
+                keys, values = batch[key], found.take(places[number])
+                for name in values.drop_columns(key).column_names:
+                    batch = batch.append_column(name, _shaped_like(keys, values[name]))
+                if not pa.types.is_list(keys.type):
+                    is_matched &= places[number].is_valid().to_numpy(zero_copy_only=False)
+            yield batch.filter(is_matched) if inner else batch
+        del picks, found, places
+
+
+def _flat(keys: pa.Array) -> pa.Array:
+    return keys.flatten() if pa.types.is_list(keys.type) else keys
+
+
+def _shaped_like(keys: pa.Array, values: pa.Array) -> pa.Array:
+    if not pa.types.is_list(keys.type):
+        return values
+    return pa.ListArray.from_arrays(pc.subtract(keys.offsets, keys.offsets[0]), values)
+
+
+def _portions(
+    batches: Iterable[pa.RecordBatch], keys: Iterable[str], size: int
+) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches that together hold about ``size`` values of a key."""
+    portion, held = [], 0
+    for batch in batches:
+        portion.append(batch)
+        held += max(len(batch), *(len(_flat(batch[key])) for key in keys))
+        if held >= size:
+            yield portion
+            portion, held = [], 0
+    if portion:
+        yield portion
+
+
+def _pick(
+    uri: str, key: str, portion: list[pa.RecordBatch]
+) -> tuple[pa.RecordBatch, list[pa.Array]]:
+    """The stored rows that a portion asks for, and where each batch's keys stand among them."""
+    asked = pa.chunked_array([_flat(batch[key]) for batch in portion])
+    wanted = pd.Index(asked.unique().drop_null().to_numpy())
+    found = pa.concat_batches(
+        [rows.filter(wanted.get_indexer(rows[key].to_numpy()) >= 0) for rows in scan(uri)]
+    )
+    places = pc.index_in(asked.combine_chunks(), found[key])
+    ends = np.cumsum([len(keys) for keys in asked.chunks])
+    return found, [places[end - len(keys) : end] for keys, end in zip(asked.chunks, ends)]

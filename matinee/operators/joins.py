@@ -9,10 +9,13 @@ from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from matinee import filesystem
+from matinee.kernels.stored import attach
 from matinee.operators.sketches import frequent_values
-from matinee.runtime import cached
-from matinee.sizes import broadcast_limit, fits_broadcast
+from matinee.runtime import cached, is_open_to_python, new_folder, save_new
+from matinee.sizes import broadcast_limit, fits_broadcast, stored_bytes
 
 SALT = "_salt"
 # A key is hot if it would fill a whole partition, within these limits on its share of the rows.
@@ -21,6 +24,9 @@ _LEAST_HOT_SHARE = 0.0001
 _MOST_HOT_SHARE = 0.01
 # A hot key is dealt out in pieces of which this many fill a partition.
 _PIECES_PER_PARTITION = 4
+# For this many facts at a time, a task reads past a dimension of at most this size.
+_FACTS_PER_SCAN = 2_000_000
+_MOST_SCANNED_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -111,6 +117,48 @@ def lookup_all(
     return joined
 
 
+def suits_scanning(facts: DataFrame, dimension_bytes: int) -> bool:
+    """Whether a dimension is too big to broadcast, yet small enough for :func:`lookup_in_place`."""
+    is_middling = 0 <= broadcast_limit(facts) < dimension_bytes <= _MOST_SCANNED_BYTES
+    return is_middling and not fits_broadcast(facts) and is_open_to_python(facts.sparkSession)
+
+
+def lookup_in_place(
+    facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "inner"
+) -> DataFrame:
+    """An ``inner`` or ``left`` :func:`lookup_all` in which the facts stay in their tasks.
+
+    The dimensions are stored at once. A task reads past them and keeps only the rows that its next
+    facts ask for. A column with lists of keys gets a list for each column of its dimension.
+    """
+    spark, schema, uris = facts.sparkSession, StructType(list(facts.schema)), {}
+    for key, dimension in dimensions.items():
+        path = new_folder(spark, "dimension")
+        stored = save_new(dimension.dropna(subset=key), path)
+        uris[key] = filesystem.uri(spark, path)
+        has_lists = isinstance(facts.schema[key].dataType, ArrayType)
+        for field in stored.drop(key).schema:
+            schema.add(field.name, ArrayType(field.dataType) if has_lists else field.dataType)
+    inner = {"inner": True, "left": False}[how]
+    joined = partial(attach, uris=uris, inner=inner, keys_per_scan=_FACTS_PER_SCAN)
+    return facts.mapInArrow(joined, schema)
+
+
+def lookup_wide(
+    facts: DataFrame,
+    dimensions: dict[str, DataFrame],
+    how: str = "inner",
+    hot_keys: HotKeySearch | None = None,
+) -> DataFrame:
+    """:func:`lookup_all` for stored dimensions with wide rows, such as vectors.
+
+    A shuffle by the second key would carry a row of the first dimension with every single fact.
+    """
+    if suits_scanning(facts, max(map(stored_bytes, dimensions.values()))):
+        return lookup_in_place(facts, dimensions, how)
+    return lookup_all(facts, dimensions, how, hot_keys)
+
+
 def restrict(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``facts`` whose ``key`` occurs in ``wanted``."""
     keys = wanted.select(key)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot, norm
-from matinee.operators.joins import lookup, lookup_all, restrict
+from matinee.operators.joins import lookup, lookup_wide, restrict
 from matinee.recommender.blocks import RatingBlocks
 from matinee.recommender.census import Census
 from matinee.recommender.neighbours import nearest_neighbours
@@ -70,7 +70,7 @@ class FactorModel:
         how = "inner" if drop_untrained else "left"
         users = self.users.select("userid", F.col("factors").alias("taste"))
         movies = self.movies.select("movieid", F.col("factors").alias("traits"))
-        joined = lookup_all(pairs, {"userid": users, "movieid": movies}, how)
+        joined = lookup_wide(pairs, {"userid": users, "movieid": movies}, how)
         score = dot("taste", "traits", self.settings.rank).cast("float")
         return joined.select(*pairs.columns, score.alias("prediction"))
 

@@ -55,3 +55,23 @@ def test_stored_vectors_give_the_same_model_and_leave_no_files(ratings, tmp_path
     assert list((tmp_path / "work 100%").iterdir()) == []
     monkeypatch.setattr("matinee.runtime.can_open", lambda uri: False)
     assert rows(stored.factors()) == rows(Trainer(skewed, 3000).train(settings).factors())
+
+
+@pytest.fixture(scope="module")
+def model(ratings):
+    return train(ratings, settings=ModelSettings(iterations=1))
+
+
+@pytest.mark.parametrize("drop_untrained", [False, True])
+def test_many_pairs_are_scored_without_a_shuffle(
+    spark, model, configure, monkeypatch, drop_untrained
+):
+    ids = "nullif(id % 310, 7) userid", "nullif(id * 7 % 205, 9) movieid"
+    pairs = materialize(spark.range(0, 5000, 1, 2).selectExpr("id", *ids), "pairs")
+    expected = rows(model.predict(pairs, drop_untrained))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    monkeypatch.setattr("matinee.operators.joins._FACTS_PER_SCAN", 1000, raising=False)
+    with _measured(spark) as scoring:
+        assert rows(model.predict(pairs, drop_untrained)) == expected
+    assert scoring.shuffled == 0
