@@ -7,9 +7,14 @@ from matinee.kernels.arrays import lists, matrix
 from matinee.kernels.fitting import Ridge
 
 
-def gram_matrices(vectors: pa.ListArray) -> pa.ListArray:
-    """VᵀV, flattened, for each non-empty list V of vectors."""
-    groups = np.split(matrix(vectors.flatten()), np.cumsum(vectors.value_lengths())[:-1])
+def gram_matrices(rank: int, vectors: pa.ListArray, copies: pa.ListArray) -> pa.ListArray:
+    """VᵀV, flattened, for each list V of vectors with their ``copies``; a null adds nothing."""
+    rows = vectors.flatten()
+    weighted = np.zeros((len(rows), rank))
+    is_given = rows.is_valid().to_numpy(zero_copy_only=False)
+    weighted[is_given] = rows.flatten().to_numpy().reshape(-1, rank)
+    weighted *= np.sqrt(copies.flatten().to_numpy())[:, None]
+    groups = np.split(weighted, np.cumsum(vectors.value_lengths())[:-1])
     return lists(np.array([(group.T @ group).ravel() for group in groups]))
 
 

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot
 from matinee.kernels.attribution import gram_matrices, sensitivities
-from matinee.operators.joins import hot_keys_of, lookup_all
+from matinee.operators.joins import (
+    HotKeySearch,
+    hot_keys_of,
+    lookup,
+    lookup_in_place,
+    lookup_wide,
+    suits_scanning,
+)
 from matinee.operators.ranking import top_per_group
 from matinee.recommender.model import FactorModel
 from matinee.runtime import materialize
 from matinee.schemas import PAIR
+from matinee.sizes import stored_bytes
 
 
 def explain(
@@ -31,32 +39,51 @@ def explain(
     traits, hot_keys = model.movies.select("movieid", "factors"), hot_keys_of(pairs)
 
     @F.arrow_udf("array<double>")
-    def gram(vectors: pa.Array) -> pa.Array:
-        return gram_matrices(vectors)
+    def gram(vectors: pa.Array, copies: pa.Array) -> pa.Array:
+        return gram_matrices(ridge.rank, vectors, copies)
 
     @F.arrow_udf("array<double>")
     def sensitivity(grams: pa.Array, counts: pa.Array, targets: pa.Array) -> pa.Array:
         return sensitivities(ridge, grams, counts, targets)
 
-    counts = model.users.select("userid", "rating_count")
-    rated = lookup_all(pairs, {"userid": counts, "movieid": traits}, hot_keys=hot_keys)
-    part = F.pmod(F.xxhash64("movieid"), F.ceil(F.col("rating_count") / ratings_per_part))
-    weighted = F.transform("factors", lambda factor: factor * F.sqrt("copies"))
-    parts = rated.groupBy(*counts.columns, part).agg(F.collect_list(weighted).alias("vectors"))
-    parts = parts.select(*counts.columns, gram("vectors").alias("gram"))
-    systems = parts.groupBy(counts.columns).agg(F.collect_list("gram").alias("grams"))
-
     best = materialize(model.recommend(1, seen=pairs), "best-movies")
-    targets = lookup_all(best, {"movieid": traits}).join(systems, "userid").select(
-        "userid",
-        F.col("movieid").alias("target"),
-        "score",
-        sensitivity("grams", "rating_count", "factors").alias("sensitivity"),
-    )
-    sides = {"movieid": traits, "userid": materialize(targets, "targets")}
-    terms = lookup_all(pairs, sides, hot_keys=hot_keys).withColumn(
-        "contribution", F.col("total") * dot("factors", "sensitivity", ridge.rank)
+    best = best.select("userid", F.col("movieid").alias("target"), "score")
+    aims = lookup(best.drop("score"), traits.toDF("target", "aim"), "target").drop("target")
+    aims = materialize(aims.join(model.users.select("userid", "rating_count"), "userid"), "aims")
+    part_count = F.ceil(F.col("rating_count") / ratings_per_part).alias("parts")
+    busy = materialize(model.users.select("userid", part_count).where("parts > 1"), "busy-users")
+    rated = lookup(pairs, busy, "userid", "left", hot_keys)
+    rated = rated.withColumn("part", F.pmod(F.xxhash64("movieid"), "parts"))
+
+    # An A is far bigger than the list of movies behind it, so only those of busy users travel.
+    whole, parts = (
+        _rated_vectors(rated.where(condition), traits, aims, hot_keys)
+        for condition in ("part IS NULL", "part IS NOT NULL")
     )
-    return top_per_group(terms, "userid", [F.desc("contribution"), "movieid"], reasons).selectExpr(
+    whole = whole.select(*aims.columns, F.array(gram("factors", "copies")).alias("grams"))
+    parts = parts.select(*aims.columns, gram("factors", "copies").alias("gram"))
+    systems = whole.union(parts.groupBy(aims.columns).agg(F.collect_list("gram")))
+    solved = sensitivity("grams", "rating_count", "aim").alias("sensitivity")
+    sides = {"movieid": traits, "userid": materialize(systems.select("userid", solved), "targets")}
+    contribution = F.col("total") * dot("factors", "sensitivity", ridge.rank)
+    terms = lookup_wide(pairs, sides, hot_keys=hot_keys)
+    terms = terms.select(*PAIR, contribution.alias("contribution"))
+    highest = top_per_group(terms, "userid", [F.desc("contribution"), "movieid"], reasons)
+    return highest.join(best, "userid").selectExpr(
         "userid", "position", "target movieid", "score", "movieid because_movieid", "contribution"
     )
+
+
+def _rated_vectors(
+    rated: DataFrame, traits: DataFrame, users: DataFrame, hot_keys: HotKeySearch
+) -> DataFrame:
+    """A row of ``users`` per ``part``, with lists of its movies' ``factors`` and ``copies``."""
+
+    def listed(rows: DataFrame, column: str) -> DataFrame:
+        movies = F.collect_list(F.struct(column, "copies")).alias("movies")
+        parts = rows.groupBy("userid", "part").agg(movies)
+        return parts.select("userid", f"movies.{column}", "movies.copies").join(users, "userid")
+
+    if suits_scanning(rated, stored_bytes(traits)):
+        return lookup_in_place(listed(rated, "movieid"), {"movieid": traits})
+    return listed(lookup(rated, traits, "movieid", hot_keys=hot_keys), "factors")

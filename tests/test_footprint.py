@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from matinee.recommender.explanations import explain
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train
 from matinee.runtime import materialize, working_in
@@ -75,3 +76,11 @@ def test_many_pairs_are_scored_without_a_shuffle(
     with _measured(spark) as scoring:
         assert rows(model.predict(pairs, drop_untrained)) == expected
     assert scoring.shuffled == 0
+
+
+def test_explanations_shuffle_less_than_a_vector_per_rating(spark, model, ratings, configure):
+    expected = [pytest.approx(row) for row in rows(explain(model, ratings))]
+    configure("spark.sql.autoBroadcastJoinThreshold", "10000")
+    with _measured(spark) as explaining:
+        assert rows(explain(model, ratings, ratings_per_part=55)) == expected
+    assert explaining.shuffled < 4 * model.settings.rank * ratings.count()
