@@ -10,6 +10,7 @@ from matinee.operators.ranking import top_overall, top_per_group
 from matinee.operators.reports import highest_first
 from matinee.runtime import materialize
 from matinee.schemas import PAIR
+from matinee.sizes import in_bounded_shares
 
 
 def titles_per_release_year(movies: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def genre_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     genres = _with_genre_names(movies).select(_genre())
     sizes = genres.groupBy("genre").agg(F.count("*").alias("movie_count"))
-    figures = by_genre(movies, ratings).groupBy("genre").agg(
+    known = in_bounded_shares(lookup(ratings, _with_genre_names(movies), "movieid"), *PAIR)
+    figures = known.select("userid", "rating", _genre()).groupBy("genre").agg(
         F.count("*").alias("rating_count"),
         F.count_distinct("userid").alias("usercount"),
         F.max("rating").alias("maxrate"),

@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from matinee.runtime import task_count
+
 # Below this size, a shuffle costs more than spreading the rows over tasks gains.
 _TINY_BYTES = 1 << 20
+# This much of a stored table is about a million ratings, or a hash table of 100 MB.
+_BYTES_PER_SHARE = 8 << 20
+_MOST_SHARES = 50_000
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -30,3 +35,17 @@ def undivided_if_tiny(rows: DataFrame) -> DataFrame:
     """``rows`` as one partition if they are tiny; they then group without a shuffle."""
     is_tiny = planned_bytes(rows) <= min(_TINY_BYTES, broadcast_limit(rows))
     return rows.coalesce(1) if is_tiny else rows
+
+
+def in_bounded_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` in shares of a fixed size, to be grouped by them.
+
+    Where nearly every row is a group of its own, grouping before the shuffle saves little and
+    holds a task's whole input in memory. Rows that fill one share, too many or an unknown number
+    are left to the session's partitioning.
+    """
+    size = stored_bytes(rows)
+    if not 1 < size / _BYTES_PER_SHARE <= _MOST_SHARES:
+        return rows
+    shares = task_count(rows.sparkSession, size, least=_TINY_BYTES, most=_BYTES_PER_SHARE)
+    return rows.repartition(shares, *keys)

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from matinee.operators.insights import genre_summary
 from matinee.recommender.explanations import explain
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train
 from matinee.runtime import materialize, working_in
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,18 @@ def test_explanations_shuffle_less_than_a_vector_per_rating(spark, model, rating
     with _measured(spark) as explaining:
         assert rows(explain(model, ratings, ratings_per_part=55)) == expected
     assert explaining.shuffled < 4 * model.settings.rank * ratings.count()
+
+
+def _assert_grouped_in_bounded_shares(report, ratings, monkeypatch):
+    columns = "id movieid", "hex(id) title", "concat(id % 3, '|', id % 5) genres"
+    movies = ratings.sparkSession.range(190).selectExpr(*columns)
+    expected = rows(report(movies, ratings))
+    monkeypatch.setattr("matinee.sizes._BYTES_PER_SHARE", 4000, raising=False)
+    shared_out = report(movies, ratings)
+    in_the_scan = physical_plan(shared_out).split("FileScan")[0].rpartition("Exchange hash")[2]
+    assert "Aggregate" not in in_the_scan
+    assert rows(shared_out) == expected
+
+
+def test_genre_audiences_are_not_collected_for_a_whole_file(ratings, monkeypatch):
+    _assert_grouped_in_bounded_shares(genre_summary, ratings, monkeypatch)
