@@ -1,9 +1,12 @@
 """The additive baseline: overall mean, plus movie quality, plus rater generosity."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import repeated_lookup
+from matinee.operators.joins import lookup_in_place, repeated_lookup, suits_scanning
 from matinee.runtime import materialize
 from matinee.schemas import PAIR
 
@@ -31,8 +34,8 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
         )
 
     with (
-        repeated_lookup(pairs, "userid", user_count * _BYTES_PER_BIAS) as with_users,
-        repeated_lookup(pairs, "movieid", movie_count * _BYTES_PER_BIAS) as with_movies,
+        _bias_lookup(pairs, "userid", user_count, summed_by="movieid") as with_users,
+        _bias_lookup(pairs, "movieid", movie_count, summed_by="userid") as with_movies,
     ):
         rated = pairs.withColumn("bias", F.lit(0.0))
         for sweeps_left in reversed(range(sweeps)):
@@ -48,3 +51,18 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> D
         return biases.select(columns).toDF("side", "id", "rating_count", "adjusted_mean")
 
     return side("user", users).unionByName(side("movie", movies))
+
+
+def _bias_lookup(
+    pairs: DataFrame, key: str, key_count: int, summed_by: str
+) -> AbstractContextManager[Callable[[DataFrame], DataFrame]]:
+    """Joins the ``pairs`` to each sweep's biases of ``key``.
+
+    Pairs that lie by ``key`` hardly add up within a task, so their sums are nearly as many to
+    shuffle. Where tasks can read past the biases, the pairs lie by the id they are summed by.
+    """
+    size = key_count * _BYTES_PER_BIAS
+    if not suits_scanning(pairs, size):
+        return repeated_lookup(pairs, key, size)
+    placed = materialize(pairs.repartitionByRange(summed_by, key), "pairs")
+    return nullcontext(lambda biases: lookup_in_place(placed, {key: biases}))

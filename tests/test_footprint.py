@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from matinee.operators.insights import genre_summary
+from matinee.recommender.biases import fit_biases
 from matinee.recommender.explanations import explain
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train
@@ -87,6 +88,17 @@ def test_explanations_shuffle_less_than_a_vector_per_rating(spark, model, rating
     assert explaining.shuffled < 4 * model.settings.rank * ratings.count()
 
 
+def test_a_bias_sweep_shuffles_sums_by_id_and_not_by_pair(spark, ratings, configure):
+    expected = [pytest.approx(row, abs=1e-12) for row in rows(fit_biases(ratings, sweeps=2))]
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with _measured(spark) as one:
+        fit_biases(ratings, sweeps=1).collect()
+    with _measured(spark) as two:
+        assert rows(fit_biases(ratings, sweeps=2)) == expected
+    assert two.shuffled - one.shuffled < 60 * len(expected)
+
+
 def _assert_grouped_in_bounded_shares(report, ratings, monkeypatch):
     columns = "id movieid", "hex(id) title", "concat(id % 3, '|', id % 5) genres"
     movies = ratings.sparkSession.range(190).selectExpr(*columns)
