@@ -5,10 +5,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import runs
+from matinee.kernels.arrays import distinct, runs
 
 _PAIR_COLUMNS = ["movieid", "similar_movieid", "fan_sum", "heavy", "counted"]
 PAIR_COUNTS = ", ".join(f"{name} bigint" for name in _PAIR_COLUMNS)
+_TERMS_PER_BAND = 1 << 17
 
 
 def count_common_fans(likes: pa.Table, k: int, at_least: int) -> pa.Table:
@@ -18,18 +19,26 @@ def count_common_fans(likes: pa.Table, k: int, at_least: int) -> pa.Table:
     A ``complete`` tile holds all fans, so it returns only each movie's ``k`` best partners.
     A slice of a tile returns all its counts, to be added to those of the other slices.
     """
-    ids, first, movie = np.unique(likes["movieid"].to_numpy(), True, True)
-    _, user = np.unique(likes["userid"].to_numpy(), return_inverse=True)
-    fans, heavy = likes["fans"].to_numpy()[first], likes["heavy_fans"].to_numpy()[first]
-    a, b, counted = _product(user, movie, likes["is_left"].to_numpy(), likes["is_right"].to_numpy())
-    a, b, counted = np.r_[a, b], np.r_[b, a], np.r_[counted, counted]
-
-    if likes["complete"][0].as_py():
+    ids, movie = distinct(likes["movieid"].to_numpy())
+    _, user = distinct(likes["userid"].to_numpy())
+    fans, heavy = np.empty((2, len(ids)), np.int64)
+    fans[movie], heavy[movie] = likes["fans"].to_numpy(), likes["heavy_fans"].to_numpy()
+    is_complete = likes["complete"][0].as_py()
+
+    def best_of(cells: np.ndarray) -> np.ndarray:
+        a, b, counted = cells
         shared = counted + _common(heavy[a], heavy[b])
-        enough = np.flatnonzero(shared >= at_least)
-        similarity = shared / (fans[a] + fans[b] - shared)
-        best = enough[_first_of_each(a[enough], b[enough], similarity[enough], k)]
-        a, b, counted = a[best], b[best], counted[best]
+        return cells[:, _first_of_each(a, b, shared / (fans[a] + fans[b] - shared), k)]
+
+    kept = [np.empty((3, 0), np.int64)]
+    for cells in _product(user, movie, likes["is_left"].to_numpy(), likes["is_right"].to_numpy()):
+        if is_complete:
+            a, b, counted = cells
+            cells = cells[:, counted + _common(heavy[a], heavy[b]) >= at_least]
+        kept += [cells, cells[[1, 0, 2]]]
+        if is_complete and sum(some.size for some in kept) > 2 * kept[0].size:
+            kept = [best_of(np.hstack(kept))]
+    a, b, counted = best_of(np.hstack(kept)) if is_complete else np.hstack(kept)
     pairs = [ids[a], ids[b], fans[a] + fans[b], _common(heavy[a], heavy[b]), counted]
     return pa.table(pairs, _PAIR_COLUMNS)
 
@@ -62,18 +71,26 @@ def best_by_heavy_fans(
 
 def _product(
     user: np.ndarray, movie: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of each non-zero cell in the product of the left and right likes."""
+) -> Iterator[np.ndarray]:
+    """Row, column and value of each non-zero cell in the product of the left and right likes.
+
+    They come in bands of whole rows, so that only one band's terms are in memory at a time.
+    """
     rights_per_user = np.bincount(user[right], minlength=user.max() + 1)
-    rights_by_user = movie[right][np.argsort(user[right])]
-    sizes, ends = rights_per_user[user[left]], np.cumsum(rights_per_user)[user[left]]
-    a = np.repeat(movie[left], sizes)
-    b = rights_by_user[np.arange(len(a)) + np.repeat(ends - np.cumsum(sizes), sizes)]
-    if (left & right).any():
-        # A tile on the diagonal has the same movies on both sides, so half of it is enough.
-        a, b = a[a < b], b[a < b]
-    cells, counts = np.unique(a * len(movie) + b, return_counts=True)
-    return *np.divmod(cells, len(movie)), counts
+    rights_by_user, user_ends = movie[right][np.argsort(user[right])], np.cumsum(rights_per_user)
+    lefts, is_diagonal = np.flatnonzero(left)[np.argsort(movie[left])], (left & right).any()
+    rows, _ = runs(movie[lefts])
+    terms_before = np.cumulative_sum(rights_per_user[user[lefts]], include_initial=True)[rows]
+    bands, _ = runs(terms_before // _TERMS_PER_BAND)
+    for band in np.split(lefts, rows[bands[1:]]):
+        sizes, ends = rights_per_user[user[band]], user_ends[user[band]]
+        a = np.repeat(movie[band], sizes)
+        b = rights_by_user[np.arange(len(a)) + np.repeat(ends - np.cumsum(sizes), sizes)]
+        if is_diagonal:
+            # A tile on the diagonal has the same movies on both sides, so half of it is enough.
+            a, b = a[a < b], b[a < b]
+        cells, counts = np.unique(a * len(movie) + b, return_counts=True)
+        yield np.stack([*np.divmod(cells, len(movie)), counts])
 
 
 def _first_of_each(group: np.ndarray, tie_break: np.ndarray, score: np.ndarray, k: int):

@@ -35,11 +35,12 @@ def co_liked(ratings: DataFrame, n: int = TOP_N, tile_size: int = 4_000_000) ->
     movies = _comparable_movies(likes, heavy)
     light = lookup(likes.where(~F.col("userid").isin(heavy)), movies, "movieid")
     tasks_for = partial(task_count, likes.sparkSession, least=tile_size / 16, most=tile_size)
-    tasks = tasks_for(work)
-    tiles = _tiles(materialize(light, "likes"), blocks=math.isqrt(2 * tasks))
-    # A tile is far more work than its size suggests, so the number of tasks is fixed here.
-    pieces = _sliced(tiles, tile_size).repartition(tasks, "tile", "slice")
-    counts = pieces.groupBy("tile", "slice").applyInArrow(
+    blocks = math.isqrt(2 * tasks_for(work))
+    tiles, tasks = _tiles(materialize(light, "likes"), blocks), blocks * (blocks + 1) // 2
+    # A tile is far more work than its size suggests, so each gets a task of its own.
+    place = F.when(F.col("complete"), F.col("tile")).otherwise(F.hash("tile", "slice"))
+    pieces = _sliced(tiles, tile_size).withColumn("task", F.pmod(place, F.lit(tasks)).cast("int"))
+    counts = pieces.repartitionById(tasks, "task").groupBy("task", "tile", "slice").applyInArrow(
         lambda piece: count_common_fans(piece, n, _FEWEST_SHARED), PAIR_COUNTS
     )
 
@@ -94,8 +95,9 @@ def _tiles(likes: DataFrame, blocks: int) -> DataFrame:
     reach = placed.groupBy("userid").agg(F.collect_set("block").alias("reach"))
     sent = lookup(placed, reach, "userid").withColumn("other", F.explode("reach"))
     block, other = F.col("block"), F.col("other")
+    row, column = F.greatest(block, other), F.least(block, other)
     return sent.select(
-        (F.least(block, other) * blocks + F.greatest(block, other)).alias("tile"),
+        (F.shiftright(row * (row + 1), 1) + column).alias("tile"),
         (block <= other).alias("is_left"),
         (block >= other).alias("is_right"),
         *likes.columns,

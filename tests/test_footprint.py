@@ -1,11 +1,15 @@
 """How much jobs shuffle, store and hold in memory, and that saving on it changes no result."""
 
+import tracemalloc
 import uuid
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from matinee.kernels.overlap import count_common_fans
 from matinee.operators.insights import genre_summary
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.explanations import explain
@@ -99,6 +103,29 @@ def test_a_bias_sweep_shuffles_sums_by_id_and_not_by_pair(spark, ratings, config
     assert two.shuffled - one.shuffled < 60 * len(expected)
 
 
+def test_a_tile_of_co_likes_does_not_hold_all_its_products():
+    draw, count = np.random.default_rng(0), 80_000
+    liked = np.concatenate([draw.choice(20_000, 50, replace=False) for _ in range(count // 50)])
+    users, yes = np.arange(count) // 50, np.ones(count, bool)
+    fans = np.bincount(liked)
+    likes = pa.table(
+        {"userid": users, "movieid": liked, "fans": fans[liked], "heavy_fans": 0 * liked}
+        | dict.fromkeys(["is_left", "is_right", "complete"], yes)
+    )
+    tracemalloc.start()
+    found = count_common_fans(likes, k=2, at_least=2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * 50 * count
+
+    for movie in np.unique(liked)[::100]:
+        shared = np.bincount(liked[np.isin(users, users[liked == movie])])
+        others = [other for other in np.flatnonzero(shared >= 2) if other != movie]
+        others.sort(key=lambda other: -shared[other] / (fans[movie] + fans[other] - shared[other]))
+        listed = found["similar_movieid"].to_numpy()[found["movieid"].to_numpy() == movie]
+        assert listed.tolist() == others[:2]
+
+
 def _assert_grouped_in_bounded_shares(report, ratings, monkeypatch):
     columns = "id movieid", "hex(id) title", "concat(id % 3, '|', id % 5) genres"
     movies = ratings.sparkSession.range(190).selectExpr(*columns)
