@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.ranking import top_per_group
 from matinee.schemas import PAIR
+from matinee.sizes import in_bounded_shares
 
 MOVIE_TOTALS = "movieid bigint, maxrate double, minrate double, usercount bigint"
 
@@ -14,7 +15,8 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
 
     The first shuffle is by user and movie, which spreads a hot movie over all tasks.
     """
-    pairs = ratings.groupBy(PAIR).agg(F.max("rating").alias("high"), F.min("rating").alias("low"))
+    by_pair = in_bounded_shares(ratings, *PAIR).groupBy(PAIR)
+    pairs = by_pair.agg(F.max("rating").alias("high"), F.min("rating").alias("low"))
     return pairs.groupBy("movieid").agg(
         F.max("high").alias("maxrate"),
         F.min("low").alias("minrate"),

@@ -11,6 +11,7 @@ import pytest
 
 from matinee.kernels.overlap import count_common_fans
 from matinee.operators.insights import genre_summary
+from matinee.operators.reports import max_min_ratings
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.explanations import explain
 from matinee.recommender.settings import ModelSettings
@@ -139,3 +140,7 @@ def _assert_grouped_in_bounded_shares(report, ratings, monkeypatch):
 
 def test_genre_audiences_are_not_collected_for_a_whole_file(ratings, monkeypatch):
     _assert_grouped_in_bounded_shares(genre_summary, ratings, monkeypatch)
+
+
+def test_raters_are_not_collected_for_a_whole_file(ratings, monkeypatch):
+    _assert_grouped_in_bounded_shares(max_min_ratings, ratings, monkeypatch)
