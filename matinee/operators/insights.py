@@ -43,7 +43,7 @@ def top_movies_per_user(movies: DataFrame, ratings: DataFrame, top: int = 10) ->
     """Each user's best movies, by the highest rating the user gave each of them."""
     hot_keys = hot_keys_of(ratings)
     known = lookup(ratings, movies.select("movieid"), "movieid", "left_semi", hot_keys)
-    best = known.groupBy(PAIR).agg(F.max("rating").alias("rating"))
+    best = in_bounded_shares(known, *PAIR).groupBy(PAIR).agg(F.max("rating").alias("rating"))
     ranked = top_per_group(best, "userid", highest_first(), top)
     titled = lookup(ranked, movies.select("movieid", "title"), "movieid", hot_keys=hot_keys)
     return titled.select("userid", "position", "movieid", "title", "rating")

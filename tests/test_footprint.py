@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from matinee.kernels.overlap import count_common_fans
-from matinee.operators.insights import genre_summary
+from matinee.operators.insights import genre_summary, top_movies_per_user
 from matinee.operators.reports import max_min_ratings
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.explanations import explain
@@ -144,3 +144,7 @@ def test_genre_audiences_are_not_collected_for_a_whole_file(ratings, monkeypatch
 
 def test_raters_are_not_collected_for_a_whole_file(ratings, monkeypatch):
     _assert_grouped_in_bounded_shares(max_min_ratings, ratings, monkeypatch)
+
+
+def test_best_ratings_are_not_collected_for_a_whole_file(ratings, monkeypatch):
+    _assert_grouped_in_bounded_shares(top_movies_per_user, ratings, monkeypatch)
