@@ -27,6 +27,7 @@ from matinee.runtime import materialize, run_together
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, replacement: string>>"
 REMOVED = "[REDACTED]"
+_NAME_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class DisclosureSettings:
     than that, and removed otherwise.
 
     A word within the entity, like a surname in an address, co-occurs with it too, and not by
-    chance, so one text is support enough. Common words still stay below the threshold.
+    chance, so each such text counts as three, which is support enough by default. Common words
+    still stay below the threshold.
     """
 
     threshold: float = 0.8
@@ -259,7 +261,8 @@ def _disclosing(
         F.countDistinct("key.text_hash").alias("support"),
         F.bool_or(F.array_contains("names", F.col("term"))).alias("is_name"),
     )
-    is_supported = (F.col("support") >= settings.min_support) | F.col("is_name")
+    weight = F.when(F.col("is_name"), _NAME_WEIGHT).otherwise(1)
+    is_supported = weight * F.col("support") >= settings.min_support
     pairs = materialize(pairs.where(is_supported), "co-occurrences")
     entities = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     counted = lookup_all(pairs, {"entity": entities, "term": frequencies})
