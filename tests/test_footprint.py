@@ -41,7 +41,8 @@ def _measured(spark):
     engine.listenerBus().waitUntilEmpty()
     jobs = engine.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    attempts = map(engine.statusStore().lastStageAttempt, stages)
+    # A long session forgets its skipped stages first, and these wrote nothing.
+    attempts = map(engine.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
     figures.shuffled = sum(attempt.shuffleWriteBytes() for attempt in attempts)
 
 
@@ -90,7 +91,7 @@ def test_explanations_shuffle_less_than_a_vector_per_rating(spark, model, rating
     configure("spark.sql.autoBroadcastJoinThreshold", "10000")
     with _measured(spark) as explaining:
         assert rows(explain(model, ratings, ratings_per_part=55)) == expected
-    assert explaining.shuffled < 4 * model.settings.rank * ratings.count()
+    assert 0 < explaining.shuffled < 4 * model.settings.rank * ratings.count()
 
 
 def test_a_bias_sweep_shuffles_sums_by_id_and_not_by_pair(spark, ratings, configure):
@@ -101,7 +102,7 @@ def test_a_bias_sweep_shuffles_sums_by_id_and_not_by_pair(spark, ratings, config
         fit_biases(ratings, sweeps=1).collect()
     with _measured(spark) as two:
         assert rows(fit_biases(ratings, sweeps=2)) == expected
-    assert two.shuffled - one.shuffled < 60 * len(expected)
+    assert 0 < two.shuffled - one.shuffled < 60 * len(expected)
 
 
 def test_a_tile_of_co_likes_does_not_hold_all_its_products():
