@@ -1,7 +1,7 @@
-"""The best items of one shelf for a stream of queries."""
+"""The best items of one shelf for a stream of queries, or of many shelves for a lane of them."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from matinee.kernels.arrays import matrix
 from matinee.kernels.cells import SAMPLE_PER_CELL, Cells
+from matinee.kernels.stored import scan
 
 # Scores are computed in blocks of this many queries and items, which fit the processor's cache.
 _QUERY_BLOCK = 512
@@ -17,6 +18,8 @@ _ITEM_BLOCK = 1024
 _FIRST_CELLS = 8
 # The first slot of a stretch of a shelf, the slot after its last, and which queries search it.
 Stretch = tuple[int, int, np.ndarray]
+# For the vectors of some queries: the shelves in the order to search, with the most each can score.
+Route = Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]]
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -78,11 +81,12 @@ class Shelf:
         )
 
     def _banned(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Query row and shelf slot of every banned item, in slot order."""
+        """Query row and slot of every banned item that is on the shelf, in slot order."""
         rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-        found = np.searchsorted(self.ids, lists.flatten().to_numpy(), sorter=self._by_id)
-        slots = self._by_id[found]
-        order = np.argsort(slots)
+        items = lists.flatten().to_numpy()
+        slots = self._by_id.take(np.searchsorted(self.ids, items, sorter=self._by_id), mode="clip")
+        present = np.flatnonzero(self.ids[slots] == items)
+        order = present[np.argsort(slots[present])]
         return rows[order], slots[order]
 
 
@@ -127,6 +131,62 @@ def promising_cells(cells: Cells, vectors: pa.Array, floors: pa.Array) -> pa.Lis
     return pa.concat_arrays(found)
 
 
+def nearest_first(
+    regions: Cells, shelf_counts: Sequence[int], vectors: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The route past shelves that are numbered region by region."""
+    ceilings = np.concatenate([regions.ceilings(some) for some in regions.portions(vectors)])
+    region_of = np.repeat(np.arange(len(regions)), shelf_counts)
+    for shelf in np.argsort(-ceilings.mean(axis=0)[region_of], kind="stable"):
+        yield shelf, ceilings[:, region_of[shelf]]
+
+
+def search_in_turn(
+    queries: pa.Table,
+    banned: pa.Table,
+    uris: Mapping[int, str],
+    route: Route,
+    k: int,
+    layout: type[Shelf],
+) -> pa.Table:
+    """Each query's ``k`` best items on the shelves at ``uris``, of which one is held at a time."""
+    if not len(queries):
+        return pa.table({})
+    queries = queries.sort_by("query")
+    ids, vectors = queries["query"].to_numpy(), queries["vector"]
+    lane = {"query": np.arange(len(ids)), "vector": vectors, "banned": _items_of(ids, banned)}
+    # A row holds the best so far, followed by room for those of the next shelf.
+    scores, items = np.full((len(ids), 2 * k), -np.inf), np.zeros((len(ids), 2 * k), np.int64)
+    for number, ceilings in route(matrix(vectors)):
+        floors = scores[:, k - 1]
+        visitors = pa.table(lane | {"floor": floors}).filter(ceilings > floors)
+        if number not in uris or not len(visitors):
+            continue
+        shelf = layout(pa.Table.from_batches(scan(uris[number])))
+        for found in shelf.search(visitors.to_batches(), k):
+            at = found["query"].to_numpy(), found["position"].to_numpy() + k - 1
+            scores[at], items[at] = found["score"].to_numpy(), found["item"].to_numpy()
+        order = np.lexsort((items, -scores))
+        scores, items = (np.take_along_axis(values, order, axis=1) for values in (scores, items))
+        scores[:, k:] = -np.inf
+    row, rank = np.nonzero(scores > -np.inf)
+    return pa.table(
+        {
+            "query": ids[row],
+            "position": (rank + 1).astype(np.int32),
+            "item": items[row, rank],
+            "score": scores[row, rank],
+        }
+    )
+
+
+def _items_of(queries: np.ndarray, pairs: pa.Table) -> pa.ListArray:
+    """For each of the rising ``queries``, the items that it has in ``pairs``."""
+    pairs = pairs.filter(np.isin(pairs["query"].to_numpy(), queries)).sort_by("query")
+    offsets = np.r_[np.searchsorted(pairs["query"].to_numpy(), queries), len(pairs)]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), pairs["item"].to_numpy())
+
+
 def _promote(scores, rows, start, best, best_slot) -> None:
     """Move each row's highest ``scores`` into its sorted ``best`` list while they improve it."""
     while len(rows):

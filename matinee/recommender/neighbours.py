@@ -1,7 +1,8 @@
 """Each vector's nearest others by cosine. Exact, without comparing distant directions."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,19 +10,22 @@ from pyspark.sql import functions as F
 
 from matinee.kernels.arrays import matrix
 from matinee.kernels.cells import SAMPLE_PER_CELL, Cells
-from matinee.kernels.search import DirectionShelf, promising_cells
+from matinee.kernels.search import DirectionShelf, nearest_first, promising_cells
 from matinee.operators.ranking import top_per_group
 from matinee.recommender.search import (
     MATCH,
     SHELF_SIZE,
     search_broadcast,
     search_shuffled,
+    search_stored,
     with_floors,
 )
-from matinee.runtime import materialize, no_rows
+from matinee.runtime import is_open_to_python, materialize, no_rows
 
 # This many regions take 8 MB to broadcast. More items only make for more shelves in each.
 _MOST_REGIONS = 1024
+# This many tasks share the search for the items of one shelf.
+_LANES_PER_SHELF = 4
 
 
 def nearest_neighbours(items: DataFrame, k: int, shelf_size: int = SHELF_SIZE) -> DataFrame:
@@ -30,7 +34,8 @@ def nearest_neighbours(items: DataFrame, k: int, shelf_size: int = SHELF_SIZE) -
     Vectors have length 1, or are all zeros. They are divided by direction twice: into regions,
     which fill the shelves that tasks hold, and within a shelf into small cells. An item first
     searches its own shelf. Its ``k``-th score there rules out the regions and cells whose walls
-    are further away, and it is shuffled only to the shelves of the remaining ones.
+    are further away. Its task reads the shelves of the remaining ones from shared storage; only
+    where Python cannot open that is the item shuffled to each of them.
     """
     spark, count = items.sparkSession, items.count()
     if not count:
@@ -53,10 +58,23 @@ def nearest_neighbours(items: DataFrame, k: int, shelf_size: int = SHELF_SIZE) -
 
     placed = materialize(items.withColumn("region", own_region("vector")), "regions")
     sizes = dict(placed.groupBy("region").count().collect())
-    first, after = _shelves_of_region(sizes, len(regions.value), shelf_size)
+    shelves = [math.ceil(sizes.get(region, 0) / shelf_size) for region in range(len(regions.value))]
+    first, after = _shelves_of_region(shelves)
     own_shelf = (first + F.pmod(F.xxhash64("item"), after - first)).cast("int")
     shelved = placed.select("item", "vector", own_shelf.alias("shelf"))
 
+    if is_open_to_python(spark):
+        lane = f"shelf * {_LANES_PER_SHELF} + pmod(hash(item), {_LANES_PER_SHELF}) AS lane"
+        return search_stored(
+            shelved.selectExpr(lane, "item AS query", "vector"),
+            sum(shelves) * _LANES_PER_SHELF,
+            shelved,
+            shelved.selectExpr(lane, "item AS query", "item"),
+            k,
+            lambda vectors: nearest_first(regions.value, shelves, vectors),
+            DirectionShelf,
+        )
+
     queries = shelved.toDF("query", "vector", "own_shelf")
     at_home = queries.withColumns({"shelf": F.col("own_shelf"), "floor": F.lit(-math.inf)})
     found = materialize(search_shuffled(at_home, 1, shelved, itself, k, DirectionShelf), "matches")
@@ -75,12 +93,8 @@ def _regions(items: DataFrame, count: int) -> Cells:
     return Cells(matrix(sample["vector"]))
 
 
-def _shelves_of_region(
-    sizes: Mapping[int, int], region_count: int, shelf_size: int
-) -> tuple[Column, Column]:
+def _shelves_of_region(shelf_counts: Sequence[int]) -> tuple[Column, Column]:
     """The first shelf of a row's ``region``, and the one after its last."""
-    bounds = [0]
-    for region in range(region_count):
-        bounds.append(bounds[-1] + math.ceil(sizes.get(region, 0) / shelf_size))
+    bounds = accumulate(shelf_counts, initial=0)
     listed = F.expr(f"array({', '.join(map(str, bounds))})")
     return listed[F.col("region")], listed[F.col("region") + 1]

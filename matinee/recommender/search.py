@@ -6,11 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee import filesystem
 from matinee.functions.vectors import norm
-from matinee.kernels.search import Shelf
+from matinee.kernels.search import Route, Shelf, search_in_turn
 from matinee.operators.joins import lookup, restrict
 from matinee.operators.ranking import number_in_order, top_per_group
-from matinee.runtime import materialize, no_rows, task_count
+from matinee.runtime import materialize, new_folder, no_rows, task_count
 from matinee.sizes import undivided_if_tiny
 
 MATCH = "query bigint, position int, item bigint, score double"
@@ -73,6 +74,34 @@ def search_broadcast(
     )
 
 
+def search_stored(
+    queries: DataFrame,
+    lane_count: int,
+    shelved: DataFrame,
+    banned: DataFrame,
+    k: int,
+    route: Route,
+    layout: type[Shelf] = Shelf,
+) -> DataFrame:
+    """Store each ``shelf`` once, and let each ``lane`` of queries read those on its ``route``.
+
+    A ``banned`` pair names the lane of its query. Unlike :func:`search_shuffled`, this writes no
+    query and no item more often as the number of shelves and lanes grows.
+    """
+    spark = queries.sparkSession
+    folder = new_folder(spark, "shelves")
+    shelved.select("shelf", "item", "vector").write.partitionBy("shelf").parquet(folder)
+    uris = {
+        int(name.removeprefix("shelf=")): filesystem.uri(spark, f"{folder}/{name}")
+        for name in filesystem.subfolders(spark, folder)
+    }
+    lanes = queries.repartitionById(lane_count, "lane").groupBy("lane")
+    bans = banned.repartitionById(lane_count, "lane").distinct().groupBy("lane")
+    return lanes.cogroup(bans).applyInArrow(
+        lambda lane, pairs: search_in_turn(lane, pairs, uris, route, k, layout), MATCH
+    )
+
+
 def with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
     """Give each query the ``floor`` that a further match has to beat: its ``k``-th score so far."""
     floors = found.where(F.col("position") == k).select("query", F.col("score").alias("floor"))

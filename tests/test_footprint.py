@@ -14,6 +14,7 @@ from matinee.operators.insights import genre_summary, top_movies_per_user
 from matinee.operators.reports import max_min_ratings
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.explanations import explain
+from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train
 from matinee.runtime import materialize, working_in
@@ -149,3 +150,19 @@ def test_raters_are_not_collected_for_a_whole_file(ratings, monkeypatch):
 
 def test_best_ratings_are_not_collected_for_a_whole_file(ratings, monkeypatch):
     _assert_grouped_in_bounded_shares(top_movies_per_user, ratings, monkeypatch)
+
+
+def _directions(spark, name, count):
+    values = np.random.default_rng(count).normal(size=(count, 20))
+    records = list(enumerate((values / np.linalg.norm(values, axis=1, keepdims=True)).tolist()))
+    frame = spark.createDataFrame(records, f"{name} bigint, vector array<double>")
+    return materialize(frame.coalesce(1), "directions")
+
+
+def test_an_item_is_not_shuffled_to_every_shelf_of_neighbours(spark, monkeypatch):
+    items = _directions(spark, "item", 1200)
+    with _measured(spark) as searching:
+        found = rows(nearest_neighbours(items, 5, shelf_size=400))
+    assert 0 < searching.shuffled < 2 * 1200 * 20 * 8
+    monkeypatch.setattr("matinee.runtime.can_open", lambda uri: False)
+    assert found == [pytest.approx(row) for row in rows(nearest_neighbours(items, 5, 400))]
