@@ -131,6 +131,15 @@ def promising_cells(cells: Cells, vectors: pa.Array, floors: pa.Array) -> pa.Lis
     return pa.concat_arrays(found)
 
 
+def longest_first(
+    longest: Mapping[int, float], vectors: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The route past shelves that are numbered by the falling length of their ``longest`` item."""
+    lengths = _lengths(vectors)
+    for shelf in sorted(longest):
+        yield shelf, lengths * longest[shelf]
+
+
 def nearest_first(
     regions: Cells, shelf_counts: Sequence[int], vectors: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,6 +1,7 @@
 """Exact top-k search by dot product that never builds the table of all pairs."""
 
 import math
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,15 +9,19 @@ from pyspark.sql import functions as F
 
 from matinee import filesystem
 from matinee.functions.vectors import norm
-from matinee.kernels.search import Route, Shelf, search_in_turn
+from matinee.kernels.search import Route, Shelf, longest_first, search_in_turn
 from matinee.operators.joins import lookup, restrict
 from matinee.operators.ranking import number_in_order, top_per_group
-from matinee.runtime import materialize, new_folder, no_rows, task_count
+from matinee.runtime import is_open_to_python, materialize, new_folder, no_rows, task_count
 from matinee.sizes import undivided_if_tiny
 
 MATCH = "query bigint, position int, item bigint, score double"
 # The most vectors of either kind that a broadcast or a task holds: 40 MB at rank 20.
 SHELF_SIZE = 250_000
+# A lane that reads stored shelves holds its banned pairs on all of them. So it has only this share
+# of a shelf's size in queries, and the number of shelves is limited.
+_LANE_SHARE = 1 / 8
+_MOST_STORED_SHELVES = 64
 
 
 def best_matches(
@@ -30,8 +35,8 @@ def best_matches(
     """For each ``query`` the ``k`` highest-scoring ``item``s, except for ``banned`` pairs.
 
     Items are put on shelves of bounded size, longest ``vector`` first. Every query searches the
-    first shelf, which is broadcast. Its ``k``-th score there rules out all shelves whose vectors
-    are too short to beat it, and it is shuffled only to the remaining ones.
+    first shelf. Its ``k``-th score there rules out all shelves whose vectors are too short to beat
+    it. A few queries are shuffled to the remaining ones; many stay in their tasks and read them.
     """
     spark = queries.sparkSession
     query_count, item_count = (undivided_if_tiny(side).count() for side in (queries, items))
@@ -45,6 +50,15 @@ def best_matches(
     measured = items.withColumn("length", norm("vector", rank))
     ranked = number_in_order(measured, [F.desc("length"), "item"])
     shelved = ranked.withColumn("shelf", F.expr(f"int((position - 1) div {shelf_size})"))
+    few_shelves = item_count <= _MOST_STORED_SHELVES * shelf_size
+    if query_count > shelf_size and few_shelves and is_open_to_python(spark):
+        lanes = math.ceil(query_count / math.ceil(_LANE_SHARE * shelf_size))
+        lane = f"pmod(hash(bigint(query)), {lanes}) AS lane"
+        route = partial(longest_first, dict(shelved.groupBy("shelf").max("length").collect()))
+        in_lanes = queries.selectExpr(lane, "query", "vector")
+        bans = banned.selectExpr(lane, "query", "item").dropna()
+        return search_stored(in_lanes, lanes, shelved, bans, k, route)
+
     first, rest = shelved.where("shelf = 0"), shelved.where("shelf > 0")
     found = materialize(search_broadcast(queries, query_count, first, banned, k), "matches")
     visits = _visits(with_floors(queries, found, k), rest, rank)

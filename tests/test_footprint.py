@@ -15,6 +15,7 @@ from matinee.operators.reports import max_min_ratings
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
+from matinee.recommender.search import best_matches
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train
 from matinee.runtime import materialize, working_in
@@ -166,3 +167,13 @@ def test_an_item_is_not_shuffled_to_every_shelf_of_neighbours(spark, monkeypatch
     assert 0 < searching.shuffled < 2 * 1200 * 20 * 8
     monkeypatch.setattr("matinee.runtime.can_open", lambda uri: False)
     assert found == [pytest.approx(row) for row in rows(nearest_neighbours(items, 5, 400))]
+
+
+def test_many_queries_are_not_shuffled_to_every_shelf(spark, monkeypatch):
+    sides = _directions(spark, "query", 400), _directions(spark, "item", 1600)
+    banned = spark.range(0, 2000, 1, 1).selectExpr("id % 410 query", "nullif(id % 1700, 3) item")
+    with _measured(spark) as searching:
+        found = rows(best_matches(*sides, 20, 5, banned, shelf_size=200))
+    assert 0 < searching.shuffled < 2 * (400 + 1600) * 20 * 8
+    monkeypatch.setattr("matinee.runtime.can_open", lambda uri: False)
+    assert found == [pytest.approx(row) for row in rows(best_matches(*sides, 20, 5, banned, 200))]
