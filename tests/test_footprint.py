@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from matinee import filesystem
 from matinee.kernels.overlap import count_common_fans
 from matinee.operators.insights import genre_summary, top_movies_per_user
 from matinee.operators.reports import max_min_ratings
@@ -177,3 +178,19 @@ def test_many_queries_are_not_shuffled_to_every_shelf(spark, monkeypatch):
     assert 0 < searching.shuffled < 2 * (400 + 1600) * 20 * 8
     monkeypatch.setattr("matinee.runtime.can_open", lambda uri: False)
     assert found == [pytest.approx(row) for row in rows(best_matches(*sides, 20, 5, banned, 200))]
+
+
+def test_a_turn_stores_less_than_its_bare_vectors(spark, tmp_path, monkeypatch):
+    columns = "id % 8000 userid", "id % 8001 movieid", "id % 11 / 2 rating"
+    trainer = Trainer(spark.range(0, 24_000, 1, 1).selectExpr(*columns), ratings_per_block=12_000)
+    stored, remove = [], filesystem.remove_own_folder
+
+    def weigh_and_remove(spark, folder):
+        for turn in tmp_path.glob("mail-*/*"):
+            stored.append(sum(file.stat().st_size for file in turn.glob("*.parquet")))
+        remove(spark, folder)
+
+    monkeypatch.setattr(filesystem, "remove_own_folder", weigh_and_remove)
+    with working_in(str(tmp_path)):
+        trainer.train(ModelSettings(iterations=1))
+    assert 0 < max(stored) < 0.9 * 8000 * 20 * 4
