@@ -3,14 +3,31 @@
 A block is built from *links*: rows of ``id``, ``partner``, ``partner_block``, ``partner_hot`` and
 ``rating``. The partner of a user is a movie, and that of a movie a user. Ratings are put in a
 fixed order, so that rounding does not depend on how the shuffle delivered them.
+
+Links travel in *parcels*: those that a task has for one block, sorted and compressed together.
 """
 
+from collections.abc import Iterable, Iterator
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
-from matinee.kernels.arrays import distinct, packed, runs, unpacked
+from matinee.kernels.arrays import distinct, packed, runs, squeezed, unpacked, unsqueezed
+from matinee.kernels.stored import portions
+
+PARCEL = "block int, links binary"
+_LINK = np.dtype(
+    [
+        ("id", np.int64),
+        ("partner_block", np.int32),
+        ("partner", np.int64),
+        ("partner_hot", np.bool_),
+        ("rating", np.float64),
+    ]
+)
+# A task sorts this many links at a time, in about 200 MB.
+_LINKS_AT_ONCE = 2_000_000
 
 _ARRAYS = {
     # The block's ids in rising order. Its vectors are kept in the same order.
@@ -55,10 +72,34 @@ class Block(SimpleNamespace):
         super().__init__(number=stored["block"][0].as_py(), **arrays)
 
 
-def lay_out(ordinary: pa.Table, hot: pa.Table) -> pa.Table:
-    """One row of ``BLOCK`` from the links of a block's ``ordinary`` and ``hot`` ids."""
-    both = pa.concat_tables([ordinary, hot.drop_columns("copies")], promote_options="default")
-    links = {name: both[name].to_numpy() for name in both.column_names}
+def wrap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links with their ``block`` as rows of ``PARCEL``."""
+    for portion in map(pa.Table.from_batches, portions(batches, [], _LINKS_AT_ONCE)):
+        blocks = portion["block"].to_numpy()
+        order = np.lexsort((portion["id"].to_numpy(), blocks))
+        columns = {name: portion[name].to_numpy() for name in _LINK.names}
+        (starts, sizes), cells = runs(blocks[order]), []
+        for start, size in zip(starts, sizes):
+            links = np.empty(size, _LINK)
+            for name, values in columns.items():
+                links[name] = values[order[start : start + size]]
+            links["id"] = np.diff(links["id"], prepend=0)
+            cells.append(squeezed(links))
+        addresses = blocks[order[starts]]
+        yield pa.record_batch({"block": addresses, "links": pa.array(cells, pa.binary())})
+
+
+def _unwrapped(cells: Iterable[pa.BinaryScalar]) -> np.ndarray:
+    parcels = [unsqueezed(cell, _LINK) for cell in cells]
+    for links in parcels:
+        links["id"] = links["id"].cumsum()
+    return np.concatenate([np.empty(0, _LINK), *parcels])
+
+
+def lay_out(parcels: pa.Table, hot: pa.Table) -> pa.Table:
+    """One row of ``BLOCK`` from the ``parcels`` of its ordinary ids and the ``hot`` ones' links."""
+    ordinary = _unwrapped(parcels["links"])
+    links = {name: np.concatenate([ordinary[name], hot[name].to_numpy()]) for name in _LINK.names}
     ids, links["row"] = distinct(links["id"])
     arrays = {
         "ids": ids,
@@ -71,7 +112,7 @@ def lay_out(ordinary: pa.Table, hot: pa.Table) -> pa.Table:
         name: packed(arrays[name].astype(dtype), [len(arrays[name])])
         for name, dtype in _ARRAYS.items()
     }
-    return pa.table({"block": links["block"][:1], **cells})
+    return pa.table({"block": (parcels if len(parcels) else hot)["block"][:1], **cells})
 
 
 def _own_ratings(links: Arrays, id_count: int) -> Arrays:

@@ -39,7 +39,7 @@ def attach(
 
     A column with lists of keys gets lists of values, with a null for each key that is missing.
     """
-    for portion in _portions(batches, uris, keys_per_scan):
+    for portion in portions(batches, uris, keys_per_scan):
         picks = {key: _pick(uri, key, portion) for key, uri in uris.items()}
         for number, batch in enumerate(portion):
             is_matched = np.ones(len(batch), bool)
@@ -63,14 +63,14 @@ def _shaped_like(keys: pa.Array, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pc.subtract(keys.offsets, keys.offsets[0]), values)
 
 
-def _portions(
+def portions(
     batches: Iterable[pa.RecordBatch], keys: Iterable[str], size: int
 ) -> Iterator[list[pa.RecordBatch]]:
-    """Consecutive batches that together hold about ``size`` values of a key."""
+    """Consecutive batches that together hold about ``size`` rows, or values of a key."""
     portion, held = [], 0
     for batch in batches:
         portion.append(batch)
-        held += max(len(batch), *(len(_flat(batch[key])) for key in keys))
+        held += max([len(batch), *(len(_flat(batch[key])) for key in keys)])
         if held >= size:
             yield portion
             portion, held = [], 0

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matinee import filesystem
 from matinee.kernels.fitting import FITTED, MESSAGE, announce, conclude, relay, with_stored_mail
-from matinee.kernels.layout import BLOCK, OWN_RATINGS, PICKS, ROUTES, lay_out
+from matinee.kernels.layout import BLOCK, OWN_RATINGS, PARCEL, PICKS, ROUTES, lay_out, wrap
 from matinee.operators.joins import lookup_all
 from matinee.recommender.census import Census
 from matinee.recommender.settings import ModelSettings
@@ -64,7 +64,7 @@ class RatingBlocks:
             and is_open_to_python(spark)
         )
         ratings = _with_hot_marks(census.ratings, materialize(census.ids.where(is_hot), "hot"))
-        ordinary = self._links(ratings).where("NOT hot").drop("hot")
+        ordinary = self._links(ratings).where("NOT hot").drop("hot").mapInArrow(wrap, PARCEL)
         hot = _condensed(self._links(ratings.where("hot_user OR hot_movie")).where("hot"))
         links = self._grouped(ordinary, sides=2).cogroup(self._grouped(hot, sides=2))
         laid_out = links.applyInArrow(lay_out, BLOCK)

@@ -194,3 +194,9 @@ def test_a_turn_stores_less_than_its_bare_vectors(spark, tmp_path, monkeypatch):
     with working_in(str(tmp_path)):
         trainer.train(ModelSettings(iterations=1))
     assert 0 < max(stored) < 0.9 * 8000 * 20 * 4
+
+
+def test_a_rating_reaches_both_its_blocks_in_a_few_bytes(spark, ratings):
+    with _measured(spark) as laying_out:
+        Trainer(ratings, ratings_per_block=3000)
+    assert 0 < laying_out.shuffled < 8 * ratings.count()
