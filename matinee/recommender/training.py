@@ -15,7 +15,7 @@ from matinee.recommender.blocks import RATINGS_PER_BLOCK, RatingBlocks
 from matinee.recommender.census import Census
 from matinee.recommender.model import FactorModel
 from matinee.recommender.settings import ModelSettings
-from matinee.runtime import new_folder, run_together
+from matinee.runtime import new_folder, run_together, scratch_space
 
 # A lost executor sets training back by no more than this many iterations.
 _ITERATIONS_PER_SAVE = 10
@@ -79,9 +79,12 @@ def train(
 ) -> FactorModel:
     """Train on all ``ratings``, save the model at an unused ``path`` and return it as saved.
 
-    Without ratings nothing is trained, and the model knows no user and no movie.
+    Only the model stays on shared storage. Without ratings nothing is trained, and the model knows
+    no user and no movie.
     """
-    return Trainer(ratings, ratings_per_block).train(settings, path)
+    path = path or new_folder(ratings.sparkSession, "model")
+    with scratch_space(ratings.sparkSession):
+        return Trainer(ratings, ratings_per_block).train(settings, path)
 
 
 def train_further(
@@ -92,4 +95,6 @@ def train_further(
     ``ratings`` are all ratings, old and new; ids that the model lacks start at random.
     """
     settings = replace(model.settings, iterations=iterations)
-    return Trainer(ratings).train(settings, path, start=model)
+    path = path or new_folder(ratings.sparkSession, "model")
+    with scratch_space(ratings.sparkSession):
+        return Trainer(ratings).train(settings, path, start=model)

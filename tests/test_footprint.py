@@ -18,7 +18,7 @@ from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import best_matches
 from matinee.recommender.settings import ModelSettings
-from matinee.recommender.training import Trainer, train
+from matinee.recommender.training import Trainer, train, train_further
 from matinee.runtime import materialize, working_in
 from tests.support import physical_plan, rows
 
@@ -200,3 +200,11 @@ def test_a_rating_reaches_both_its_blocks_in_a_few_bytes(spark, ratings):
     with _measured(spark) as laying_out:
         Trainer(ratings, ratings_per_block=3000)
     assert 0 < laying_out.shuffled < 8 * ratings.count()
+
+
+def test_trainings_leave_only_their_models(ratings, tmp_path):
+    with working_in(str(tmp_path)):
+        first = train(ratings, settings=ModelSettings(rank=3, iterations=1))
+        second = train_further(first, ratings, iterations=1)
+    assert [folder.name.split("-")[0] for folder in tmp_path.iterdir()] == ["model", "model"]
+    assert first.factors().count() == second.factors().count() == 500
