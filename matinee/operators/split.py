@@ -3,21 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.sieve import KeySieve
 from matinee.schemas import RATING_COLUMNS
 
 _DRAWS = 1 << 30
 
 
 def split_ratings(
-    ratings: DataFrame, train_share: float = 0.8, seed: int = 0, copies_per_task: int = 100_000
+    ratings: DataFrame,
+    train_share: float = 0.8,
+    seed: int = 0,
+    copies_per_task: int = 100_000,
+    after: DataFrame | None = None,
 ) -> DataFrame:
     """Every rating with its ``side``, ``train`` or ``test``.
 
     ``randomSplit`` changes with the partitioning, and hashing a row would send all its copies one
     way. So equal ratings are counted, and each copy draws by the hash of the rating and its copy
     number. Ratings with very many copies are unfolded in pieces, by many tasks.
+
+    Ratings that come ``after`` others go on with their copy numbers, so the splits of the two add
+    up to that of their union. The earlier ones are only scanned for this, and not returned.
     """
-    counted = ratings.groupBy(RATING_COLUMNS).agg(F.count("*").alias("copies"))
+    counted = _with_copies(ratings.select(RATING_COLUMNS), after)
     copies = F.col("copies")
     partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = counted.where(copies <= copies_per_task).withColumn("first", F.lit(1))
@@ -28,6 +36,18 @@ def split_ratings(
     )
     last = F.least(copies, F.col("first") + (copies_per_task - 1))
     unfolded = whole.unionByName(pieces).withColumn("copy", F.explode(F.sequence("first", last)))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *RATING_COLUMNS, "copy"), F.lit(_DRAWS))
+    number = F.col("earlier") + F.col("copy")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *RATING_COLUMNS, number), F.lit(_DRAWS))
     side = F.when(draw < train_share * _DRAWS, "train").otherwise("test")
     return unfolded.select(*RATING_COLUMNS, side.alias("side"))
+
+
+def _with_copies(ratings: DataFrame, after: DataFrame | None) -> DataFrame:
+    """Each distinct rating with its number of ``copies``, and of ``earlier`` ones in ``after``."""
+    if after is None:
+        counted = ratings.groupBy(RATING_COLUMNS).agg(F.count("*").alias("copies"))
+        return counted.withColumn("earlier", F.lit(0))
+    known = KeySieve(ratings, RATING_COLUMNS).candidates(after.select(RATING_COLUMNS))
+    marked = ratings.withColumn("new", F.lit(True)).union(known.withColumn("new", F.lit(False)))
+    counts = F.count_if("new").alias("copies"), F.count_if(~F.col("new")).alias("earlier")
+    return marked.groupBy(RATING_COLUMNS).agg(*counts).where("copies > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators import parsing
 from matinee.operators.reports import DEFAULTS, with_titles
-from matinee.recommender.evaluation import HoldOut
+from matinee.recommender.evaluation import HoldOut, SplitHistory
 from matinee.recommender.model import TOP_N, FactorModel
 from matinee.recommender.settings import ModelSettings
 from matinee.runtime import materialize, new_folder, run_together
@@ -43,8 +43,8 @@ class UserRecommender:
     movieid: int = PREDICTED_MOVIE
     settings: ModelSettings = ModelSettings()
 
-    def hold_out(self, ratings: DataFrame) -> HoldOut:
-        return HoldOut(ratings, self.settings)
+    def hold_out(self, ratings: DataFrame, history: SplitHistory | None = None) -> HoldOut:
+        return HoldOut(ratings, self.settings, history)
 
     def scores(self, model: FactorModel) -> DataFrame:
         """Rows of the ``kind`` ``top`` or ``predicted``; none for an untrained user or movie."""

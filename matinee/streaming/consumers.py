@@ -12,7 +12,7 @@ from matinee.operators.reports import DEFAULTS, ReportSettings
 from matinee.operators.slot_reports import SlotReports
 from matinee.plans.ingest import TOPICS, publish_archived_files
 from matinee.plans.user_recommender import UserRecommender, unpack_history_and_titles
-from matinee.recommender.evaluation import HOLD_OUT_SUMMARY, HoldOut
+from matinee.recommender.evaluation import HOLD_OUT_SUMMARY, HoldOut, SplitHistory
 from matinee.recommender.settings import ModelSettings
 from matinee.runtime import materialize, new_folder, run_together, scratch_space
 from matinee.schemas import RATING, RATING_COLUMNS
@@ -84,9 +84,11 @@ class Consumer(StreamJob, ABC):
         number, self._batches_seen = self._batches_seen, self._batches_seen + 1
         return self._retrain_every > 0 and number % self._retrain_every == 0
 
-    def _trained_on(self, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _trained_on(
+        self, ratings: DataFrame, history: SplitHistory | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The recommender's scores under a new model, and that model's hold-out error."""
-        held = self.recommender.hold_out(ratings)
+        held = self.recommender.hold_out(ratings, history)
         return self.recommender.scores(held.model), held.summary(held.scored())
 
 
@@ -105,6 +107,8 @@ class BatchConsumer(Consumer):
     def _prepare(self, history_path: str) -> None:
         self._history = _stored_history(self.spark, history_path)
         self._reports = self._open_reports()
+        if self._retrain_every:
+            self._split_history = SplitHistory(self._history, self.recommender.settings)
         layout = "period bigint, message_id bigint, value string"
         self._newest = AppendTable(self.spark, f"{self.folder}/newest_messages", layout)
 
@@ -134,7 +138,7 @@ class BatchConsumer(Consumer):
     def _train(self, live: DataFrame, slots: list[int], load: str) -> None:
         def results_of(slot: int) -> list[DataFrame]:
             own = live.where(F.col("period") == slot).drop("period")
-            results = self._trained_on(self._history.unionByName(own))
+            results = self._trained_on(own, self._split_history)
             return [rows.withColumn("period", F.lit(slot)) for rows in results]
 
         trainings = run_together(self.spark, [partial(results_of, slot) for slot in slots])

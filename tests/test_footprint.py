@@ -13,7 +13,9 @@ from matinee import filesystem
 from matinee.kernels.overlap import count_common_fans
 from matinee.operators.insights import genre_summary, top_movies_per_user
 from matinee.operators.reports import max_min_ratings
+from matinee.operators.split import split_ratings
 from matinee.recommender.biases import fit_biases
+from matinee.recommender.blocks import PastRatings
 from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import best_matches
@@ -208,3 +210,33 @@ def test_trainings_leave_only_their_models(ratings, tmp_path):
         second = train_further(first, ratings, iterations=1)
     assert [folder.name.split("-")[0] for folder in tmp_path.iterdir()] == ["model", "model"]
     assert first.factors().count() == second.factors().count() == 500
+
+
+def test_later_ratings_are_split_as_in_the_union_without_shuffling_the_past(spark, ratings):
+    copies = ratings.where("userid < 3").selectExpr("userid", "movieid", "-(0 - rating) rating")
+    added = materialize(copies.union(copies.selectExpr("-userid", "movieid", "rating")), "added")
+    with _measured(spark) as whole:
+        expected = rows(split_ratings(ratings.union(added)))
+    with _measured(spark) as later:
+        found = rows(split_ratings(added, copies_per_task=1, after=ratings))
+    assert sorted(found + rows(split_ratings(ratings))) == expected
+    assert 0 < later.shuffled < whole.shuffled / 4
+
+
+@pytest.mark.parametrize(
+    ("count", "movieid", "fits"),
+    [(3, "-1L", True), (400, "id % 230 - 1", True), (1000, "5L", False), (4000, "id", False)],
+)
+def test_past_ratings_stay_in_blocks_that_have_room(spark, ratings, count, movieid, fits):
+    history = ratings.selectExpr("userid", "if(userid % 9 = 0, -1, movieid) movieid", "rating")
+    columns = "id % 320 userid", f"{movieid} movieid", "id % 11 / 2 rating"
+    added = materialize(spark.range(0, count, 1, 1).selectExpr(*columns), "added")
+    past, settings = PastRatings(history, 6000), ModelSettings(rank=3, iterations=1)
+    with _measured(spark) as whole:
+        plain = Trainer(history.union(added), 6000)
+    with _measured(spark) as later:
+        sharing = Trainer(added, 6000, past)
+    assert (later.shuffled < whole.shuffled / 2) == fits
+    expected = rows(plain.train(settings).factors())
+    expected = [(*row[:3], pytest.approx(row[3], abs=1e-6)) for row in expected]
+    assert rows(sharing.train(settings).factors()) == expected
