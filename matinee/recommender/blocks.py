@@ -151,16 +151,19 @@ class RatingBlocks:
     ) -> DataFrame:
         """Fit the other side to ``start``, then this one to that, and so on for ``turns`` fits.
 
-        ``start`` has ``factors`` for every rated ``userid`` or for every rated ``movieid``. The
-        result has id, ``rating_count`` and ``factors`` of the side fitted last, and is saved at an
-        unused ``path``. Each turn is one stage, which moves vectors but no ratings.
+        ``start`` has ``factors`` for every rated ``userid`` or for every rated ``movieid``; null
+        stands for random ones. The result has id, ``rating_count`` and ``factors`` of the side
+        fitted last, and is saved at an unused ``path``. Each turn is one stage, which moves vectors
+        but no ratings.
         """
         spark, ridge = start.sparkSession, settings.ridge
         keys = PAIR if "userid" in start.columns else PAIR[::-1]
         sides, path = [self._blocks[key] for key in keys], path or new_folder(spark, "factors")
 
         given = start.selectExpr(f"{self._block_of(keys[0])} block", f"{keys[0]} id", "factors")
-        sent = self._by_shuffle(sides[0].drop(*OWN_RATINGS), given, announce, MESSAGE)
+        drawn = _with_random_factors(self._dealt(given), settings).groupBy("block")
+        senders = self._grouped(sides[0].drop(*OWN_RATINGS))
+        sent = senders.cogroup(drawn).applyInArrow(announce, MESSAGE)
         with _by_storage(spark) if self._stores_mail else nullcontext(self._by_shuffle) as meet:
             for turn in range(1, turns):
                 sent = meet(sides[turn % 2], sent, lambda to, mail: relay(ridge, to, mail), MESSAGE)
@@ -174,8 +177,18 @@ class RatingBlocks:
         return self._grouped(blocks).cogroup(self._grouped(rows)).applyInArrow(step, schema)
 
     def _grouped(self, rows: DataFrame, sides: int = 1) -> GroupedData:
+        return self._dealt(rows, sides).groupBy("block")
+
+    def _dealt(self, rows: DataFrame, sides: int = 1) -> DataFrame:
         # The planner distrusts a lone partition, and would shuffle it a second time.
-        return rows.repartitionById(max(sides * self._count, 2), "block").groupBy("block")
+        return rows.repartitionById(max(sides * self._count, 2), "block")
+
+
+def _with_random_factors(given: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Fill in missing factors between -0.5 and 0.5 that depend on the seed and the id alone."""
+    draw = f"float(xxhash64({settings.seed}, i, id) / pow(2, 64))"
+    drawn = F.expr(f"transform(sequence(1, {settings.rank}), i -> {draw})")
+    return given.withColumn("factors", F.coalesce("factors", drawn))
 
 
 def _vectors_per_turn(census: Census, placement: _Placement) -> int:

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from matinee.recommender.blocks import RATINGS_PER_BLOCK, PastRatings, RatingBlocks
-from matinee.recommender.census import Census
 from matinee.recommender.model import FactorModel
 from matinee.recommender.settings import ModelSettings
 from matinee.runtime import new_folder, run_together, scratch_space
@@ -41,11 +40,11 @@ class Trainer:
         Users begin with their factors in ``start``, or at random. An iteration fits the movies and
         then the users.
         """
-        users = _with_random_factors(self._census, "user", settings)
-        if start is not None:
-            known = start.users.selectExpr("userid", "factors AS earlier")
-            users = users.join(known, "userid", "left")
-            users = users.selectExpr("userid", "coalesce(earlier, factors) AS factors")
+        users = self._census.side("user").select("userid")
+        if start is None:
+            users = users.selectExpr("userid", "CAST(NULL AS array<float>) AS factors")
+        else:
+            users = users.join(start.users.select("userid", "factors"), "userid", "left")
 
         fit, remaining = partial(self._blocks.alternate, settings=settings), settings.iterations
         while remaining > _ITERATIONS_PER_SAVE:
@@ -69,13 +68,6 @@ class Trainer:
         return models
 
 
-def _with_random_factors(census: Census, side: str, settings: ModelSettings) -> DataFrame:
-    """One side with factors between -0.5 and 0.5 that depend on the seed and the id alone."""
-    draw = f"float(xxhash64({settings.seed}, i, {side}id) / pow(2, 64))"
-    factors = f"transform(sequence(1, {settings.rank}), i -> {draw}) AS factors"
-    return census.side(side).selectExpr(f"{side}id", "rating_count", factors)
-
-
 def train(
     ratings: DataFrame,
     path: str | None = None,

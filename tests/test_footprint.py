@@ -240,3 +240,11 @@ def test_past_ratings_stay_in_blocks_that_have_room(spark, ratings, count, movie
     expected = rows(plain.train(settings).factors())
     expected = [(*row[:3], pytest.approx(row[3], abs=1e-6)) for row in expected]
     assert rows(sharing.train(settings).factors()) == expected
+
+
+def test_the_random_start_is_drawn_where_it_is_needed(spark):
+    columns = "id userid", "id % 100 movieid", "id % 11 / 2 rating"
+    trainer = Trainer(spark.range(0, 8000, 1, 1).selectExpr(*columns), ratings_per_block=4000)
+    with _measured(spark) as training:
+        trainer.train(ModelSettings(iterations=1))
+    assert 0 < training.shuffled < 8000 * 20 * 4 / 3
