@@ -1,6 +1,7 @@
 """Picking rows out of a Parquet table on shared storage, of which a task holds only its picks."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,17 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 
 
+class Source(NamedTuple):
+    """Some ``columns`` of the table at ``uri``: their stored names, and those they go by."""
+
+    uri: str
+    columns: dict[str, str]
+
+    def scan(self) -> Iterator[pa.RecordBatch]:
+        for rows in scan(self.uri):
+            yield rows.select(list(self.columns)).rename_columns(self.columns)
+
+
 def can_open(uri: str) -> bool:
     """Whether PyArrow sees a folder at ``uri``; it knows fewer file systems than Spark."""
     try:
@@ -33,14 +45,14 @@ def scan(uri: str) -> Iterator[pa.RecordBatch]:
 
 
 def attach(
-    batches: Iterable[pa.RecordBatch], uris: Mapping[str, str], inner: bool, keys_per_scan: int
+    batches: Iterable[pa.RecordBatch], tables: Mapping[str, Source], inner: bool, keys_per_scan: int
 ) -> Iterator[pa.RecordBatch]:
-    """Join rows to the table that ``uris`` names for each of their key columns.
+    """Join rows to the one of ``tables`` that is given for each of their key columns.
 
     A column with lists of keys gets lists of values, with a null for each key that is missing.
     """
-    for portion in portions(batches, uris, keys_per_scan):
-        picks = {key: _pick(uri, key, portion) for key, uri in uris.items()}
+    for portion in portions(batches, tables, keys_per_scan):
+        picks = {key: _pick(table, key, portion) for key, table in tables.items()}
         for number, batch in enumerate(portion):
             is_matched = np.ones(len(batch), bool)
             for key, (found, places) in picks.items():
@@ -79,13 +91,13 @@ def portions(
 
 
 def _pick(
-    uri: str, key: str, portion: list[pa.RecordBatch]
+    table: Source, key: str, portion: list[pa.RecordBatch]
 ) -> tuple[pa.RecordBatch, list[pa.Array]]:
     """The stored rows that a portion asks for, and where each batch's keys stand among them."""
     asked = pa.chunked_array([_flat(batch[key]) for batch in portion])
     wanted = pd.Index(asked.unique().drop_null().to_numpy())
     found = pa.concat_batches(
-        [rows.filter(wanted.get_indexer(rows[key].to_numpy()) >= 0) for rows in scan(uri)]
+        [rows.filter(wanted.get_indexer(rows[key].to_numpy()) >= 0) for rows in table.scan()]
     )
     places = pc.index_in(asked.combine_chunks(), found[key])
     ends = np.cumsum([len(keys) for keys in asked.chunks])

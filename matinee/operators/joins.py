@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from matinee import filesystem
-from matinee.kernels.stored import attach
+from matinee.kernels.stored import Source, attach
 from matinee.operators.sketches import frequent_values
 from matinee.runtime import cached, is_open_to_python, new_folder, save_new
 from matinee.sizes import broadcast_limit, fits_broadcast, stored_bytes
@@ -124,38 +124,47 @@ def suits_scanning(facts: DataFrame, dimension_bytes: int) -> bool:
 
 
 def lookup_in_place(
-    facts: DataFrame, dimensions: dict[str, DataFrame], how: str = "inner"
+    facts: DataFrame,
+    dimensions: dict[str, DataFrame],
+    how: str = "inner",
+    saved: dict[str, Source] | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` :func:`lookup_all` in which the facts stay in their tasks.
 
-    The dimensions are stored at once. A task reads past them and keeps only the rows that its next
-    facts ask for. A column with lists of keys gets a list for each column of its dimension.
+    The dimensions are stored at once, unless they are ``saved`` already, with no null key. A task
+    reads past them and keeps only the rows that its next facts ask for. A column with lists of
+    keys gets a list for each column of its dimension.
     """
-    spark, schema, uris = facts.sparkSession, StructType(list(facts.schema)), {}
+    schema, tables = StructType(list(facts.schema)), {}
     for key, dimension in dimensions.items():
-        path = new_folder(spark, "dimension")
-        stored = save_new(dimension.dropna(subset=key), path)
-        uris[key] = filesystem.uri(spark, path)
+        tables[key] = (saved or {}).get(key) or _stored(dimension.dropna(subset=key))
         has_lists = isinstance(facts.schema[key].dataType, ArrayType)
-        for field in stored.drop(key).schema:
+        for field in dimension.drop(key).schema.toNullable():
             schema.add(field.name, ArrayType(field.dataType) if has_lists else field.dataType)
     inner = {"inner": True, "left": False}[how]
-    joined = partial(attach, uris=uris, inner=inner, keys_per_scan=_FACTS_PER_SCAN)
+    joined = partial(attach, tables=tables, inner=inner, keys_per_scan=_FACTS_PER_SCAN)
     return facts.mapInArrow(joined, schema)
 
 
+def _stored(dimension: DataFrame) -> Source:
+    path = new_folder(dimension.sparkSession, "dimension")
+    columns = save_new(dimension, path).columns
+    return Source(filesystem.uri(dimension.sparkSession, path), dict(zip(columns, columns)))
+
+
 def lookup_wide(
     facts: DataFrame,
     dimensions: dict[str, DataFrame],
     how: str = "inner",
     hot_keys: HotKeySearch | None = None,
+    saved: dict[str, Source] | None = None,
 ) -> DataFrame:
     """:func:`lookup_all` for stored dimensions with wide rows, such as vectors.
 
     A shuffle by the second key would carry a row of the first dimension with every single fact.
     """
     if suits_scanning(facts, max(map(stored_bytes, dimensions.values()))):
-        return lookup_in_place(facts, dimensions, how)
+        return lookup_in_place(facts, dimensions, how, saved)
     return lookup_all(facts, dimensions, how, hot_keys)
 
 

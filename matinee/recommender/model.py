@@ -1,12 +1,14 @@
 """A trained factor model on shared storage, and everything that can be asked of it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee import filesystem
 from matinee.functions.vectors import dot, norm
+from matinee.kernels.stored import Source, can_open
 from matinee.operators.joins import lookup, lookup_wide, restrict
 from matinee.recommender.blocks import RatingBlocks
 from matinee.recommender.neighbours import nearest_neighbours
@@ -28,6 +30,14 @@ class FactorModel:
     users: DataFrame
     movies: DataFrame
     settings: ModelSettings
+    # Where exactly these two sides are saved. A model that is derived from this one has no files.
+    _uri: str | None = field(default=None, init=False)
+
+    def found_at(self, path: str) -> "FactorModel":
+        """This model, knowing that it was read from ``path``, so that scoring needs no copy."""
+        model = FactorModel(self.users, self.movies, self.settings)
+        object.__setattr__(model, "_uri", filesystem.uri(self.users.sparkSession, path))
+        return model
 
     def save(self, path: str) -> "FactorModel":
         """Write two Parquet tables to an unused ``path`` and return the model as saved."""
@@ -35,14 +45,15 @@ class FactorModel:
             partial(save_new, self.settings.noted_in(self.users), f"{path}/users"),
             partial(save_new, self.settings.noted_in(self.movies), f"{path}/movies"),
         ]
-        return FactorModel(*run_together(self.users.sparkSession, writes), self.settings)
+        sides = run_together(self.users.sparkSession, writes)
+        return FactorModel(*sides, self.settings).found_at(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         users = spark.read.parquet(f"{path}/users")
         layout = users.withColumnRenamed("userid", "movieid").schema
         movies = spark.read.schema(layout).parquet(f"{path}/movies")
-        return cls(users, movies, ModelSettings(**layout["factors"].metadata))
+        return cls(users, movies, ModelSettings(**layout["factors"].metadata)).found_at(path)
 
     def factors(self) -> DataFrame:
         """Both tables as one, told apart by ``side``."""
@@ -69,7 +80,7 @@ class FactorModel:
         how = "inner" if drop_untrained else "left"
         users = self.users.select("userid", F.col("factors").alias("taste"))
         movies = self.movies.select("movieid", F.col("factors").alias("traits"))
-        joined = lookup_wide(pairs, {"userid": users, "movieid": movies}, how)
+        joined = lookup_wide(pairs, {"userid": users, "movieid": movies}, how, saved=self._files())
         score = dot("taste", "traits", self.settings.rank).cast("float")
         return joined.select(*pairs.columns, score.alias("prediction"))
 
@@ -104,6 +115,15 @@ class FactorModel:
         nearest = nearest_neighbours(measured.select("movieid", unit).toDF("item", "vector"), n)
         return nearest.toDF("movieid", "position", "similar_movieid", "similarity")
 
+    def _files(self) -> dict[str, Source]:
+        """The saved sides as :meth:`predict` names their columns, if tasks can read them."""
+        if not self._uri or not can_open(self._uri):
+            return {}
+        return {
+            "userid": Source(f"{self._uri}/users", {"userid": "userid", "factors": "taste"}),
+            "movieid": Source(f"{self._uri}/movies", {"movieid": "movieid", "factors": "traits"}),
+        }
+
     def _search_sides(self) -> tuple[DataFrame, DataFrame]:
         return (
             self.users.select("userid", "factors").toDF("query", "vector"),

@@ -53,7 +53,7 @@ class Trainer:
         path = path or new_folder(self._spark, "model")
         movies = fit(users, turns=2 * remaining - 1, path=f"{path}/movies")
         users = fit(movies, turns=1, path=f"{path}/users")
-        return FactorModel(users, movies, settings)
+        return FactorModel(users, movies, settings).found_at(path)
 
     def train_several(self, candidates: Sequence[ModelSettings]) -> list[FactorModel]:
         trainings = [partial(self.train, settings) for settings in candidates]

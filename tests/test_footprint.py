@@ -3,6 +3,7 @@
 import tracemalloc
 import uuid
 from contextlib import contextmanager
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -248,3 +249,13 @@ def test_the_random_start_is_drawn_where_it_is_needed(spark):
     with _measured(spark) as training:
         trainer.train(ModelSettings(iterations=1))
     assert 0 < training.shuffled < 8000 * 20 * 4 / 3
+
+
+def test_a_saved_model_is_not_copied_for_scoring(model, ratings, configure, tmp_path):
+    expected = rows(model.predict(ratings))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    with working_in(str(tmp_path)):
+        assert rows(model.predict(ratings)) == expected
+    assert list(tmp_path.iterdir()) == []
+    narrowed = replace(model, users=model.users.where("userid = 7"))
+    assert rows(narrowed.predict(ratings, True)) == [row for row in expected if row[0] == 7]
