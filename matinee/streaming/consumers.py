@@ -203,7 +203,8 @@ class HoldOutMonitor(StreamJob):
         settings: ModelSettings = ModelSettings(),
     ):
         super().__init__(messages, folder)
-        self._history, self._settings = _stored_history(self.spark, history_path), settings
+        self._history = SplitHistory(_stored_history(self.spark, history_path), settings)
+        self._settings = settings
         scored = f"slot_start timestamp_ntz, {RATING}, prediction float"
         errors = f"slot_start timestamp_ntz, {HOLD_OUT_SUMMARY}"
         self.scored = AppendTable(self.spark, f"{folder}/scored", scored)
@@ -214,7 +215,7 @@ class HoldOutMonitor(StreamJob):
         if slot is None:
             return
         live = parsing.ratings_from_messages(batch).select(RATING_COLUMNS)
-        held, start = HoldOut(self._history.union(live), self._settings), slot_start(F.lit(slot))
+        held, start = HoldOut(live, self._settings, self._history), slot_start(F.lit(slot))
         scored = self.scored.append(held.scored().withColumn("slot_start", start), load)
         self.errors.append(held.summary(scored).withColumn("slot_start", start), load)
 

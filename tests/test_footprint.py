@@ -17,12 +17,14 @@ from matinee.operators.reports import max_min_ratings
 from matinee.operators.split import split_ratings
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.blocks import PastRatings
+from matinee.recommender.evaluation import HoldOut
 from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import best_matches
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train, train_further
 from matinee.runtime import materialize, working_in
+from matinee.streaming.consumers import HoldOutMonitor
 from tests.support import physical_plan, rows
 
 
@@ -259,3 +261,21 @@ def test_a_saved_model_is_not_copied_for_scoring(model, ratings, configure, tmp_
     assert list(tmp_path.iterdir()) == []
     narrowed = replace(model, users=model.users.where("userid = 7"))
     assert rows(narrowed.predict(ratings, True)) == [row for row in expected if row[0] == 7]
+
+
+def test_a_monitored_batch_does_not_split_the_history_again(spark, ratings, tmp_path):
+    line, live = "concat_ws(',', userid, movieid, rating)", ratings.where("userid < 3")
+    ratings.selectExpr(line).write.text(f"{tmp_path}/history")
+    arrival = "timestamp_ntz'2024-01-01 12:00:00' arrived_at"
+    batch = live.selectExpr("1L message_id", "'ratings' topic", arrival, f"{line} || ',r' value")
+    settings = ModelSettings(rank=3, iterations=1)
+    monitor = HoldOutMonitor(batch, f"{tmp_path}/monitor", f"{tmp_path}/history", settings)
+    with _measured(spark) as monitoring:
+        monitor.process(batch, "first")
+    with _measured(spark) as splitting:
+        split_ratings(ratings).collect()
+    with _measured(spark) as afresh:
+        whole = HoldOut(ratings.union(live), settings)
+        (expected,) = rows(whole.summary(whole.scored()))
+    assert 0 < monitoring.shuffled < afresh.shuffled - splitting.shuffled / 2
+    assert rows(monitor.errors.read().drop("slot_start")) == [pytest.approx(expected, rel=1e-12)]
