@@ -15,7 +15,7 @@ from matinee import filesystem
 from matinee.kernels.stored import Source, attach
 from matinee.operators.sketches import frequent_values
 from matinee.runtime import cached, is_open_to_python, new_folder, save_new
-from matinee.sizes import broadcast_limit, fits_broadcast, stored_bytes
+from matinee.sizes import broadcast_limit, fits_broadcast, share_count, stored_bytes
 
 SALT = "_salt"
 # A key is hot if it would fill a whole partition, within these limits on its share of the rows.
@@ -38,9 +38,9 @@ class HotKeys:
     partitions: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
+    def find(cls, rows: DataFrame, key: str, partitions: int | None = None) -> "HotKeys":
         """One pass over the key column; at most 2 / ``_LEAST_HOT_SHARE`` values come back."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = min(max(1 / partitions, _LEAST_HOT_SHARE), _MOST_HOT_SHARE)
         by_salts = defaultdict(list)
         for value, count, total in frequent_values(rows, key, share).collect():
@@ -117,6 +117,20 @@ def lookup_all(
     return joined
 
 
+def lookup_in_shares(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that gives each task a share of fixed size, for a sort to follow.
+
+    Spark sizes the tasks of a join by the narrow rows that go in, not the wide ones that come out.
+    """
+    if not (shares := share_count(facts)):
+        return lookup(facts, dimension, key, how)
+    hot = HotKeys.find(facts, key, shares)
+    placed = hot.scatter(facts).repartition(shares, key, SALT)
+    return placed.join(hot.replicate(dimension), [key, SALT], how).drop(SALT)
+
+
 def suits_scanning(facts: DataFrame, dimension_bytes: int) -> bool:
     """Whether a dimension is too big to broadcast, yet small enough for :func:`lookup_in_place`."""
     is_middling = 0 <= broadcast_limit(facts) < dimension_bytes <= _MOST_SCANNED_BYTES

@@ -4,13 +4,14 @@
 movies that are not in ``movies`` drop out of every report that shows a title.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import DISLIKE_BELOW, LIKE_ABOVE, is_dislike, is_like, is_zero
-from matinee.operators.joins import lookup, restrict
+from matinee.operators.joins import lookup, lookup_in_shares, restrict
 from matinee.operators.totals import movie_totals, user_totals
 
 
@@ -29,8 +30,10 @@ class ReportSettings:
 DEFAULTS = ReportSettings()
 
 
-def with_titles(rows: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
-    return lookup(rows, movies.select("movieid", "title"), "movieid", how)
+def with_titles(
+    rows: DataFrame, movies: DataFrame, how: str = "inner", join: Callable = lookup
+) -> DataFrame:
+    return join(rows, movies.select("movieid", "title"), "movieid", how)
 
 
 def max_min_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -93,25 +96,33 @@ def rated_movies_with_genres(movies: DataFrame, ratings: DataFrame) -> DataFrame
 
 
 def strong_opinions(
-    movies: DataFrame, ratings: DataFrame, above: float = LIKE_ABOVE, below: float = DISLIKE_BELOW
+    movies: DataFrame,
+    ratings: DataFrame,
+    above: float = LIKE_ABOVE,
+    below: float = DISLIKE_BELOW,
+    join: Callable = lookup,
 ) -> DataFrame:
     """The likes and dislikes among ``ratings``, with all their columns and the title."""
-    return with_titles(ratings.where(is_like(above) | is_dislike(below)), movies)
+    return with_titles(ratings.where(is_like(above) | is_dislike(below)), movies, join=join)
 
 
 def liked_disliked(
-    movies: DataFrame, ratings: DataFrame, above: float = LIKE_ABOVE, below: float = DISLIKE_BELOW
+    movies: DataFrame,
+    ratings: DataFrame,
+    above: float = LIKE_ABOVE,
+    below: float = DISLIKE_BELOW,
+    join: Callable = lookup,
 ) -> DataFrame:
     """Every like and dislike as user, title and rating."""
-    return strong_opinions(movies, ratings, above, below).select(
+    return strong_opinions(movies, ratings, above, below, join).select(
         "userid", "title", F.col("rating").alias("mostlikedanddisliked")
     )
 
 
-def zero_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def zero_ratings(movies: DataFrame, ratings: DataFrame, join: Callable = lookup) -> DataFrame:
     """Every rating of zero, which stands for "not rated", as user, title and rating."""
     zeros = ratings.where(is_zero())
-    return with_titles(zeros, movies).select("userid", "title", "rating")
+    return with_titles(zeros, movies, join=join).select("userid", "title", "rating")
 
 
 def movie_tables(
@@ -144,13 +155,13 @@ def own_counts(ratings: DataFrame, userid: int, *within: str) -> DataFrame:
 
 
 def opinion_tables(
-    movies: DataFrame, ratings: DataFrame, settings: ReportSettings
+    movies: DataFrame, ratings: DataFrame, settings: ReportSettings, join: Callable = lookup
 ) -> dict[str, DataFrame]:
     """The rows of the two report tables that keep one single rating per user."""
     limits = settings.like_above, settings.dislike_below
     return {
-        "mostlikedanddisliked_movies": liked_disliked(movies, ratings, *limits),
-        "not_rated_movies": zero_ratings(movies, ratings),
+        "mostlikedanddisliked_movies": liked_disliked(movies, ratings, *limits, join),
+        "not_rated_movies": zero_ratings(movies, ratings, join),
     }
 
 
@@ -175,6 +186,6 @@ def table_rows(
     """The rows to write to each of the ten report tables."""
     return {
         **movie_tables(movies, rated, settings),
-        **opinion_tables(movies, ratings, settings),
+        **opinion_tables(movies, ratings, settings, lookup_in_shares),
         **leader_tables(rated, ratings, user_totals(ratings), settings),
     }

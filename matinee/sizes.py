@@ -44,8 +44,13 @@ def in_bounded_shares(rows: DataFrame, *keys: str) -> DataFrame:
     holds a task's whole input in memory. Rows that fill one share, too many or an unknown number
     are left to the session's partitioning.
     """
+    shares = share_count(rows)
+    return rows.repartition(shares, *keys) if shares else rows
+
+
+def share_count(rows: DataFrame) -> int | None:
+    """How many shares :func:`in_bounded_shares` makes of ``rows``, if it makes any."""
     size = stored_bytes(rows)
     if not 1 < size / _BYTES_PER_SHARE <= _MOST_SHARES:
-        return rows
-    shares = task_count(rows.sparkSession, size, least=_TINY_BYTES, most=_BYTES_PER_SHARE)
-    return rows.repartition(shares, *keys)
+        return None
+    return task_count(rows.sparkSession, size, least=_TINY_BYTES, most=_BYTES_PER_SHARE)

@@ -13,8 +13,9 @@ import pytest
 from matinee import filesystem
 from matinee.kernels.overlap import count_common_fans
 from matinee.operators.insights import genre_summary, top_movies_per_user
-from matinee.operators.reports import max_min_ratings
+from matinee.operators.reports import max_min_ratings, table_rows
 from matinee.operators.split import split_ratings
+from matinee.operators.totals import movie_totals
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.blocks import PastRatings
 from matinee.recommender.evaluation import HoldOut
@@ -279,3 +280,15 @@ def test_a_monitored_batch_does_not_split_the_history_again(spark, ratings, tmp_
         (expected,) = rows(whole.summary(whole.scored()))
     assert 0 < monitoring.shuffled < afresh.shuffled - splitting.shuffled / 2
     assert rows(monitor.errors.read().drop("slot_start")) == [pytest.approx(expected, rel=1e-12)]
+
+
+@pytest.mark.parametrize("table", ["mostlikedanddisliked_movies", "not_rated_movies"])
+def test_titled_opinions_reach_their_table_in_bounded_shares(spark, ratings, monkeypatch, table):
+    movies = spark.range(190).selectExpr("id movieid", "hex(id) title", "'Drama' genres")
+    skewed = ratings.selectExpr("userid", "if(userid % 2 = 0, 1, movieid) movieid", "rating")
+    rated = movies.join(movie_totals(skewed), "movieid")
+    expected = rows(table_rows(movies, rated, skewed)[table])
+    monkeypatch.setattr("matinee.sizes._BYTES_PER_SHARE", 2000)
+    found = table_rows(movies, rated, skewed)[table]
+    assert max(found.rdd.glom().map(len).collect()) < len(expected) / 4
+    assert rows(found) == expected
