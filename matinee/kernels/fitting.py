@@ -41,10 +41,13 @@ class Ridge:
 
 
 def announce(stored: pa.Table, given: pa.Table) -> pa.Table:
-    """The messages of a block whose vectors are ``given`` as rows of ``id`` and ``factors``."""
+    """The messages of a block whose vectors are ``given`` as rows of ``id`` and ``factors``.
+
+    Factors that were ``drawn`` at random count only for an id that has no others.
+    """
     if not len(stored):
         return pa.table({})
-    block, given = Block(stored), given.sort_by("id")
+    block, given = Block(stored), given.sort_by([("id", "ascending"), ("drawn", "ascending")])
     vectors = matrix(given["factors"])[np.searchsorted(given["id"].to_numpy(), block.ids)]
     return _messages(block, vectors.astype(np.float32))
 

@@ -15,7 +15,7 @@ from matinee import filesystem
 from matinee.kernels.stored import Source, attach
 from matinee.operators.sketches import frequent_values
 from matinee.runtime import cached, is_open_to_python, new_folder, save_new
-from matinee.sizes import broadcast_limit, fits_broadcast, share_count, stored_bytes
+from matinee.sizes import broadcast_limit, fits_broadcast, planned_bytes, share_count, stored_bytes
 
 SALT = "_salt"
 # A key is hot if it would fill a whole partition, within these limits on its share of the rows.
@@ -190,6 +190,14 @@ def restrict(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(facts, keys.distinct(), key, "left_semi").select(facts.columns)
 
 
+def restrict_in_place(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """:func:`restrict` for many or wide facts, which stay in their tasks if the keys allow it."""
+    keys = wanted.select(key)
+    if suits_scanning(facts, planned_bytes(keys)):
+        return lookup_in_place(facts, {key: keys.distinct()})
+    return restrict(facts, keys, key)
+
+
 @contextmanager
 def repeated_lookup(
     facts: DataFrame, key: str, dimension_bytes: int

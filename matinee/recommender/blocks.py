@@ -152,9 +152,9 @@ class RatingBlocks:
         """Fit the other side to ``start``, then this one to that, and so on for ``turns`` fits.
 
         ``start`` has ``factors`` for every rated ``userid`` or for every rated ``movieid``; null
-        stands for random ones. The result has id, ``rating_count`` and ``factors`` of the side
-        fitted last, and is saved at an unused ``path``. Each turn is one stage, which moves vectors
-        but no ratings.
+        stands for random ones, unless the id has a second row with factors. The result has id,
+        ``rating_count`` and ``factors`` of the side fitted last, and is saved at an unused
+        ``path``. Each turn is one stage, which moves vectors but no ratings.
         """
         spark, ridge = start.sparkSession, settings.ridge
         keys = PAIR if "userid" in start.columns else PAIR[::-1]
@@ -188,7 +188,8 @@ def _with_random_factors(given: DataFrame, settings: ModelSettings) -> DataFrame
     """Fill in missing factors between -0.5 and 0.5 that depend on the seed and the id alone."""
     draw = f"float(xxhash64({settings.seed}, i, id) / pow(2, 64))"
     drawn = F.expr(f"transform(sequence(1, {settings.rank}), i -> {draw})")
-    return given.withColumn("factors", F.coalesce("factors", drawn))
+    marked = given.withColumn("drawn", F.isnull("factors"))
+    return marked.withColumn("factors", F.coalesce("factors", drawn))
 
 
 def _vectors_per_turn(census: Census, placement: _Placement) -> int:

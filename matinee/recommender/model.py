@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matinee import filesystem
 from matinee.functions.vectors import dot, norm
 from matinee.kernels.stored import Source, can_open
-from matinee.operators.joins import lookup, lookup_wide, restrict
+from matinee.operators.joins import lookup, lookup_wide, restrict, restrict_in_place
 from matinee.recommender.blocks import RatingBlocks
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import approximate_matches, best_matches
@@ -63,7 +63,8 @@ class FactorModel:
 
     def for_users(self, wanted: DataFrame) -> "FactorModel":
         """The model narrowed to the users in ``wanted``."""
-        return FactorModel(restrict(self.users, wanted, "userid"), self.movies, self.settings)
+        users = restrict_in_place(self.users, wanted, "userid")
+        return FactorModel(users, self.movies, self.settings)
 
     def for_user(self, userid: int) -> "FactorModel":
         return FactorModel(self.users.where(F.col("userid") == userid), self.movies, self.settings)

@@ -40,11 +40,10 @@ class Trainer:
         Users begin with their factors in ``start``, or at random. An iteration fits the movies and
         then the users.
         """
-        users = self._census.side("user").select("userid")
-        if start is None:
-            users = users.selectExpr("userid", "CAST(NULL AS array<float>) AS factors")
-        else:
-            users = users.join(start.users.select("userid", "factors"), "userid", "left")
+        rated = self._census.side("user")
+        users = rated.selectExpr("userid", "CAST(NULL AS array<float>) AS factors")
+        if start is not None:
+            users = users.union(start.for_users(rated).users.select("userid", "factors"))
 
         fit, remaining = partial(self._blocks.alternate, settings=settings), settings.iterations
         while remaining > _ITERATIONS_PER_SAVE:

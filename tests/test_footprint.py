@@ -292,3 +292,19 @@ def test_titled_opinions_reach_their_table_in_bounded_shares(spark, ratings, mon
     found = table_rows(movies, rated, skewed)[table]
     assert max(found.rdd.glom().map(len).collect()) < len(expected) / 4
     assert rows(found) == expected
+
+
+def _sparse_ratings(spark, users, movies):
+    stars = "pmod(xxhash64(id, 1), 11) / 2 rating"
+    columns = f"id % {users} userid", f"pmod(xxhash64(id), {movies}) movieid", stars
+    return materialize(spark.range(0, 24_000, 1, 2).selectExpr(*columns), "ratings")
+
+
+def test_a_warm_start_shuffles_each_vector_once(spark, configure):
+    trainer = Trainer(_sparse_ratings(spark, users=8000, movies=100), ratings_per_block=12_000)
+    first, expected = (trainer.train(ModelSettings(iterations=count)) for count in (1, 2))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    with _measured(spark) as training:
+        second = trainer.train(first.settings, start=first)
+    assert 0 < training.shuffled < 1.75 * 8000 * 20 * 4
+    assert rows(second.factors()) == rows(expected.factors())
