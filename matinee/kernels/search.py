@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from matinee.kernels.arrays import matrix
 from matinee.kernels.cells import SAMPLE_PER_CELL, Cells
-from matinee.kernels.stored import scan
+from matinee.kernels.stored import portions, scan
 
 # Scores are computed in blocks of this many queries and items, which fit the processor's cache.
 _QUERY_BLOCK = 512
@@ -150,6 +150,14 @@ def nearest_first(
         yield shelf, ceilings[:, region_of[shelf]]
 
 
+def search_passing(
+    queries: pa.Table, items: Iterable[pa.RecordBatch], k: int, shelf_size: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best on every shelf that a stream of ``items`` fills."""
+    for portion in portions(items, [], shelf_size):
+        yield from Shelf(pa.Table.from_batches(portion)).search(queries.to_batches(), k)
+
+
 def search_in_turn(
     queries: pa.Table,
     banned: pa.Table,

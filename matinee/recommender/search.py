@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee import filesystem
 from matinee.functions.vectors import norm
-from matinee.kernels.search import Route, Shelf, longest_first, search_in_turn
+from matinee.kernels.search import Route, Shelf, longest_first, search_in_turn, search_passing
 from matinee.operators.joins import lookup, restrict
 from matinee.operators.ranking import number_in_order, top_per_group
 from matinee.runtime import is_open_to_python, materialize, new_folder, no_rows, task_count
@@ -22,6 +22,8 @@ SHELF_SIZE = 250_000
 # of a shelf's size in queries, and the number of shelves is limited.
 _LANE_SHARE = 1 / 8
 _MOST_STORED_SHELVES = 64
+# Sorting the items does not pay if all lists together fill at most this share of a shelf.
+_SHORT_LISTS_SHARE = 0.1
 
 
 def best_matches(
@@ -37,12 +39,15 @@ def best_matches(
     Items are put on shelves of bounded size, longest ``vector`` first. Every query searches the
     first shelf. Its ``k``-th score there rules out all shelves whose vectors are too short to beat
     it. A few queries are shuffled to the remaining ones; many stay in their tasks and read them.
+    A handful of queries without bans is taken to the items instead, which then do not move at all.
     """
     spark = queries.sparkSession
     query_count, item_count = (undivided_if_tiny(side).count() for side in (queries, items))
     if not query_count or not item_count:
         return no_rows(spark, MATCH)
     if banned is None:
+        if item_count > shelf_size and query_count * k <= _SHORT_LISTS_SHARE * shelf_size:
+            return _search_in_place(queries, items, k, shelf_size)
         banned = no_rows(spark, "query bigint, item bigint")
     if item_count <= shelf_size:
         return search_broadcast(queries, query_count, items, banned, k)
@@ -67,6 +72,17 @@ def best_matches(
     return top_per_group(candidates, "query", [F.desc("score"), "item"], k)
 
 
+def _search_in_place(queries: DataFrame, items: DataFrame, k: int, shelf_size: int) -> DataFrame:
+    """Search ``items`` where they are read, for ``queries`` whose number the caller has checked."""
+    unlimited = {"floor": F.lit(-math.inf), "banned": F.array().cast("array<bigint>")}
+    prepared = queries.select("query", "vector").withColumns(unlimited)
+    shared = queries.sparkSession.sparkContext.broadcast(prepared.toArrow())
+    candidates = items.select("item", "vector").mapInArrow(
+        lambda batches: search_passing(shared.value, batches, k, shelf_size), MATCH
+    )
+    return top_per_group(candidates, "query", [F.desc("score"), "item"], k)
+
+
 def search_broadcast(
     queries: DataFrame,
     query_count: int,

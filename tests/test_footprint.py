@@ -308,3 +308,13 @@ def test_a_warm_start_shuffles_each_vector_once(spark, configure):
         second = trainer.train(first.settings, start=first)
     assert 0 < training.shuffled < 1.75 * 8000 * 20 * 4
     assert rows(second.factors()) == rows(expected.factors())
+
+
+def test_a_handful_of_queries_moves_no_item(spark, configure, tmp_path):
+    sides = _directions(spark, "query", 5), _directions(spark, "item", 1600)
+    expected = [pytest.approx(row) for row in rows(best_matches(*sides, 20, 5))]
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    with working_in(str(tmp_path)), _measured(spark) as searching:
+        assert rows(best_matches(*sides, 20, 5, shelf_size=400)) == expected
+    assert searching.shuffled < 1600 * 8
+    assert list(tmp_path.iterdir()) == []
