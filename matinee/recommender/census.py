@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import both_sides
+from matinee.operators.tallies import sum_copies
 from matinee.runtime import materialize
 from matinee.schemas import RATING_COLUMNS
 from matinee.sizes import undivided_if_tiny
@@ -26,7 +27,9 @@ class Census:
         counts = ratings.select(both_sides(), F.lit(1).alias("rating_count"))
         if past:
             ratings, counts = past.ratings.union(ratings), past.ids.union(counts)
-        summed = counts.groupBy("side", "id").agg(F.sum("rating_count").alias("rating_count"))
+        numbers = "bigint(side = 'user') is_user", "id", "bigint(rating_count) copies"
+        named = "if(is_user = 1, 'user', 'movie') side", "id", "copies rating_count"
+        summed = sum_copies(counts.selectExpr(*numbers), "id").selectExpr(*named)
         ids = materialize(summed, "census")
         (total,) = undivided_if_tiny(ids).selectExpr("sum(rating_count) div 2").first()
         return cls(ratings, ids, total or 0)

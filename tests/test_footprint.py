@@ -18,6 +18,7 @@ from matinee.operators.split import split_ratings
 from matinee.operators.totals import movie_totals
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.blocks import PastRatings
+from matinee.recommender.census import Census
 from matinee.recommender.evaluation import HoldOut
 from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
@@ -25,6 +26,7 @@ from matinee.recommender.search import best_matches
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train, train_further
 from matinee.runtime import materialize, working_in
+from matinee.sizes import stored_bytes
 from matinee.streaming.consumers import HoldOutMonitor
 from tests.support import physical_plan, rows
 
@@ -318,3 +320,16 @@ def test_a_handful_of_queries_moves_no_item(spark, configure, tmp_path):
         assert rows(best_matches(*sides, 20, 5, shelf_size=400)) == expected
     assert searching.shuffled < 1600 * 8
     assert list(tmp_path.iterdir()) == []
+
+
+def test_many_ids_are_counted_in_a_few_bytes_each(spark, monkeypatch):
+    ratings = _sparse_ratings(spark, users=8000, movies=8000)
+    with _measured(spark) as plain:
+        expected = Census.take(ratings)
+    monkeypatch.setattr("matinee.sizes._BYTES_PER_SHARE", stored_bytes(ratings) / 2.5)
+    with _measured(spark) as counting:
+        found = Census.take(ratings)
+    assert 0 < counting.shuffled < plain.shuffled / 3
+    assert (found.total, rows(found.ids)) == (24_000, rows(expected.ids))
+    past = Census.take(ratings.where("rating < 4"))
+    assert rows(Census.take(ratings.where("rating >= 4"), past).ids) == rows(expected.ids)
