@@ -198,6 +198,15 @@ def restrict_in_place(facts: DataFrame, wanted: DataFrame, key: str) -> DataFram
     return restrict(facts, keys, key)
 
 
+def exclude_in_place(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """A ``left_anti`` :func:`lookup` whose facts stay in their tasks if the keys allow it."""
+    keys = dimension.select(key)
+    if suits_scanning(facts, planned_bytes(keys)):
+        marked = lookup_in_place(facts, {key: keys.withColumn("_known", F.lit(True))}, "left")
+        return marked.where("_known IS NULL").drop("_known")
+    return lookup(facts, keys, key, "left_anti").select(facts.columns)
+
+
 @contextmanager
 def repeated_lookup(
     facts: DataFrame, key: str, dimension_bytes: int

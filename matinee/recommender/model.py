@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from matinee import filesystem
 from matinee.functions.vectors import dot, norm
 from matinee.kernels.stored import Source, can_open
-from matinee.operators.joins import lookup, lookup_wide, restrict, restrict_in_place
+from matinee.operators.joins import exclude_in_place, lookup_wide, restrict_in_place
 from matinee.recommender.blocks import RatingBlocks
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import approximate_matches, best_matches
 from matinee.recommender.settings import ModelSettings
 from matinee.runtime import materialize, run_together, save_new
-from matinee.schemas import PAIR
+from matinee.schemas import PAIR, RATING_COLUMNS
 
 TOP_N = 5
 
@@ -71,8 +71,8 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> "FactorModel":
         """A model of the users in ``ratings`` that this one lacks, with the movies unchanged."""
-        unknown = lookup(ratings, self.users.select("userid"), "userid", "left_anti")
-        usable = materialize(restrict(unknown, self.movies, "movieid"), "new-users-ratings")
+        unknown = exclude_in_place(ratings.select(RATING_COLUMNS), self.users, "userid")
+        usable = materialize(restrict_in_place(unknown, self.movies, "movieid"), "new-ratings")
         users = RatingBlocks(usable).alternate(self.movies, self.settings, turns=1)
         return FactorModel(users, self.movies, self.settings)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import is_like
-from matinee.operators.joins import lookup, restrict
+from matinee.operators.joins import lookup, restrict_in_place
 from matinee.operators.ranking import number_in_order, top_per_group
 from matinee.recommender.model import TOP_N
 from matinee.runtime import materialize
@@ -37,7 +37,8 @@ def popular_unseen(
     chart = chart.withColumn("place", F.col("position") - 1).drop("position")
     wanted = users.select("userid").dropna().distinct()
 
-    rated = lookup(restrict(ratings, wanted, "userid"), chart.select("movieid", "place"), "movieid")
+    seen = restrict_in_place(ratings.select(PAIR), wanted, "userid")
+    rated = lookup(seen, chart.select("movieid", "place"), "movieid")
     by_page = rated.groupBy("userid", F.expr(f"place div {_PAGE}").alias("page"))
     mask = F.expr(f"bit_or(shiftleft(1L, int(place % {_PAGE})))")
     masks = materialize(by_page.agg(mask.alias("mask")), "masks")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee import filesystem
 from matinee.functions.vectors import norm
 from matinee.kernels.search import Route, Shelf, longest_first, search_in_turn, search_passing
-from matinee.operators.joins import lookup, restrict
+from matinee.operators.joins import lookup, restrict, restrict_in_place
 from matinee.operators.ranking import number_in_order, top_per_group
 from matinee.runtime import is_open_to_python, materialize, new_folder, no_rows, task_count
 from matinee.sizes import undivided_if_tiny
@@ -95,7 +95,7 @@ def search_broadcast(
     spark = queries.sparkSession
     shelf = items.select("item", "vector").toArrow()
     shared = spark.sparkContext.broadcast(shelf)
-    on_shelf = restrict(banned, items, "item")
+    on_shelf = restrict_in_place(banned, items, "item")
     lists = on_shelf.groupBy("query").agg(F.collect_set("item").alias("banned"))
     tasks = task_count(spark, query_count * len(shelf), least=5e6, most=1e10)
     prepared = queries.join(lists, "query", "left").withColumn("floor", F.lit(-math.inf))

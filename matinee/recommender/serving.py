@@ -5,11 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import restrict
+from matinee.operators.joins import restrict_in_place
 from matinee.operators.reports import with_titles
 from matinee.recommender.model import TOP_N, FactorModel
 from matinee.recommender.popularity import popular_unseen
 from matinee.runtime import materialize
+from matinee.schemas import PAIR
 
 _COLUMNS = ["userid", "position", "movieid", "title", "source"]
 
@@ -24,12 +25,13 @@ def lists_with_fallback(
     """
     wanted = materialize(users.select("userid").dropna().distinct(), "wanted")
     trained = model.for_users(wanted).users.withColumn("source", F.lit("model"))
-    newcomers = model.fold_in(restrict(ratings, wanted, "userid")).users
+    newcomers = model.fold_in(restrict_in_place(ratings, wanted, "userid")).users
     known = trained.unionByName(newcomers.withColumn("source", F.lit("fold_in")))
     known = materialize(known, "known-users")
 
-    on_offer = replace(model, users=known, movies=restrict(model.movies, movies, "movieid"))
-    personal = on_offer.recommend(n, seen=restrict(ratings, known, "userid"))
+    on_offer = restrict_in_place(model.movies, movies, "movieid")
+    seen = restrict_in_place(ratings.select(PAIR), known, "userid")
+    personal = replace(model, users=known, movies=on_offer).recommend(n, seen).drop("score")
     personal = materialize(personal.join(known.select("userid", "source"), "userid"), "lists")
     popular = popular_unseen(movies, ratings, wanted.join(known, "userid", "left_anti"), n)
     popular = popular.withColumn("source", F.lit("popular"))

@@ -23,6 +23,7 @@ from matinee.recommender.evaluation import HoldOut
 from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import best_matches
+from matinee.recommender.serving import lists_with_fallback
 from matinee.recommender.settings import ModelSettings
 from matinee.recommender.training import Trainer, train, train_further
 from matinee.runtime import materialize, working_in
@@ -333,3 +334,18 @@ def test_many_ids_are_counted_in_a_few_bytes_each(spark, monkeypatch):
     assert (found.total, rows(found.ids)) == (24_000, rows(expected.ids))
     past = Census.take(ratings.where("rating < 4"))
     assert rows(Census.take(ratings.where("rating >= 4"), past).ids) == rows(expected.ids)
+
+
+def test_fallback_lists_do_not_shuffle_the_ratings_to_pick_users(spark, model, configure):
+    pair = "id % 12000"
+    ids = f"pmod(xxhash64({pair}), 310) userid", f"pmod(xxhash64({pair}, 1), 205) movieid"
+    drawn = spark.range(0, 240_000, 1, 1).selectExpr(*ids, f"{pair} % 11 / 2 rating")
+    ratings = materialize(drawn, "ratings")
+    movies = spark.range(0, 190, 1, 1).selectExpr("id movieid", "hex(id) title")
+    users = spark.range(0, 640, 1, 1).selectExpr("nullif(id % 320, 7) userid")
+    expected = rows(lists_with_fallback(model, movies, ratings, users))
+    assert {source for *_, source in expected} == {"model", "fold_in", "popular"}
+    configure("spark.sql.autoBroadcastJoinThreshold", "100")
+    with _measured(spark) as listing:
+        assert rows(lists_with_fallback(model, movies, ratings, users)) == expected
+    assert 0 < listing.shuffled < 2 * 240_000
