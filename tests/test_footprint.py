@@ -19,7 +19,7 @@ from matinee.operators.totals import movie_totals
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.blocks import PastRatings
 from matinee.recommender.census import Census
-from matinee.recommender.evaluation import HoldOut
+from matinee.recommender.evaluation import HoldOut, errors_by_support
 from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import best_matches
@@ -349,3 +349,14 @@ def test_fallback_lists_do_not_shuffle_the_ratings_to_pick_users(spark, model, c
     with _measured(spark) as listing:
         assert rows(lists_with_fallback(model, movies, ratings, users)) == expected
     assert 0 < listing.shuffled < 2 * 240_000
+
+
+def test_errors_by_support_neither_store_nor_shuffle_the_scores(
+    spark, model, ratings, configure, tmp_path
+):
+    expected = [pytest.approx(row) for row in rows(errors_by_support(model, ratings, ratings))]
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    with working_in(str(tmp_path)), _measured(spark) as judging:
+        assert rows(errors_by_support(model, ratings, ratings)) == expected
+    assert 0 < judging.shuffled < ratings.count()
+    assert list(tmp_path.iterdir()) == []
