@@ -56,8 +56,12 @@ class HotKeys:
         float, it and the ids come out the same when a lost task runs again.
         """
         ids = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+        return rows.withColumn(SALT, self.salt(F.spark_partition_id(), *ids))
+
+    def salt(self, *columns: Column | str) -> Column:
+        """A salt that follows from ``columns`` for hot and for null keys, and is 0 for others."""
         salts = F.when(F.col(self.key).isNull(), self.partitions).otherwise(self._salts())
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
+        return F.pmod(F.hash(*columns), salts)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for each salt."""

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import HotKeys
 from matinee.operators.sieve import KeySieve
+from matinee.operators.tallies import sum_copies, tally_shares
 from matinee.schemas import RATING_COLUMNS
 
 _DRAWS = 1 << 30
@@ -45,9 +47,16 @@ def split_ratings(
 def _with_copies(ratings: DataFrame, after: DataFrame | None) -> DataFrame:
     """Each distinct rating with its number of ``copies``, and of ``earlier`` ones in ``after``."""
     if after is None:
-        counted = ratings.groupBy(RATING_COLUMNS).agg(F.count("*").alias("copies"))
-        return counted.withColumn("earlier", F.lit(0))
+        return _counted(ratings).withColumn("earlier", F.lit(0))
     known = KeySieve(ratings, RATING_COLUMNS).candidates(after.select(RATING_COLUMNS))
     marked = ratings.withColumn("new", F.lit(True)).union(known.withColumn("new", F.lit(False)))
     counts = F.count_if("new").alias("copies"), F.count_if(~F.col("new")).alias("earlier")
     return marked.groupBy(RATING_COLUMNS).agg(*counts).where("copies > 0")
+
+
+def _counted(ratings: DataFrame) -> DataFrame:
+    """In a large table an ordinary user's ratings end up together, where they take less room."""
+    dealt_by = ["userid"]
+    if shares := tally_shares(ratings):
+        dealt_by.append(HotKeys.find(ratings, "userid", shares).salt("movieid", "rating"))
+    return sum_copies(ratings.selectExpr("*", "1L copies"), *dealt_by)

@@ -360,3 +360,22 @@ def test_errors_by_support_neither_store_nor_shuffle_the_scores(
         assert rows(errors_by_support(model, ratings, ratings)) == expected
     assert 0 < judging.shuffled < ratings.count()
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_large_split_is_the_same_for_a_fraction_of_the_shuffle(spark, monkeypatch):
+    odd = "array(-0D, 0D, double('NaN'), NULL, -1D)[int(movieid % 5)]"
+    skewed = _sparse_ratings(spark, users=600, movies=3000).selectExpr(
+        f"if(userid < 200, {-(2**63)}L, nullif(userid, 300)) userid",
+        f"if(movieid < 300, {2**63 - 1}L, nullif(movieid, 300)) movieid",
+        f"if(rating = 0, {odd}, rating) rating",
+    )
+    ratings = materialize(skewed, "ratings")
+    columns = "userid", "movieid", "string(rating)", "side"
+    with _measured(spark) as plain:
+        expected = rows(split_ratings(ratings).selectExpr(*columns))
+    monkeypatch.setattr("matinee.sizes._BYTES_PER_SHARE", stored_bytes(ratings) / 5.5)
+    with _measured(spark) as splitting:
+        found = split_ratings(ratings, copies_per_task=50)
+        assert rows(found.selectExpr(*columns)) == expected
+    assert 0 < splitting.shuffled < plain.shuffled / 2
+    assert max(found.where("userid < 0").rdd.glom().map(len).collect()) < 8000 / 2
