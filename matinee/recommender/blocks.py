@@ -9,7 +9,7 @@ blocks need a good share of the other side, a turn's vectors are stored once ins
 picks out its partners' as it reads past them. The factors are the same either way.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import partial
 from itertools import count
@@ -147,34 +147,44 @@ class RatingBlocks:
         }
 
     def alternate(
-        self, start: DataFrame, settings: ModelSettings, turns: int, path: str | None = None
-    ) -> DataFrame:
+        self, start: DataFrame, settings: ModelSettings, turns: int, paths: Sequence[str] = ()
+    ) -> list[DataFrame]:
         """Fit the other side to ``start``, then this one to that, and so on for ``turns`` fits.
 
         ``start`` has ``factors`` for every rated ``userid`` or for every rated ``movieid``; null
-        stands for random ones, unless the id has a second row with factors. The result has id,
-        ``rating_count`` and ``factors`` of the side fitted last, and is saved at an unused
-        ``path``. Each turn is one stage, which moves vectors but no ratings.
+        stands for random ones, unless the id has a second row with factors. The last fit, or one
+        of the last for each of the unused ``paths``, is saved and returned with id,
+        ``rating_count`` and ``factors``. A turn moves vectors but no ratings.
         """
         spark, ridge = start.sparkSession, settings.ridge
         keys = PAIR if "userid" in start.columns else PAIR[::-1]
-        sides, path = [self._blocks[key] for key in keys], path or new_folder(spark, "factors")
+        paths = paths or [new_folder(spark, "factors")]
 
-        given = start.selectExpr(f"{self._block_of(keys[0])} block", f"{keys[0]} id", "factors")
-        drawn = _with_random_factors(self._dealt(given), settings).groupBy("block")
-        senders = self._grouped(sides[0].drop(*OWN_RATINGS))
-        sent = senders.cogroup(drawn).applyInArrow(announce, MESSAGE)
+        sent, saved = self._announced(start, keys[0], settings), []
         with _by_storage(spark) if self._stores_mail else nullcontext(self._by_shuffle) as meet:
-            for turn in range(1, turns):
-                sent = meet(sides[turn % 2], sent, lambda to, mail: relay(ridge, to, mail), MESSAGE)
-            last = meet(sides[turns % 2], sent, lambda to, mail: conclude(ridge, to, mail), FITTED)
-            fitted = settings.noted_in(last.withColumnRenamed("id", keys[turns % 2]))
-            return save_new(fitted, path, spark)
+            for turn, path in enumerate([None] * (turns - len(paths)) + [*paths], 1):
+                key = keys[turn % 2]
+                take = meet(self._blocks[key], sent)
+                if path:
+                    fitted = take(lambda to, mail: conclude(ridge, to, mail), FITTED)
+                    side = settings.noted_in(fitted.withColumnRenamed("id", key))
+                    saved.append(save_new(side, path, spark))
+                if path and not self._stores_mail:
+                    # A second action on the shuffled messages would repeat all earlier turns.
+                    sent = self._announced(saved[-1], key, settings)
+                else:
+                    sent = take(lambda to, mail: relay(ridge, to, mail), MESSAGE)
+        return saved
+
+    def _announced(self, side: DataFrame, key: str, settings: ModelSettings) -> DataFrame:
+        """The messages of one ``side``, whose vectors are shuffled to their blocks for this."""
+        given = side.selectExpr(f"{self._block_of(key)} block", f"{key} id", "factors")
+        drawn = _with_random_factors(self._dealt(given), settings).groupBy("block")
+        senders = self._grouped(self._blocks[key].drop(*OWN_RATINGS))
+        return senders.cogroup(drawn).applyInArrow(announce, MESSAGE)
 
-    def _by_shuffle(
-        self, blocks: DataFrame, rows: DataFrame, step: Callable, schema: str
-    ) -> DataFrame:
-        return self._grouped(blocks).cogroup(self._grouped(rows)).applyInArrow(step, schema)
+    def _by_shuffle(self, blocks: DataFrame, sent: DataFrame) -> Callable:
+        return self._grouped(blocks).cogroup(self._grouped(sent)).applyInArrow
 
     def _grouped(self, rows: DataFrame, sides: int = 1) -> GroupedData:
         return self._dealt(rows, sides).groupBy("block")
@@ -206,13 +216,13 @@ def _by_storage(spark: SparkSession) -> Iterator[Callable]:
     """Brings blocks and messages together through files, of which two turns' exist at a time."""
     folder, turns = new_folder(spark, "mail"), count()
 
-    def meet(blocks: DataFrame, sent: DataFrame, step: Callable, schema: str) -> DataFrame:
+    def meet(blocks: DataFrame, sent: DataFrame) -> Callable:
         turn = next(turns)
         sent.write.parquet(f"{folder}/{turn}", compression="none")
         if turn:
             filesystem.remove_own_folder(spark, f"{folder}/{turn - 1}")
         uri = filesystem.uri(spark, f"{folder}/{turn}")
-        return blocks.mapInArrow(partial(with_stored_mail, step, uri), schema)
+        return lambda step, schema: blocks.mapInArrow(partial(with_stored_mail, step, uri), schema)
 
     try:
         yield meet

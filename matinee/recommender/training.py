@@ -47,11 +47,10 @@ class Trainer:
 
         fit, remaining = partial(self._blocks.alternate, settings=settings), settings.iterations
         while remaining > _ITERATIONS_PER_SAVE:
-            users = fit(users, turns=2 * _ITERATIONS_PER_SAVE)
+            (users,) = fit(users, turns=2 * _ITERATIONS_PER_SAVE)
             remaining -= _ITERATIONS_PER_SAVE
         path = path or new_folder(self._spark, "model")
-        movies = fit(users, turns=2 * remaining - 1, path=f"{path}/movies")
-        users = fit(movies, turns=1, path=f"{path}/users")
+        movies, users = fit(users, turns=2 * remaining, paths=[f"{path}/movies", f"{path}/users"])
         return FactorModel(users, movies, settings).found_at(path)
 
     def train_several(self, candidates: Sequence[ModelSettings]) -> list[FactorModel]:

@@ -379,3 +379,10 @@ def test_a_large_split_is_the_same_for_a_fraction_of_the_shuffle(spark, monkeypa
         assert rows(found.selectExpr(*columns)) == expected
     assert 0 < splitting.shuffled < plain.shuffled / 2
     assert max(found.where("userid < 0").rdd.glom().map(len).collect()) < 8000 / 2
+
+
+def test_saving_the_movies_does_not_shuffle_their_vectors(spark):
+    trainer = Trainer(_sparse_ratings(spark, users=100, movies=8000), ratings_per_block=12_000)
+    with _measured(spark) as training:
+        trained = trainer.train(ModelSettings(iterations=1))
+    assert 0 < training.shuffled < trained.movies.count()
