@@ -386,3 +386,11 @@ def test_saving_the_movies_does_not_shuffle_their_vectors(spark):
     with _measured(spark) as training:
         trained = trainer.train(ModelSettings(iterations=1))
     assert 0 < training.shuffled < trained.movies.count()
+
+
+def test_a_hold_out_stores_its_ratings_tightly(spark):
+    ratings = _sparse_ratings(spark, users=24_000, movies=24_000)
+    held = HoldOut(ratings, ModelSettings(rank=2, iterations=1))
+    plain = materialize(split_ratings(ratings), "split")
+    assert stored_bytes(held.ratings) < 0.8 * stored_bytes(plain)
+    assert rows(held.ratings) == rows(plain)
