@@ -19,7 +19,7 @@ from matinee.operators.totals import movie_totals
 from matinee.recommender.biases import fit_biases
 from matinee.recommender.blocks import PastRatings
 from matinee.recommender.census import Census
-from matinee.recommender.evaluation import HoldOut, errors_by_support
+from matinee.recommender.evaluation import HoldOut, errors_by_support, ranking_quality
 from matinee.recommender.explanations import explain
 from matinee.recommender.neighbours import nearest_neighbours
 from matinee.recommender.search import best_matches
@@ -394,3 +394,25 @@ def test_a_hold_out_stores_its_ratings_tightly(spark):
     plain = materialize(split_ratings(ratings), "split")
     assert stored_bytes(held.ratings) < 0.8 * stored_bytes(plain)
     assert rows(held.ratings) == rows(plain)
+
+
+def test_a_banned_pair_reaches_its_query_in_a_few_bytes(spark):
+    sides = _directions(spark, "query", 100), _directions(spark, "item", 1600)
+    pairs = "pmod(xxhash64(id), 100) query", "pmod(xxhash64(id, 1), 1600) item"
+    banned = spark.range(0, 100_000, 1, 1).selectExpr(*pairs)
+    expected = [pytest.approx(row) for row in rows(best_matches(*sides, 20, 5, banned))]
+    with _measured(spark) as free:
+        best_matches(*sides, 20, 5, shelf_size=400).collect()
+    with _measured(spark) as searching:
+        assert rows(best_matches(*sides, 20, 5, banned, shelf_size=400)) == expected
+    assert 0 < searching.shuffled - free.shuffled < 2 * 100_000
+
+
+def test_judging_lists_does_not_shuffle_every_training_rating(spark, model, ratings, configure):
+    copies = spark.range(0, 20, 1, 1).crossJoin(ratings.hint("broadcast")).drop("id")
+    training, later = materialize(copies, "ratings"), _sparse_ratings(spark, 310, 205)
+    expected = rows(ranking_quality(model, ratings, later))
+    configure("spark.sql.autoBroadcastJoinThreshold", "100")
+    with _measured(spark) as judging:
+        assert rows(ranking_quality(model, training, later)) == expected
+    assert 0 < judging.shuffled < 2 * training.count()
