@@ -73,7 +73,8 @@ class FactorModel:
         """A model of the users in ``ratings`` that this one lacks, with the movies unchanged."""
         unknown = exclude_in_place(ratings.select(RATING_COLUMNS), self.users, "userid")
         usable = materialize(restrict_in_place(unknown, self.movies, "movieid"), "new-ratings")
-        (users,) = RatingBlocks(usable).alternate(self.movies, self.settings, turns=1)
+        rated = restrict_in_place(self.movies, usable, "movieid")
+        (users,) = RatingBlocks(usable).alternate(rated, self.settings, turns=1)
         return FactorModel(users, self.movies, self.settings)
 
     def predict(

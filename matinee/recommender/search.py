@@ -58,18 +58,17 @@ def best_matches(
         return search_broadcast(queries, query_count, items, banned, k)
 
     measured = items.withColumn("length", norm("vector", rank))
-    ranked = number_in_order(measured, [F.desc("length"), "item"])
-    shelved = ranked.withColumn("shelf", F.expr(f"int((position - 1) div {shelf_size})"))
-    few_shelves = item_count <= _MOST_STORED_SHELVES * shelf_size
-    if few_shelves and is_open_to_python(spark):
+    if item_count <= _MOST_STORED_SHELVES * shelf_size and is_open_to_python(spark):
+        shelved, route = _shelved_in_place(measured, shelf_size)
         lane_size = math.ceil(_LANE_SHARE * shelf_size)
         lanes = task_count(spark, query_count, least=_FEWEST_PER_LANE, most=lane_size)
         lane = f"pmod(hash(bigint(query)), {lanes}) AS lane"
-        route = partial(longest_first, dict(shelved.groupBy("shelf").max("length").collect()))
         in_lanes = queries.selectExpr(lane, "query", "vector")
         bans = banned.selectExpr(lane, "query", "item").dropna()
         return search_stored(in_lanes, lanes, shelved, bans, k, route)
 
+    ranked = number_in_order(measured, [F.desc("length"), "item"])
+    shelved = ranked.withColumn("shelf", F.expr(f"int((position - 1) div {shelf_size})"))
     first, rest = shelved.where("shelf = 0"), shelved.where("shelf > 0")
     found = materialize(search_broadcast(queries, query_count, first, banned, k), "matches")
     visits = _visits(with_floors(queries, found, k), rest, rank)
@@ -78,6 +77,20 @@ def best_matches(
     return top_per_group(candidates, "query", [F.desc("score"), "item"], k)
 
 
+def _shelved_in_place(items: DataFrame, shelf_size: int) -> tuple[DataFrame, Route]:
+    """``items`` with their ``shelf`` by falling ``length``, and the route past the shelves.
+
+    Only lengths and ids are sorted, to find the item with which each shelf begins.
+    """
+    length, item = F.col("length"), F.col("item")
+    ranked = number_in_order(items.select(length, item), [length.desc(), item])
+    firsts = ranked.where(f"(position - 1) % {shelf_size} = 0").collect()
+    reached = [(length < f.length) | ((length == f.length) & (item >= f.item)) for f in firsts]
+    shelf = sum(is_reached.cast("int") for is_reached in reached) - 1
+    longest = {(first.position - 1) // shelf_size: first.length for first in firsts}
+    return items.withColumn("shelf", shelf), partial(longest_first, longest)
+
+
 def _search_in_place(queries: DataFrame, items: DataFrame, k: int, shelf_size: int) -> DataFrame:
     """Search ``items`` where they are read, for ``queries`` whose number the caller has checked."""
     unlimited = {"floor": F.lit(-math.inf), "banned": F.array().cast("array<bigint>")}

@@ -416,3 +416,28 @@ def test_judging_lists_does_not_shuffle_every_training_rating(spark, model, rati
     with _measured(spark) as judging:
         assert rows(ranking_quality(model, training, later)) == expected
     assert 0 < judging.shuffled < 2 * training.count()
+
+
+def test_items_reach_their_shelves_without_a_shuffle_of_vectors(spark, tmp_path):
+    items = _directions(spark, "item", 1600)
+    equal = items.selectExpr("-1 - item item", "array_repeat(0D, 20) vector")
+    sides = _directions(spark, "query", 50), items.union(equal)
+    expected = [pytest.approx(row) for row in rows(best_matches(*sides, 20, 5))]
+    with working_in(str(tmp_path)), _measured(spark) as searching:
+        assert rows(best_matches(*sides, 20, 5, shelf_size=640)) == expected
+    assert 0 < searching.shuffled < 1600 * 20 * 8 / 2
+    (shelves,) = tmp_path.glob("shelves-*")
+    sizes = spark.read.parquet(str(shelves)).groupBy("shelf").count()
+    assert rows(sizes) == [(shelf, 640) for shelf in range(5)]
+
+
+def test_folding_in_moves_only_the_movies_that_newcomers_rated(spark, model):
+    unrated = _directions(spark, "item", 4000).selectExpr(
+        "item + 1000 movieid", "1L rating_count", "CAST(vector AS array<float>) factors"
+    )
+    larger = replace(model, movies=model.movies.union(unrated))
+    live = spark.range(0, 100, 1, 1).selectExpr("id % 9 + 295 userid", "id movieid", "3.5D rating")
+    with _measured(spark) as folding:
+        found = larger.fold_in(live)
+    assert 0 < folding.shuffled < 4000 * 20 * 4 / 4
+    assert rows(found.users) == rows(model.fold_in(live).users) != []
