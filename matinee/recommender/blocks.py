@@ -47,6 +47,9 @@ _TASK_PER_FILE = {
 }
 # A block reads past at most this many vectors for each rating that it has room for.
 _SCANNED_PER_RATING = 8
+# Ratings that would fit one block are spread over the idle cores. A shuffle is the quicker way for
+# them as long as a turn copies at most this many vectors for each rating that a block has room for.
+_SHUFFLED_PER_RATING = 0.1
 # At rank 20, a partial sum is as big as this many vectors.
 _VECTORS_PER_SUM = 42
 # The blocks of past ratings are sized for this many times as many ratings.
@@ -131,11 +134,7 @@ class RatingBlocks:
             placement, uri = _Placement(census, per_block), None
             parcels = placement.parcels(census.ratings)
         self._count, self._block_of = placement.count, placement.block_of
-        self._stores_mail = (
-            census.total > per_block
-            and _vectors_per_turn(census, placement) <= _SCANNED_PER_RATING * per_block
-            and is_open_to_python(ratings.sparkSession)
-        )
+        self._stores_mail = _suits_stored_mail(census, placement, per_block)
         hot = placement.hot_links(census.ratings)
         links = self._grouped(parcels, sides=2).cogroup(self._grouped(hot, sides=2))
         laid_out = links.applyInArrow(lambda ordinary, hot: lay_out(ordinary, hot, uri), BLOCK)
@@ -202,6 +201,15 @@ def _with_random_factors(given: DataFrame, settings: ModelSettings) -> DataFrame
     return marked.withColumn("factors", F.coalesce("factors", drawn))
 
 
+def _suits_stored_mail(census: Census, placement: _Placement, per_block: int) -> bool:
+    """Whether a turn has too many vectors to copy for each block, yet few enough to read past."""
+    if placement.count == 1 or not is_open_to_python(census.ratings.sparkSession):
+        return False
+    vectors = _vectors_per_turn(census, placement)
+    many_copies = vectors * placement.count > _SHUFFLED_PER_RATING * per_block
+    return (census.total > per_block or many_copies) and vectors <= _SCANNED_PER_RATING * per_block
+
+
 def _vectors_per_turn(census: Census, placement: _Placement) -> int:
     """The most that a turn stores, counted in vectors: one side, and the hot ids' partial sums."""
     marked = census.ids.selectExpr("side", "false hot")

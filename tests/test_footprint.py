@@ -441,3 +441,11 @@ def test_folding_in_moves_only_the_movies_that_newcomers_rated(spark, model):
         found = larger.fold_in(live)
     assert 0 < folding.shuffled < 4000 * 20 * 4 / 4
     assert rows(found.users) == rows(model.fold_in(live).users) != []
+
+
+def test_a_training_spread_over_idle_cores_does_not_copy_its_vectors(spark, monkeypatch):
+    monkeypatch.setattr("matinee.recommender.blocks._FEWEST_PER_BLOCK", 8000)
+    trainer = Trainer(_sparse_ratings(spark, users=4000, movies=4000), ratings_per_block=30_000)
+    with _measured(spark) as training:
+        trainer.train(ModelSettings(iterations=2))
+    assert 0 < training.shuffled < 4000 * 20 * 4
